@@ -1,0 +1,92 @@
+"""The metrics job with a watermark per topic partition.
+
+Spark's watermark follows the fastest partition, so the events of one that lags are dropped as late.
+This job waits for the slowest partition that is still sending. It does not wait for an idle one:
+one whose last event reached the broker more than ``IDLE_SECONDS`` before the topic's newest event.
+Measuring silence on the broker's clock makes a replayed delivery close the same windows again.
+"""
+
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetgauge.functions.instants import MICROS_PER_SECOND
+from fleetgauge.operators.lateness import closes
+from fleetgauge.operators.metrics import add_cells, count_cells, with_window
+from fleetgauge.operators.validation import valid_events
+from fleetgauge.schemas import WINDOW_KEY
+from fleetgauge.settings import Settings
+from fleetgauge.sources.stored import Delivery, SnapshotTable
+from fleetgauge.sources.workspace import cached
+from fleetgauge.streaming.metrics_job import MetricsOutput
+from fleetgauge.streaming.runner import Runner
+
+_CELLS = "window_start timestamp, type_id bigint, value int, n bigint, total bigint"
+
+
+@dataclass(frozen=True)
+class Progress:
+    """The watermark and each partition's newest event time and arrival, in epoch microseconds."""
+
+    watermark: int | None = None
+    partitions: dict[str, tuple[int, int]] = field(default_factory=dict)
+
+    def advance(
+        self, news: Iterable[tuple[int, int, int]], bound_seconds: int, idle_seconds: int
+    ) -> "Progress":
+        """Take in ``(partition, newest event time, newest arrival)``. The watermark never falls."""
+        partitions = dict(self.partitions)
+        for partition, *times in news:
+            known = partitions.get(str(partition), times)
+            partitions[str(partition)] = tuple(map(max, known, times))
+        if not partitions:
+            return self
+        now = max(arrival for _, arrival in partitions.values())
+        slowest_active = min(
+            event_time
+            for event_time, arrival in partitions.values()
+            if now - arrival <= idle_seconds * MICROS_PER_SECOND
+        )
+        watermark = slowest_active - bound_seconds * MICROS_PER_SECOND
+        if self.watermark is not None:
+            watermark = max(watermark, self.watermark)
+        return Progress(watermark, partitions)
+
+    def has_closed(self, minutes: int) -> Column:
+        """Whether the watermark has passed the end of a row's window."""
+        if self.watermark is None:
+            return F.lit(False)
+        return closes(F.timestamp_micros(F.lit(self.watermark)), "window_start", minutes)
+
+
+def start_partition_aware_job(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Start or resume the job. Its inputs and outputs are those of the main job."""
+    runner = Runner.for_job(spark, settings, "partition-aware-metrics")
+    output = MetricsOutput(spark, settings)
+    open_cells = SnapshotTable(spark, f"{runner.checkpoint}/open_cells", _CELLS)
+    minutes = settings.window_minutes
+
+    def advance(events: DataFrame, delivery: Delivery) -> None:
+        newest = [F.max(column).alias(column) for column in ("event_ts", "broker_ts")]
+        keys = ["partition_no", *WINDOW_KEY]
+        with cached(count_cells(with_window(events, minutes), keys, extra=newest)) as arrived:
+            news = (
+                arrived.groupBy("partition_no")
+                .agg(*newest)
+                .select("partition_no", F.unix_micros("event_ts"), F.unix_micros("broker_ts"))
+                .collect()
+            )
+            before = Progress(**open_cells.notes())
+            after = before.advance(news, settings.max_out_of_orderness_sec, settings.idle_seconds)
+
+            stored = open_cells.read()
+            in_time = arrived.where(~before.has_closed(minutes)).select(*stored.columns)
+            cells = add_cells(stored.union(in_time), WINDOW_KEY)
+            output.write(cells.where(after.has_closed(minutes)), delivery)
+            open_cells.replace(cells.where(~after.has_closed(minutes)), delivery, asdict(after))
+
+    events = valid_events(settings.topic(spark, settings.topic_in).read_stream())
+    return runner.into_table(events.drop("msg_key", "msg_value"), open_cells, advance)
