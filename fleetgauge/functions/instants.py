@@ -67,12 +67,25 @@ def iso_millis(instant: Column | str) -> Column:
     )
 
 
-def latest_occurrence(label: Column | str, not_after: Column | str) -> Column:
-    """The last instant up to ``not_after`` at which a UTC clock showed the ``HH:MM`` label."""
+def latest_occurrence(label: Column | str, not_after: Column | str, zone: str = "UTC") -> Column:
+    """The last instant up to ``not_after`` at which a clock in ``zone`` showed ``HH:MM``."""
     hours = F.substring(label, 1, 2).cast("int")
     minutes = F.substring(label, 4, 2).cast("int")
     limit = F.unix_seconds(not_after)
-    return F.timestamp_seconds(limit - F.pmod(limit - hours * HOUR - minutes * MINUTE, DAY))
+    since_label = limit - hours * HOUR - minutes * MINUTE
+    if zone == "UTC":
+        return F.timestamp_seconds(limit - F.pmod(since_label, DAY))
+
+    def offset_at(second: Column) -> Column:
+        return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(second), zone)) - second
+
+    # Around a clock change a label occurs twice or is skipped, so both offsets and days are tried.
+    candidates = []
+    for offset in (offset_at(limit), offset_at(limit - 2 * DAY)):
+        for days_back in (0, 1):
+            second = limit - F.pmod(since_label + offset, DAY) - days_back * DAY
+            candidates.append(F.when(offset_at(second) == offset, second))
+    return F.timestamp_seconds(F.greatest(*candidates))
 
 
 def _digits(number: Column, width: int) -> Column:

@@ -132,9 +132,9 @@ def latest_values(records: DataFrame) -> DataFrame:
     return last_per(records, ["type_name"], ["time_label", *METRIC_COLUMNS])
 
 
-def in_dictionary_order(rows: DataFrame) -> DataFrame:
-    """Add ``sort_no`` by ``type_name`` in Unicode root collation; code points break ties."""
-    return with_sort_no(rows, [F.collate("type_name", "UNICODE"), F.col("type_name")])
+def dictionary_order() -> list[Column]:
+    """The order of the latest-values table: Unicode root collation, then code points."""
+    return [F.collate("type_name", "UNICODE"), F.col("type_name")]
 
 
 def aligned_points(points: DataFrame) -> DataFrame:

@@ -17,13 +17,13 @@ DATED_SCHEMA = (
 )
 
 
-def dated_records(messages: DataFrame) -> DataFrame:
-    """The readable records. Each is dated to the last time its label occurred before it arrived."""
-    window_start = latest_occurrence("time_label", "broker_ts")
+def dated_records(messages: DataFrame, zone: str = "UTC") -> DataFrame:
+    """The readable records, each dated to when its label last occurred in ``zone`` on arrival."""
+    window_start = latest_occurrence("time_label", "broker_ts", zone)
     return metric_records(messages).withColumn("window_start", window_start)
 
 
-def recent_windows(messages: DataFrame, count: int = RECENT_LABELS) -> DataFrame:
+def recent_windows(messages: DataFrame, count: int = RECENT_LABELS, zone: str = "UTC") -> DataFrame:
     """The current values of the ``count`` latest windows, across midnight too.
 
     A window never starts after its record arrives. So if the topic's tail alone holds enough
@@ -32,11 +32,11 @@ def recent_windows(messages: DataFrame, count: int = RECENT_LABELS) -> DataFrame
     tail_minute = messages_per_minute(messages, 4 * max(count, 0)).agg(F.min("minute")).first()[0]
     if tail_minute is not None:
         tail_start = F.timestamp_seconds(F.lit(tail_minute * MINUTE))
-        tail = dated_records(messages.where(F.col("broker_ts") >= tail_start))
+        tail = dated_records(messages.where(F.col("broker_ts") >= tail_start), zone)
         current = checkpointed(last_per(tail.where(F.col("window_start") >= tail_start), DATED_KEY))
         if current.select("window_start").distinct().count() >= count:
             return keep_greatest(current, "window_start", count)
-    current = checkpointed(last_per(dated_records(messages), DATED_KEY))
+    current = checkpointed(last_per(dated_records(messages, zone), DATED_KEY))
     return keep_greatest(current, "window_start", count)
 
 
@@ -65,9 +65,9 @@ class DatedTable:
         schema = f"{DATED_SCHEMA}, created_ts timestamp, window_date date"
         self._table = SnapshotTable(spark, path, schema, partition_by="window_date")
 
-    def merge(self, messages: DataFrame) -> None:
+    def merge(self, messages: DataFrame, zone: str = "UTC") -> None:
         """Insert a load's new pairs and update the known ones. Other dates are not rewritten."""
-        records = dated_records(messages).withColumn("created_ts", F.col("broker_ts"))
+        records = dated_records(messages, zone).withColumn("created_ts", F.col("broker_ts"))
         self._table.merge(
             _current_rows(records), lambda stored, load: _current_rows(stored.unionByName(load))
         )

@@ -40,11 +40,6 @@ def final_names(updates: DataFrame) -> DataFrame:
     )
 
 
-def upsert(types: DataFrame, names: DataFrame) -> DataFrame:
-    """``types`` with the new ids of ``names`` inserted and the known ones overwritten."""
-    return types.join(names, "id", "left_anti").unionByName(names)
-
-
 def compare(before: DataFrame, after: DataFrame) -> DataFrame:
     """``after`` with each id's ``old_name`` and its status: inserted, renamed or unchanged."""
     status = (

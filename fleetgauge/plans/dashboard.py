@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.instants import DAY, period_no
 from fleetgauge.operators import dashboard, dated_records, shared_views
 from fleetgauge.operators.dashboard import POINT_KEY, View
+from fleetgauge.operators.scans import with_sort_no
 from fleetgauge.plans.inputs import Telemetry
 from fleetgauge.schemas import HISTORY_SIZE, MESSAGE_KEY, METRIC_COLUMNS, RECENT_LABELS
 from fleetgauge.sources.workspace import work_folder
@@ -74,7 +75,7 @@ def last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-values table: each name's last record, in dictionary order."""
     latest = dashboard.latest_values(Telemetry(spark, data_dir).records())
-    ordered = dashboard.in_dictionary_order(latest)
+    ordered = with_sort_no(latest, dashboard.dictionary_order())
     return ordered.select("type_name", "sort_no", "time_label", *METRIC_COLUMNS)
 
 
@@ -109,24 +110,27 @@ def shared_view_latest_values(
 
 
 def dated_recent_windows(
-    spark: SparkSession, data_dir: str, count: int = RECENT_LABELS
+    spark: SparkSession, data_dir: str, count: int = RECENT_LABELS, zone: str = "UTC"
 ) -> DataFrame:
     """The truly latest windows, which labels sorted as text get wrong after midnight."""
-    return dated_records.recent_windows(Telemetry(spark, data_dir).read("metric_messages"), count)
+    messages = Telemetry(spark, data_dir).read("metric_messages")
+    return dated_records.recent_windows(messages, count, zone)
 
 
-def metric_replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_replay_conflicts(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Windows reported with different values, after a restart or because two ids share a name."""
     messages = Telemetry(spark, data_dir).read("metric_messages")
-    return dated_records.conflicts(dated_records.dated_records(messages))
+    return dated_records.conflicts(dated_records.dated_records(messages, zone))
 
 
-def merge_metric_records(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def merge_metric_records(
+    spark: SparkSession, data_dir: str, output: str = "", zone: str = "UTC"
+) -> DataFrame:
     """Merge the topic, a day of arrivals at a time, into a table of current, dated values."""
     messages = Telemetry(spark, data_dir).read("metric_messages")
     table = dated_records.DatedTable(spark, output or work_folder(spark, "dated-metrics"))
     arrival = F.col("broker_ts")
     for (day,) in sorted(messages.select(period_no(arrival, DAY)).distinct().collect()):
         start, end = (F.timestamp_seconds(F.lit(number * DAY)) for number in (day, day + 1))
-        table.merge(messages.where((arrival >= start) & (arrival < end)))
+        table.merge(messages.where((arrival >= start) & (arrival < end)), zone)
     return table.read()

@@ -1,44 +1,25 @@
 """Maintaining the agent type dimension, and seeing what its changes do."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge import jobs
 from fleetgauge.operators import type_changes
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.metrics import window_metrics
 from fleetgauge.operators.reports import type_profiles
 from fleetgauge.plans.inputs import Telemetry
 from fleetgauge.schemas import METRIC_COLUMNS, WINDOW_KEY
-from fleetgauge.sources.stored import SnapshotTable
+from fleetgauge.sources.dimension import FileDimension
 from fleetgauge.sources.workspace import staged, work_folder
 
-log = logging.getLogger(__name__)
-
 
 def upsert_agent_types(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Apply the update log to the stored dimension; show each id as inserted, renamed or unchanged."""
     data = Telemetry(spark, data_dir)
-    output = output or work_folder(spark, "agent-types")
-    stored = upsert_into(output, data.read("agent_type_updates"), initial=data.types())
-    return type_changes.compare(data.types(), stored).select("id", "type_name", "status")
-
-
-def upsert_into(path: str, updates: DataFrame, initial: DataFrame) -> DataFrame:
-    """Upsert into the dimension at ``path``, which starts as ``initial`` if it is absent.
-
-    Updates that break the dimension's rules change nothing. They are counted in the log and kept in
-    the table ``<path>/rejected``.
-    """
-    spark = updates.sparkSession
-    table, report = SnapshotTable(spark, path), SnapshotTable(spark, f"{path}/rejected")
-    current = table.read() if table.exists() else type_changes.check_dimension(initial)
-    table.replace(type_changes.upsert(current, type_changes.final_names(updates)))
-    report.replace(type_changes.rejected_updates(updates))
-    if rejected := report.read().count():
-        log.warning("%d updates were rejected; see %s", rejected, report.path)
-    return table.read()
+    dimension = FileDimension(spark, output or work_folder(spark, "agent-types"))
+    jobs.update_dimension(dimension, data.read("agent_type_updates"), initial=data.types())
+    return type_changes.compare(data.types(), dimension.read()).select("id", "type_name", "status")
 
 
 def rejected_type_updates(spark: SparkSession, data_dir: str) -> DataFrame:

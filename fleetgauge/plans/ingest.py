@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge import jobs
 from fleetgauge.operators import topic_health
 from fleetgauge.operators.decoding import well_formed_events
 from fleetgauge.operators.encoding import request_messages
-from fleetgauge.operators.validation import screen_messages, with_type_name
+from fleetgauge.operators.validation import with_type_name
 from fleetgauge.plans.inputs import Telemetry
 from fleetgauge.schemas import EVENT_COLUMNS, IDLE_SECONDS, MESSAGE_KEY, TOPIC_PARTITIONS
-from fleetgauge.sources.stored import SnapshotTable
 from fleetgauge.sources.topics import FolderTopic
 from fleetgauge.sources.workspace import work_folder
 
@@ -33,10 +33,8 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_events(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Store the messages that the metrics job rejects, by reason, to inspect and send them again."""
     data = Telemetry(spark, data_dir)
-    rejected = screen_messages(data.read("event_messages"), data.types()).dropna(subset="reason")
-    table = SnapshotTable(spark, output or work_folder(spark, "quarantine"), partition_by="reason")
-    table.replace(rejected.select(*MESSAGE_KEY, "msg_key", "msg_value", "reason"))
-    return table.read()
+    output = output or work_folder(spark, "quarantine")
+    return jobs.quarantine(data.read("event_messages"), data.types(), output)
 
 
 def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:

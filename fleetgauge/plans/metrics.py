@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.instants import time_label, utc_date
+from fleetgauge import jobs
 from fleetgauge.operators.corrections import CorrectableMetrics
 from fleetgauge.operators.encoding import with_metric_message
 from fleetgauge.operators.metrics import (
@@ -16,10 +16,10 @@ from fleetgauge.operators.metrics import (
     window_metrics,
     with_window,
 )
-from fleetgauge.operators.validation import MetricPair, valid, valid_events, with_type_name
+from fleetgauge.operators.validation import MetricPair, valid, with_type_name
 from fleetgauge.plans.inputs import NEW_DATA_FROM, Telemetry
 from fleetgauge.schemas import METRIC_COLUMNS, WINDOW_KEY
-from fleetgauge.sources.stored import Delivery, SnapshotTable
+from fleetgauge.sources.stored import Delivery
 from fleetgauge.sources.topics import FolderTopic
 from fleetgauge.sources.workspace import checkpointed, work_folder
 
@@ -50,24 +50,7 @@ def backfill_agent_metrics(spark: SparkSession, data_dir: str, output: str = "")
     """Rebuild the whole metrics history from the recorded event topic, late events included."""
     data = Telemetry(spark, data_dir)
     output = output or work_folder(spark, "metrics-history")
-    return backfill(data.read("event_messages"), data.types(), output)
-
-
-def backfill(
-    messages: DataFrame, types: DataFrame, output: str, minutes: int = 1, zone: str = "UTC"
-) -> DataFrame:
-    """Replace the table at ``output`` with the metrics of all messages, partitioned by date."""
-    windows = name_windows(window_metrics(valid_events(messages), minutes), types).select(
-        *WINDOW_KEY,
-        "type_name",
-        utc_date("window_start").alias("event_date"),
-        time_label("window_start", zone).alias("time_label"),
-        "event_count",
-        *METRIC_COLUMNS,
-    )
-    table = SnapshotTable(messages.sparkSession, output, partition_by="event_date")
-    table.replace(windows)
-    return table.read()
+    return jobs.backfill(data.read("event_messages"), data.types(), output)
 
 
 def publish_local_time_metrics(

@@ -11,17 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.operators import dashboard
+from fleetgauge import jobs
 from fleetgauge.operators.corrections import CorrectableMetrics
-from fleetgauge.operators.encoding import request_messages
 from fleetgauge.operators.validation import valid, valid_events
-from fleetgauge.plans.dimension import upsert_into
 from fleetgauge.plans.inputs import Telemetry
 from fleetgauge.schemas import HISTORY_SIZE, MESSAGE_KEY, METRIC_COLUMNS, WINDOW_KEY
 from fleetgauge.settings import Settings
 from fleetgauge.sources.dimension import FileDimension
-from fleetgauge.sources.stored import AppendTable, Delivery
-from fleetgauge.sources.workspace import checkpointed, work_folder
+from fleetgauge.sources.stored import AppendTable
+from fleetgauge.sources.workspace import work_folder
 from fleetgauge.streaming import correcting, routing, serving, windows
 from fleetgauge.streaming.metrics_job import metrics_table, snapshot_types, start_metrics_job
 from fleetgauge.streaming.partition_watermarks import start_partition_aware_job
@@ -96,15 +94,7 @@ def end_to_end_latest_values(spark: SparkSession, data_dir: str, output: str = "
         TOPIC_IN=f"{output}/event_topic",
         AGENT_TYPES=f"{output}/agent_types",
     )
-    data = Telemetry(spark, data_dir)
-    upsert_into(settings.agent_types, data.read("agent_type_updates"), initial=data.types())
-    messages = request_messages(data.read("agent_requests"))
-    settings.topic(spark, settings.topic_in).publish(messages, Delivery(data.path("agent_requests"), 0))
-    stored = _run_metrics(start_metrics_job, spark, settings)
-
-    records = stored.withColumn("arrival", F.struct(*WINDOW_KEY))
-    history = checkpointed(dashboard.newest(records, settings.dashboard_maxlen))
-    return dashboard.latest_values(dashboard.View().apply(history))
+    return jobs.run_system(Telemetry(spark, data_dir), settings)
 
 
 def stream_approx_median_metrics(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:

@@ -93,5 +93,8 @@ class Settings:
         if self.agent_types and not self.agent_types.startswith("jdbc:"):
             return FileDimension(spark, self.agent_types)
         url = self.agent_types or f"jdbc:postgresql://{self.pg_host}:{self.pg_port}/{self.pg_db}"
-        login = {"user": self.pg_user, "password": self.pg_password}
-        return DatabaseDimension(spark, url, {key: value for key, value in login.items() if value})
+        properties = {"user": self.pg_user, "password": self.pg_password}
+        if url.startswith("jdbc:postgresql:"):
+            properties["driver"] = "org.postgresql.Driver"
+        given = {key: value for key, value in properties.items() if value}
+        return DatabaseDimension(spark, url, given)

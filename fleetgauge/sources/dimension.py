@@ -1,25 +1,54 @@
-"""The agent type dimension, in a database or in files."""
+"""The agent type dimension, in a database or in files.
 
+Both kinds upsert rows of ``id`` and ``type_name``: they create the table if it is absent, insert
+new ids, overwrite the names of known ones and keep all other rows.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.schemas import AGENT_TYPES
+from fleetgauge.schemas import AGENT_TYPES, MAX_NAME_LENGTH
+from fleetgauge.sources.dataset import read_file
+from fleetgauge.sources.files import Files
 from fleetgauge.sources.stored import SnapshotTable
 
+_NAME_COLUMN = f"type_name VARCHAR({MAX_NAME_LENGTH})"
+
 
 @dataclass(frozen=True)
 class FileDimension:
-    """A table maintained by the upsert job, a CSV file with a header, or plain Parquet."""
+    """A table that upserts maintain or, for reading only, plain Parquet or CSV."""
 
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        return self._table().exists() or self._is_plain()
+
     def read(self) -> DataFrame:
-        table = SnapshotTable(self.spark, self.path)
+        table = self._table()
         return table.read() if table.exists() else read_file(self.spark, self.path, AGENT_TYPES)
 
+    def upsert(self, names: DataFrame) -> None:
+        if self._is_plain():
+            raise ValueError(f"{self.path} holds plain files; seed a new folder from them instead")
+        self._table().merge(
+            names, lambda stored, new: stored.join(new, "id", "left_anti").unionByName(new)
+        )
+
+    def _table(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.path, AGENT_TYPES)
+
+    def _is_plain(self) -> bool:
+        files = Files(self.spark, self.path)
+        return files.is_file(self.path) or files.last_name(f"{self.path}/*.parquet") is not None
+
 
 @dataclass(frozen=True)
 class DatabaseDimension:
@@ -30,6 +59,10 @@ class DatabaseDimension:
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     table: str = "agent_types"
 
+    def exists(self) -> bool:
+        with self._transaction() as connection:
+            return self._has_table(connection)
+
     def read(self) -> DataFrame:
         rows = self.spark.read.jdbc(self.url, self.table, properties=self.properties)
         return rows.select(
@@ -37,13 +70,51 @@ class DatabaseDimension:
             F.col("type_name").cast("string").alias("type_name"),
         )
 
+    def upsert(self, names: DataFrame) -> None:
+        """Spark fills a staging table, and one transaction in standard SQL applies it."""
+        table, staging = self.table, f"{self.table}_{uuid.uuid4().hex[:12]}"
+        writer = names.write.option("createTableColumnTypes", _NAME_COLUMN)
+        writer.jdbc(self.url, staging, properties=self.properties)
+        with self._transaction() as connection:
+            execute = connection.createStatement().execute
+            if not self._has_table(connection):
+                execute(f"CREATE TABLE {table} (id BIGINT PRIMARY KEY, {_NAME_COLUMN} NOT NULL)")
+            execute(
+                f"UPDATE {table} SET type_name = "
+                f'(SELECT s."type_name" FROM {staging} s WHERE s."id" = {table}.id) '
+                f'WHERE id IN (SELECT s."id" FROM {staging} s)'
+            )
+            execute(
+                f'INSERT INTO {table} (id, type_name) SELECT s."id", s."type_name" '
+                f'FROM {staging} s WHERE s."id" NOT IN (SELECT t.id FROM {table} t)'
+            )
+            execute(f"DROP TABLE {staging}")
 
-Dimension = FileDimension | DatabaseDimension
+    def _has_table(self, connection: JavaObject) -> bool:
+        catalog = connection.getMetaData()
+        name = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table.lower()
+        return catalog.getTables(None, connection.getSchema(), name, None).next()
 
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        jvm = self.spark.sparkContext._jvm
+        properties = jvm.java.util.Properties()
+        properties.update(self.properties)
+        if class_name := self.properties.get("driver"):
+            # A jar given with --packages is visible only to Spark's own class loader.
+            loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+            connection = loader.loadClass(class_name).newInstance().connect(self.url, properties)
+        else:
+            connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
+        try:
+            yield connection
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
 
-def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Parquet, or CSV with a header if the path ends in ``.csv``."""
-    reader = spark.read.schema(schema)
-    if path.endswith(".csv"):
-        return reader.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
-    return reader.parquet(path)
+
+Dimension = FileDimension | DatabaseDimension

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.schemas import MESSAGES, TOPIC_PARTITIONS
 from fleetgauge.sources.dataset import stream_parquet
-from fleetgauge.sources.files import Files
 from fleetgauge.sources.stored import AppendTable, Delivery
 
 
@@ -23,11 +22,6 @@ class FolderTopic:
     path: str
     partitions: int = TOPIC_PARTITIONS
 
-    def create(self) -> "FolderTopic":
-        """Make the folder if it is absent, so that a consumer can start before the producer."""
-        Files(self.spark, self.path).make_folder(self.path)
-        return self
-
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGES).parquet(self.path).drop("commit")
 

@@ -42,7 +42,9 @@ def start_recent_history(
     return runner.into_table(metric_records(messages), table, keep_newest)
 
 
-def start_current_values(messages: DataFrame, output: str, runner: Runner) -> StreamingQuery:
+def start_current_values(
+    messages: DataFrame, output: str, runner: Runner, zone: str = "UTC"
+) -> StreamingQuery:
     """Keep each name's newest window, which a replay of an older one cannot set back."""
     table = current_values_table(messages.sparkSession, output)
 
@@ -57,4 +59,4 @@ def start_current_values(messages: DataFrame, output: str, runner: Runner) -> St
         )
         table.replace(current, delivery)
 
-    return runner.into_table(dated_records(messages), table, keep_current)
+    return runner.into_table(dated_records(messages, zone), table, keep_current)

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_data import awkward_tables
+from tests.support import write_dataset
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,3 +37,14 @@ def data_root() -> Path:
 def recording(data_root) -> str:
     """A folder with four days of telemetry."""
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    """A folder of small tables full of ties, nulls, edges and broken messages."""
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["recording", "awkward"])
+def dataset(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -1,7 +1,10 @@
 """Builders for small inputs, and the comparison of results with plain SQL."""
 
+import io
 import json
 import math
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge.plans import plain_sql
-from fleetgauge.sources.dataset import TABLES
+from fleetgauge.sources.dataset import TABLES, Dataset
 
 START = datetime(2025, 10, 24, 9, 0, tzinfo=UTC)
 
@@ -62,6 +65,34 @@ def write_dataset(folder: Path, **tables) -> str:
     return str(folder)
 
 
+class GrowingDataset(Dataset):
+    """A dataset whose tables are folders that get a file at a time."""
+
+    def add(self, table: str, values) -> None:
+        folder, name = Path(self.path(table)), f"{uuid.uuid4().hex}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(values, TABLES[table]), folder / f"_{name}")
+        (folder / f"_{name}").rename(folder / name)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_text(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode=mode)
+    return text.getvalue()
+
+
 def rows(result: DataFrame, *columns) -> list[tuple]:
     """The rows as sorted tuples, with instants in UTC."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())

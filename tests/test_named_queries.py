@@ -4,27 +4,21 @@ import pytest
 
 from fleetgauge.plans import plain_sql
 from fleetgauge.plans.catalog import named_queries
-from tests.awkward_data import awkward_tables
 from tests.support import assert_equals_plain_sql, write_dataset
 
 QUERIES = named_queries()
 WITHOUT_SQL = sorted(set(QUERIES) - set(plain_sql.names()))
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("dataset", ["recording", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["recording", "awkward", "empty"])
 @pytest.mark.parametrize("name", plain_sql.names())
-def test_query_equals_its_plain_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
+def test_query_equals_its_plain_sql(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
     assert_equals_plain_sql(QUERIES[name](spark, data_dir), name, data_dir)
 
 
