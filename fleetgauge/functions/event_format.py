@@ -1,6 +1,7 @@
-"""The JSON form of a request event.
+"""The JSON form of a request event, which is sent on one line.
 
-    {"type_id": 41, "event_time": "2025-10-24T09:14:05.207Z", "latency_ms": 1630, "tool_calls_count": 2}
+    {"type_id": 41, "event_time": "2025-10-24T09:14:05.207Z",
+     "latency_ms": 1630, "tool_calls_count": 2}
 
 Nearly all messages have exactly this standard layout. Their fields are cut out by position, which
 costs a fraction of a JSON parse. Every other message goes through the strict parser and the lenient
@@ -42,6 +43,7 @@ _ANY_INTEGER = r"\A *[+-]?\d+ *\z"
 _ANY_TIME = r"\A(?!0000)\d{4}-\d\d?-\d\d?[Tt]\d\d?:\d\d?:\d\d?\.\d{1,6}[Zz]\z"
 
 
+@cache
 def encode_event() -> Column:
     """A request row as a standard message. Nothing is validated; a null becomes JSON null."""
     quote = F.lit('"')

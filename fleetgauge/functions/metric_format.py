@@ -1,6 +1,7 @@
-"""The JSON form of a metric record.
+"""The JSON form of a metric record, which is sent on one line.
 
-    {"time": "09:14", "type_name": "Stock counter", "avg_latency_ms": 1712.4, "median_tool_calls_count": 1.5}
+    {"time": "09:14", "type_name": "Stock counter",
+     "avg_latency_ms": 1712.4, "median_tool_calls_count": 1.5}
 
 As with events, a message in exactly this layout is cut apart without a JSON parse.
 """
@@ -25,6 +26,7 @@ _STANDARD_LAYOUT = (
 _LABEL_PIECE, _NAME_PIECE, _AVERAGE_PIECE, _MEDIAN_PIECE = 3, 7, 10, 12
 
 
+@cache
 def encode_metric() -> Column:
     """A row with ``time_label``, ``type_name`` and both metrics as a standard message."""
     return strict_json.write_object(

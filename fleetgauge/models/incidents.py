@@ -1,8 +1,8 @@
 """Find unusual periods in traffic, latency and tool use, without labels.
 
 Arrivals are cut into slots. What is normal comes from medians and quartiles, which the incidents
-themselves hardly move: a type's usual latency and tool use, and the usual traffic of the type and of
-the fleet at that time of day. A slot's score is its distance from normal, in units of the usual
+themselves hardly move: a type's usual latency and tool use, and the usual traffic of the type and
+of the fleet at that time of day. A slot's score is its distance from normal, in units of the usual
 variation plus its own sampling noise. Neighbouring slots with high scores form one incident.
 """
 
@@ -30,14 +30,13 @@ _BRIDGED_SLOTS = 2
 
 def detect_incidents(requests: DataFrame, types: DataFrame, min_score: float = 3.5) -> DataFrame:
     """One row per incident: its period, signal, direction, peak score and the types involved."""
-    measures = {
-        "latency": F.log("latency_ms"),
-        "tool_calls": F.log1p(F.greatest("tool_calls_count", F.lit(0))),
-    }
+    moments = F.array(
+        _moments("latency", F.log("latency_ms")),
+        _moments("tool_calls", F.log1p(F.greatest("tool_calls_count", F.lit(0)))),
+    )
     slots = checkpointed(
         requests.groupBy("type_id", period_no("received_ts", _SLOT_SECONDS).alias("slot")).agg(
-            F.count("*").alias("n"),
-            F.array(*(_moments(signal, value) for signal, value in measures.items())).alias("moments"),
+            F.count("*").alias("n"), moments.alias("moments")
         )
     )
     deviations = _measure_deviations(slots).unionByName(_traffic_deviations(slots))
@@ -46,7 +45,9 @@ def detect_incidents(requests: DataFrame, types: DataFrame, min_score: float = 3
 
 def _moments(signal: str, value: Column) -> Column:
     return F.struct(
-        F.lit(signal).alias("signal"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
+        F.lit(signal).alias("signal"),
+        F.avg(value).alias("mean"),
+        F.var_pop(value).alias("variance"),
     )
 
 

@@ -1,9 +1,9 @@
 """The latency to expect from a request's type, tool calls and output size.
 
 Every type gets a median regression of log latency on log tool calls and log output size. Unlike
-least squares, it is not pulled by cache hits, timeouts and broken timers. A fit over the whole fleet
-serves types that were not seen in training. Spark reduces the requests to counts on a fixed grid,
-and each type's grid is then fitted in its own task.
+least squares, it is not pulled by cache hits, timeouts and broken timers. A fit over the whole
+fleet serves types that were not seen in training. Spark reduces the requests to counts on a fixed
+grid, and each type's grid is then fitted in its own task.
 """
 
 import sys
@@ -68,10 +68,11 @@ def predict(requests: DataFrame, model: DataFrame) -> DataFrame:
         + fit["calls_slope"] * (F.col("calls") - fit["usual_calls"])
         + fit["tokens_slope"] * F.zeroifnull(F.col("tokens") - fit["usual_tokens"])
     )
+    predicted = F.exp(_clip(log_latency, _MAX_LOG_LATENCY))
     return (
         lookup(requests, fits, "type_id", "left")
         .withColumns({"fit": F.coalesce(fit, fleet_fit), **_features()})
-        .select(*requests.columns, F.exp(_clip(log_latency, _MAX_LOG_LATENCY)).alias("predicted_ms"))
+        .select(*requests.columns, predicted.alias("predicted_ms"))
     )
 
 

@@ -25,9 +25,8 @@ def forecast_day(requests: DataFrame, day_start: datetime) -> DataFrame:
     """
     first_hour = int(day_start.timestamp()) // HOUR
     hour, count = F.col("hour"), F.col("count")
-    counts = checkpointed(
-        requests.groupBy("type_id", (period_no("received_ts", HOUR) - first_hour).alias("hour")).count()
-    )
+    hours_into_day = period_no("received_ts", HOUR) - first_hour
+    counts = checkpointed(requests.groupBy("type_id", hours_into_day.alias("hour")).count())
     past = counts.where(hour < 0)
 
     days_back = F.floor((-hour - 1) / _HOURS)

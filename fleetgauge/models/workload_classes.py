@@ -42,9 +42,8 @@ def cluster_hours(requests: DataFrame, classes: int = 5) -> DataFrame:
 
 def _standardized(hours: DataFrame) -> list[Column]:
     """Each measure with mean 0 and variance 1; a constant one is 0."""
-    moments = hours.agg(
-        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in _MEASURES)
-    ).first()
+    spreads = (F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in _MEASURES)
+    moments = hours.agg(*spreads).first()
     return [
         (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(_MEASURES, moments)

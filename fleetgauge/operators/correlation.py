@@ -58,7 +58,7 @@ def correlations(
 def slowdown_groups(
     medians: DataFrame, min_hours: int = 24, min_correlation: float = 0.7
 ) -> DataFrame:
-    """Group the types that chains of strong correlations connect. ``medians`` is read repeatedly."""
+    """Group the types that chains of strong correlations connect. Store ``medians`` first."""
     links = correlations(medians, min_hours, min_correlation).select("type_a", "type_b")
     roots = smallest_connected(links).withColumnRenamed("node", "type_id")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))

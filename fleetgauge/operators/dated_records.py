@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.instants import MINUTE, latest_occurrence, utc_date
+from fleetgauge.functions.instants import (
+    HOUR,
+    MINUTE,
+    add_seconds,
+    floor_time,
+    latest_occurrence,
+    seconds_between,
+    utc_date,
+)
 from fleetgauge.operators.dashboard import keep_greatest, last_per, messages_per_minute
 from fleetgauge.operators.decoding import metric_records
 from fleetgauge.schemas import ARRIVAL, METRIC_COLUMNS, RECENT_LABELS
 from fleetgauge.sources.stored import SnapshotTable
-from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.sources.workspace import checkpointed, staging_area
 
 DATED_KEY = ("window_start", "type_name")
 DATED_SCHEMA = (
@@ -54,6 +62,23 @@ def conflicts(records: DataFrame) -> DataFrame:
     )
 
 
+def publishing_delays(records: DataFrame, window_minutes: int = 1) -> DataFrame:
+    """Per hour of windows: how long after its end a window's first record came, and the repeats."""
+    delay = seconds_between(add_seconds("window_start", window_minutes * MINUTE), "broker_ts")
+    return (
+        records.groupBy(*DATED_KEY)
+        .agg(F.min(delay).alias("first"), F.max(delay).alias("last"), F.count("*").alias("n"))
+        .groupBy(floor_time("window_start", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("window_count"),
+            F.sum(F.col("n") - 1).alias("repeat_count"),
+            F.avg("first").alias("mean_delay_seconds"),
+            F.max("first").alias("max_delay_seconds"),
+            F.max("last").alias("settled_after_seconds"),
+        )
+    )
+
+
 class DatedTable:
     """A stored table with the current values of every window and name.
 
@@ -66,18 +91,29 @@ class DatedTable:
         self._table = SnapshotTable(spark, path, schema, partition_by="window_date")
 
     def merge(self, messages: DataFrame, zone: str = "UTC") -> None:
-        """Insert a load's new pairs and update the known ones. Other dates are not rewritten."""
-        records = dated_records(messages, zone).withColumn("created_ts", F.col("broker_ts"))
-        self._table.merge(
-            _current_rows(records), lambda stored, load: _current_rows(stored.unionByName(load))
+        """Merge the messages in loads of one day of arrivals, each committed on its own.
+
+        All loads are decoded in one pass. A load rewrites only the dates that it has records for.
+        """
+        records = dated_records(messages, zone).withColumns(
+            {"created_ts": F.col("broker_ts"), "load_date": utc_date("broker_ts")}
         )
+        with staging_area(messages.sparkSession) as stage:
+            loads = stage(_current_rows(records, "load_date"))
+            touched = loads.groupBy("load_date").agg(F.collect_set("window_date")).collect()
+            for load_date, window_dates in sorted(touched):
+                self._table.merge(
+                    loads.where(F.col("load_date") == F.lit(str(load_date))).drop("load_date"),
+                    lambda stored, load: _current_rows(stored.unionByName(load)),
+                    partitions=window_dates,
+                )
 
     def read(self) -> DataFrame:
         updated_ts = F.col("arrival.broker_ts").alias("updated_ts")
         return self._table.read().select(*DATED_KEY, *METRIC_COLUMNS, "created_ts", updated_ts)
 
 
-def _current_rows(rows: DataFrame) -> DataFrame:
+def _current_rows(rows: DataFrame, *outer_keys: str) -> DataFrame:
     created_ts = F.min("created_ts").alias("created_ts")
-    current = last_per(rows, DATED_KEY, [*METRIC_COLUMNS, "arrival"], [created_ts])
+    current = last_per(rows, [*outer_keys, *DATED_KEY], [*METRIC_COLUMNS, "arrival"], [created_ts])
     return current.withColumn("window_date", utc_date("window_start"))

@@ -25,9 +25,9 @@ from fleetgauge.functions.instants import (
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.metrics import window_metrics, with_window
 from fleetgauge.operators.quantiles import quantile, with_ranks
-from fleetgauge.operators.scans import MAX, MIN, running
+from fleetgauge.operators.scans import MAX, MIN, running, with_place
 from fleetgauge.schemas import DISORDER_SECONDS, WINDOW_KEY
-from fleetgauge.sources.workspace import staged
+from fleetgauge.sources.workspace import Store, staged
 
 # Upper limits, in seconds, of the bands in which arrival delays are expected.
 DELAY_BANDS = (3, 20, 90)
@@ -175,38 +175,61 @@ def fast_clock_losses(requests: DataFrame, bound_seconds: int = DISORDER_SECONDS
     )
 
 
-def late_with_watermark(requests: DataFrame, bound_seconds: int = DISORDER_SECONDS) -> DataFrame:
+def late_requests(requests: DataFrame, bound_seconds: int = DISORDER_SECONDS) -> DataFrame:
     """The late requests, each with the ``watermark_ts`` that it met.
 
-    Rows that arrive together do not affect each other. Only the seconds of arrival that may hold a
-    late row are examined. Within them, rows are merged per instant before anything is sorted, and
-    rows that can neither be late nor raise the watermark are left out.
+    Rows that arrive together must not affect each other. Taking them oldest first achieves that,
+    since an event can only be made late by a newer one.
     """
-    seconds = staged(_seconds_with_suspects(requests, bound_seconds))
-    rows = lookup(requests.withColumn("second", F.unix_seconds("received_ts")), seconds, "second")
-    is_suspect = closes(F.col("watermark_after"), "event_ts")
-    may_raise = F.isnull("newest_before") | (F.col("event_ts") > F.col("newest_before"))
-    earlier_in_second = (
-        Window.partitionBy("second")
-        .orderBy("received_ts")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    newest_seen = F.greatest("newest_before", F.max("newest").over(earlier_in_second))
-    watermarks = (
-        rows.where(is_suspect | may_raise)
-        .groupBy("second", "newest_before", "received_ts")
-        .agg(F.max("event_ts").alias("newest"), F.min("event_ts").alias("oldest"))
-        .withColumn("watermark_ts", add_seconds(newest_seen, -bound_seconds))
-        .where(closes(F.col("watermark_ts"), "oldest"))
-        .select("received_ts", "watermark_ts")
+    return late_in_order(requests, ["received_ts", "event_ts"], bound_seconds)
+
+
+def late_in_order(
+    events: DataFrame,
+    order: Sequence[str],
+    bound_seconds: int = DISORDER_SECONDS,
+    newest_earlier: Column | None = None,
+    store: Store = staged,
+) -> DataFrame:
+    """The events that are late if the watermark moves with each one, with their ``watermark_ts``.
+
+    ``order`` begins with the time of arrival. ``newest_earlier`` is the greatest event time that
+    came before all of ``events``. Most rows are never shuffled: a summary per second of arrival
+    shows which can be late, or can raise the watermark within a second that has such rows.
+    """
+    arrivals = events.withColumn("second", F.unix_seconds(order[0]))
+    seconds = running(
+        store(
+            arrivals.groupBy("second").agg(
+                F.max("event_ts").alias("newest"), F.min("event_ts").alias("oldest")
+            )
+        ),
+        MAX,
+        {"before_second": "newest"},
+        order=["second"],
+        block=F.floor(F.col("second") / DAY),
+        include_own_row=False,
     )
-    # Nothing depends on this join's partitioning, so adaptive execution may split a hot instant.
-    return (
-        rows.where(is_suspect)
-        .join(watermarks, "received_ts")
-        .where(closes(F.col("watermark_ts"), "event_ts"))
-        .select(*requests.columns, "watermark_ts")
+    if newest_earlier is not None:
+        seconds = seconds.withColumn("before_second", F.greatest("before_second", newest_earlier))
+
+    def watermark_with(event_time: str) -> Column:
+        return add_seconds(F.greatest("before_second", event_time), -bound_seconds)
+
+    troubled = store(seconds.where(closes(watermark_with("newest"), "oldest")).drop("oldest"))
+    may_be_late = closes(watermark_with("newest"), "event_ts")
+    may_raise = F.isnull("before_second") | (F.col("event_ts") > F.col("before_second"))
+    involved = lookup(arrivals, troubled, "second").where(may_be_late | may_raise)
+    scanned = running(
+        with_place(involved.select(*events.columns, "before_second"), order, store),
+        MAX,
+        {"before_row": "event_ts"},
+        order=["place"],
+        block=F.col("slice_no"),
+        include_own_row=False,
     )
+    judged = scanned.select(*events.columns, watermark_with("before_row").alias("watermark_ts"))
+    return judged.where(closes(F.col("watermark_ts"), "event_ts"))
 
 
 def delay_bands(requests: DataFrame, limits: Sequence[int] = DELAY_BANDS) -> DataFrame:
@@ -226,22 +249,3 @@ def delay_bands(requests: DataFrame, limits: Sequence[int] = DELAY_BANDS) -> Dat
 
 def _arrived_after(closed_ts: str) -> Column:
     return F.coalesce(F.col("received_ts") > F.col(closed_ts), F.lit(False))
-
-
-def _seconds_with_suspects(requests: DataFrame, bound_seconds: int) -> DataFrame:
-    """The seconds of arrival by whose end the watermark has passed one of their own rows."""
-    seconds = requests.groupBy(F.unix_seconds("received_ts").alias("second")).agg(
-        F.max("event_ts").alias("newest"), F.min("event_ts").alias("oldest")
-    )
-    scanned = running(
-        staged(seconds),
-        MAX,
-        {"newest_before": "newest"},
-        order=["second"],
-        block=F.floor(F.col("second") / DAY),
-        include_own_row=False,
-    )
-    watermark_after = add_seconds(F.greatest("newest_before", "newest"), -bound_seconds)
-    return scanned.where(closes(watermark_after, "oldest")).select(
-        "second", "newest_before", watermark_after.alias("watermark_after")
-    )

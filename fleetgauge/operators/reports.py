@@ -4,7 +4,7 @@ Each report aggregates first. Its window functions then see one row per type and
 tool-call count, however many requests a type has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.instants import DAY, HOUR, floor_time, utc_date
@@ -97,9 +97,7 @@ def tool_call_fit(requests: DataFrame) -> DataFrame:
 
 def day_over_day(requests: DataFrame) -> DataFrame:
     """Each type's hourly traffic and latency beside those of exactly 24 hours earlier."""
-    a_day_earlier = (
-        Window.partitionBy("type_id").orderBy(F.unix_seconds("hour_start")).rangeBetween(-DAY, -DAY)
-    )
+    a_day_earlier = _hours_of_type().rangeBetween(-DAY, -DAY)
     return (
         traffic(with_hour(requests), *HOUR_KEY)
         .withColumns(
@@ -112,6 +110,23 @@ def day_over_day(requests: DataFrame) -> DataFrame:
     )
 
 
+def budget_burn(requests: DataFrame, slow_ms: int, allowed_share: float) -> DataFrame:
+    """How fast each type uses up its allowance of slow requests, this hour and over the last 24.
+
+    At a burn rate of 1, exactly ``allowed_share`` of the requests take longer than ``slow_ms``.
+    """
+    last_day = _hours_of_type().rangeBetween(HOUR - DAY, 0)
+    slow, count = F.col("slow_count"), F.col("request_count")
+    day_share = F.sum(slow).over(last_day) / F.sum(count).over(last_day)
+    return (
+        with_hour(requests)
+        .groupBy(*HOUR_KEY)
+        .agg(_request_count(), F.count_if(F.col("latency_ms") > slow_ms).alias("slow_count"))
+        .withColumn("hour_burn", slow / count / allowed_share)
+        .withColumn("day_burn", day_share / allowed_share)
+    )
+
+
 def slowest_types(requests: DataFrame, types: DataFrame, count: int = 5) -> DataFrame:
     """Each hour's types with the greatest mean latency, beside the whole fleet's mean."""
     of_hour = Window.partitionBy("hour_start")
@@ -175,3 +190,7 @@ def daily_cost(requests: DataFrame) -> DataFrame:
 
 def _request_count() -> Column:
     return F.count("*").alias("request_count")
+
+
+def _hours_of_type() -> WindowSpec:
+    return Window.partitionBy("type_id").orderBy(F.unix_seconds("hour_start"))

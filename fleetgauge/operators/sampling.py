@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
     """Draw up to ``size`` rows per stratum without replacement; add ``sample_no`` and ``weight``.
 
     Every row draws an exponential waiting time from a hash of its values, and the earliest win. The
     sample therefore depends on the rows alone, not on their files or order. Copies of a row compete
-    separately without being numbered one by one: while ``m`` copies are waiting, the next one's turn
+    separately without being numbered one by one: while ``m`` copies wait, the next one's turn
     comes after an exponential time divided by ``m``, and only the first ``size`` turns can matter.
     """
     copies = F.col("copies")

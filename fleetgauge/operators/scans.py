@@ -6,7 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.sources.workspace import Store, checkpointed
+
+# A slice has at most 2^18 rows.
+_SLICE_BITS = 18
 
 
 class Fold(NamedTuple):
@@ -61,20 +64,23 @@ def running(
     )
 
 
-def with_slice_no(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    store: Callable[[DataFrame], DataFrame] = checkpointed,
-) -> DataFrame:
-    """Cut ``rows`` along ``order`` into slices of similar size, as blocks for :func:`running`.
+def with_place(rows: DataFrame, order: Sequence[Column | str], store: Store) -> DataFrame:
+    """Sort ``rows`` across tasks. ``place`` rises, with gaps, and ``slice_no`` cuts it into blocks.
 
-    The boundaries come from a sample, so the slices are stored before anything relies on them.
+    Tasks get their ranges from a sample, so the result is stored before anything relies on it. Rows
+    that tie are spread by the task they come from, so that a heap of copies is split too.
     """
-    return store(rows.repartitionByRange(*order).withColumn("slice_no", F.spark_partition_id()))
+    place = F.col("place")
+    return store(
+        rows.withColumn("place", F.spark_partition_id())
+        .orderBy(*order, place)
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("slice_no", F.shiftright(place, _SLICE_BITS))
+    )
 
 
 def with_sort_no(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``sort_no``, each row's place from 1 in a total order."""
-    slices = with_slice_no(rows, order).withColumn("one", F.lit(1))
-    counted = running(slices, SUM, {"sort_no": "one"}, order, F.col("slice_no"))
+    """Add ``sort_no``, each row's number from 1 in a total order."""
+    placed = with_place(rows, order, checkpointed).withColumn("one", F.lit(1))
+    counted = running(placed, SUM, {"sort_no": "one"}, ["place"], F.col("slice_no"))
     return counted.select(*rows.columns, F.col("sort_no").cast("int"))

@@ -1,12 +1,12 @@
 """Evaluate a whole table of saved dashboard filters against one history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.dashboard import POINT_KEY, last_per
 from fleetgauge.operators.joins import lookup
 from fleetgauge.schemas import METRIC_COLUMNS, RECENT_LABELS
-from fleetgauge.sources.workspace import staged
+from fleetgauge.sources.workspace import checkpointed, staged
 
 
 def view_counts(views: DataFrame, history: DataFrame) -> DataFrame:
@@ -32,6 +32,27 @@ def view_latest_values(views: DataFrame, history: DataFrame) -> DataFrame:
     return last_per(shown, ["view_id", "type_name"], ["time_label", *METRIC_COLUMNS])
 
 
+def stale_entries(views: DataFrame, records: DataFrame) -> DataFrame:
+    """The names in views that match no record, with a name that differs only in case or spaces."""
+    names = checkpointed(records.select("type_name").distinct())
+    loose_name = F.lower(F.trim("type_name")).alias("loose_name")
+    suggestions = names.groupBy(loose_name).agg(F.min("type_name").alias("similar_name"))
+    lists = F.create_map(F.lit("shown"), _listed_names(), F.lit("hidden"), "hidden_names")
+    return (
+        views.select("view_id", F.explode(lists).alias("listed_as", "names"))
+        .select("view_id", "listed_as", F.explode(F.array_distinct("names")).alias("type_name"))
+        .where(F.col("type_name") != "")
+        .join(names, "type_name", "left_anti")
+        .withColumn("loose_name", loose_name)
+        .join(suggestions, "loose_name", "left")
+        .select("view_id", "listed_as", "type_name", "similar_name")
+    )
+
+
+def _listed_names() -> Column:
+    return F.transform(F.split("show_list", ","), lambda entry: F.trim(entry))
+
+
 def _shown_points(views: DataFrame, history: DataFrame) -> DataFrame:
     """Each view joined, by the names it allows, to the history's points that it shows.
 
@@ -43,8 +64,7 @@ def _shown_points(views: DataFrame, history: DataFrame) -> DataFrame:
             history, POINT_KEY, [*METRIC_COLUMNS, "arrival"], [F.count("*").alias("records")]
         ).withColumn("label_age", label_age)
     )
-    listed = F.transform(F.split("show_list", ","), lambda entry: F.trim(entry))
-    allowed = F.coalesce(listed, points.agg(F.collect_set("type_name")).scalar())
+    allowed = F.coalesce(_listed_names(), points.agg(F.collect_set("type_name")).scalar())
     names = views.select(
         "view_id",
         F.coalesce("last_n", F.lit(RECENT_LABELS)).alias("last_n"),

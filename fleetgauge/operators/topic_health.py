@@ -23,6 +23,8 @@ from fleetgauge.sources.workspace import staged
 
 # 2^14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
+# A block spans 2^16 offsets, and no offset occurs twice.
+_BLOCK_BITS = 16
 
 
 def ingest_funnel(messages: DataFrame, types: DataFrame) -> DataFrame:
@@ -115,6 +117,46 @@ def partition_health(messages: DataFrame) -> DataFrame:
     )
 
 
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Each range of offsets that a partition lacks, with the arrivals on either side of it.
+
+    Offsets are compared within fixed blocks, so a hot partition is spread over many tasks. A second
+    step compares only the blocks' first and last messages.
+    """
+    in_block = Window.partitionBy("partition_no", "block").orderBy("offset_no")
+    blocked = messages.select(*ARRIVAL_ORDER, F.shiftright("offset_no", _BLOCK_BITS).alias("block"))
+    within_blocks = blocked.select(
+        "partition_no",
+        F.lag("offset_no").over(in_block).alias("before_offset"),
+        F.lag("broker_ts").over(in_block).alias("before_ts"),
+        F.col("offset_no").alias("after_offset"),
+        F.col("broker_ts").alias("after_ts"),
+    )
+    in_partition = Window.partitionBy("partition_no").orderBy("block")
+    between_blocks = (
+        blocked.groupBy("partition_no", "block")
+        .agg(
+            F.lag(F.max("offset_no")).over(in_partition).alias("before_offset"),
+            F.lag(F.max_by("broker_ts", "offset_no")).over(in_partition).alias("before_ts"),
+            F.min("offset_no").alias("after_offset"),
+            F.min_by("broker_ts", "offset_no").alias("after_ts"),
+        )
+        .drop("block")
+    )
+    before, after = F.col("before_offset"), F.col("after_offset")
+    return (
+        within_blocks.unionByName(between_blocks)
+        .where(after - before > 1)
+        .select(
+            "partition_no",
+            (before + 1).alias("first_missing"),
+            (after - 1).alias("last_missing"),
+            "before_ts",
+            "after_ts",
+        )
+    )
+
+
 def field_census(messages: DataFrame) -> DataFrame:
     """Per day, top-level key and JSON kind, the number of payloads that have it."""
     text = F.col("msg_value")

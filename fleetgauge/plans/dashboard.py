@@ -5,7 +5,6 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.instants import DAY, period_no
 from fleetgauge.operators import dashboard, dated_records, shared_views
 from fleetgauge.operators.dashboard import POINT_KEY, View
 from fleetgauge.operators.scans import with_sort_no
@@ -109,6 +108,12 @@ def shared_view_latest_values(
     return shared_views.view_latest_values(data.read("dashboard_views"), history)
 
 
+def stale_view_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in shared views that match no record, and so silently show or hide nothing."""
+    data = Telemetry(spark, data_dir)
+    return shared_views.stale_entries(data.read("dashboard_views"), data.records())
+
+
 def dated_recent_windows(
     spark: SparkSession, data_dir: str, count: int = RECENT_LABELS, zone: str = "UTC"
 ) -> DataFrame:
@@ -123,14 +128,19 @@ def metric_replay_conflicts(spark: SparkSession, data_dir: str, zone: str = "UTC
     return dated_records.conflicts(dated_records.dated_records(messages, zone))
 
 
+def metric_publishing_delays(
+    spark: SparkSession, data_dir: str, window_minutes: int = 1, zone: str = "UTC"
+) -> DataFrame:
+    """Per hour, how soon windows reached the metrics topic and how long they kept being resent."""
+    messages = Telemetry(spark, data_dir).read("metric_messages")
+    records = dated_records.dated_records(messages, zone)
+    return dated_records.publishing_delays(records, window_minutes)
+
+
 def merge_metric_records(
     spark: SparkSession, data_dir: str, output: str = "", zone: str = "UTC"
 ) -> DataFrame:
     """Merge the topic, a day of arrivals at a time, into a table of current, dated values."""
-    messages = Telemetry(spark, data_dir).read("metric_messages")
     table = dated_records.DatedTable(spark, output or work_folder(spark, "dated-metrics"))
-    arrival = F.col("broker_ts")
-    for (day,) in sorted(messages.select(period_no(arrival, DAY)).distinct().collect()):
-        start, end = (F.timestamp_seconds(F.lit(number * DAY)) for number in (day, day + 1))
-        table.merge(messages.where((arrival >= start) & (arrival < end)), zone)
+    table.merge(Telemetry(spark, data_dir).read("metric_messages"), zone)
     return table.read()

@@ -15,7 +15,7 @@ from fleetgauge.sources.workspace import staged, work_folder
 
 
 def upsert_agent_types(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Apply the update log to the stored dimension; show each id as inserted, renamed or unchanged."""
+    """Apply the update log to the stored dimension, and show what it did to each id."""
     data = Telemetry(spark, data_dir)
     dimension = FileDimension(spark, output or work_folder(spark, "agent-types"))
     jobs.update_dimension(dimension, data.read("agent_type_updates"), initial=data.types())

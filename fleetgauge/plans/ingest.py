@@ -25,13 +25,13 @@ def publish_requests(
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed event messages as typed rows: lenient per value, all or nothing per message."""
+    """The event messages as typed rows: lenient per value, all or nothing per message."""
     messages = Telemetry(spark, data_dir).read("event_messages")
     return well_formed_events(messages).select(*MESSAGE_KEY, *EVENT_COLUMNS)
 
 
 def quarantine_events(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Store the messages that the metrics job rejects, by reason, to inspect and send them again."""
+    """Store the messages that the metrics job rejects, by reason, to inspect and resend them."""
     data = Telemetry(spark, data_dir)
     output = output or work_folder(spark, "quarantine")
     return jobs.quarantine(data.read("event_messages"), data.types(), output)
@@ -72,6 +72,11 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.partition_health(Telemetry(spark, data_dir).read("event_messages"))
 
 
+def missing_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when the event topic lacks offsets, to trace lost messages."""
+    return topic_health.offset_gaps(Telemetry(spark, data_dir).read("event_messages"))
+
+
 def idle_partition_spells(
     spark: SparkSession, data_dir: str, idle_seconds: int = IDLE_SECONDS
 ) -> DataFrame:

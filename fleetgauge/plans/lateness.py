@@ -15,10 +15,9 @@ def late_requests(
     spark: SparkSession, data_dir: str, bound_seconds: int = DISORDER_SECONDS
 ) -> DataFrame:
     """The requests that a live run drops because their minute had closed when they arrived."""
-    late = lateness.late_with_watermark(Telemetry(spark, data_dir).valid_requests(), bound_seconds)
-    return late.select(
-        "type_id", "event_ts", "received_ts", "latency_ms", "tool_calls_count", "watermark_ts"
-    )
+    columns = ("type_id", "event_ts", "received_ts", "latency_ms", "tool_calls_count")
+    requests = Telemetry(spark, data_dir).valid_requests().select(*columns)
+    return lateness.late_requests(requests, bound_seconds)
 
 
 def on_time_metrics(

@@ -6,6 +6,7 @@ from fleetgauge.operators import concurrency, correlation, reports, series, summ
 from fleetgauge.operators.reports import DAY_KEY
 from fleetgauge.operators.sampling import stratified_sample
 from fleetgauge.plans.inputs import Telemetry
+from fleetgauge.schemas import SLOW_MS
 from fleetgauge.sources.stored import SnapshotTable
 from fleetgauge.sources.workspace import checkpointed, work_folder
 
@@ -44,6 +45,13 @@ def day_over_day_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.day_over_day(Telemetry(spark, data_dir).requests())
 
 
+def slow_request_budget(
+    spark: SparkSession, data_dir: str, slow_ms: int = SLOW_MS, allowed_share: float = 0.05
+) -> DataFrame:
+    """How fast each type burns its budget of slow requests, by the hour and over a trailing day."""
+    return reports.budget_burn(Telemetry(spark, data_dir).requests(), slow_ms, allowed_share)
+
+
 def slowest_types_per_hour(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each hour's slowest types, against the fleet's mean."""
     data = Telemetry(spark, data_dir)

@@ -1,4 +1,4 @@
--- Formatting a double rounds its exact binary value, with ties to even.
+-- A formatted double is rounded by its exact binary value, with ties to even.
 SELECT window_start, type_id, type_name,
        strftime(window_start AT TIME ZONE 'UTC', '%H:%M') AS time_label,
        count(*) AS event_count,

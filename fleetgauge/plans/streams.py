@@ -65,7 +65,11 @@ def stream_live_idle_partitions(spark: SparkSession, data_dir: str, output: str
 def stream_restart_metrics(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
-    """Rehearse a restart of the main job in mid-traffic; ``run_no`` is the run that closed a window."""
+    """Rehearse a restart of the main job in mid-traffic, on a copy of the event topic.
+
+    The job works off the messages before ``restart_at`` and stops. It resumes from its checkpoint
+    for the rest, and once more with nothing new. ``run_no`` is the run that closed a window.
+    """
     folder = work_folder(spark, "restart")
     settings = _folder_settings(spark, data_dir, folder, TOPIC_IN=f"{folder}/event_topic")
     topic = AppendTable(spark, settings.topic_in)
@@ -76,10 +80,11 @@ def stream_restart_metrics(
     first_run = _run_metrics(start_metrics_job, spark, settings)
     last_delivery = first_run.agg(F.max("delivery_no")).first()[0]
     topic.append(messages.where(~before_restart))
-    both_runs = _run_metrics(start_metrics_job, spark, settings)
+    start_metrics_job(spark, settings).awaitTermination()
+    all_runs = _run_metrics(start_metrics_job, spark, settings)
 
     run_no = F.when(F.col("delivery_no") <= F.lit(last_delivery), 1).otherwise(2)
-    return both_runs.select(
+    return all_runs.select(
         *WINDOW_KEY, "type_name", run_no.alias("run_no"), "event_count", *METRIC_COLUMNS
     )
 

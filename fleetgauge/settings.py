@@ -1,4 +1,4 @@
-"""Settings of the running jobs. Each is read from the environment variable of its name in capitals."""
+"""Settings of the jobs. Each is read from the environment variable of its name in capitals."""
 
 import os
 from collections.abc import Mapping

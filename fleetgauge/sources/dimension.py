@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.schemas import AGENT_TYPES, MAX_NAME_LENGTH
 from fleetgauge.sources.dataset import read_file
-from fleetgauge.sources.files import Files
 from fleetgauge.sources.stored import SnapshotTable
 
 _NAME_COLUMN = f"type_name VARCHAR({MAX_NAME_LENGTH})"
@@ -29,15 +28,14 @@ class FileDimension:
     path: str
 
     def exists(self) -> bool:
-        return self._table().exists() or self._is_plain()
+        table = self._table()
+        return table.exists() or table.holds_plain_files()
 
     def read(self) -> DataFrame:
         table = self._table()
         return table.read() if table.exists() else read_file(self.spark, self.path, AGENT_TYPES)
 
     def upsert(self, names: DataFrame) -> None:
-        if self._is_plain():
-            raise ValueError(f"{self.path} holds plain files; seed a new folder from them instead")
         self._table().merge(
             names, lambda stored, new: stored.join(new, "id", "left_anti").unionByName(new)
         )
@@ -45,10 +43,6 @@ class FileDimension:
     def _table(self) -> SnapshotTable:
         return SnapshotTable(self.spark, self.path, AGENT_TYPES)
 
-    def _is_plain(self) -> bool:
-        files = Files(self.spark, self.path)
-        return files.is_file(self.path) or files.last_name(f"{self.path}/*.parquet") is not None
-
 
 @dataclass(frozen=True)
 class DatabaseDimension:

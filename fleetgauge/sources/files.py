@@ -42,9 +42,6 @@ class Files:
         finally:
             stream.close()
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
-
     def rename(self, source: str, target: str) -> None:
         if self.exists(target):
             raise FileExistsError(f"{target} exists; is another job writing to the same place?")

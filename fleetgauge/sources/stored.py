@@ -9,7 +9,8 @@ A table has one writer at a time and, like a streaming checkpoint, needs an atom
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,11 @@ class _Commits:
     def exists(self) -> bool:
         return self._last()["number"] > 0
 
+    def holds_plain_files(self) -> bool:
+        """Whether the path is taken by ordinary data, which commits must not be mixed with."""
+        files = self._files
+        return files.is_file(self.path) or files.last_name(f"{self.path}/*.parquet") is not None
+
     def has(self, delivery: Delivery | None) -> bool:
         """Whether the delivery is in the table already."""
         if delivery is None:
@@ -55,7 +61,7 @@ class _Commits:
         return self._last()["writers"].get(delivery.writer, -1) >= delivery.number
 
     def require_only(self, writer: str) -> None:
-        """Refuse a table fed by another writer, such as the same stream before its checkpoint went."""
+        """Refuse a table fed by another writer, such as this stream under a lost checkpoint."""
         if self._last()["writers"].keys() - {writer}:
             raise RuntimeError(f"{self.path} belongs to a stream with another checkpoint")
 
@@ -82,10 +88,17 @@ class _Commits:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _draft(self, rows: DataFrame) -> str:
+    @contextmanager
+    def _draft(self, rows: DataFrame) -> Iterator[str]:
+        """Write ``rows`` to a new hidden folder, which goes again unless the block commits it."""
+        if self.holds_plain_files():
+            raise ValueError(f"{self.path} holds plain files; write to a new folder instead")
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft, partitionBy=self._partition_by)
-        return draft
+        try:
+            rows.write.parquet(draft, partitionBy=self._partition_by)
+            yield draft
+        finally:
+            self._files.remove(draft)
 
     def _commit(self, draft: str, record: dict[str, Any]) -> None:
         self._files.write_text(f"{draft}/{_RECORD}", json.dumps(record))
@@ -109,11 +122,12 @@ class AppendTable(_Commits):
         """Add rows, unless this delivery was added before."""
         if not self.has(delivery):
             record = _next_record(self._last(), rows, delivery, notes)
-            self._commit(self._draft(rows), record)
+            with self._draft(rows) as draft:
+                self._commit(draft, record)
 
 
 class SnapshotTable(_Commits):
-    """A table that is replaced or merged into. With a date column only changed dates are rewritten.
+    """A table that is replaced or merged into. A merge rewrites only the partitions it touches.
 
     Superseded commits stay for readers that are still at work. An instance removes the commits that
     it wrote itself once they have been out of use for 20 commits, and never any others.
@@ -146,33 +160,41 @@ class SnapshotTable(_Commits):
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         delivery: Delivery | None = None,
+        partitions: Iterable[object] | None = None,
     ) -> None:
-        """Store ``combine(stored, changes)`` for the dates that ``changes`` touch."""
+        """Store ``combine(stored, changes)`` for the partitions that ``changes`` touch.
+
+        Finding these takes a pass over ``changes``, which naming the ``partitions`` saves.
+        """
         if self.has(delivery):
             return
-        last = self._last()
-        if self._partition_by is None or not last["folders"]:
-            rows = combine(self._load(last, last["folders"]), changes)
-            self._store(rows, _next_record(last, rows, delivery), kept=[])
-            return
-        with cached(changes):
-            dates = changes.select(self._partition_by).distinct().collect()
-            endings = tuple(f"/{self._partition_by}={date}" for (date,) in dates)
-            touched = [folder for folder in last["folders"] if folder.endswith(endings)]
-            kept = [folder for folder in last["folders"] if not folder.endswith(endings)]
-            rows = combine(self._load(last, touched), changes)
+        last, kept = self._last(), []
+        with ExitStack() as cleanup:
+            if self._partition_by and last["folders"]:
+                if partitions is None:
+                    cleanup.enter_context(cached(changes))
+                    values = changes.select(self._partition_by).distinct().collect()
+                    partitions = [value for (value,) in values]
+                endings = tuple(f"/{self._partition_by}={value}" for value in partitions)
+                kept = [folder for folder in last["folders"] if not folder.endswith(endings)]
+            rows = combine(self._load(last, set(last["folders"]).difference(kept)), changes)
             self._store(rows, _next_record(last, rows, delivery), kept)
 
     def _store(self, rows: DataFrame, record: dict[str, Any], kept: list[str]) -> None:
-        draft, commit = self._draft(rows), _folder(record)
-        written = [commit]
-        if self._partition_by:
-            dates = self._files.names(f"{draft}/{self._partition_by}=*")
-            written = [f"{commit}/{date}" for date in dates]
-        self._commit(draft, {**record, "folders": kept + written})
-
+        commit = _folder(record)
+        with self._draft(rows) as draft:
+            written = [commit]
+            if self._partition_by:
+                names = self._files.names(f"{draft}/{self._partition_by}=*")
+                if unmerged := set(names) & {folder.partition("/")[2] for folder in kept}:
+                    raise ValueError(f"the changes reach partitions that were not read: {unmerged}")
+                written = [f"{commit}/{name}" for name in names]
+            self._commit(draft, {**record, "folders": kept + written})
         self._own_commits.add(commit)
-        self._recently_used.append({commit, *(folder.partition("/")[0] for folder in kept)})
+        self._remove_unused({commit, *(folder.partition("/")[0] for folder in kept)})
+
+    def _remove_unused(self, in_use: set[str]) -> None:
+        self._recently_used.append(in_use)
         for unused in self._own_commits.difference(*self._recently_used):
             self._files.remove(f"{self.path}/{unused}")
             self._own_commits.remove(unused)

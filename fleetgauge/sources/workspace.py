@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.sources.files import Files
 
+# A function that computes rows now and returns them as read from shared storage.
+Store = Callable[[DataFrame], DataFrame]
+
 _RUN_FOLDER = f"fleetgauge-{uuid.uuid4().hex}"
 
 
@@ -51,7 +54,7 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging_area(spark: SparkSession) -> Iterator[Store]:
     """Give a :func:`staged` whose files last only as long as the block, for use in streams."""
     folder = work_folder(spark, "stage")
     try:

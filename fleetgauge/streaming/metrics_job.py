@@ -32,7 +32,13 @@ def start_metrics_job(spark: SparkSession, settings: Settings) -> StreamingQuery
     output = MetricsOutput(spark, settings)
     events = valid_events(settings.topic(spark, settings.topic_in).read_stream())
     cells = closed_cells(events, settings.window_minutes, settings.max_out_of_orderness_sec)
-    return Runner.for_job(spark, settings, "metrics").for_each_delivery(cells, output.write)
+    return metrics_runner(spark, settings, "metrics").for_each_delivery(cells, output.write)
+
+
+def metrics_runner(spark: SparkSession, settings: Settings, job: str) -> Runner:
+    """The runner of a job that leads from ``TOPIC_IN`` to ``TOPIC_OUT``."""
+    setup = (settings.topic_in, settings.topic_out, settings.window_minutes)
+    return Runner.for_job(spark, settings, job, *setup)
 
 
 def snapshot_types(dimension: Dimension) -> DataFrame:
@@ -58,16 +64,16 @@ class MetricsOutput:
         )
 
     def write(self, cells: DataFrame, delivery: Delivery) -> None:
+        """Take the cells of the windows that a delivery closed. Most deliveries close none."""
+        with cached(cells):
+            # Unlike isEmpty, count runs every partition, which the state store needs to commit.
+            if cells.count():
+                self._send(name_windows(metrics_from_cells(cells), self._types), delivery)
+
+    def _send(self, windows: DataFrame, delivery: Delivery) -> None:
         # Readers take a type's last record for its latest, so each type is sent in window order.
-        windows = (
-            name_windows(metrics_from_cells(cells), self._types)
-            .repartition("type_id")
-            .sortWithinPartitions(*WINDOW_KEY)
-        )
-        with cached(with_metric_message(windows, self._zone, self._seconds_to_close)) as records:
-            # Counting runs every partition, which the state store needs in order to commit.
-            if records.count() == 0:
-                return
+        in_order = windows.repartition("type_id").sortWithinPartitions(*WINDOW_KEY)
+        with cached(with_metric_message(in_order, self._zone, self._seconds_to_close)) as records:
             for sink in self._sinks:
                 sink.publish(records, delivery)
             if self._table:

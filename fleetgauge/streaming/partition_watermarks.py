@@ -21,8 +21,7 @@ from fleetgauge.schemas import WINDOW_KEY
 from fleetgauge.settings import Settings
 from fleetgauge.sources.stored import Delivery, SnapshotTable
 from fleetgauge.sources.workspace import cached
-from fleetgauge.streaming.metrics_job import MetricsOutput
-from fleetgauge.streaming.runner import Runner
+from fleetgauge.streaming.metrics_job import MetricsOutput, metrics_runner
 
 _CELLS = "window_start timestamp, type_id bigint, value int, n bigint, total bigint"
 
@@ -64,7 +63,7 @@ class Progress:
 
 def start_partition_aware_job(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Start or resume the job. Its inputs and outputs are those of the main job."""
-    runner = Runner.for_job(spark, settings, "partition-aware-metrics")
+    runner = metrics_runner(spark, settings, "partition-aware-metrics")
     output = MetricsOutput(spark, settings)
     open_cells = SnapshotTable(spark, f"{runner.checkpoint}/open_cells", _CELLS)
     minutes = settings.window_minutes

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.instants import add_seconds, utc_date
-from fleetgauge.operators.lateness import closes
-from fleetgauge.operators.scans import MAX, running, with_slice_no
+from fleetgauge.functions.instants import utc_date
+from fleetgauge.operators.lateness import late_in_order
 from fleetgauge.operators.validation import screen_messages, valid_events
 from fleetgauge.schemas import ARRIVAL_ORDER, DISORDER_SECONDS, EVENT_COLUMNS, MESSAGE_KEY, MESSAGES
 from fleetgauge.sources.stored import AppendTable, Delivery
@@ -82,21 +81,9 @@ def start_late_event_output(
     def route(events: DataFrame, delivery: Delivery) -> None:
         carried = F.timestamp_micros(F.lit(table.notes().get("newest_event")).cast("bigint"))
         with cached(events), staging_area(events.sparkSession) as stage:
-            slices = with_slice_no(events, ARRIVAL_ORDER, stage)
-            newest = slices.agg(F.unix_micros(F.greatest(F.max("event_ts"), carried))).first()[0]
-            scanned = running(
-                slices,
-                MAX,
-                {"newest_before": "event_ts"},
-                order=ARRIVAL_ORDER,
-                block=F.col("slice_no"),
-                include_own_row=False,
-            )
-            watermark = add_seconds(F.greatest("newest_before", carried), -bound_seconds)
-            late = scanned.where(closes(watermark, "event_ts")).select(
-                *MESSAGE_KEY, *EVENT_COLUMNS, watermark.alias("watermark_ts")
-            )
-            table.append(late, delivery, {"newest_event": newest})
+            newest = events.agg(F.unix_micros(F.greatest(F.max("event_ts"), carried))).first()[0]
+            late = late_in_order(events, ARRIVAL_ORDER, bound_seconds, carried, stage)
+            table.append(late.drop("broker_ts"), delivery, {"newest_event": newest})
 
     events = valid_events(messages).select(*ARRIVAL_ORDER, *EVENT_COLUMNS)
     return runner.into_table(events, table, route)

@@ -1,5 +1,6 @@
 """How a stream is started: its checkpoint, its trigger and its sink."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,10 +22,15 @@ class Runner:
     trigger_seconds: int = 0
 
     @classmethod
-    def for_job(cls, spark: SparkSession, settings: Settings, job: str) -> "Runner":
-        """A runner whose checkpoint is found again when the job is restarted."""
+    def for_job(cls, spark: SparkSession, settings: Settings, job: str, *setup: object) -> "Runner":
+        """A runner whose checkpoint is found again when the job restarts with the same ``setup``.
+
+        ``setup`` is what saved progress depends on, such as inputs, outputs and window size. A job
+        that differs in these starts afresh instead of resuming from state that is not its own.
+        """
         root = settings.checkpoint_dir or f"{shared_root(spark)}/fleetgauge-streams"
-        return cls(f"{root}/{job}", settings.trigger_seconds)
+        digest = hashlib.sha256(repr(setup).encode()).hexdigest()[:12]
+        return cls(f"{root}/{job}-{digest}", settings.trigger_seconds)
 
     def into_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Append the stream's rows to a folder, exactly once."""

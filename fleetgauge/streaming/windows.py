@@ -86,7 +86,7 @@ def start_approximate_metrics(
     minutes: int = 1,
     accuracy: int = 250,
 ) -> StreamingQuery:
-    """Window metrics with one quantile sketch as state; its median is ``1 / accuracy`` off in rank."""
+    """Window metrics whose median comes from a sketch, within ``1 / accuracy`` in rank."""
     median = F.percentile_approx("tool_calls_count", 0.5, accuracy).cast("double")
     windows = (
         clock.with_clock(events, bound_seconds)

@@ -104,7 +104,7 @@ def _vary(draw: random.Random, text: str) -> str | None:
         [
             f" {text}\r\n",
             text.replace(": ", ":"),
-            text.replace("{", '{"type_id": null, "time": 5, "extra": {"a": [1, true], "a": 2}, ', 1),
+            text.replace("{", '{"type_id": null, "time": 5, "x": {"a": [1, true], "a": 2}, ', 1),
             text[:-1] + ', "note": "} \\"{", "": false}',
             None,
             "",

@@ -19,7 +19,8 @@ from tests.support import frame, plan_text, rows, session_settings
 def test_a_table_too_large_to_broadcast_gives_the_same_join(spark, monkeypatch, how):
     key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 50 > 0, F.col("id") % 7)
     facts = spark.range(600, numPartitions=5).withColumn("key", key)
-    table = staged(frame(spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], "key long, name string"))
+    names = [(1, "a"), (2, "b"), (2, "c"), (None, "d")]
+    table = staged(frame(spark, names, "key long, name string"))
     broadcast = joins.lookup(facts, table, "key", how)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
     salted = joins.lookup(facts, table, "key", how)

@@ -164,7 +164,8 @@ def plain_record(text):
 
 
 @pytest.mark.parametrize(
-    "decode, plain, text", [(decode_events, plain_event, EVENT), (decode_records, plain_record, RECORD)]
+    "decode, plain, text",
+    [(decode_events, plain_event, EVENT), (decode_records, plain_record, RECORD)],
 )
 def test_random_corruptions_are_judged_as_python_judges_them(spark, decode, plain, text):
     draw = random.Random(3)
@@ -212,7 +213,10 @@ def test_published_requests_decode_to_themselves(spark, events):
 
 def test_metric_messages_keep_key_order_and_unescaped_letters(spark):
     names = ["議事録係 \U0001f331", '[a "b"\\\n]', ""]
-    schema = "window_start timestamp, type_name string, avg_latency_ms double, median_tool_calls_count double"
+    schema = (
+        "window_start timestamp, type_name string, "
+        "avg_latency_ms double, median_tool_calls_count double"
+    )
     windows = frame(spark, [(at(0), name, 2147483647.1, 2.0) for name in names], schema)
     encoded = with_metric_message(windows, "Asia/Kathmandu")
     messages = dict(rows(encoded, "type_name", "msg_value"))

@@ -1,10 +1,12 @@
 """Every named query against its plain SQL: on a recording, on awkward rows and on no rows."""
 
+import re
+
 import pytest
 
 from fleetgauge.plans import plain_sql
 from fleetgauge.plans.catalog import named_queries
-from tests.support import assert_equals_plain_sql, write_dataset
+from tests.support import assert_equals_plain_sql, plan_text, write_dataset
 
 QUERIES = named_queries()
 WITHOUT_SQL = sorted(set(QUERIES) - set(plain_sql.names()))
@@ -19,7 +21,9 @@ def empty(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", plain_sql.names())
 def test_query_equals_its_plain_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_equals_plain_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert_equals_plain_sql(result, name, data_dir)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_text(result))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

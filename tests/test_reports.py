@@ -37,7 +37,7 @@ def test_a_request_is_late_only_once_its_minute_has_closed(spark):
         request(1, 70, received=5),
     ]
     table = frame(spark, requests, REQUESTS)
-    late = lateness.late_with_watermark(table)
+    late = lateness.late_requests(table)
     assert rows(late, "event_ts", "watermark_ts") == [(at(30), at(60))]
     assert rows(lateness.on_time_metrics(table), "window_start", "event_count") == [(at(0), 2)]
     assert rows(lateness.window_waits(table))[:2] == [

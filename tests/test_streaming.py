@@ -59,7 +59,8 @@ def emitted(spark, settings):
 
 
 def payloads(spark, settings, address):
-    return [json.loads(text) for (text,) in rows(settings.topic(spark, address).read(), "msg_value")]
+    messages = settings.topic(spark, address).read()
+    return [json.loads(text) for (text,) in rows(messages, "msg_value")]
 
 
 def crash_after(monkeypatch, owner, method, calls=1):
@@ -109,7 +110,8 @@ def test_a_crash_between_outputs_loses_and_doubles_nothing(
 
     assert emitted(spark, settings) == [(at(0), "A", 1), (at(180), "A", 2)]
     for address in (settings.topic_out, settings.echo_to):
-        assert [record["time"] for record in payloads(spark, settings, address)] == ["09:00", "09:03"]
+        records = payloads(spark, settings, address)
+        assert [record["time"] for record in records] == ["09:00", "09:03"]
 
 
 def test_a_live_job_keeps_the_dimension_it_started_with(spark, data, settings, tmp_path, capsys):
