@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
-from fleetgauge.functions.instants import DAY, HOUR, MINUTE, iso_millis
+from fleetgauge.functions.byte_slices import text_at, text_until
+from fleetgauge.functions.instants import iso_millis
 
 # The keys of an event in their standard order, with the JSON kind of each value.
 STANDARD_FIELDS = {
@@ -30,10 +31,9 @@ _BEFORE_TIME = ', "event_time": "'
 _BEFORE_LATENCY = '", "latency_ms": '
 _BEFORE_CALLS = ', "tool_calls_count": '
 
-_MAX_DIGITS = 9
 _TIME_LENGTH = len("2025-10-24T09:14:05.207Z")
-_STANDARD_INTEGER = rf"(?!0\d)\d{{1,{_MAX_DIGITS}}}+"
-_STANDARD_TIME = r"[12]\d\d\d-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d\d\dZ"
+_STANDARD_INTEGER = r"-?(?:[1-9]\d{0,8}|0)"
+_STANDARD_TIME = r"[12]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ"
 _STANDARD_LAYOUT = (
     rf"\A\{_BEFORE_TYPE}{_STANDARD_INTEGER}{_BEFORE_TIME}{_STANDARD_TIME}"
     rf"{_BEFORE_LATENCY}{_STANDARD_INTEGER}{_BEFORE_CALLS}{_STANDARD_INTEGER}\}}\z"
@@ -53,67 +53,50 @@ def encode_event() -> Column:
 
 
 def is_standard(text: Column) -> Column:
-    """Whether a message has the standard layout, with small non-negative integers."""
+    """Whether a message has the standard layout, with integers of at most nine digits."""
     return text.rlike(_STANDARD_LAYOUT)
 
 
 @cache
-def decoding_steps() -> tuple[dict[str, Column], ...]:
-    """Projections that lead from ``msg_value`` to the struct ``decoded``.
-
-    A field that cannot be read is null. Each step may use the columns of the steps before it.
-    """
-    text, standard = F.col("msg_value"), F.col("standard")
-    time_at = F.octet_length("type_text") + (1 + len(_BEFORE_TYPE) + len(_BEFORE_TIME))
+def cutting_steps() -> tuple[dict[str, Column], ...]:
+    """Projections that cut a standard ``msg_value`` into the struct ``cut``; null for others."""
+    text = F.col("msg_value")
+    type_at = 1 + len(_BEFORE_TYPE)
+    time_at = F.octet_length("type_text") + (type_at + len(_BEFORE_TIME))
     latency_at = time_at + (_TIME_LENGTH + len(_BEFORE_LATENCY))
     calls_at = latency_at + F.octet_length("latency_text") + len(_BEFORE_CALLS)
-    by_position = _event(
+    event = _event(
         F.col("type_text").cast("int"),
-        _standard_millis(F.col("time_bytes")),
+        text_at(text, time_at, _TIME_LENGTH).try_cast("timestamp"),
         F.col("latency_text").cast("int"),
-        _digits_at(text, calls_at, "}").cast("int"),
+        text_until(text, calls_at, "}").cast("int"),
     )
-    by_parser = strict_json.read_object(text, list(STANDARD_FIELDS), _lenient_event)
     return (
-        {"standard": is_standard(text)},
-        {"parsed": F.when(~standard, by_parser)},
-        {"type_text": _digits_at(text, 1 + len(_BEFORE_TYPE), ",")},
-        {
-            "time_bytes": F.substring(text.cast("binary"), time_at, _TIME_LENGTH),
-            "latency_text": _digits_at(text, latency_at, ","),
-        },
-        {"decoded": F.when(standard, by_position).otherwise(F.col("parsed"))},
+        {"type_text": text_until(text, type_at, ",")},
+        {"latency_text": text_until(text, latency_at, ",")},
+        {"cut": F.when(is_standard(text), event)},
     )
 
 
-def _event(type_id: Column, millis: Column, latency: Column, calls: Column) -> Column:
+@cache
+def parse(column: str) -> Column:
+    """The fields of any message as a struct. A field that cannot be read is null."""
+    return strict_json.read_object(F.col(column), list(STANDARD_FIELDS), _lenient_event)
+
+
+def _event(type_id: Column, instant: Column, latency: Column, calls: Column) -> Column:
     return F.struct(
         type_id.cast("bigint").alias("type_id"),
-        F.timestamp_millis(millis).alias("event_ts"),
+        instant.alias("event_ts"),
         latency.alias("latency_ms"),
         calls.alias("tool_calls_count"),
     )
 
 
-def _digits_at(text: Column, position: Column | int, terminator: str) -> Column:
-    """Slicing bytes takes constant time, whereas slicing a string walks it from the start."""
-    piece = F.substring(text.cast("binary"), position, _MAX_DIGITS + 1)
-    return F.substring_index(piece.cast("string"), terminator, 1)
-
-
-def _standard_millis(time_bytes: Column) -> Column:
-    def part(position: int, length: int, data_type: str = "bigint") -> Column:
-        return F.substring(time_bytes, position, length).cast("string").try_cast(data_type)
-
-    days = F.unix_date(part(1, 10, "date")).cast("bigint")
-    seconds = days * DAY + part(12, 2) * HOUR + part(15, 2) * MINUTE + part(18, 2)
-    return seconds * 1000 + part(21, 3)
-
-
 def _lenient_event(type_id: Column, time: Column, latency: Column, calls: Column) -> Column:
     return _event(
         _lenient_integer(type_id),
-        _lenient_millis(time),
+        _lenient_instant(time),
         _lenient_integer(latency),
         _lenient_integer(calls),
     )
@@ -131,6 +114,7 @@ def _lenient_integer(token: Column) -> Column:
     return number.try_cast("int")
 
 
-def _lenient_millis(token: Column) -> Column:
+def _lenient_instant(token: Column) -> Column:
     text = strict_json.as_string(token)
-    return F.when(text.rlike(_ANY_TIME), F.unix_millis(F.upper(text).try_cast("timestamp")))
+    instant = F.when(text.rlike(_ANY_TIME), F.upper(text).try_cast("timestamp"))
+    return F.timestamp_millis(F.unix_millis(instant))

@@ -3,7 +3,8 @@
     {"time": "09:14", "type_name": "Stock counter",
      "avg_latency_ms": 1712.4, "median_tool_calls_count": 1.5}
 
-As with events, a message in exactly this layout is cut apart without a JSON parse.
+As with events, a message in exactly this layout is cut apart without a JSON parse, unless its name
+has an escape.
 """
 
 from functools import cache
@@ -12,19 +13,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
+from fleetgauge.functions.byte_slices import text_at, text_until
 from fleetgauge.schemas import METRIC_COLUMNS
 
 _KEYS = ("time", "type_name", *METRIC_COLUMNS)
+
+# The fixed text around the four values of a standard message.
+_BEFORE_LABEL = '{"time": "'
+_BEFORE_NAME = '", "type_name": "'
+_BEFORE_AVERAGE = '", "avg_latency_ms": '
+_BEFORE_MEDIAN = ', "median_tool_calls_count": '
+
 _LABEL = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_STANDARD_NUMBER = r"(?!0\d)\d{1,15}+\.\d{1,15}+"
+_LABEL_LENGTH = len("09:14")
+_STANDARD_NAME = r'[^"\\\x00-\x1f]*'
+_STANDARD_NUMBER = r"(?:[1-9]\d{0,14}|0)\.\d+"
 _STANDARD_LAYOUT = (
-    rf'\A\{{"time": "{_LABEL}", "type_name": "[^"\\\x00-\x1f]*+", '
-    rf'"avg_latency_ms": {_STANDARD_NUMBER}, "median_tool_calls_count": {_STANDARD_NUMBER}\}}\z'
+    rf"\A\{_BEFORE_LABEL}{_LABEL}{_BEFORE_NAME}{_STANDARD_NAME}"
+    rf"{_BEFORE_AVERAGE}{_STANDARD_NUMBER}{_BEFORE_MEDIAN}{_STANDARD_NUMBER}\}}\z"
 )
 
-# Where the four values lie once a standard message is split at its quotes.
-_LABEL_PIECE, _NAME_PIECE, _AVERAGE_PIECE, _MEDIAN_PIECE = 3, 7, 10, 12
-
 
 @cache
 def encode_metric() -> Column:
@@ -39,25 +47,32 @@ def encode_metric() -> Column:
 
 
 @cache
-def decoding_steps() -> tuple[dict[str, Column], ...]:
-    """Projections that lead from ``msg_value`` to the struct ``decoded``.
-
-    A field that cannot be read is null. Each step may use the columns of the steps before it.
-    """
-    text, pieces = F.col("msg_value"), F.col("pieces")
-    by_position = _record(
-        pieces[_LABEL_PIECE],
-        pieces[_NAME_PIECE],
-        F.btrim(pieces[_AVERAGE_PIECE], F.lit(": ,")).cast("double"),
-        F.btrim(pieces[_MEDIAN_PIECE], F.lit(": }")).cast("double"),
+def cutting_steps() -> tuple[dict[str, Column], ...]:
+    """Projections that cut a standard ``msg_value`` into the struct ``cut``; null for others."""
+    text = F.col("msg_value")
+    label_at = 1 + len(_BEFORE_LABEL)
+    name_at = label_at + _LABEL_LENGTH + len(_BEFORE_NAME)
+    average_at = F.octet_length("name_text") + (name_at + len(_BEFORE_AVERAGE))
+    median_at = average_at + F.octet_length("average_text") + len(_BEFORE_MEDIAN)
+    record = _record(
+        text_at(text, label_at, _LABEL_LENGTH),
+        F.col("name_text"),
+        F.col("average_text").cast("double"),
+        text_until(text, median_at, "}").cast("double"),
     )
-    by_parser = strict_json.read_object(text, _KEYS, _parsed_record)
     return (
-        {"pieces": F.when(text.rlike(_STANDARD_LAYOUT), F.split(text, '"'))},
-        {"decoded": F.when(pieces.isNotNull(), by_position).otherwise(by_parser)},
+        {"name_text": text_until(text, name_at, '"')},
+        {"average_text": text_until(text, average_at, ",")},
+        {"cut": F.when(text.rlike(_STANDARD_LAYOUT), record)},
     )
 
 
+@cache
+def parse(column: str) -> Column:
+    """The fields of any message as a struct. A field that cannot be read is null."""
+    return strict_json.read_object(F.col(column), _KEYS, _parsed_record)
+
+
 def _parsed_record(time: Column, name: Column, average: Column, median: Column) -> Column:
     label = strict_json.as_string(time)
     return _record(

@@ -6,6 +6,8 @@ of the fleet at that time of day. A slot's score is its distance from normal, in
 variation plus its own sampling noise. Neighbouring slots with high scores form one incident.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,14 +18,19 @@ from fleetgauge.sources.workspace import checkpointed
 
 _SLOT_SECONDS = 10 * MINUTE
 _SLOTS_PER_DAY = DAY // _SLOT_SECONDS
-# The interquartile range of a normal distribution, in standard deviations.
+# A normal distribution's interquartile range, and the distance within which 95% of it lies.
 _NORMAL_QUARTILE_RANGE = 1.349
+_NORMAL_TAIL = 1.96
 # All signals are logarithms, so this says that a change of 10% is never unusual.
 _MIN_VARIATION = 0.1
-# In a fleet-wide incident, a type is involved if it leans the same way by this score.
-_INVOLVED_SCORE = 1.0
+# A slot needs this many requests for its latency and tool use to be judged.
+_MIN_REQUESTS = 3
+# A slot weighs as much as its requests up to this limit, so that one storm cannot define normal.
+_MAX_WEIGHT = 50
 # Requests come in bursts, so a count varies about this much more than independent arrivals would.
-_REQUESTS_PER_BURST = 20
+_REQUESTS_PER_BURST = 10
+# In a fleet-wide incident, the types involved are those whose traffic doubled or halved with it.
+_INVOLVED_DEVIATION = math.log(2)
 # An incident goes on across this many ordinary slots.
 _BRIDGED_SLOTS = 2
 
@@ -47,26 +54,29 @@ def _moments(signal: str, value: Column) -> Column:
     return F.struct(
         F.lit(signal).alias("signal"),
         F.avg(value).alias("mean"),
-        F.var_pop(value).alias("variance"),
+        F.var_samp(value).alias("variance"),
     )
 
 
 def _measure_deviations(slots: DataFrame) -> DataFrame:
     """A slot's mean less the type's usual one, and the variance that its few requests explain."""
     of_series = Window.partitionBy("signal", "type_id")
-    n = F.col("n")
-    pooled_variance = F.sum(F.col("variance") * n).over(of_series) / F.greatest(
-        F.sum(n - 1).over(of_series), F.lit(1)
-    )
-    # Single requests have heavy tails, so a small slot is given more than its share of noise.
-    noise = pooled_variance * (1 + 4 / n) / n
-    return slots.select("type_id", "slot", "n", F.inline("moments")).select(
-        "signal",
-        "type_id",
-        "slot",
-        n.alias("weight"),
-        (F.col("mean") - F.percentile("mean", 0.5, n).over(of_series)).alias("deviation"),
-        noise.alias("noise"),
+    n, weight = F.col("n"), F.least("n", F.lit(_MAX_WEIGHT))
+    variance = F.col("variance")
+    pooled_variance = F.sum(variance * weight).over(of_series) / F.sum(weight).over(of_series)
+    # One extreme request, such as a broken timer, raises its slot's own variance with its mean.
+    noise = F.greatest(pooled_variance, variance) / n
+    return (
+        slots.where(n >= _MIN_REQUESTS)
+        .select("type_id", "slot", "n", F.inline("moments"))
+        .select(
+            "signal",
+            "type_id",
+            "slot",
+            weight.alias("weight"),
+            (F.col("mean") - F.percentile("mean", 0.5, weight).over(of_series)).alias("deviation"),
+            noise.alias("noise"),
+        )
     )
 
 
@@ -103,29 +113,30 @@ def _traffic_deviations(slots: DataFrame) -> DataFrame:
             F.lit("traffic").alias("signal"),
             "type_id",
             "slot",
-            (F.ceil(usual) + 1).alias("weight"),
+            F.least(F.ceil(usual) + 1, F.lit(_MAX_WEIGHT)).alias("weight"),
             (F.log1p("n") - F.log1p(usual)).alias("deviation"),
-            (_REQUESTS_PER_BURST / (usual + 1)).alias("noise"),
+            (_REQUESTS_PER_BURST / F.sqrt((F.col("n") + 1) * (usual + 1))).alias("noise"),
         )
     )
 
 
 def _unusual(deviations: DataFrame, min_score: float) -> DataFrame:
     """The slots with a high score, and the types that lean along with an unusual fleet."""
-    quartiles = F.percentile("deviation", [0.25, 0.75], F.col("weight"))
+    of_series = Window.partitionBy("signal", "type_id")
+    quartiles = F.percentile("deviation", [0.25, 0.75], F.col("weight")).over(of_series)
     spread = F.col("quartiles")[1] - F.col("quartiles")[0]
     variation = F.greatest(spread / _NORMAL_QUARTILE_RANGE, F.lit(_MIN_VARIATION))
-    score, is_high = F.col("score"), F.col("score") >= min_score
+    distance, score = F.abs("deviation"), F.col("score")
+    # A series that is often far out has heavy tails, not constant incidents.
+    heaviness = F.greatest(F.percentile(score, 0.95).over(of_series) / _NORMAL_TAIL, F.lit(1.0))
+    is_high = score >= min_score
     together = Window.partitionBy("signal", "direction", "slot")
     return (
-        deviations.withColumn("quartiles", quartiles.over(Window.partitionBy("signal", "type_id")))
-        .withColumns(
-            {
-                "score": F.abs("deviation") / F.sqrt(variation * variation + F.col("noise")),
-                "direction": F.when(F.col("deviation") > 0, "high").otherwise("low"),
-            }
-        )
-        .where(score >= min(_INVOLVED_SCORE, min_score))
+        deviations.withColumn("quartiles", quartiles)
+        .withColumn("score", distance / F.sqrt(variation * variation + F.col("noise")))
+        .withColumn("score", score / heaviness)
+        .withColumn("direction", F.when(F.col("deviation") > 0, "high").otherwise("low"))
+        .where(is_high | (distance >= _INVOLVED_DEVIATION))
         .withColumn("fleet_wide", F.bool_or(F.isnull("type_id") & is_high).over(together))
         .where(is_high | F.col("fleet_wide"))
     )

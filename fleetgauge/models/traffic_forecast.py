@@ -16,6 +16,7 @@ from fleetgauge.sources.workspace import checkpointed
 _HOURS = 24
 _DAILY_DECAY = 0.7
 _OWN_SHAPE_WEIGHT = 0.25
+_STORM_FACTOR = 2
 
 
 def forecast_day(requests: DataFrame, day_start: datetime) -> DataFrame:
@@ -24,36 +25,57 @@ def forecast_day(requests: DataFrame, day_start: datetime) -> DataFrame:
     Only requests received earlier shape the forecast, and only their types get rows.
     """
     first_hour = int(day_start.timestamp()) // HOUR
-    hour, count = F.col("hour"), F.col("count")
     hours_into_day = period_no("received_ts", HOUR) - first_hour
     counts = checkpointed(requests.groupBy("type_id", hours_into_day.alias("hour")).count())
-    past = counts.where(hour < 0)
 
+    of_type, of_hour = Window.partitionBy("type_id"), Window.partitionBy("hour")
+    hour, rate, level = F.col("hour"), F.col("rate"), F.col("level")
+    fleet_shape = F.try_divide(F.sum(rate).over(of_hour), F.sum(level).over(of_hour))
+    blend = _OWN_SHAPE_WEIGHT * rate + (1 - _OWN_SHAPE_WEIGHT) * level * fleet_shape
+    return (
+        _hourly_rates(_without_storms(counts.where(hour < 0)))
+        .join(counts, ["type_id", "hour"], "left")
+        .withColumn("level", F.avg(rate).over(of_type))
+        .withColumn("rate", F.coalesce(rate, level))
+        .select(
+            F.timestamp_seconds((hour + first_hour) * HOUR).alias("hour_start"),
+            "type_id",
+            F.zeroifnull("count").alias("actual_count"),
+            F.zeroifnull(blend).alias("forecast_count"),
+        )
+    )
+
+
+def _without_storms(past: DataFrame) -> DataFrame:
+    """Scale down the hours in which the fleet was far busier than usual for the time of day."""
+    usual = F.median("total").over(Window.partitionBy(F.pmod("hour", _HOURS)))
+    factors = (
+        past.groupBy("hour")
+        .agg(F.sum("count").alias("total"))
+        .withColumn("factor", F.least(_STORM_FACTOR * usual / F.col("total"), F.lit(1.0)))
+    )
+    return past.join(factors, "hour").select(
+        "type_id", "hour", (F.col("count") * F.col("factor")).alias("count")
+    )
+
+
+def _hourly_rates(past: DataFrame) -> DataFrame:
+    """Each type's weighted mean ``rate`` per hour of the day; null for an hour not yet recorded.
+
+    An hour without requests counts as zero on every day since the recording began.
+    """
+    past, hour = checkpointed(past), F.col("hour")
     days_back = F.floor((-hour - 1) / _HOURS)
     weighted = past.groupBy("type_id", F.pmod(hour, _HOURS).alias("hour")).agg(
-        F.sum(count * F.pow(_DAILY_DECAY, days_back)).alias("weighted_count")
+        F.sum(F.col("count") * F.pow(_DAILY_DECAY, days_back)).alias("weighted")
     )
-    # An hour without requests counts as zero on every day since the recording began.
     days_covered = F.floor((hour - past.agg(F.min(hour)).scalar()) / _HOURS)
-    total_weight = (1 - F.pow(_DAILY_DECAY, days_covered)) / (1 - _DAILY_DECAY)
-    of_type, of_hour = Window.partitionBy("type_id"), Window.partitionBy("hour")
-    own_rate, level = F.col("own_rate"), F.col("level")
-    fleet_shape = F.try_divide(F.sum(own_rate).over(of_hour), F.sum(level).over(of_hour))
-    blend = _OWN_SHAPE_WEIGHT * own_rate + (1 - _OWN_SHAPE_WEIGHT) * level * fleet_shape
+    all_weights = (1 - F.pow(_DAILY_DECAY, days_covered)) / (1 - _DAILY_DECAY)
+    rate = F.try_divide(F.zeroifnull("weighted"), all_weights)
     return (
         past.select("type_id")
         .distinct()
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1).cast("bigint"))))
         .join(weighted, ["type_id", "hour"], "left")
-        .join(counts, ["type_id", "hour"], "left")
-        .withColumn("own_rate", F.try_divide(F.zeroifnull("weighted_count"), total_weight))
-        .withColumn("level", F.avg(own_rate).over(of_type))
-        # An hour of the day that the recording does not cover yet gets the type's mean rate.
-        .withColumn("own_rate", F.coalesce(own_rate, level))
-        .select(
-            F.timestamp_seconds((hour + first_hour) * HOUR).alias("hour_start"),
-            "type_id",
-            F.zeroifnull(count).alias("actual_count"),
-            F.zeroifnull(blend).alias("forecast_count"),
-        )
+        .select("type_id", "hour", rate.alias("rate"))
     )

@@ -1,6 +1,6 @@
 """Turn the messages of the event topic and the metrics topic into typed rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from fleetgauge.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, METRIC_COLUMNS
 
 def with_event_fields(messages: DataFrame) -> DataFrame:
     """Every message with the four event columns added; a field that cannot be read is null."""
-    return _decode(messages, event_format.decoding_steps())
+    return _decode(messages, event_format.cutting_steps(), event_format.parse)
 
 
 def well_formed_events(messages: DataFrame) -> DataFrame:
@@ -22,20 +22,28 @@ def well_formed_events(messages: DataFrame) -> DataFrame:
 def metric_records(messages: DataFrame) -> DataFrame:
     """The readable messages of the metrics topic, with ``arrival`` as their sortable order."""
     return (
-        _decode(messages, metric_format.decoding_steps())
+        _decode(messages, metric_format.cutting_steps(), metric_format.parse)
         .dropna(subset=("time_label", "type_name", *METRIC_COLUMNS))
         .drop("msg_key", "msg_value")
         .withColumn("arrival", F.struct(*ARRIVAL_ORDER))
     )
 
 
-def _decode(messages: DataFrame, steps: Iterable[Mapping[str, Column]]) -> DataFrame:
-    """Apply the steps and spread the struct ``decoded`` into columns.
-
-    Catalyst pushes a filter through a projection by copying the projected expression into it, which
-    would decode each message once per condition. It does not push through ``inline``.
-    """
+def _decode(
+    messages: DataFrame,
+    cutting_steps: Iterable[Mapping[str, Column]],
+    parse: Callable[[str], Column],
+) -> DataFrame:
+    """Cut the standard messages apart, parse the others, and add the fields as columns."""
     rows = messages
-    for step in steps:
+    for step in cutting_steps:
         rows = rows.withColumns(step)
-    return rows.select(*messages.columns, F.inline(F.array("decoded")))
+    is_unusual = F.isnull("cut")
+    decoded = F.when(is_unusual, parse("unusual_text")).otherwise(F.col("cut"))
+    # Catalyst pushes a filter through a projection by copying the projected expression into it,
+    # which would decode each message once per condition. It does not push through inline.
+    return (
+        rows.withColumn("unusual_text", F.when(is_unusual, F.col("msg_value")))
+        .withColumn("decoded", decoded)
+        .select(*messages.columns, F.inline(F.array("decoded")))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.instants import MINUTE
 from fleetgauge.operators.encoding import with_metric_message
-from fleetgauge.operators.metrics import metrics_from_cells, name_windows
+from fleetgauge.operators.metrics import name_windows
 from fleetgauge.operators.type_changes import check_dimension
 from fleetgauge.operators.validation import valid_events
 from fleetgauge.schemas import METRIC_COLUMNS, WINDOW_KEY
@@ -15,7 +15,7 @@ from fleetgauge.sources.dimension import Dimension
 from fleetgauge.sources.stored import AppendTable, Delivery
 from fleetgauge.sources.workspace import cached, staged
 from fleetgauge.streaming.runner import Runner
-from fleetgauge.streaming.windows import closed_cells
+from fleetgauge.streaming.windows import closed_cells, finish_windows
 
 _TABLE_SCHEMA = (
     "window_start timestamp, type_id bigint, type_name string, time_label string, "
@@ -64,16 +64,12 @@ class MetricsOutput:
         )
 
     def write(self, cells: DataFrame, delivery: Delivery) -> None:
-        """Take the cells of the windows that a delivery closed. Most deliveries close none."""
-        with cached(cells):
-            # Unlike isEmpty, count runs every partition, which the state store needs to commit.
-            if cells.count():
-                self._send(name_windows(metrics_from_cells(cells), self._types), delivery)
+        """Take the cells of the windows that a delivery closed."""
+        finish_windows(cells, lambda windows: self._send(windows, delivery))
 
     def _send(self, windows: DataFrame, delivery: Delivery) -> None:
-        # Readers take a type's last record for its latest, so each type is sent in window order.
-        in_order = windows.repartition("type_id").sortWithinPartitions(*WINDOW_KEY)
-        with cached(with_metric_message(in_order, self._zone, self._seconds_to_close)) as records:
+        named = name_windows(windows, self._types)
+        with cached(with_metric_message(named, self._zone, self._seconds_to_close)) as records:
             for sink in self._sinks:
                 sink.publish(records, delivery)
             if self._table:

@@ -1,7 +1,8 @@
 """How a stream is started: its checkpoint, its trigger and its sink."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.settings import Settings
 from fleetgauge.sources.stored import AppendTable, Delivery, SnapshotTable
-from fleetgauge.sources.workspace import shared_root
+from fleetgauge.sources.workspace import is_local, shared_root
 
 Handler = Callable[[DataFrame, Delivery], None]
 
@@ -34,7 +35,8 @@ class Runner:
 
     def into_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Append the stream's rows to a folder, exactly once."""
-        return self._writer(stream).format("parquet").start(path)
+        writer = stream.writeStream.format("parquet").option("path", path)
+        return self._start(stream.sparkSession, writer)
 
     def for_each_delivery(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
         """Call ``handle`` with every micro-batch; after a crash, with the last one again."""
@@ -43,7 +45,7 @@ class Runner:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(rows, Delivery(query_id, batch_id))
 
-        return self._writer(stream).foreachBatch(deliver).start()
+        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(deliver))
 
     def into_table(
         self, stream: DataFrame, table: AppendTable | SnapshotTable, handle: Handler
@@ -61,8 +63,29 @@ class Runner:
 
         return self.for_each_delivery(stream, handle_new)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger_seconds:
-            return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        return writer.trigger(availableNow=True)
+            writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        with _stream_defaults(spark):
+            return writer.start(checkpointLocation=self.checkpoint)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A stream copies them when it starts."""
+    # Sessions are shuffled by type alone. Merging them in each task first keeps a hot type's events
+    # from meeting in one task.
+    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -4,6 +4,9 @@ An event counts as long as its window is open, and is dropped after that. Unregi
 removed after the aggregation, because their events move the watermark too.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +15,7 @@ from fleetgauge.functions.instants import MINUTE, add_seconds
 from fleetgauge.functions.numbers import exact_mean, round_tenths
 from fleetgauge.operators.metrics import add_cells, count_cells, metrics_from_cells, name_windows
 from fleetgauge.operators.validation import registered, with_type_name
-from fleetgauge.schemas import DISORDER_SECONDS, SLOW_MS
+from fleetgauge.schemas import DISORDER_SECONDS, SLOW_MS, WINDOW_KEY
 from fleetgauge.sources.stored import AppendTable, Delivery
 from fleetgauge.sources.workspace import cached
 from fleetgauge.streaming import clock
@@ -39,9 +42,7 @@ SESSION_SCHEMA = (
     "mean_latency_ms double, total_tool_calls bigint"
 )
 
-_MERGE_SESSIONS_BEFORE_SHUFFLE = (
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-)
+_CELLS_PER_TASK = 50_000
 
 
 def closed_cells(events: DataFrame, minutes: int, bound_seconds: int) -> DataFrame:
@@ -49,8 +50,21 @@ def closed_cells(events: DataFrame, minutes: int, bound_seconds: int) -> DataFra
 
     The state is two counters per window, type and tool-call count, whatever the traffic.
     """
-    cells = _clock_cells(events, minutes, bound_seconds)
-    return cells.withColumn("window_start", _window_start()).drop("window")
+    return _with_window_start(_clock_cells(events, minutes, bound_seconds))
+
+
+def finish_windows(cells: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Turn a delivery's closed cells into metrics and ``write`` these, if there are any.
+
+    Spark does not adapt the plans of stateful streams, so the number of tasks, and so of files,
+    is taken from the number of cells. Readers take a type's last record for its latest, so each
+    type's windows come in order.
+    """
+    with cached(cells):
+        # Unlike isEmpty, count runs every partition, which the state store needs to commit.
+        if tasks := math.ceil(cells.count() / _CELLS_PER_TASK):
+            windows = metrics_from_cells(cells.repartition(tasks, *WINDOW_KEY))
+            write(windows.repartition(tasks, "type_id").sortWithinPartitions(*WINDOW_KEY))
 
 
 def start_sliding_metrics(
@@ -70,11 +84,9 @@ def start_sliding_metrics(
     cells = add_cells(_clock_cells(events, 1, bound_seconds), keys)
 
     def append(closed: DataFrame, delivery: Delivery) -> None:
-        with cached(registered(metrics_from_cells(closed), types)) as windows:
-            if windows.count():
-                table.append(windows, delivery)
+        finish_windows(closed, lambda windows: table.append(registered(windows, types), delivery))
 
-    return runner.for_each_delivery(cells.withColumn("window_start", _window_start()), append)
+    return runner.for_each_delivery(_with_window_start(cells), append)
 
 
 def start_approximate_metrics(
@@ -96,10 +108,8 @@ def start_approximate_metrics(
             round_tenths(exact_mean("latency_ms")).alias("avg_latency_ms"),
             median.alias("approx_median_tool_calls"),
         )
-        .withColumn("window_start", _window_start())
-        .drop("window")
     )
-    return runner.into_parquet(name_windows(windows, types), output)
+    return runner.into_parquet(name_windows(_with_window_start(windows), types), output)
 
 
 def start_hourly_rollup(
@@ -173,7 +183,10 @@ def start_activity_sessions(
     bound_seconds: int = DISORDER_SECONDS,
     gap_seconds: int = 60,
 ) -> StreamingQuery:
-    """Each type's bursts of activity, separated by more than ``gap_seconds`` of silence."""
+    """Each type's bursts of activity, separated by more than ``gap_seconds`` of silence.
+
+    The runner has every task merge its own events into sessions before these are shuffled.
+    """
     sessions = (
         clock.with_clock(events, bound_seconds)
         .groupBy("type_id", F.session_window("clock", f"{gap_seconds} seconds"))
@@ -191,15 +204,7 @@ def start_activity_sessions(
         "mean_latency_ms",
         "total_tool_calls",
     )
-    # Sessions are shuffled by type alone. Merging them in each task first keeps a hot type's events
-    # from meeting in one task. A stream copies the session's settings when it starts.
-    settings = events.sparkSession.conf
-    before = settings.get(_MERGE_SESSIONS_BEFORE_SHUFFLE)
-    settings.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, "true")
-    try:
-        return runner.into_parquet(bursts, output)
-    finally:
-        settings.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, before)
+    return runner.into_parquet(bursts, output)
 
 
 def _clock_cells(events: DataFrame, minutes: int, bound_seconds: int) -> DataFrame:
@@ -217,3 +222,7 @@ def _minute_totals(events: DataFrame, bound_seconds: int) -> DataFrame:
 
 def _window_start() -> Column:
     return clock.event_time("window.start")
+
+
+def _with_window_start(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("window_start", _window_start()).drop("window")

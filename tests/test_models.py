@@ -133,6 +133,13 @@ def test_forecast_repeats_a_daily_pattern_and_ignores_the_day_itself(spark):
     assert [row[3] for row in forecast] == pytest.approx([3, 0, 0, 0, 0, 1] + [0] * 18)
 
 
+def test_one_storm_does_not_carry_into_the_forecast(spark):
+    days = [request(1, day * DAY) for day in (-3, -2, -1)] * 10
+    storm = [request(1, -DAY)] * 5000
+    first_hour = rows(forecast_day(frame(spark, days + storm, REQUESTS), at(0)))[0]
+    assert 10 <= first_hour[-1] <= 20
+
+
 def test_forecast_from_less_than_a_day_uses_the_mean_rate(spark):
     recorded = [request(1, -2 * HOUR)] * 2 + [request(1, -HOUR)] * 4
     forecast = rows(forecast_day(frame(spark, recorded, REQUESTS), at(0)))
@@ -218,6 +225,7 @@ def test_planted_incidents_are_found_and_nothing_else(spark):
         for type_id in (1, 2, 3)
         if second not in outage
     ]
+    requests.append(request(1, 50_000, latency=2**31 - 1))
     types = frame(spark, [(1, "A"), (2, "B"), (3, "C")], AGENT_TYPES)
     found = detect_incidents(frame(spark, requests, REQUESTS), types).drop("peak_score", "type_ids")
     assert rows(found) == [
