@@ -16,10 +16,12 @@ from fleetgauge.operators import dashboard
 from fleetgauge.operators.encoding import request_messages
 from fleetgauge.operators.validation import valid, valid_events
 from fleetgauge.plans.catalog import named_queries
-from fleetgauge.schemas import AGENT_TYPES, REQUESTS, TYPE_UPDATES
+from fleetgauge.schemas import AGENT_TYPES, ARRIVAL_ORDER, REQUESTS, TYPE_UPDATES
 from fleetgauge.settings import Settings
 from fleetgauge.sources.dataset import Dataset, read_file, stream_parquet
+from fleetgauge.sources.stored import Delivery
 from fleetgauge.sources.topics import Console
+from fleetgauge.sources.workspace import clear_work_folders, work_folder
 from fleetgauge.streaming import correcting, routing, serving, windows
 from fleetgauge.streaming.metrics_job import snapshot_types, start_metrics_job
 from fleetgauge.streaming.partition_watermarks import start_partition_aware_job
@@ -48,7 +50,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    options.run(_session(settings), settings, options)
+    spark = _session(settings)
+    options.run(spark, settings, options)
+    clear_work_folders(spark)
 
 
 def _metrics(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -117,15 +121,23 @@ def _publish(spark: SparkSession, settings: Settings, options: argparse.Namespac
 
 
 def _consume(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    """Print the messages of TOPIC_OUT from its beginning."""
-    messages = settings.topic(spark, settings.topic_out).read()
-    Console().publish(messages.orderBy("broker_ts", "partition_no", "offset_no"))
+    """Print the messages of TOPIC_OUT from its beginning, and go on as new ones arrive."""
+
+    def show(messages: DataFrame, delivery: Delivery) -> None:
+        Console().publish(messages.orderBy(*ARRIVAL_ORDER))
+
+    runner = Runner(work_folder(spark, "consume"), settings.trigger_seconds)
+    topic = settings.topic(spark, settings.topic_out)
+    runner.for_each_delivery(topic.read_stream(), show).awaitTermination()
 
 
 def _dashboard(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Print one dashboard refresh from TOPIC_OUT: its chart points, or only the latest values."""
-    messages = settings.topic(spark, settings.topic_out).read()
-    history = dashboard.recent_history(messages, settings.dashboard_maxlen)
+    if options.history:
+        history = serving.history_table(spark, options.history).read()
+    else:
+        messages = settings.topic(spark, settings.topic_out).read()
+        history = dashboard.recent_history(messages, settings.dashboard_maxlen)
     view = replace(dashboard.View.from_link(options.link), hidden=options.hide)
     points = dashboard.refresh(history, view)
     if options.latest:
@@ -217,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--link", default="", help="filters, such as '?window=15&show=A,B'")
     refresh.add_argument("--hide", action="append", default=[], metavar="NAME")
     refresh.add_argument("--latest", action="store_true", help="print only the latest values")
+    refresh.add_argument("--history", metavar="FOLDER", help="read what 'stream history' keeps")
 
     command("backfill", _backfill).add_argument("output")
     command("run", _run).add_argument("data")

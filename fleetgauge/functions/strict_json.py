@@ -59,7 +59,8 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """The value of a number token as a double; null for any other kind."""
-    return F.when(value.rlike(r"\A-?\d"), value.cast("double"))
+    # The parser hands over a number beyond the range of doubles as "Infinity", in quotes.
+    return F.when(value.rlike(r'\A[-\d"]'), F.btrim(value, F.lit('"')).cast("double"))
 
 
 def write_object(values: Mapping[str, Column]) -> Column:

@@ -16,7 +16,7 @@ from fleetgauge.settings import Settings
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.dimension import Dimension
 from fleetgauge.sources.stored import Delivery, SnapshotTable
-from fleetgauge.sources.workspace import checkpointed, staged, work_folder
+from fleetgauge.sources.workspace import checkpointed
 from fleetgauge.streaming.metrics_job import metrics_table, start_metrics_job
 
 log = logging.getLogger(__name__)
@@ -57,15 +57,16 @@ def update_dimension(
 ) -> DataFrame:
     """Apply an update log, after seeding an absent dimension with ``initial``.
 
-    Updates that break the dimension's rules change nothing. They are logged and returned.
+    Updates that break the dimension's rules change nothing. They are counted in the log, by
+    reason, and returned.
     """
     if initial is not None and not dimension.exists():
         seed_dimension(dimension, initial)
     dimension.upsert(type_changes.final_names(updates))
-    report = work_folder(updates.sparkSession, "rejected-updates")
-    rejected = staged(type_changes.rejected_updates(updates), report)
-    if count := rejected.count():
-        log.warning("%d updates of the agent types were rejected; see %s", count, report)
+    rejected = type_changes.rejected_updates(updates)
+    by_reason = rejected.groupBy("reason").agg(F.count("*"), F.min("update_id"))
+    for reason, count, first_id in sorted(by_reason.collect()):
+        log.warning("rejected %d update(s) for %s, first update %d", count, reason, first_id)
     return rejected
 
 

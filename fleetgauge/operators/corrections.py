@@ -57,7 +57,9 @@ class CorrectableMetrics:
         carried = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
         if "type_name" not in self._keys:
             carried.append(F.max_by("type_name", "last_load").alias("type_name"))
-        cells = add_cells(changes.union(reopened.select(*changes.columns)), self._keys, carried)
+        # Both sides are cells already, so one shuffle by window serves adding and ranking them.
+        both = changes.union(reopened.select(*changes.columns)).repartition(*self._keys)
+        cells = add_cells(both, self._keys, carried)
         packed = F.collect_list(F.struct("value", "n", "total")).alias("cells")
         windows = metrics_from_cells(cells.where("n > 0"), self._keys, extra=[packed, *carried])
         return kept.unionByName(windows.withColumn("event_date", utc_date("window_start")))

@@ -104,7 +104,11 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
 
 
 def assert_equals_plain_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), _run(data_dir, plain_sql.statement(name))
+    assert_same_table(result.toArrow(), _run(data_dir, plain_sql.statement(name)))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Same columns, types and rows in any order; doubles may differ in their last digits."""
     assert _column_types(actual) == _column_types(expected)
     assert actual.num_rows == expected.num_rows
     for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected)):

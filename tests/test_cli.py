@@ -73,6 +73,8 @@ def test_the_stages_one_by_one(spark, folder, command, monkeypatch):
     ]
     (latest,) = command("dashboard", "--latest", "--link", "?show=A,b", "--hide", "A")
     assert (latest["type_name"], latest["shown_records"], latest["total_records"]) == ("b", 1, 2)
+    command("stream", "history", f"{folder}/recent")
+    assert command("dashboard", "--history", f"{folder}/recent") == command("dashboard")
     command("backfill", f"{folder}/history")
     assert SnapshotTable(spark, f"{folder}/history").read().count() == 3
     command("stream", "current-values", f"{folder}/current")

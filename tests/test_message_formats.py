@@ -122,6 +122,7 @@ def test_records_need_a_real_label_a_text_name_and_plain_numbers(spark):
     readable = [("00:00", "", -1e-7, 7), ("23:59", "'null\"\\", 1.2e22, 0.5)]
     assert set(decode_records(spark, unreadable)) == {None}
     assert decode_records(spark, [metric_json(*record) for record in readable]) == readable
+    assert decode_records(spark, [RECORD.replace("1712.4", "-1e400")])[0][2] == float("-inf")
 
 
 def strict_loads(text):

@@ -15,7 +15,7 @@ from fleetgauge.models.workload_classes import cluster_hours
 from fleetgauge.plans import models
 from fleetgauge.plans.inputs import NEW_DATA_FROM
 from fleetgauge.schemas import AGENT_TYPES, REQUESTS
-from tests.support import at, frame, request, rows, run_sql, write_dataset
+from tests.support import assert_same_table, at, frame, request, rows, run_sql, write_dataset
 
 HOUR, DAY = 3600, 86_400
 
@@ -64,6 +64,53 @@ def test_latency_is_predicted_for_unseen_types_and_extreme_features(spark, tmp_p
     assert len(scored) == 3 and all(0 < value < math.inf for (value,) in scored)
 
 
+@pytest.mark.parametrize(
+    "query, given, estimate",
+    [
+        (
+            models.predict_request_latency,
+            """SELECT type_id, event_ts, tool_calls_count, output_tokens, latency_ms
+               FROM requests WHERE event_date >= '2025-10-26'""",
+            "predicted_ms",
+        ),
+        (
+            models.predict_slow_windows,
+            """SELECT window_start, type_id, mean_latency_ms > 12000 AS is_slow
+               FROM minute_means WHERE window_start >= '2025-10-26'""",
+            "slow_probability",
+        ),
+        (
+            models.suggest_type_for_unknown_ids,
+            """SELECT type_id, count(*) AS row_count, id IS NOT NULL AS is_registered
+               FROM valid_requests LEFT JOIN agent_types ON id = type_id
+               WHERE event_date >= '2025-10-26' GROUP BY ALL HAVING row_count >= 10""",
+            "suggested_type_id",
+        ),
+        (
+            models.forecast_hourly_traffic,
+            """SELECT slot AS hour_start, type_id,
+                      count(*) FILTER (date_trunc('hour', received_ts) = slot) AS actual_count
+               FROM requests,
+                    range(TIMESTAMPTZ '2025-10-26', '2025-10-27', INTERVAL 1 HOUR) AS day (slot)
+               GROUP BY slot, type_id HAVING min(received_ts) < '2025-10-26'""",
+            "forecast_count",
+        ),
+        (
+            models.cluster_type_hours,
+            """SELECT hour_start, type_id, avg(ln(latency_ms)) AS log_latency,
+                      avg(tool_calls_count) AS mean_tool_calls
+               FROM requests GROUP BY ALL""",
+            "cluster_no",
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_models_score_exactly_the_rows_they_should(spark, awkward, query, given, estimate):
+    scored = query(spark, awkward).toArrow()
+    assert_same_table(scored.drop_columns(estimate), run_sql(awkward, given))
+    assert scored.num_rows and all(0 <= value < math.inf for value in scored[estimate].to_pylist())
+
+
 def test_without_training_rows_nothing_is_predicted(spark, tmp_path):
     data = write_dataset(tmp_path, agent_types=[(1, "A")], agent_requests=[request(1, 0)] * 10)
     new_from = at(-DAY)
@@ -146,8 +193,8 @@ def test_forecast_from_less_than_a_day_uses_the_mean_rate(spark):
     assert [row[3] for row in forecast] == pytest.approx([3] * 22 + [2, 4])
 
 
-def test_clusters_have_converged_and_are_ordered(spark, recording):
-    hours = table(models.cluster_type_hours(spark, recording))
+def test_clusters_have_converged_and_are_ordered(spark, dataset):
+    hours = table(models.cluster_type_hours(spark, dataset))
     measures = hours[["log_latency", "mean_tool_calls"]]
     points = (measures - measures.mean()) / measures.std(ddof=0)
     centres = points.groupby(hours.cluster_no).mean()
@@ -186,9 +233,9 @@ def plain_mixture_likelihood(values):
     return np.logaddexp(*parts).mean()
 
 
-def test_modes_fit_as_well_as_on_the_single_requests(spark, recording):
-    modes = table(models.latency_mixture_modes(spark, recording)).set_index("type_id")
-    latencies = requests_of(recording).groupby("type_id").latency_ms
+def test_modes_fit_as_well_as_on_the_single_requests(spark, dataset):
+    modes = table(models.latency_mixture_modes(spark, dataset)).set_index("type_id")
+    latencies = requests_of(dataset).groupby("type_id").latency_ms
     assert set(modes.index) == {type_id for type_id, own in latencies if own.nunique() >= 50}
     for type_id, fit in modes.iterrows():
         values = np.log(latencies.get_group(type_id).to_numpy(float))
@@ -233,3 +280,11 @@ def test_planted_incidents_are_found_and_nothing_else(spark):
         (at(tool_loop.start), at(tool_loop.stop), "tool_calls", "high", False, ["C"]),
         (at(outage.start), at(outage.stop), "traffic", "low", True, ["A", "B", "C"]),
     ]
+
+
+def test_incidents_of_one_kind_never_overlap(spark, dataset):
+    incidents = table(models.detect_fleet_incidents(spark, dataset, min_score=1.5))
+    assert len(incidents) and (incidents.peak_score >= 1.5).all()
+    for _, kind in incidents.sort_values("incident_start").groupby(["signal", "direction"]):
+        edges = kind[["incident_start", "incident_end"]].stack()
+        assert edges.is_monotonic_increasing and edges.is_unique

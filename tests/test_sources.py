@@ -107,7 +107,7 @@ def test_upserts_insert_rename_keep_and_reject(spark, dimension, caplog):
         assert rows(dimension.read()) == [(-9, ""), (1, "Kept"), (2, "It's é")]
         assert rows(rejected, "update_id", "reason") == [(3, "null_name"), (5, "name_too_long")]
     assert dimension.exists()
-    assert "2 updates of the agent types were rejected" in caplog.text
+    assert "rejected 1 update(s) for name_too_long, first update 5" in caplog.text
 
 
 @pytest.mark.parametrize(
