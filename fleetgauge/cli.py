@@ -64,7 +64,8 @@ def _metrics(spark: SparkSession, settings: Settings, options: argparse.Namespac
 def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Run one of the other streaming jobs into a folder."""
     job, output, bound = options.job, options.output, settings.max_out_of_orderness_sec
-    runner = Runner.for_job(spark, settings, job, output)
+    inputs = (settings.topic_in, settings.topic_out, options.requests, options.updates)
+    runner = Runner.for_job(spark, settings, job, *inputs, output)
 
     def messages(address: str) -> DataFrame:
         return settings.topic(spark, address).read_stream()

@@ -21,11 +21,10 @@ def slow_probabilities(
     minutes: DataFrame, is_training: Column, slow_ms: float = SLOW_MS
 ) -> DataFrame:
     """Learn from the minute means where ``is_training`` holds, and score all others."""
-    examples = checkpointed(
-        minutes.withColumn("is_slow", F.col("mean_latency_ms") > slow_ms).select(
-            *WINDOW_KEY, "is_slow", _history(slow_ms).alias("history")
-        )
-    ).withColumns({"features": array_to_vector("history"), "label": F.col("is_slow").cast("int")})
+    labelled = minutes.withColumn("is_slow", F.col("mean_latency_ms") > slow_ms)
+    examples = checkpointed(_with_history(labelled, slow_ms)).withColumns(
+        {"features": array_to_vector("history"), "label": F.col("is_slow").cast("int")}
+    )
     training, scored = examples.where(is_training), examples.where(~is_training)
 
     count, slow_count = training.agg(F.count("*"), F.count_if("is_slow")).first()
@@ -38,18 +37,25 @@ def slow_probabilities(
     return scored.select(*WINDOW_KEY, "is_slow", probability.alias("slow_probability"))
 
 
-def _history(slow_ms: float) -> Column:
-    """Features of a minute. All are zero for a type's first."""
+def _with_history(minutes: DataFrame, slow_ms: float) -> DataFrame:
+    """Each minute's key and outcome, with its features in ``history``; zeros for a type's first."""
     in_time = Window.partitionBy("type_id").orderBy("window_start")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     # Squashed, so that one broken timer does not outweigh all other minutes.
     excess = F.tanh(F.log(F.col("mean_latency_ms") / slow_ms) / 2)
-    outcome = F.when(F.col("is_slow"), 1.0).otherwise(-1.0)
+    sums = {
+        "excess_sum": F.sum(excess).over(earlier),
+        "outcome_sum": F.sum(F.when(F.col("is_slow"), 1.0).otherwise(-1.0)).over(earlier),
+    }
+
+    def recent_mean(running_sum: str, lookback: int) -> Column:
+        recent_sum = F.col(running_sum) - F.zeroifnull(F.lag(running_sum, lookback).over(in_time))
+        return F.try_divide(recent_sum, F.least("earlier_minutes", F.lit(lookback)))
+
     minute = period_no("window_start", MINUTE)
     freshness = F.exp((F.lag(minute).over(in_time) - minute) / _FRESH_MINUTES)
-    features = [
-        F.avg(signal).over(in_time.rowsBetween(-lookback, -1))
-        for lookback in _LOOKBACKS
-        for signal in (excess, outcome)
-    ]
+    features = [recent_mean(name, lookback) for name in sums for lookback in _LOOKBACKS]
     features += [freshness, freshness * F.lag(excess).over(in_time)]
-    return F.array(*map(F.zeroifnull, features))
+    return minutes.withColumns({**sums, "earlier_minutes": F.count("*").over(earlier)}).select(
+        *WINDOW_KEY, "is_slow", F.array(*map(F.zeroifnull, features)).alias("history")
+    )

@@ -1,10 +1,11 @@
 WITH marked AS (
-    SELECT *, event_ts > lag(event_ts) OVER in_time + INTERVAL 60 SECOND AS begins
+    SELECT *, coalesce(event_ts > lag(event_ts) OVER in_time + INTERVAL 60 SECOND, true) AS begins
     FROM requests
     WINDOW in_time AS (PARTITION BY type_id ORDER BY event_ts)
 ), numbered AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY type_id ORDER BY event_ts) AS session_no
+    SELECT *, sum(begins::INTEGER) OVER so_far AS session_no
     FROM marked
+    WINDOW so_far AS (PARTITION BY type_id ORDER BY event_ts, begins DESC ROWS UNBOUNDED PRECEDING)
 )
 SELECT type_id, min(event_ts) AS session_start, max(event_ts) + INTERVAL 60 SECOND AS session_end,
        count(*) AS event_count, sum(latency_ms) / count(*) AS mean_latency_ms,

@@ -148,6 +148,13 @@ class SnapshotTable(_Commits):
         record = self._last()
         return self._load(record, record["folders"])
 
+    def superseded(self) -> list[str]:
+        """Paths of the commits that the table no longer uses, for a retention job to clear."""
+        record = self._last()
+        in_use = {folder.partition("/")[0] for folder in record["folders"]}
+        unused = set(self._files.names(f"{self.path}/commit=*")) - in_use
+        return [f"{self.path}/{name}" for name in sorted(unused) if name < _folder(record)]
+
     def replace(
         self, rows: DataFrame, delivery: Delivery | None = None, notes: dict | None = None
     ) -> None:

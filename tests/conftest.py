@@ -7,26 +7,30 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import awkward_tables
 from tests.support import write_dataset
 
-# Hundreds of tiny jobs finish sooner without the JVM's optimizing compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+SESSION = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # An awkward zone, so that any reliance on the session's zone shows.
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    # The rest cuts the fixed cost of hundreds of tiny jobs and local checkpoints.
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an awkward time zone, so that any reliance on the session's zone shows."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("fleetgauge-tests")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Pacific/Chatham")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = SESSION | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

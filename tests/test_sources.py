@@ -52,9 +52,19 @@ def test_a_snapshot_table_removes_only_its_own_unused_commits(spark, tmp_path):
         table.merge(one_row(part), lambda stored, changes: changes)
     numbers = sorted(int(folder.name.partition("=")[2]) for folder in tmp_path.iterdir())
     assert numbers == [1, 2, *range(5, 25)]
+    assert [int(path.rpartition("=")[2]) for path in table.superseded()] == [1, *range(5, 24)]
     assert rows(table.read()) == [(1, "busy"), (1, "quiet")]
 
 
+def test_a_merge_refuses_changes_outside_the_partitions_it_was_given(spark, tmp_path):
+    both_parts = frame(spark, [(1, "a"), (2, "b")], "id bigint, part string")
+    table = SnapshotTable(spark, str(tmp_path), partition_by="part")
+    table.replace(both_parts)
+    with pytest.raises(ValueError, match="part=b"):
+        table.merge(both_parts, lambda stored, changes: changes, partitions=["a"])
+    assert rows(table.read()) == [(1, "a"), (2, "b")] and len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_folder_topic_keeps_keys_together_and_offsets_rising(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     for second in (0, 1):
