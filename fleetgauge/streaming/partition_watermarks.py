@@ -1,12 +1,13 @@
 """The metrics job with a watermark per topic partition.
 
 Spark's watermark follows the fastest partition, so the events of one that lags are dropped as late.
-This job waits for the slowest partition that is still sending. It does not wait for an idle one:
-one whose last event reached the broker more than ``IDLE_SECONDS`` before the topic's newest event.
-Measuring silence on the broker's clock makes a replayed delivery close the same windows again.
+This job waits for the slowest partition that is still sending, whether its producer or its reader
+is behind. It does not wait for one that has sent no valid event for more than ``IDLE_SECONDS``.
+Silence is measured on the broker's clock, so a replayed delivery closes the same windows again.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,26 +29,32 @@ _CELLS = "window_start timestamp, type_id bigint, value int, n bigint, total big
 
 @dataclass(frozen=True)
 class Progress:
-    """The watermark and each partition's newest event time and arrival, in epoch microseconds."""
+    """The watermark, and per partition its newest event time and when it was last heard from.
+
+    All are epoch microseconds. Like a source's offsets, this is one small entry per partition.
+    """
 
     watermark: int | None = None
     partitions: dict[str, tuple[int, int]] = field(default_factory=dict)
 
     def advance(
-        self, news: Iterable[tuple[int, int, int]], bound_seconds: int, idle_seconds: int
+        self, news: Sequence[tuple[int, int, int]], bound_seconds: int, idle_seconds: int
     ) -> "Progress":
         """Take in ``(partition, newest event time, newest arrival)``. The watermark never falls."""
-        partitions = dict(self.partitions)
-        for partition, *times in news:
-            known = partitions.get(str(partition), times)
-            partitions[str(partition)] = tuple(map(max, known, times))
-        if not partitions:
+        if not news:
             return self
-        now = max(arrival for _, arrival in partitions.values())
+        before = max((heard for _, heard in self.partitions.values()), default=-math.inf)
+        now = max(before, *(arrival for _, _, arrival in news))
+        partitions = dict(self.partitions)
+        for partition, event_time, arrival in news:
+            # Messages that an earlier delivery could have held show a partition that is read late.
+            heard = now if arrival < before else arrival
+            newest, _ = partitions.get(str(partition), (event_time, heard))
+            partitions[str(partition)] = (max(newest, event_time), heard)
         slowest_active = min(
             event_time
-            for event_time, arrival in partitions.values()
-            if now - arrival <= idle_seconds * MICROS_PER_SECOND
+            for event_time, heard in partitions.values()
+            if now - heard <= idle_seconds * MICROS_PER_SECOND
         )
         watermark = slowest_active - bound_seconds * MICROS_PER_SECOND
         if self.watermark is not None:

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -138,14 +139,16 @@ def test_windows_of_any_length_are_aligned_to_the_epoch(spark, data, settings):
     assert emitted(spark, settings) == [(at(-(at(0).timestamp() % 660)), "A", 1)]
 
 
-def test_a_lagging_partition_is_awaited_until_it_falls_idle(spark, data, settings):
-    def deliver(*messages):
-        """Each message is a partition, an arrival and an event time."""
-        sent = [(part, now, at(now), None, event_json(1, time)) for part, now, time in messages]
-        data.add("event_messages", sent)
-        start_partition_aware_job(spark, settings).awaitTermination()
-        return emitted(spark, settings)
+def deliver_by_partition(spark, data, settings, *messages):
+    """Each message is a partition, an arrival and an event time."""
+    sent = [(part, now, at(now), None, event_json(1, time)) for part, now, time in messages]
+    data.add("event_messages", sent)
+    start_partition_aware_job(spark, settings).awaitTermination()
+    return emitted(spark, settings)
+
 
+def test_a_lagging_producer_is_awaited_until_it_falls_idle(spark, data, settings):
+    deliver = partial(deliver_by_partition, spark, data, settings)
     assert deliver((0, 300, 300), (1, 300, 10)) == []
     assert deliver((0, 306, 306), (1, 301, 20)) == []
     assert deliver((0, 307, 307)) == [(at(0), "A", 2)]
@@ -153,6 +156,13 @@ def test_a_lagging_partition_is_awaited_until_it_falls_idle(spark, data, setting
     assert deliver((0, 400, 400)) == [(at(0), "A", 2), (at(180), "A", 1)]
 
 
+def test_a_partition_that_is_read_late_is_not_taken_for_idle(spark, data, settings):
+    deliver = partial(deliver_by_partition, spark, data, settings)
+    assert deliver((0, 100, 100), (1, 10, 10)) == []
+    assert deliver((0, 300, 300), (1, 20, 20)) == []
+    assert deliver((0, 320, 320), (1, 30, 30), (1, 160, 160)) == [(at(0), "A", 3)]
+
+
 def test_an_alert_comes_when_its_third_minute_closes_and_only_once(spark, data, tmp_path):
     def deliver(*minutes):
         """A slow request in each minute. One in minute m closes the minutes up to m - 2."""
