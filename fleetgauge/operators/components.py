@@ -1,12 +1,15 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-No step adds edges or gathers a node's neighbours, and the number of steps grows only with the
-logarithm of a chain's length.
+No step adds edges or gathers a node's neighbours in one task, and the number of steps grows only
+with the logarithm of a chain's length.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.joins import with_group_values
 from fleetgauge.sources.workspace import checkpointed
 
 
@@ -18,8 +21,9 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
     edges = checkpointed(edges.where(F.col("child") != F.col("parent")))
+    steps = cycle((_small_star, _large_star))
     while not _forms_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(next(steps)(edges))
     return edges.toDF("node", "root")
 
 
@@ -30,20 +34,17 @@ def _forms_stars(edges: DataFrame) -> bool:
     return nodes.where("is_child = 1 AND n > 1").isEmpty()
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("child").agg(F.min("parent").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children to its own lowest parent."""
-    above = _lowest_parents(edges).withColumnRenamed("child", "parent")
-    moved = edges.join(above, "parent", "left")
-    return moved.select("child", F.coalesce("lowest", "parent").alias("parent")).distinct()
+    ends = edges.selectExpr("stack(2, child, parent, parent, child) AS (node, other)")
+    lowest = F.min(F.least("node", "other")).alias("parent")
+    moved = with_group_values(ends, "node", lowest, spread_by="other").where("other > node")
+    return moved.select(F.col("other").alias("child"), "parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other parents, to its lowest parent."""
     child, parent, lowest = F.col("child"), F.col("parent"), F.col("lowest")
     attached = F.when(parent == lowest, child).otherwise(parent)
-    joined = edges.join(_lowest_parents(edges), "child")
+    joined = with_group_values(edges, "child", F.min(parent).alias("lowest"), spread_by="parent")
     return joined.select(attached.alias("child"), lowest.alias("parent")).distinct()

@@ -1,6 +1,6 @@
-"""The join of many rows to a much smaller table."""
+"""Joins that never send all rows of a hot key to one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -23,5 +23,26 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
 
+def with_group_values(
+    rows: DataFrame, key: str, *aggregates: Column, spread_by: str, having: Column | None = None
+) -> DataFrame:
+    """Add aggregates over the rows of the same ``key``, like a window that splits hot keys.
+
+    Rows are salted by ``spread_by``, and a group's values are copied only to the salts that it
+    uses. Groups that fail ``having``, and rows without a key, are left out.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    salts = F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
+    groups = salted.groupBy(key).agg(*aggregates, salts)
+    if having is not None:
+        groups = groups.where(having)
+    copies = (
+        groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.getbit("salts", "salt") == 1)
+        .drop("salts")
+    )
+    return salted.join(copies, [key, "salt"]).drop("salt")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from fleetgauge.sources.files import Files
 Store = Callable[[DataFrame], DataFrame]
 
 _RUN_FOLDER = f"fleetgauge-{uuid.uuid4().hex}"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -20,6 +21,24 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants a shuffle to feed."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the block, fill in those of the settings that the session leaves open."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -51,10 +70,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back, so that Spark knows their real size."""
+    """Write ``rows`` as Parquet and read them back, so that Spark knows their real size.
+
+    Once the rows are stored, nothing needs the shuffles that led to them, so Spark may free these.
+    """
     spark = rows.sparkSession
     path = path or work_folder(spark, "stage")
-    rows.write.parquet(path)
+    with session_defaults(spark, {_FREE_SHUFFLES: "true"}):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
