@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -87,14 +87,25 @@ def map_texts(
 ) -> DataFrame:
     """One row for each row of ``docs``: the ``keep`` columns, then those that ``compute`` gives."""
     rows = docs.select(*keep, utf8(text))
-    fields = rows.schema.fields[:-1] + StructType.fromDDL(schema).fields
-    names = [field.name for field in fields]
+    added = StructType.fromDDL(schema)
+    # Plain names for the way through Python, where the caller's might clash or need quoting.
+    plain = rows.toDF(*(f"kept_{number}" for number in range(len(keep))), "utf8")
+    result = StructType(plain.schema.fields[:-1] + added.fields)
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kept, texts in runs(batches):
-            yield pa.record_batch([*kept.columns, *compute(texts)], names)
+            yield pa.record_batch([*kept.columns, *compute(texts)], result.names)
 
-    return rows.mapInArrow(extend, StructType(fields))
+    return plain.mapInArrow(extend, result).toDF(*rows.columns[:-1], *added.names)
+
+
+def one_row_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Each key as ``id``, with its whole ``row``. Of several rows, the least text hash decides."""
+    rows = docs.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("id"), F.xxhash64(text).alias("choice"), F.struct("*").alias("row")
+    )
+    place = F.row_number().over(Window.partitionBy("id").orderBy("choice"))
+    return rows.withColumn("place", place).where("place = 1").select("id", "row")
 
 
 def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
