@@ -1,23 +1,30 @@
 """Exact nearest binary codes by incremental multi-index hashing (Norouzi et al., 2012).
 
-A code is cut into m segments of 16 bits, each with its own table. Step t looks up, in table t mod m,
-all values that differ from the query's segment in exactly t div m bits. A code that is still unseen
-then differs in more than t bits, by the pigeonhole principle. So a query is finished, ties included,
-as soon as its kth verified distance is at most t.
+A code is cut into m segments of about log2(rows) bits, each with its own table. Round r looks up the
+values that differ from the query's segments in exactly r bits, and verifies their whole codes. A code
+that is still unseen then differs in at least m * (r + 1) bits, by the pigeonhole principle. So a query
+is finished, ties included, as soon as its kth verified distance is below that.
+
+The tables are partitioned by the leading bits of their values. A query visits only the parts within
+its radius, so its work grows far more slowly than the number of rows.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import arrays
-from fleetgauge.llm.search_grid import SHARD_ROWS, Copies, Matches, one_per_id, top_k
+from fleetgauge.llm import arrays, search_grid
+from fleetgauge.llm.search_grid import MATCHES, SHARD_ROWS, Matches
 from fleetgauge.sources.workspace import staged
 
-_SEGMENT_BITS = 16
+_SHORTEST_SEGMENT, _LONGEST_SEGMENT = 4, 48
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -52,63 +59,122 @@ def nearest_codes(
     """
     rows = codes.select(F.col(key).cast("bigint").alias("id"), F.col(code).alias("value"))
     usable = staged(rows).where(F.col("id").isNotNull() & (F.length("value") > 0))
-    rows = staged(one_per_id(usable, F.length("value")).withColumn("part", F.lit(0)))
+    rows = staged(search_grid.one_per_id(usable, F.length("value")))
     queries = rows.join(query_ids.select(F.col(key).alias("id")), "id", "left_semi")
-    found = top_k(rows, queries, k, _segments, search_shard, shard_rows)
+    found = reduce(DataFrame.union, _search_rounds(rows, queries, k, shard_rows))
     distance = F.col("cost").cast("int").alias("distance")
     return found.select("query_id", "rank", F.col("id").alias(key), distance)
 
 
-def search_shard(shard: Copies, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Matches:
-    """Each query's exact ``k`` nearest rows of one shard. Codes are rows of 16-bit segments."""
-    codes, segments = shard.values, shard.values.shape[1]
-    tables = [_SegmentTable(column) for column in codes.T]
-    masks = np.arange(1 << _SEGMENT_BITS, dtype=np.uint16)
-    mask_bits = np.bitwise_count(masks)
-    best, kth = Matches.none(), np.full(len(queries), np.inf)
-    unseen, searching = np.full(len(queries), len(codes)), np.arange(len(queries))
-    step = 0
-    while len(searching):
-        radius, segment = divmod(step, segments)
-        found = []
-        for places, rows in tables[segment].probe(
-            queries[searching, segment], masks[mask_bits == radius]
-        ):
-            asking = searching[places]
-            apart = np.bitwise_count(queries[asking] ^ codes[rows]).astype(np.int32)
-            is_new = (apart * segments + np.arange(segments)).min(axis=1) == step
-            unseen -= np.bincount(asking[is_new], minlength=len(queries))
-            distances = apart.sum(axis=1)
-            near = is_new & (distances <= kth[asking])
-            found.append(shard.matches(query_ids, asking[near], rows[near], distances[near]).best(k))
-        best = best.joined(*found).best(k)
-        last = best.take(arrays.places_in_runs(best.queries) == k - 1)
-        kth[last.queries] = last.costs
-        searching = searching[(kth[searching] > step) & (unseen[searching] > 0)]
-        step += 1
-    return best
+class _Tables(NamedTuple):
+    """At which bits the segments begin and end, and how many last bits vary within one part."""
+
+    edges: tuple[int, ...]
+    low_bits: int
+
+    @classmethod
+    def for_codes(cls, rows: DataFrame, count: int, bits: int, shard_rows: int) -> "_Tables":
+        length = max(math.log2(count + 1), _SHORTEST_SEGMENT)
+        segments = max(round(bits / length), math.ceil(bits / _LONGEST_SEGMENT))
+        part_rows = search_grid.shard_size(rows.sparkSession, count * segments, shard_rows)
+        edges = tuple(bits * segment // segments for segment in range(segments + 1))
+        return cls(edges, min(part_rows.bit_length() - 1, bits // segments))
+
+    @property
+    def segments(self) -> int:
+        return len(self.edges) - 1
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """The rows with each binary ``value`` as an array of its segments."""
+
+        def segment(start: int, end: int) -> Column:
+            digits = F.substring(F.hex("value"), start // 4 + 1, math.ceil(end / 4) - start // 4)
+            number = F.shiftright(F.conv(digits, 16, 10).cast("bigint"), -end % 4)
+            return number.bitwiseAND((1 << (end - start)) - 1)
+
+        return rows.withColumn("value", F.array(*(segment(*it) for it in pairwise(self.edges))))
+
+    def in_parts(self, rows: DataFrame, radius: int = 0) -> DataFrame:
+        """Each row once per table and ``part`` whose leading bits are within ``radius`` of its own."""
+        widths = [end - start - self.low_bits for start, end in pairwise(self.edges)]
+        placed = rows.select("*", F.posexplode("value").alias("segment", "lead")).withColumns(
+            {"lead": F.shiftright("lead", self.low_bits), "below": F.lit(widths)[F.col("segment")]}
+        )
+        # Each step flips a bit below the one flipped before, or with -1 no further one.
+        for _ in range(min(radius, max(widths))):
+            flip = F.expr("if(bit < 0, lead, lead ^ shiftleft(1L, bit))")
+            placed = placed.withColumn("bit", F.explode(F.sequence(F.lit(-1), F.col("below") - 1)))
+            placed = placed.withColumns({"lead": flip, "below": F.greatest("bit", F.lit(0))})
+        part = F.col("lead") * self.segments + F.col("segment")
+        return placed.select(*rows.columns, "segment", part.alias("part"))
+
+    def search(self, shard: pa.Table, block: pa.Table, radius: int, k: int) -> pa.Table:
+        """The best rows within each query's ``bound`` that this table and round are first to find."""
+        lead, segment = divmod(shard["part"][0].as_py(), self.segments)
+        codes, queries = (arrays.lists_to_matrix(side["value"]) for side in (shard, block))
+        ids, query_ids, bounds = (it.to_numpy() for it in (shard["id"], block["id"], block["bound"]))
+        table, best = _SegmentTable(codes[:, segment], self.low_bits), Matches.none()
+        radii = radius - np.bitwise_count(queries[:, segment] >> self.low_bits ^ lead).astype(int)
+        for asking, rows in table.probe(queries[:, segment], radii):
+            apart = np.bitwise_count(queries[asking] ^ codes[rows])
+            distances = apart.sum(axis=1, dtype=float)
+            new = (apart.argmin(axis=1) == segment) & (distances <= bounds[asking])
+            best = best.joined(Matches(query_ids[asking[new]], ids[rows[new]], distances[new])).best(k)
+        return best.as_table()
 
 
 class _SegmentTable:
-    """The rows of a shard, by the value of one segment."""
+    """The rows of a shard, by the last ``bits`` of one segment."""
 
-    def __init__(self, values: np.ndarray):
-        self._rows = np.argsort(values, kind="stable")
-        self._sizes = np.bincount(values, minlength=1 << _SEGMENT_BITS).astype(np.int32)
+    def __init__(self, values: np.ndarray, bits: int):
+        self._buckets = 1 << bits
+        self._rows = np.argsort(values % self._buckets)
+        self._sizes = np.bincount(values % self._buckets, minlength=self._buckets)
         self._starts = arrays.offsets_of(self._sizes)
 
-    def probe(self, values: np.ndarray, flips: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Pairs of a place in ``values`` and a row that differs from it by one of the ``flips``."""
-        for group in arrays.slices_within(np.full(len(values), len(flips)), _PAIRS_AT_ONCE):
-            buckets = values[group, None] ^ flips
-            sizes = self._sizes[buckets]
-            for part in arrays.slices_within(sizes.sum(axis=1), _PAIRS_AT_ONCE):
-                filled = np.nonzero(sizes[part])
-                counts = sizes[part][filled]
-                rows = self._rows[arrays.ranges(self._starts[buckets[part][filled]], counts)]
-                yield np.repeat(group.start + part.start + filled[0], counts), rows
-
-
-def _segments(codes: pa.ChunkedArray) -> np.ndarray:
-    octets = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-    return np.pad(octets, ((0, 0), (0, octets.shape[1] % 2))).view(np.uint16)
+    def probe(self, values: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Pairs of a place in ``values`` and a row that differs from it in exactly so many bits."""
+        weights = np.bitwise_count(np.arange(self._buckets))
+        for radius in np.unique(radii):
+            flips, places = np.flatnonzero(weights == radius), np.flatnonzero(radii == radius)
+            for group in arrays.slices_within(np.full(len(places), len(flips)), _PAIRS_AT_ONCE):
+                buckets = values[places[group], None] % self._buckets ^ flips
+                yield from self._members(places[group], buckets)
+
+    def _members(self, places: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        sizes = self._sizes[buckets]
+        for part in arrays.slices_within(sizes.sum(axis=1), _PAIRS_AT_ONCE):
+            filled = np.nonzero(sizes[part])
+            counts = sizes[part][filled]
+            rows = self._rows[arrays.ranges(self._starts[buckets[part][filled]], counts)]
+            yield np.repeat(places[part][filled[0]], counts), rows
+
+
+def _search_rounds(
+    rows: DataFrame, queries: DataFrame, k: int, shard_rows: int
+) -> Iterator[DataFrame]:
+    """The ranked matches of the queries that each round finishes.
+
+    Between rounds, a query travels as its own match of rank 0, which carries its ``value``.
+    """
+    count, bits = rows.agg(F.count("*"), F.coalesce(F.max(F.bit_length("value")), F.lit(8))).first()
+    tables = _Tables.for_codes(rows, count, bits, shard_rows)
+    index = tables.in_parts(staged(tables.cut(search_grid.contenders(rows, k))))
+    own = {"query_id": F.col("id"), "cost": F.lit(-1.0), "rank": F.lit(0), "bound": F.lit(bits)}
+    searching = tables.cut(queries).withColumns(own)
+    kth = F.max(F.when(F.col("rank") == min(k, count - 1), F.col("cost")))
+    bound = F.coalesce(kth.over(Window.partitionBy("query_id")), F.lit(bits))
+
+    for radius in range(bits // tables.segments + 1):
+        visits = tables.in_parts(searching.where("rank = 0").select("id", "value", "bound"), radius)
+        # A code that table s is first to find differs by more than the radius in the s before it.
+        visits = visits.where(F.col("bound") >= radius * tables.segments + F.col("segment"))
+        search = partial(tables.search, radius=radius, k=k)
+        found = search_grid.meet(index, visits, search, MATCHES, shard_rows)
+        best = search_grid.ranked(searching.unionByName(found, allowMissingColumns=True), k + 1)
+        best = staged(best.withColumn("rank", F.col("rank") - 1).withColumn("bound", bound))
+        is_covered = F.col("bound") < (radius + 1) * tables.segments
+        yield best.where(is_covered & (F.col("rank") > 0))
+        searching = best.where(~is_covered)
+        if searching.isEmpty():
+            return

@@ -1,73 +1,52 @@
 """The frame of both searches: blocks of queries meet shards of rows, and the best results merge.
 
 Rows and queries have an ``id``, a ``value`` and the ``part`` of the index in which they lie or look.
-Each part is cut by id into shards and blocks of bounded size, however many copies crowd into it.
+Each part is cut by id into shards and blocks of bounded size, however many crowd into it.
 """
 
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import arrays
+from fleetgauge.operators.joins import lookup
+from fleetgauge.sources.workspace import shuffle_partitions, staged
 
 SHARD_ROWS = 1 << 16
+MATCHES = "query_id bigint, id bigint, cost double"
 
-# A shard is not cut below this size merely to keep more cores busy.
-_SMALLEST_SHARD = 1024
+# A shard is not cut below this size merely to keep more tasks busy.
+_SMALLEST_SHARD = 256
+_CELL = ("part", "shard", "block")
 
 
 class Matches(NamedTuple):
-    """Pairs of a query's place in its block and a row's id. A lower cost is a better match."""
+    """Pairs of a query's and a row's id. A lower cost is a better match."""
 
-    queries: np.ndarray
-    ids: np.ndarray
-    costs: np.ndarray
+    query_id: np.ndarray
+    id: np.ndarray
+    cost: np.ndarray
 
     @classmethod
     def none(cls) -> "Matches":
         return cls(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
 
-    def take(self, places: np.ndarray) -> "Matches":
-        return Matches(*(column[places] for column in self))
-
     def joined(self, *others: "Matches") -> "Matches":
         return Matches(*map(np.concatenate, zip(self, *others)))
 
     def best(self, k: int) -> "Matches":
-        """Each query's ``k`` best matches in order, ties to the smaller id."""
-        order = np.lexsort((self.ids, self.costs, self.queries))
-        return self.take(order[arrays.places_in_runs(self.queries[order]) < k])
-
-
-class Copies(NamedTuple):
-    """A shard's distinct values, each with the ids that can be among the ``k`` best of a query."""
+        """Each query's ``k`` best matches with other rows, ties to the smaller id."""
+        order = np.lexsort((self.id, self.cost, self.query_id))
+        order = order[(self.id != self.query_id)[order]]
+        order = order[arrays.places_in_runs(self.query_id[order]) < k]
+        return Matches(*(column[order] for column in self))
 
-    values: np.ndarray
-    ids: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, ids: np.ndarray, values: np.ndarray, k: int) -> "Copies":
-        """Ties go to smaller ids, so ``k + 1`` ids of a value suffice even if one is the query's."""
-        whole = np.ascontiguousarray(values).view(f"V{values[0].nbytes}").ravel()
-        _, firsts, groups = np.unique(whole, return_index=True, return_inverse=True)
-        order = np.lexsort((ids, groups))
-        order = order[arrays.places_in_runs(groups[order]) <= k]
-        return cls(values[firsts], ids[order], arrays.offsets_of(np.bincount(groups[order])))
-
-    def matches(
-        self, query_ids: np.ndarray, queries: np.ndarray, values: np.ndarray, costs: np.ndarray
-    ) -> Matches:
-        """Expand pairs of a query and a distinct value to the value's rows, bar the query's own."""
-        sizes = self.offsets[values + 1] - self.offsets[values]
-        ids = self.ids[arrays.ranges(self.offsets[values], sizes)]
-        pairs = Matches(np.repeat(queries, sizes), ids, np.repeat(costs, sizes))
-        return pairs.take(ids != query_ids[pairs.queries])
+    def as_table(self) -> pa.Table:
+        return pa.table(self._asdict())
 
 
 def one_per_id(rows: DataFrame, length: Column) -> DataFrame:
@@ -78,63 +57,53 @@ def one_per_id(rows: DataFrame, length: Column) -> DataFrame:
     return alike.groupBy("id").agg(F.min("value").alias("value"))
 
 
-def top_k(
-    rows: DataFrame,
-    queries: DataFrame,
-    k: int,
-    to_matrix: Callable[[pa.ChunkedArray], np.ndarray],
-    search: Callable[[Copies, np.ndarray, np.ndarray, int], Matches],
-    shard_rows: int = SHARD_ROWS,
-) -> DataFrame:
-    """``query_id``, ``rank``, ``id`` and ``cost`` of each query's ``k`` best rows in its parts.
+def contenders(rows: DataFrame, k: int) -> DataFrame:
+    """Every value, under each of its ids that can be among the ``k`` best of any query.
 
-    ``search(shard, query ids, query values, k)`` gives the best matches within one shard. The number
-    of parts must be bounded, as it is by the size of an index.
+    Ties go to smaller ids, so these are its ``k + 1`` least, one of which may be the query's own.
+    Results stay exact, and a heap of copies costs a search no more than a few rows do.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = rows.sparkSession
-    sizes, demand = (dict(side.groupBy("part").count().collect()) for side in (rows, queries))
-    cuts = _cuts(sizes, demand, shard_rows, spark.sparkContext.defaultParallelism)
-    grid = F.broadcast(spark.createDataFrame(cuts))
-
-    def cells(side: DataFrame, own: str, other: str):
-        return (
-            side.join(grid, "part")
-            .select(
-                F.col("part").alias("part"),
-                F.pmod(F.xxhash64("id"), F.col(f"{own}s")).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-                F.col("id").alias(f"{own}_id"),
-                F.col("value").alias(f"{own}_value"),
-            )
-            .groupBy("part", "shard", "block")
+    copy_no = F.row_number().over(Window.partitionBy("value").orderBy("id"))
+    return rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
+
+
+def shard_size(spark: SparkSession, rows: int, limit: int) -> int:
+    """The most rows for one shard: ``limit``, or fewer if that would leave tasks idle."""
+    return min(limit, max(rows // shuffle_partitions(spark), _SMALLEST_SHARD))
+
+
+def meet(
+    rows: DataFrame,
+    queries: DataFrame,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    limit: int,
+) -> DataFrame:
+    """Call ``compute(shard, block)`` for all pairs within a part. Each has about ``limit`` at most."""
+    sides = rows.select("part", F.lit(True).alias("is_row")).union(queries.select("part", F.lit(False)))
+    cuts = {"shards": F.count_if("is_row"), "blocks": F.count_if(~F.col("is_row"))}
+    grid = sides.groupBy("part").agg(*(F.ceil(n / limit).alias(name) for name, n in cuts.items()))
+    grid = staged(grid.where("shards > 0 AND blocks > 0"))
+
+    def cells(side: DataFrame, own: str, other: str) -> GroupedData:
+        # Both sides may stem from one table. New aliases let Spark tell their columns apart.
+        placed = lookup(side, grid, "part").select(
+            *(F.col(name).alias(name) for name in side.columns),
+            F.pmod(F.xxhash64("id"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
+        return placed.groupBy(*_CELL)
+
+    def compute_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return compute(shard, block) if len(shard) and len(block) else pa.table({})
+
+    both = cells(rows, "shard", "block").cogroup(cells(queries, "block", "shard"))
+    return both.applyInArrow(compute_cell, schema)
 
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        query_ids, found = block["block_id"].to_numpy(), Matches.none()
-        if len(shard) and len(block):
-            copies = Copies.of(shard["shard_id"].to_numpy(), to_matrix(shard["shard_value"]), k)
-            found = search(copies, query_ids, to_matrix(block["block_value"]), k)
-        return pa.table([query_ids[found.queries], *found[1:]], ["query_id", "id", "cost"])
 
+def ranked(matches: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best ``MATCHES``, with their ``rank``. Tasks shuffle only their own best."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("cost", "id"))
-    return (
-        cells(rows, "shard", "block")
-        .cogroup(cells(queries, "block", "shard"))
-        .applyInArrow(search_cell, "query_id bigint, id bigint, cost double")
-        .select("query_id", rank.alias("rank"), "id", "cost")
-        .where(F.col("rank") <= k)
-    )
-
-
-def _cuts(sizes: Mapping[int, int], demand: Mapping[int, int], limit: int, cores: int) -> pa.Table:
-    """The number of shards and of query blocks for each part that has both rows and queries."""
-    shard_rows = min(limit, max(sum(sizes.values()) / cores, _SMALLEST_SHARD))
-    parts = sorted(sizes.keys() & demand.keys())
-    columns = {
-        "part": parts,
-        "shards": [math.ceil(sizes[part] / shard_rows) for part in parts],
-        "blocks": [math.ceil(demand[part] / limit) for part in parts],
-    }
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -1,22 +1,28 @@
 """Approximate nearest neighbours by learned partitions (Dong et al., 2020).
 
 The neighbour graph of a bounded sample is cut into balanced parts, and a small network learns in
-which parts a vector's neighbours lie. Every row is indexed under its most probable part. A query
-visits several of its most probable parts, whose rows are reranked by their exact cosine. How many it
-visits is set by measuring recall against brute force, since that depends on the data.
+which parts a vector's neighbours lie. Every row goes to its most probable part. In a large table each
+part is cut again in the same way, by a task of its own, so parts keep their size as the table grows.
+
+A query visits several of its most probable parts, whose rows are reranked by their exact cosine. How
+many it visits is set by measuring recall against brute force, since that depends on the data.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+import math
+import pickle
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import arrays, learning
+from fleetgauge.llm import arrays, learning, search_grid
 from fleetgauge.llm.graph_partition import balanced_partition, neighbour_graph
-from fleetgauge.llm.search_grid import SHARD_ROWS, Copies, Matches, one_per_id, top_k
+from fleetgauge.llm.search_grid import MATCHES, SHARD_ROWS, Matches
+from fleetgauge.operators.joins import lookup
 from fleetgauge.sources.workspace import staged
 
 _GRAPH_DEGREE = 10
@@ -28,54 +34,80 @@ _SHORTLIST_MARGIN = 1e-12
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """Stored rows of ``id``, ``value`` and ``part``, and the network that ranks the parts."""
+    """Stored rows of ``id``, ``value`` and ``part``, and per level of the tree a table of routers."""
 
     rows: DataFrame
-    router: learning.Network | None
-    parts: int
-    shard_rows: int = SHARD_ROWS
+    levels: Sequence[DataFrame]
+    fanout: int
+    shard_rows: int
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
         parts: int = 64,
+        part_rows: int = 4096,
         max_sample: int = 8192,
         shard_rows: int = SHARD_ROWS,
         seed: int = 0,
     ) -> "PartitionIndex":
-        """Fit on at most ``max_sample`` of the :func:`usable_vectors`, then index all of them."""
-        sample = _draw(vectors, max_sample, seed).toArrow().sort_by("id")
-        parts, router = max(1, min(parts, len(sample) // _SMALLEST_PART)), None
-        if parts > 1:
-            units = _unit_rows(_matrix(sample["value"])).astype(np.float32)
-            neighbours = neighbour_graph(units, _GRAPH_DEGREE)
-            own = np.eye(parts, dtype=np.float32)[balanced_partition(neighbours, parts, seed)]
-            targets = sum((own[column] for column in neighbours.T), own) / (_GRAPH_DEGREE + 1)
-            router = learning.Network.fit(
-                units, targets, hidden=128, steps=600, decay=1e-3, seed=seed
-            )
-        return cls(staged(_routed(vectors, router, 1).drop("choice")), router, parts, shard_rows)
+        """Index all ``vectors`` in parts of about ``part_rows`` at most.
+
+        One router chooses among up to ``parts`` parts, and is fitted on up to ``max_sample`` rows.
+        """
+        count = vectors.count()
+        leaves = max(math.ceil(count / part_rows), parts)
+        depth = math.ceil(math.log(leaves, parts))
+        fanout = math.ceil(leaves ** (1 / depth))
+        shard_rows = search_grid.shard_size(vectors.sparkSession, count, shard_rows)
+        rows, levels = _at_root(vectors), []
+        for _ in range(depth):
+            levels.append(staged(_fit_routers(rows, fanout, max_sample, seed)))
+            rows = staged(_descend(rows, levels[-1], fanout, 1, shard_rows))
+        return cls(rows.drop("chance"), levels, fanout, shard_rows)
+
+    @property
+    def parts(self) -> int:
+        return self.fanout ** len(self.levels)
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """``query_id``, ``rank``, ``id`` and ``score`` from each query's ``probes`` best parts."""
-        return self._rerank(self.rows, _routed(queries, self.router, probes), k)
+        return self._rerank(self.rows, staged(self._visits(queries, probes)).join(queries, "id"), k)
 
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
-        """The same by brute force, in blocks, as the measure of recall."""
-        return self._rerank(*(it.withColumn("part", F.lit(0)) for it in (self.rows, queries)), k)
-
-    def recall_by_probes(self, queries: DataFrame, k: int) -> np.ndarray:
-        """The share of the queries' true ``k`` neighbours that 1, 2, 3, ... probes find."""
-        truth = self.search_exactly(queries, k).join(self.rows.select("id", "part"), "id")
-        choices = _routed(queries, self.router, self.parts).withColumnRenamed("id", "query_id")
-        found = truth.join(choices, ["query_id", "part"]).groupBy("choice").count().toArrow()
-        counts = np.bincount(found["choice"].to_numpy(), found["count"].to_numpy(), self.parts)
-        return counts.cumsum() / counts.sum() if len(found) else np.ones(self.parts)
+        """The same by brute force, in blocks."""
+        return self._rerank(_at_root(self.rows), _at_root(queries), k)
+
+    def probes_for(self, recall: float, trial: DataFrame, k: int) -> tuple[int, float]:
+        """The fewest probes with which a few ``trial`` queries reach ``recall``, and what they reach."""
+        truth = self.search_exactly(trial, k).join(self.rows.select("id", "part"), "id")
+        truth, width = staged(truth.select(F.col("query_id").alias("id"), "part")), self.fanout
+        while True:
+            met = truth.join(self._visits(trial, width), ["id", "part"], "left")
+            choices = np.sort(met.toArrow()["choice"].fill_null(self.parts).to_numpy())
+            if not len(choices):
+                return self.parts, 1.0
+            probes = int(np.quantile(choices, recall, method="inverted_cdf"))
+            if probes <= width:
+                return probes, float(np.mean(choices <= probes))
+            width *= 4
+
+    def _visits(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Each query's most probable parts, with ``choice`` from 1, by a beam search down the tree."""
+        choice = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("chance"), "part"))
+        beam = _at_root(queries)
+        for routers in self.levels[:-1]:
+            beam = _descend(beam, routers, self.fanout, self.fanout, self.shard_rows)
+            likeliest = F.col("choice") <= max(probes, self.fanout)
+            beam = staged(beam.withColumn("choice", choice).where(likeliest).drop("choice"))
+        leaves = _descend(beam, self.levels[-1], self.fanout, probes, self.shard_rows)
+        return leaves.select("id", "part", choice.alias("choice")).where(F.col("choice") <= probes)
 
     def _rerank(self, rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-        found = top_k(rows, queries, k, _matrix, _largest_cosines, self.shard_rows)
-        return found.select("query_id", "rank", "id", (-F.col("cost")).alias("score"))
+        sides = (side.select("id", "value", "part") for side in (rows, queries))
+        found = search_grid.meet(*sides, partial(_largest_cosines, k=k), MATCHES, self.shard_rows)
+        score = (-F.col("cost")).alias("score")
+        return search_grid.ranked(found, k).select("query_id", "rank", "id", score)
 
 
 def usable_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -83,7 +115,7 @@ def usable_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embeddi
     rows = table.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("value"))
     is_finite = F.forall("value", lambda x: F.abs(x.cast("double")) < float("inf"))
     usable = F.col("id").isNotNull() & is_finite & F.exists("value", lambda x: x != 0)
-    return one_per_id(rows.where(usable), F.size("value"))
+    return search_grid.one_per_id(rows.where(usable), F.size("value"))
 
 
 def nearest_vectors(
@@ -108,9 +140,10 @@ def nearest_vectors(
     least vector. Other columns are ignored, and an empty table gives no rows.
     """
     vectors = staged(usable_vectors(table, key, vector))
-    index = PartitionIndex.build(vectors, **index_settings)
-    recalls = index.recall_by_probes(staged(_draw(vectors, trial_queries, seed=-1)), k)
-    probes = min(int(np.searchsorted(recalls, recall)) + 1, index.parts)
+    candidates = staged(search_grid.contenders(vectors, k))
+    index = PartitionIndex.build(candidates, **index_settings)
+    trial = staged(_draw_per_part(_at_root(candidates), trial_queries, seed=-1))
+    probes, reached = index.probes_for(recall, trial, k)
 
     queries = staged(vectors.join(query_ids.select(F.col(key).alias("id")), "id", "left_semi"))
     found = staged(index.search(queries, k, probes))
@@ -118,34 +151,64 @@ def nearest_vectors(
     short = queries.join(served.toDF("id"), "id", "left_anti")
     if probes < index.parts and not short.isEmpty():
         found = found.join(served, "query_id").union(index.search(short, k, index.parts))
-    tuning = {"probes": F.lit(probes), "trial_recall": F.lit(float(recalls[probes - 1]))}
+    tuning = {"probes": F.lit(probes), "trial_recall": F.lit(reached)}
     return found.withColumnRenamed("id", key).withColumns(tuning)
 
 
-def _draw(vectors: DataFrame, limit: int, seed: int) -> DataFrame:
-    """At most ``limit`` random rows. The rate keeps tasks from sending many more than that."""
+def _at_root(vectors: DataFrame) -> DataFrame:
+    root = F.lit(0).cast("bigint").alias("part")
+    return vectors.select("id", "value", root, F.lit(1.0).alias("chance"))
+
+
+def _draw_per_part(rows: DataFrame, limit: int, seed: int) -> DataFrame:
+    """At most ``limit`` random rows of each part. The rate keeps tasks from sending many more."""
     draw = learning.uniform("id", seed=seed)
-    return vectors.where(draw * vectors.count() < 2 * limit).orderBy(draw).limit(limit)
+    sized = lookup(rows, staged(rows.groupBy("part").count()), "part")
+    place = F.row_number().over(Window.partitionBy("part").orderBy(draw))
+    drawn = sized.where(draw * F.col("count") < 2 * limit + _SMALLEST_PART).withColumn("place", place)
+    return drawn.where(F.col("place") <= limit).select(*rows.columns)
+
+
+def _fit_routers(rows: DataFrame, fanout: int, max_sample: int, seed: int) -> DataFrame:
+    """For each ``part``, a network that tells in which of its children a vector's neighbours lie."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        children, weights = min(fanout, len(sample) // _SMALLEST_PART), None
+        if children > 1:
+            units = _unit_rows(_matrix(sample.sort_by("id")["value"])).astype(np.float32)
+            neighbours = neighbour_graph(units, _GRAPH_DEGREE)
+            own = np.eye(children, dtype=np.float32)[balanced_partition(neighbours, children, seed)]
+            targets = sum((own[column] for column in neighbours.T), own) / (_GRAPH_DEGREE + 1)
+            router = learning.Network.fit(units, targets, hidden=128, steps=600, decay=1e-3, seed=seed)
+            weights = pickle.dumps(astuple(router))
+        return pa.table({"part": sample["part"][:1], "weights": pa.array([weights], pa.binary())})
+
+    samples = _draw_per_part(rows, max_sample, seed).groupBy("part")
+    return samples.applyInArrow(fit, "part bigint, weights binary").withColumn("id", F.col("part"))
 
 
-def _routed(vectors: DataFrame, router: learning.Network | None, probes: int) -> DataFrame:
-    """One row for each vector and each of its ``probes`` most probable parts, ``choice`` from 0."""
+def _descend(rows: DataFrame, routers: DataFrame, fanout: int, width: int, limit: int) -> DataFrame:
+    """Move each row to the ``width`` most probable children of its part, with the ``chance`` of each."""
 
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            units = _unit_rows(_matrix(batch["value"]))
-            logits = router.logits(units) if router else np.zeros((len(batch), 1))
-            choices = np.argsort(-logits, axis=1, kind="stable")[:, :probes]
-            yield batch.append_column("parts", arrays.matrix_to_lists(choices))
+    def route(router: pa.Table, block: pa.Table) -> pa.Table:
+        chances = block["chance"].to_numpy()[:, None]
+        if weights := router["weights"][0].as_py():
+            logits = learning.Network(*pickle.loads(weights)).logits(_unit_rows(_matrix(block["value"])))
+            chances = chances * learning.softmax(logits)
+        best = np.argsort(-chances, axis=1, kind="stable")[:, :width]
+        choices = router["part"][0].as_py() * fanout + best, np.take_along_axis(chances, best, 1)
+        columns = [block["id"], block["value"], *map(arrays.matrix_to_lists, choices)]
+        return pa.table(columns, ["id", "value", "part", "chance"])
 
-    rows = vectors.select("id", "value")
-    routed = rows.mapInArrow(route, f"{rows.schema.toDDL()}, parts array<bigint>")
-    return routed.select("id", "value", F.posexplode("parts").alias("choice", "part"))
+    schema = f"{rows.schema[:2].toDDL()}, part array<bigint>, chance array<double>"
+    routed = search_grid.meet(routers, rows, route, schema, limit)
+    return routed.select("id", "value", F.inline(F.arrays_zip("part", "chance")))
 
 
-def _largest_cosines(shard: Copies, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Matches:
+def _largest_cosines(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """Shortlist by a matrix product, then score pair by pair, so that equal pairs tie exactly."""
-    rows = shard.values
+    rows, queries = _matrix(shard["value"]), _matrix(block["value"])
+    ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
     row_norms, query_norms = np.linalg.norm(rows, axis=1), np.linalg.norm(queries, axis=1)
     # One more than k, since a query may meet its own row.
     cutoff, found = max(len(rows) - k - 1, 0), []
@@ -157,8 +220,8 @@ def _largest_cosines(shard: Copies, query_ids: np.ndarray, queries: np.ndarray,
             asking += group.start + part.start
             products = (queries[asking] * rows[places]).sum(axis=1)
             cosines = products / (query_norms[asking] * row_norms[places])
-            found.append(shard.matches(query_ids, asking, places, -cosines).best(k))
-    return Matches.none().joined(*found)
+            found.append(Matches(query_ids[asking], ids[places], -cosines).best(k))
+    return Matches.none().joined(*found).as_table()
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

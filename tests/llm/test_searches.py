@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fleetgauge.llm import queries
 from fleetgauge.llm.graph_partition import balanced_partition, neighbour_graph
 from fleetgauge.llm.hamming_search import nearest_codes, sign_code
-from fleetgauge.llm.vector_search import nearest_vectors
+from fleetgauge.llm.vector_search import PartitionIndex, nearest_vectors, usable_vectors
+from fleetgauge.sources.workspace import staged
 from tests.llm.corpus import clashing_columns, read_rows
 
 
@@ -112,6 +113,20 @@ def test_clustered_vectors_need_few_probes_even_with_a_heap_of_copies(spark):
     assert found.first().probes <= 3
 
 
+def test_a_large_table_gets_more_levels_and_a_query_visits_few_of_their_parts(spark):
+    points = np.random.default_rng(3).normal(size=(6000, 3))
+    rows = vectors_table(spark, list(enumerate(points.tolist())))
+    vectors = staged(usable_vectors(rows))
+    index = PartitionIndex.build(vectors, parts=4, part_rows=100, max_sample=600)
+    sizes = [row["count"] for row in index.rows.groupBy("part").count().collect()]
+    assert len(index.levels) == 3 and sum(sizes) == 6000 and max(sizes) < 250
+
+    probes, _ = index.probes_for(0.98, vectors.where("id % 50 = 1"), 5)
+    found = index.search(vectors.where("id % 100 = 0"), 5, probes)
+    assert probes <= 6
+    assert checked_recall(found, dict(enumerate(points)), range(0, 6000, 100)) >= 0.95
+
+
 def test_a_query_with_too_few_candidates_goes_on_to_all_parts(spark):
     points = np.random.default_rng(1).normal(size=(128, 4))
     rows = vectors_table(spark, list(enumerate(points.tolist())))
