@@ -5,27 +5,33 @@ stands for the d bytes before. A node weighs its Krichevsky-Trofimov estimate ag
 its children, half and half, which mixes all tree shapes up to the full depth.
 
 These probabilities depend on counts alone, not on the order of the texts, so the model follows from
-the counts of (context, byte) grams. Tasks build the subtrees under each two-byte context. The two
-levels above them have at most 65,535 nodes for any corpus, and are shared by all tasks.
+the counts of (context, byte) grams. Tasks build the subtrees under each three-byte context, so even
+the commonest context has at most 256 ** (depth - 2) grams. Each task is sent the parents of its own
+subtrees. The two levels above those have at most 65,535 nodes for any corpus, and are shared by all.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import arrays
 from fleetgauge.llm.texts import Texts
+from fleetgauge.sources.workspace import staged
 
-DEPTHS = range(2, 7)
+DEPTHS = range(3, 7)
 # No UTF-8 text holds this byte. It fills the context before a text, and is coded to end the text.
 BOUNDARY = 0xFF
 
-_SUBTREE_DEPTH = 2
+_SUBTREE_DEPTH = 3
+# What defines a node: its counts, and the log of the product of its children's probabilities.
+_SUMS = ("zeros", "ones", "log_children")
+_NODES = "node bigint, " + ", ".join(f"{name} double" for name in _SUMS)
 _LOG_HALF = math.log(0.5)
 
 
@@ -52,6 +58,20 @@ class _Level(NamedTuple):
         share = np.ones(len(nodes)) if log_children is None else np.exp(own + _LOG_HALF - weighted)
         return cls(nodes, totals, weighted, share), places
 
+    @classmethod
+    def read(cls, nodes: pa.Table | pa.RecordBatch) -> "_Level":
+        ids, *counts, log_children = (nodes[name].to_numpy() for name in ("node", *_SUMS))
+        return cls.gather(ids, np.array(counts), log_children)[0]
+
+    def share_of_parents(self) -> pa.Table:
+        """What these nodes add to the sums of their parents, which may have further children."""
+        parents, places = arrays.factorize(self.ids >> 8)
+        sums = (np.bincount(places, row) for row in (*self.counts, self.log_weighted))
+        return pa.table([parents, *sums], ["node", *_SUMS])
+
+    def parents_in(self, level: "_Level") -> np.ndarray:
+        return pc.index_in(self.ids >> 8, pa.array(level.ids)).to_numpy()
+
     def parents(self) -> tuple["_Level", np.ndarray]:
         return self.gather(self.ids >> 8, self.counts, self.log_weighted)
 
@@ -78,34 +98,39 @@ def code_lengths(grams: DataFrame, depth: int, groups: int) -> DataFrame:
 
     Grams with a count of 0 get a length too, and do not alter the model.
     """
-    newest_two = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(0xFFFF)
-    subtrees = grams.withColumn("part", F.pmod(F.hash(newest_two), F.lit(groups))).groupBy("part")
-
-    def roots(part: pa.Table) -> pa.Table:
-        names = ["parent", "zeros", "ones", "log_weighted"]
-        return pa.concat_tables(
-            pa.table([level.ids >> 8, *level.counts, level.log_weighted], names)
-            for level, *_ in _decisions(part, depth)
-        )
-
-    schema = "parent bigint, zeros double, ones double, log_weighted double"
-    summed = subtrees.applyInArrow(roots, schema).groupBy("parent")
-    parents, *counts, log_children = (
-        column.to_numpy() for column in summed.sum("zeros", "ones", "log_weighted").toArrow()
+    newest_three = F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(0xFFFFFF)
+    subtrees = grams.withColumn("part", F.pmod(F.hash(newest_three), F.lit(groups))).groupBy("part")
+
+    def second_level(part: pa.Table) -> pa.Table:
+        shares = pa.concat_tables(roots.share_of_parents() for roots, *_ in _decisions(part, depth))
+        return shares.append_column("part", pa.repeat(part["part"][0], len(shares)))
+
+    def first_level(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _Level.read(batch).share_of_parents().to_batches()
+
+    of_node = Window.partitionBy("node")
+    seconds = staged(
+        subtrees.applyInArrow(second_level, f"{_NODES}, part int")
+        .withColumns({name: F.sum(name).over(of_node) for name in _SUMS})
+        .withColumn("is_copy", F.col("part") > F.min("part").over(of_node))
     )
-    first, _ = _Level.gather(parents, np.array(counts), log_children)
+    firsts = seconds.where(~F.col("is_copy")).mapInArrow(first_level, _NODES).groupBy("node")
+    first = _Level.read(firsts.agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow())
     root, root_of = first.parents()
 
-    def lengths(part: pa.Table) -> pa.Table:
-        node_of = np.zeros(1 << 16, np.int32)
-        node_of[first.ids] = np.arange(len(first.ids))
-        total = np.zeros(len(part))
-        for level, nodes, bits, chances in _decisions(part, depth):
-            nodes = node_of[level.ids >> 8][nodes]
-            total -= np.log2(root.mix(root_of[nodes], bits, first.mix(nodes, bits, chances)))
+    def lengths(part: pa.Table, own_seconds: pa.Table) -> pa.Table:
+        second, total = _Level.read(own_seconds), np.zeros(len(part))
+        first_of = second.parents_in(first)
+        for roots, nodes, bits, chances in _decisions(part, depth):
+            upward = (second, roots.parents_in(second)), (first, first_of), (root, root_of)
+            for level, parent_of in upward:
+                nodes = parent_of[nodes]
+                chances = level.mix(nodes, bits, chances)
+            total -= np.log2(chances)
         return pa.table({"key": part["key"], "bits": total})
 
-    return subtrees.applyInArrow(lengths, "key bigint, bits double")
+    return subtrees.cogroup(seconds.groupBy("part")).applyInArrow(lengths, "key bigint, bits double")
 
 
 def _decisions(grams: pa.Table, depth: int) -> Iterator[tuple]:

@@ -63,7 +63,7 @@ def assert_baseline(rows, texts, training):
         assert row.base_score == pytest.approx(sum(math.log10((c + 0.5) / mass) for c in seen))
 
 
-@pytest.mark.parametrize("depth", [2, 5])
+@pytest.mark.parametrize("depth", [3, 5])
 def test_scores_equal_the_definition(spark, depth):
     texts = [*ODD_TEXTS, *(prose(seed, 8) for seed in range(7))]
     found = by_id(score_documents(documents(spark, texts), F.col("doc_id") % 3 != 2, depth=depth))
