@@ -23,14 +23,12 @@ _NORMAL_QUARTILE_RANGE = 1.349
 _NORMAL_TAIL = 1.96
 # All signals are logarithms, so this says that a change of 10% is never unusual.
 _MIN_VARIATION = 0.1
-# A slot needs this many requests for its latency and tool use to be judged.
-_MIN_REQUESTS = 3
-# A slot weighs as much as its requests up to this limit, so that one storm cannot define normal.
-_MAX_WEIGHT = 50
 # Requests come in bursts, so a count varies about this much more than independent arrivals would.
 _REQUESTS_PER_BURST = 10
 # In a fleet-wide incident, the types involved are those whose traffic doubled or halved with it.
 _INVOLVED_DEVIATION = math.log(2)
+# Among so many slots some score high by chance, so a run of them must reach this multiple together.
+_CONVINCING = 1.6
 # An incident goes on across this many ordinary slots.
 _BRIDGED_SLOTS = 2
 
@@ -59,23 +57,25 @@ def _moments(signal: str, value: Column) -> Column:
 
 
 def _measure_deviations(slots: DataFrame) -> DataFrame:
-    """A slot's mean less the type's usual one, and the variance that its few requests explain."""
+    """A slot's mean less the type's usual one, and the variance that its few requests explain.
+
+    One extreme request, such as a broken timer, raises its slot's variance along with its mean, and
+    so raises no alarm. For a request that is alone in its slot, the distance to the nearer of the
+    slots beside it does the same.
+    """
     of_series = Window.partitionBy("signal", "type_id")
-    n, weight = F.col("n"), F.least("n", F.lit(_MAX_WEIGHT))
-    variance = F.col("variance")
-    pooled_variance = F.sum(variance * weight).over(of_series) / F.sum(weight).over(of_series)
-    # One extreme request, such as a broken timer, raises its slot's own variance with its mean.
-    noise = F.greatest(pooled_variance, variance) / n
+    mean, variance = F.col("mean"), F.col("variance")
+    steps = (mean - beside(mean).over(of_series.orderBy("slot")) for beside in (F.lag, F.lead))
+    lone_variance = F.least(*(step * step for step in steps))
     return (
-        slots.where(n >= _MIN_REQUESTS)
-        .select("type_id", "slot", "n", F.inline("moments"))
+        slots.select("type_id", "slot", "n", F.inline("moments"))
+        .withColumn("variance", F.coalesce(variance, lone_variance, F.lit(0.0)))
         .select(
             "signal",
             "type_id",
             "slot",
-            weight.alias("weight"),
-            (F.col("mean") - F.percentile("mean", 0.5, weight).over(of_series)).alias("deviation"),
-            noise.alias("noise"),
+            (mean - F.median(mean).over(of_series)).alias("deviation"),
+            (F.greatest(F.avg(variance).over(of_series), variance) / F.col("n")).alias("noise"),
         )
     )
 
@@ -113,29 +113,44 @@ def _traffic_deviations(slots: DataFrame) -> DataFrame:
             F.lit("traffic").alias("signal"),
             "type_id",
             "slot",
-            F.least(F.ceil(usual) + 1, F.lit(_MAX_WEIGHT)).alias("weight"),
             (F.log1p("n") - F.log1p(usual)).alias("deviation"),
             (_REQUESTS_PER_BURST / F.sqrt((F.col("n") + 1) * (usual + 1))).alias("noise"),
         )
     )
 
 
-def _unusual(deviations: DataFrame, min_score: float) -> DataFrame:
-    """The slots with a high score, and the types that lean along with an unusual fleet."""
+def _scored(deviations: DataFrame, min_score: float) -> DataFrame:
+    """Add ``score``: the deviation in units of its noise, scaled down for a restless series.
+
+    The quartiles give the scale first, which holds while incidents fill under a quarter of the time.
+    A series that is often far out has heavy tails, not constant incidents, so the slots that this
+    first pass finds ordinary may widen the scale once more.
+    """
     of_series = Window.partitionBy("signal", "type_id")
-    quartiles = F.percentile("deviation", [0.25, 0.75], F.col("weight")).over(of_series)
-    spread = F.col("quartiles")[1] - F.col("quartiles")[0]
-    variation = F.greatest(spread / _NORMAL_QUARTILE_RANGE, F.lit(_MIN_VARIATION))
-    distance, score = F.abs("deviation"), F.col("score")
-    # A series that is often far out has heavy tails, not constant incidents.
-    heaviness = F.greatest(F.percentile(score, 0.95).over(of_series) / _NORMAL_TAIL, F.lit(1.0))
-    is_high = score >= min_score
+    score, one = F.col("score"), F.lit(1.0)
+    spread = (F.col("quartiles")[1] - F.col("quartiles")[0]) / _NORMAL_QUARTILE_RANGE
+    tail = F.percentile(F.when(score < min_score, score), 0.95).over(of_series) / _NORMAL_TAIL
+    return (
+        deviations.withColumn("score", F.col("deviation") / F.sqrt(F.col("noise") + _MIN_VARIATION**2))
+        .withColumn("quartiles", F.percentile(score, [0.25, 0.75]).over(of_series))
+        .withColumn("score", F.abs(score) / F.greatest(spread, one))
+        .withColumn("score", score / F.greatest(tail, one))
+    )
+
+
+def _unusual(deviations: DataFrame, min_score: float) -> DataFrame:
+    """The slots in convincing runs of high scores, and the types that lean along with the fleet."""
+    distance, score, is_high = F.abs("deviation"), F.col("score"), F.col("is_high")
+    in_time = Window.partitionBy("signal", "type_id").orderBy("slot")
+    in_run = Window.partitionBy("signal", "type_id", "run_no", "direction")
+    evidence = F.sqrt(F.sum(F.when(score >= min_score, score * score)).over(in_run))
     together = Window.partitionBy("signal", "direction", "slot")
     return (
-        deviations.withColumn("quartiles", quartiles)
-        .withColumn("score", distance / F.sqrt(variation * variation + F.col("noise")))
-        .withColumn("score", score / heaviness)
+        _scored(deviations, min_score)
         .withColumn("direction", F.when(F.col("deviation") > 0, "high").otherwise("low"))
+        .withColumn("run_no", F.count_if(score < min_score).over(in_time))
+        .withColumn("is_high", (score >= min_score) & (evidence >= _CONVINCING * min_score))
+        .withColumn("run_end", F.max(F.when(is_high, F.col("slot"))).over(in_run))
         .where(is_high | (distance >= _INVOLVED_DEVIATION))
         .withColumn("fleet_wide", F.bool_or(F.isnull("type_id") & is_high).over(together))
         .where(is_high | F.col("fleet_wide"))
@@ -143,15 +158,20 @@ def _unusual(deviations: DataFrame, min_score: float) -> DataFrame:
 
 
 def _incidents(unusual: DataFrame) -> DataFrame:
-    """Merge nearby slots of one signal and direction. The lists are bounded by the dimension."""
+    """Merge nearby slots of one signal and direction. The lists are bounded by the dimension.
+
+    A run of a sparse type stays one incident across the slots in which that type sent nothing.
+    """
     kind = ("signal", "direction")
     involved = F.when(F.col("type_id").isNotNull(), F.struct("type_id", "type_name"))
     summary = [F.bool_or("fleet_wide").alias("fleet_wide"), F.max("score").alias("score")]
     in_time = Window.partitionBy(*kind).orderBy("slot")
-    begins = F.col("slot") - F.lag("slot").over(in_time) > _BRIDGED_SLOTS + 1
+    reached = F.max(F.greatest("slot", "run_end"))
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.col("slot") - reached.over(before) > _BRIDGED_SLOTS + 1
     return (
         unusual.groupBy(*kind, "slot")
-        .agg(*summary, F.collect_set(involved).alias("types"))
+        .agg(*summary, F.max("run_end").alias("run_end"), F.collect_set(involved).alias("types"))
         .withColumn("begins", begins)
         .withColumn("incident_no", F.count_if("begins").over(in_time))
         .withColumn("type", F.explode_outer("types"))

@@ -1,11 +1,12 @@
 """The latency to expect from a request's type, tool calls and output size.
 
 Every type gets a median regression of log latency on log tool calls and log output size. Unlike
-least squares, it is not pulled by cache hits, timeouts and broken timers. A fit over the whole
-fleet serves types that were not seen in training. Spark reduces the requests to counts on a fixed
-grid, and each type's grid is then fitted in its own task.
+least squares, it is not pulled by cache hits, timeouts and broken timers. Spark reduces the requests
+to counts on a logarithmic grid, and each type's grid is then fitted in its own task. The mean of
+these fits, weighted by their requests, serves types that were not seen in training.
 """
 
+import math
 import sys
 
 import numpy as np
@@ -22,14 +23,13 @@ from fleetgauge.sources.stored import SnapshotTable
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COEFFICIENTS = ("level", "calls_slope", "tokens_slope", "usual_calls", "usual_tokens")
-_MODEL = "type_id bigint, " + ", ".join(f"{name} double" for name in _COEFFICIENTS)
+_FIT = "type_id bigint, n bigint, " + ", ".join(f"{name} double" for name in _COEFFICIENTS)
 
-# The grid, in natural logarithms: at most 36 x 72 x 431 cells per type.
+# The steps of the grid, in natural logarithms.
 _FEATURE_STEP = 0.2
 _LATENCY_STEP = 0.05
-_MAX_LOG_CALLS = 7.0
-_MAX_LOG_TOKENS = 14.0
-_MAX_LOG_LATENCY = 21.5
+# Predictions stay within the values that a latency, a positive 32-bit integer, can have.
+_LOG_LATENCY_RANGE = (0.0, math.log(2**31))
 
 _ITERATIONS = 25
 _SLOPE_PENALTY = 5.0
@@ -37,7 +37,6 @@ _SLOPE_PENALTY = 5.0
 
 def train(requests: DataFrame, path: str) -> None:
     """Fit the model and save it: a row per type, and one with a null id for the fleet."""
-    grid = ("calls", "tokens", "latency")
     cells = (
         requests.withColumns(_features())
         .groupBy(
@@ -46,10 +45,11 @@ def train(requests: DataFrame, path: str) -> None:
             _snap(F.col("tokens"), _FEATURE_STEP).alias("tokens"),
             _snap(F.log("latency_ms"), _LATENCY_STEP).alias("latency"),
         )
-        .count()
+        .agg(F.count("*").alias("n"))
     )
-    with_fleet = with_fleet_copy(cells).groupBy("type_id", *grid).agg(F.sum("count").alias("n"))
-    model = with_fleet.groupBy("type_id").applyInPandas(_fit_type, _MODEL)
+    fits = cells.groupBy("type_id").applyInPandas(_fit_type, _FIT)
+    means = ((F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(name) for name in _COEFFICIENTS)
+    model = with_fleet_copy(fits).groupBy("type_id").agg(*means)
     SnapshotTable(requests.sparkSession, path).replace(model)
 
 
@@ -68,7 +68,7 @@ def predict(requests: DataFrame, model: DataFrame) -> DataFrame:
         + fit["calls_slope"] * (F.col("calls") - fit["usual_calls"])
         + fit["tokens_slope"] * F.zeroifnull(F.col("tokens") - fit["usual_tokens"])
     )
-    predicted = F.exp(_clip(log_latency, _MAX_LOG_LATENCY))
+    predicted = F.exp(_within(log_latency, *_LOG_LATENCY_RANGE))
     return (
         lookup(requests, fits, "type_id", "left")
         .withColumns({"fit": F.coalesce(fit, fleet_fit), **_features()})
@@ -77,18 +77,15 @@ def predict(requests: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    def log_size(column: str, greatest: float) -> Column:
-        return _clip(F.when(F.col(column) < 0, 0.0).otherwise(F.log1p(column)), greatest)
+    def log_size(column: str) -> Column:
+        return F.when(F.col(column) < 0, 0.0).otherwise(F.log1p(column))
 
-    return {
-        "calls": log_size("tool_calls_count", _MAX_LOG_CALLS),
-        "tokens": log_size("output_tokens", _MAX_LOG_TOKENS),
-    }
+    return {"calls": log_size("tool_calls_count"), "tokens": log_size("output_tokens")}
 
 
-def _clip(value: Column, greatest: float) -> Column:
-    """Keep a value between 0 and ``greatest``; a null stays null."""
-    return F.when(value < 0, 0.0).when(value > greatest, greatest).otherwise(value)
+def _within(value: Column, least: float, greatest: float) -> Column:
+    """The nearest value in the range; a null stays null."""
+    return F.when(value < least, least).when(value > greatest, greatest).otherwise(value)
 
 
 def _snap(value: Column, step: float) -> Column:
@@ -109,4 +106,5 @@ def _fit_type(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         weighted = design.T * weights
         solution = np.linalg.solve(weighted @ design + penalty, weighted @ target)
         weights = counts / np.maximum(np.abs(target - design @ solution), _LATENCY_STEP)
-    return pd.DataFrame([(key[0], *solution, *usual)], columns=["type_id", *_COEFFICIENTS])
+    fit = key[0], cells["n"].sum(), *solution, *usual
+    return pd.DataFrame([fit], columns=["type_id", "n", *_COEFFICIENTS])
