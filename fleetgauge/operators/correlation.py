@@ -1,57 +1,34 @@
 """Which agent types' latencies move together.
 
-Joining the hourly series to themselves would shuffle a row for every pair of types in every hour.
-Instead the types are dealt into tiles, and each task correlates the series of two tiles as small
-matrices. A pair is then produced once, as its result, and is filtered before it leaves the task.
+The work grows with the pairs of registered types and with the calendar, but not with traffic.
 """
 
-import math
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.instants import HOUR, period_no
 from fleetgauge.operators.components import smallest_connected
-
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_TYPES_PER_TILE = 32
-_PAIRS = "type_a bigint, type_b bigint, shared_hours bigint, correlation double"
+from fleetgauge.sources.workspace import shuffle_partitions
 
 
-def correlations(
-    medians: DataFrame, min_hours: int = 6, min_correlation: float | None = None
-) -> DataFrame:
+def correlations(medians: DataFrame, min_hours: int = 6) -> DataFrame:
     """Pearson correlation of each two types' hourly medians over the hours that they share.
 
-    It is null if either series is constant there. ``medians`` is read twice.
+    It is null if either series is constant there. Each task pairs up the values of its own hours
+    and shuffles only their moments.
     """
-    type_count = medians.select("type_id").distinct().count()
-    tiles = max(1, math.ceil(type_count / _TYPES_PER_TILE))
-
-    def correlate(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        pairs = _tile_pairs(series, same_tile=key[0] == key[1])
-        pairs = pairs[pairs["shared_hours"] >= min_hours]
-        return pairs if min_correlation is None else pairs[pairs["correlation"] >= min_correlation]
-
+    # A fixed number of tasks: Spark would size them by their input, which the join multiplies.
+    by_hour = medians.repartition(shuffle_partitions(medians.sparkSession), "hour_start")
+    series = by_hour.select("hour_start", "type_id", "median_ms")
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
+    within_range = F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))
     return (
-        medians.select(
-            "type_id",
-            period_no("hour_start", HOUR).alias("hour"),
-            "median_ms",
-            F.pmod(F.hash("type_id"), tiles).alias("tile"),
-            F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other_tile"),
-        )
-        .withColumns(
-            {"low": F.least("tile", "other_tile"), "high": F.greatest("tile", "other_tile")}
-        )
-        .groupBy("low", "high")
-        .applyInPandas(correlate, _PAIRS)
+        series.toDF("hour_start", "type_a", "a")
+        .join(series.toDF("hour_start", "type_b", "b"), "hour_start")
+        .where("type_a < type_b")
+        .groupBy("type_a", "type_b")
+        .agg(F.count("*").alias("shared_hours"), F.when(both_vary, within_range).alias("correlation"))
+        .where(F.col("shared_hours") >= min_hours)
     )
 
 
@@ -59,7 +36,8 @@ def slowdown_groups(
     medians: DataFrame, min_hours: int = 24, min_correlation: float = 0.7
 ) -> DataFrame:
     """Group the types that chains of strong correlations connect. Store ``medians`` first."""
-    links = correlations(medians, min_hours, min_correlation).select("type_a", "type_b")
+    strong = correlations(medians, min_hours).where(F.col("correlation") >= min_correlation)
+    links = strong.select("type_a", "type_b")
     roots = smallest_connected(links).withColumnRenamed("node", "type_id")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
     return (
@@ -70,32 +48,3 @@ def slowdown_groups(
         .join(sizes, "group_id", "left")
         .select("type_id", "group_id", (F.zeroifnull("others") + 1).alias("group_size"))
     )
-
-
-def _tile_pairs(series: pd.DataFrame, same_tile: bool) -> pd.DataFrame:
-    matrix = series.pivot(index=["type_id", "tile"], columns="hour", values="median_ms")
-    ids, tiles = (matrix.index.get_level_values(level).to_numpy() for level in ("type_id", "tile"))
-    values = matrix.to_numpy()
-    parts = []
-    for own_id, own_tile, own in zip(ids, tiles, values):
-        partners = (ids > own_id) & (same_tile | (tiles != own_tile))
-        hours, correlation = _pearson(own, values[partners])
-        parts.append((np.full(len(hours), own_id), ids[partners], hours, correlation))
-    columns = ("type_a", "type_b", "shared_hours", "correlation")
-    return pd.DataFrame({name: np.concatenate(part) for name, part in zip(columns, zip(*parts))})
-
-
-def _pearson(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shared hours and correlation of one series with each row of ``others``; NaN marks a gap."""
-    shared = ~np.isnan(own) & ~np.isnan(others)
-    hours = shared.sum(axis=1)
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        # Medians are multiples of a half, so a constant series centres to exactly zero.
-        mean = np.where(shared, values, 0).sum(axis=1) / np.maximum(hours, 1)
-        return np.where(shared, values - mean[:, None], 0)
-
-    x, y = centred(own), centred(others)
-    spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-    correlation = (x * y).sum(axis=1) / np.where(spread > 0, spread, np.nan)
-    return hours, np.clip(correlation, -1, 1)

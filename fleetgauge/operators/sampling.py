@@ -5,40 +5,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.sources.workspace import staged
+
+_BUCKETS = 2048
+
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0
 ) -> DataFrame:
     """Draw up to ``size`` rows per stratum without replacement; add ``sample_no`` and ``weight``.
 
-    Every row draws an exponential waiting time from a hash of its values, and the earliest win. The
-    sample therefore depends on the rows alone, not on their files or order. Copies of a row compete
-    separately without being numbered one by one: while ``m`` copies wait, the next one's turn
-    comes after an exponential time divided by ``m``, and only the first ``size`` turns can matter.
+    A stratum's rows are ordered by a hash of their values, and taken at even steps from a random
+    start. Every row, and every copy of one, thus has the same chance, and the sample depends on the
+    rows alone, not on their files or order. Nothing is sorted as a whole: counts per hash bucket
+    show in which ``size`` buckets the steps land, and only the rows of these are shuffled.
     """
-    copies = F.col("copies")
-
-    def wait(turn: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, turn), 11)
-        return -F.log((bits + 1) / 2.0**53) / (copies - turn)
-
-    later_turns = F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int") - 1)
-    first_time = F.array(wait(F.lit(0)))
-    times = F.when(F.least(copies, F.lit(size)) <= 1, first_time).otherwise(
-        F.aggregate(
-            later_turns,
-            first_time,
-            lambda so_far, turn: F.array_append(so_far, F.element_at(so_far, -1) + wait(turn)),
-        )
+    bucket_key = [*strata, "bucket"]
+    hashed = rows.withColumn("hash", F.xxhash64(F.lit(seed), *rows.columns))
+    hashed = hashed.withColumn("bucket", F.pmod("hash", F.lit(_BUCKETS)))
+    steps = staged(_steps(hashed.groupBy(*bucket_key).count(), strata, size, seed))
+
+    in_bucket = Window.partitionBy(*bucket_key).orderBy("hash", *rows.columns)
+    values = [column for column in rows.columns if column not in strata]
+    return (
+        hashed.join(steps, bucket_key, "left_semi")
+        .groupBy(*hashed.columns)
+        .count()
+        .withColumn("end", F.sum("count").over(in_bucket))
+        .join(steps, bucket_key)
+        .where("place >= end - count AND place < end")
+        .select(*strata, "sample_no", "weight", *values)
     )
-    earliest_first = Window.partitionBy(*strata).orderBy("time", *rows.columns)
-    drawn = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("time", F.explode(times))
-        .withColumn("sample_no", F.row_number().over(earliest_first))
-        .where(F.col("sample_no") <= size)
+
+
+def _steps(buckets: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Each draw's ``bucket`` and its ``place`` among the bucket's rows.
+
+    Of ``k`` draws from ``n`` rows, draw ``i`` takes the row of rank ``(start + i * n) div k``.
+    """
+    stratum = Window.partitionBy(*strata)
+    n, k, start, first = map(F.col, ("n", "k", "start", "first"))
+
+    def draws_before(rank: Column) -> Column:
+        return F.call_function("div", rank * k - start + n - 1, n)
+
+    earlier, until = draws_before(first), draws_before(first + F.col("count"))
+    return (
+        buckets.withColumn("n", F.sum("count").over(stratum))
+        .withColumn("first", F.sum("count").over(stratum.orderBy("bucket")) - F.col("count"))
+        .withColumn("k", F.least(n, F.lit(size)))
+        .withColumn("start", F.pmod(F.xxhash64(F.lit(seed), *strata), n))
+        .where(until > earlier)
+        .withColumn("i", F.explode(F.sequence(earlier, until - 1)))
+        .select(
+            *strata,
+            "bucket",
+            F.expr("(start + i * n) div k - first").alias("place"),
+            (F.col("i") + 1).cast("int").alias("sample_no"),
+            (n / k).alias("weight"),
+        )
     )
-    weights = rows.groupBy(*strata).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    values = [column for column in rows.columns if column not in strata]
-    return drawn.join(weights, list(strata)).select(*strata, "sample_no", "weight", *values)
