@@ -1,12 +1,9 @@
-"""Strict reading of JSON objects with ``from_json``.
+"""Strict reading of JSON objects of any size and depth.
 
-On its own ``from_json`` ignores text after the object, and cannot tell ``7.9`` from ``"7.9"``
-when it reads a value as text. Two small steps close these gaps:
-
-* A text is exactly one JSON value only if it can stand both as an array's single element and as
-  an object's member. Trailing text can close one of the two brackets, never both.
-* Every string literal is given a leading mark before parsing. A value read as text, here called a
-  token, then shows its kind in its first character.
+On its own ``from_json`` ignores text after the object, cannot tell ``7.9`` from ``"7.9"`` when it
+reads a value as text, and refuses long keys and deep values. So it only decides whether a text is
+valid. The members of a valid text are then cut out as they are written. Such a value, here called a
+token, shows its kind in its first character; of an array or object it is only the opening bracket.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,53 +11,64 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARK = "'"
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
+_UP_TO_NEXT_KEY = rf'\G((?:[^"]++|{_STRING}(?!{_COLON}))*+)({_STRING}){_COLON}'
+_MEMBER = rf"({_STRING}){_COLON}({_STRING}|[\[{{]|[^\s,}}]++)"
+_MEMBER_STRING_OR_BRACKET = rf"{_MEMBER}|{_STRING}|[\[\]{{}}]"
+
+_UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
 }
 
 
 def read_object(text: Column, keys: Sequence[str], build: Callable[..., Column]) -> Column:
     """``build`` applied to the tokens under the given top-level keys.
 
-    Of a repeated key the last counts. A token is null if its key is absent or holds JSON null, and
-    all are null unless the text is exactly one strict JSON object.
+    Of a repeated key the last counts. A token is null if its key is absent, and all are null unless
+    the text is exactly one strict JSON object.
     """
-    fields = ", ".join(f"`{_MARK}{key}`: string" for key in keys)
-    return _with_members(
-        text, f"struct<{fields}>", lambda members: build(*(members[_MARK + key] for key in keys))
-    )
+
+    def wanted(members: Column) -> Column:
+        def token(key: Column) -> Column:
+            return F.try_element_at(F.filter(members, lambda it: it["name"] == key), F.lit(-1))
+
+        return F.transform(F.lit(list(keys)), token)["token"]
+
+    tokens = _let(_members(text), wanted)
+    return _let(tokens, lambda found: build(*(found[place] for place in range(len(keys)))))
 
 
 def member_kinds(text: Column) -> Column:
     """``(name, kind)`` per top-level key, by its last value; null unless the text is an object."""
 
-    def in_name_order(members: Column) -> Column:
-        return F.sort_array(F.transform(F.map_entries(members), describe))
-
     def describe(member: Column, place: Column) -> Column:
-        name = as_string(member["key"]).alias("name")
-        return F.struct(name, place.alias("place"), _kind(member["value"]).alias("kind"))
+        name, kind = member["name"].alias("name"), _kind(member["token"]).alias("kind")
+        return F.struct(name, place.alias("place"), kind)
 
     def last_of_each_name(members: Column) -> Column:
         last = F.filter(members, lambda m, i: ~m["name"].eqNullSafe(F.get(members, i + 1)["name"]))
         return F.transform(last, lambda member: member.dropFields("place"))
 
-    return _let(_with_members(text, "map<string, string>", in_name_order), last_of_each_name)
+    return _let(F.sort_array(F.transform(_members(text), describe)), last_of_each_name)
 
 
-def as_string(value: Column) -> Column:
+def as_string(token: Column) -> Column:
     """The unescaped text of a string token; null for any other kind."""
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+    unescaped = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>", _STRICT)[0]
+    text = F.when(token.contains("\\"), unescaped).otherwise(F.btrim(token, F.lit('"')))
+    return F.when(token.startswith('"'), text)
 
 
-def as_number(value: Column) -> Column:
+def as_number(token: Column) -> Column:
     """The value of a number token as a double; null for any other kind."""
-    # The parser hands over a number beyond the range of doubles as "Infinity", in quotes.
-    return F.when(value.rlike(r'\A[-\d"]'), F.btrim(value, F.lit('"')).cast("double"))
+    return F.when(token.rlike(r"\A[-\d]"), token.cast("double"))
 
 
 def write_object(values: Mapping[str, Column]) -> Column:
@@ -77,15 +85,39 @@ def write_string(text: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _with_members(text: Column, members_type: str, use: Callable[[Column], Column]) -> Column:
-    as_element = F.concat(F.lit("["), text, F.lit("]"))
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
-    as_member = F.concat(F.lit('{"members":'), marked, F.lit("}"))
-    parsed = F.when(
-        F.json_array_length(as_element) == 1,
-        F.from_json(as_member, f"members {members_type}, error string", _STRICT),
-    )
-    return _let(parsed, lambda it: use(F.when(it["error"].isNull(), it["members"])))
+def _is_one_object(text: Column) -> Column:
+    """Whether the parser, reading the text as a member, comes straight to the member after it.
+
+    The text's keys are first turned into values. The parser takes those at any length, and none of
+    them can pose as that next member.
+    """
+    keyless = F.regexp_replace(text, _UP_TO_NEXT_KEY, '$1"":$2,"":')
+    framed = F.concat(F.lit('{"frame":{"text":'), keyless, F.lit(',"end":null}}'))
+    parsed = F.from_json(framed, "frame map<string, struct<unused: int>>, error string", _STRICT)
+
+    def is_whole(it: Column) -> Column:
+        return it["error"].isNull() & (F.map_keys(it["frame"]) == F.lit(["text", "end"]))
+
+    return text.rlike(r"\A\s*+\{") & _let(parsed, is_whole)
+
+
+def _members(text: Column) -> Column:
+    """``name`` and ``token`` of each top-level member; null unless the text is an object."""
+
+    def take(so_far: Column, piece: Column) -> Column:
+        depth, members, last = so_far["depth"], so_far["members"], F.right(piece, F.lit(1))
+        step = F.when(last.isin("{", "["), 1).when(last.isin("}", "]"), -1).otherwise(0)
+        more = F.when((depth == 1) & (piece != "}"), F.array_append(members, piece))
+        return F.struct((depth + step).alias("depth"), more.otherwise(members).alias("members"))
+
+    def split(member: Column) -> Column:
+        key, token = (F.regexp_extract(member, _MEMBER, group) for group in (1, 2))
+        return F.struct(_let(key, as_string).alias("name"), token.alias("token"))
+
+    pieces = F.regexp_extract_all(text, F.lit(_MEMBER_STRING_OR_BRACKET), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("members"))
+    members = F.aggregate(pieces, start, take, lambda it: F.transform(it["members"], split))
+    return F.when(_is_one_object(text), members)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -97,11 +129,11 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _kind(value: Column) -> Column:
-    first = F.substring(value, 1, 1)
+def _kind(token: Column) -> Column:
+    first = F.substring(token, 1, 1)
     return (
-        F.when(value.isNull(), "null")
-        .when(first == _MARK, "string")
+        F.when(first == "n", "null")
+        .when(first == '"', "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")

@@ -19,7 +19,11 @@ EVENT = event_json(7, 12.413, 2840, 3)
 RECORD = metric_json("09:14", "Stock counter", 1712.4, 1.5)
 TIME = '"2025-10-24T09:00:12.413Z"'
 
+DEEP = '[{"a":' * 600 + "1" + "}]" * 600
+HUGE_MEMBERS = [f'"long": {"1" * 1001}', f'"deep": {DEEP}', f'"{"k" * 60_000}": null']
+
 INTEGERS = {
+    "7." + "0" * 1001: 7,
     '"7"': 7,
     '" +007 "': 7,
     "7.9": 7,
@@ -78,6 +82,8 @@ def not_one_object(text):
         *(None, "", "null", "42", "{}", text[:-1], f"[{text}]", "﻿" + text),
         *(text + ending for ending in (text, " ok", "}", "]", "] x", ',"x": 1', "," + text, "\v")),
         *(text[:-1] + ending for ending in (",}", ', "x": NaN}', ', "x": "a\tb"}', ", x: 1}")),
+        *(text + ending for ending in (',"end":null}}', '}, "x": {"y": 1')),
+        *(text[:-1] + f', "{"k" * 60_000}{fault}": 1}}' for fault in ("\\x", "\n")),
         text.replace('"', "'"),
     ]
 
@@ -90,6 +96,8 @@ def same_meaning(text):
         text.replace("{", '{"type_id": [], "time": null, "x": {"type_id": 1, "type_id": 2}, ', 1),
         text[:-1] + ', "Type_ID": 1, "TIME": 2, "error": 3, "members": 4}',
         text[:-1] + ', "note": "' + '} \\"{\\\\' * 20_000 + '"}',
+        *(f"{text[:-1]}, {member}}}" for member in HUGE_MEMBERS),
+        text.replace("{", f'{{"type_id": {DEEP}, "time": {DEEP}, ', 1),
     ]
 
 
@@ -198,6 +206,15 @@ def test_census_counts_the_last_value_of_each_top_level_key(spark):
     ]
 
 
+def test_census_counts_members_of_any_size(spark):
+    census = field_census(frame(spark, in_order(f"{{{it}}}" for it in HUGE_MEMBERS), MESSAGES))
+    assert rows(census, "field_name", "json_kind") == [
+        ("deep", "array"),
+        ("k" * 60_000, "null"),
+        ("long", "number"),
+    ]
+
+
 int32 = st.integers(-(2**31), 2**31 - 1)
 
 
