@@ -6,25 +6,26 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import jobs
 from fleetgauge.operators import dashboard
+from fleetgauge.operators.archive import TARGET_FILE_BYTES, EventArchive
 from fleetgauge.operators.encoding import request_messages
 from fleetgauge.operators.validation import valid, valid_events
 from fleetgauge.plans.catalog import named_queries
 from fleetgauge.schemas import AGENT_TYPES, ARRIVAL_ORDER, REQUESTS, TYPE_UPDATES
 from fleetgauge.settings import Settings
-from fleetgauge.sources.dataset import Dataset, read_file, stream_parquet
+from fleetgauge.sources.dataset import Dataset, read_file, stream_parquet, with_file_position
 from fleetgauge.sources.stored import Delivery
-from fleetgauge.sources.topics import Console
+from fleetgauge.sources.topics import with_topic_position
 from fleetgauge.sources.workspace import clear_work_folders, work_folder
-from fleetgauge.streaming import correcting, routing, serving, windows
+from fleetgauge.streaming import correcting, progress, routing, serving, windows
 from fleetgauge.streaming.metrics_job import snapshot_types, start_metrics_job
-from fleetgauge.streaming.partition_watermarks import start_partition_aware_job
 from fleetgauge.streaming.runner import Runner
 
 _WINDOW_JOBS = {
@@ -34,7 +35,8 @@ _WINDOW_JOBS = {
     "sessions": windows.start_activity_sessions,
     "alerts": windows.start_slow_type_alerts,
 }
-_OTHER_JOBS = ("updating", "renaming", "archive", "late-events", "history", "current-values")
+_OTHER_JOBS = ("updating", "renaming", "archive", "late-events", "progress")
+_DASHBOARD_JOBS = ("history", "current-values")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -57,23 +59,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _metrics(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Run the main job: from TOPIC_IN to a record per agent type and window in TOPIC_OUT."""
-    start = start_partition_aware_job if options.wait_for_partitions else start_metrics_job
-    start(spark, settings).awaitTermination()
+    start_metrics_job(spark, settings).awaitTermination()
 
 
 def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Run one of the other streaming jobs into a folder."""
-    job, output, bound = options.job, options.output, settings.max_out_of_orderness_sec
-    inputs = (settings.topic_in, settings.topic_out, options.requests, options.updates)
-    runner = Runner.for_job(spark, settings, job, *inputs, output)
-
-    def messages(address: str) -> DataFrame:
-        return settings.topic(spark, address).read_stream()
-
-    def events() -> DataFrame:
+    job, output, bound = options.job, options.output, settings.watermark_seconds
+    reads_metrics = job in _DASHBOARD_JOBS
+    topic = settings.metrics_topic(spark) if reads_metrics else settings.event_topic(spark)
+    group = settings.dashboard_group if reads_metrics else settings.consumer_group
+    inputs = (settings.topic_in, settings.topic_out, group, options.requests, options.updates)
+    into = output, Runner.for_job(spark, settings, job, *inputs, output)
+
+    def events(live: bool = True) -> DataFrame:
         if options.requests:
-            return valid(stream_parquet(spark, options.requests, REQUESTS))
-        decoded = valid_events(messages(settings.topic_in))
+            read = stream_parquet if live else read_file
+            return valid(with_file_position(read(spark, options.requests, REQUESTS)))
+        decoded = valid_events(with_topic_position(topic.read_stream() if live else topic.read()))
         return decoded.withColumnRenamed("broker_ts", "received_ts")
 
     def types() -> DataFrame:
@@ -81,29 +83,42 @@ def _stream(spark: SparkSession, settings: Settings, options: argparse.Namespace
 
     match job:
         case "updating":
-            query = correcting.start_updating_metrics(events(), types(), output, runner)
+            query = correcting.start_updating_metrics(events(), types(), *into)
         case "renaming":
             if not options.updates:
                 raise SystemExit("the renaming job needs --updates")
             updates = stream_parquet(spark, options.updates, TYPE_UPDATES)
-            query = correcting.start_renaming_metrics(events(), updates, types(), output, runner)
+            reread = partial(events, live=False)
+            query = correcting.start_renaming_metrics(events(), reread, updates, types(), *into)
         case "archive":
-            source = messages(settings.topic_in)
-            query = routing.start_event_archive(source, types(), output, runner)
+            query = routing.start_event_archive(topic.read_stream(), types(), *into)
         case "late-events":
-            source = messages(settings.topic_in)
-            query = routing.start_late_event_output(source, output, runner, bound)
+            query = routing.start_late_event_output(topic.read_stream(), *into, bound)
+        case "progress":
+            query = progress.start_progress_log(topic.read_stream(), *into, group)
         case "history":
-            source = messages(settings.topic_out)
-            query = serving.start_recent_history(source, output, runner, settings.dashboard_maxlen)
+            size = settings.dashboard_maxlen
+            query = serving.start_recent_history(topic.read_stream(), *into, size)
         case "current-values":
-            source = messages(settings.topic_out)
-            query = serving.start_current_values(source, output, runner, settings.label_zone)
+            query = serving.start_current_values(topic.read_stream(), *into, settings.label_zone)
         case _:
-            query = _WINDOW_JOBS[job](events(), types(), output, runner, bound)
+            query = _WINDOW_JOBS[job](events(), types(), *into, bound)
     query.awaitTermination()
 
 
+def _maintain(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Expire an archive's old dates, compact the others, and print the folders that are now unused."""
+    archive = EventArchive(spark, options.archive)
+    archive.maintain(options.cut_off, options.file_bytes)
+    for path in archive.table.superseded():
+        print(json.dumps({"unused": path}))
+
+
+def _redrive(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Move the dead letters that pass under today's dimension into their archive."""
+    EventArchive(spark, options.archive).redrive(snapshot_types(settings.dimension(spark)))
+
+
 def _seed(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Upsert a file of id and type_name into the dimension, creating it if it is absent."""
     jobs.seed_dimension(settings.dimension(spark), read_file(spark, options.file, AGENT_TYPES))
@@ -112,24 +127,26 @@ def _seed(spark: SparkSession, settings: Settings, options: argparse.Namespace)
 def _update(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Apply a log of updates to the dimension, and print those that are rejected."""
     updates = read_file(spark, options.file, TYPE_UPDATES)
-    _print(jobs.update_dimension(settings.dimension(spark), updates))
+    _print(jobs.update_dimension(settings.dimension(spark), updates), settings)
 
 
 def _publish(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Publish a file of collected requests to TOPIC_IN."""
-    sink = Console() if options.dry_run else settings.topic(spark, settings.topic_in)
-    sink.publish(request_messages(read_file(spark, options.file, REQUESTS)))
+    sink = settings.console() if options.dry_run else settings.event_topic(spark)
+    sink.publish(request_messages(read_file(spark, options.file, REQUESTS), settings.pair))
 
 
 def _consume(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    """Print the messages of TOPIC_OUT from its beginning, and go on as new ones arrive."""
+    """Follow TOPIC_OUT from its beginning, or from where DASHBOARD_GROUP left off."""
 
     def show(messages: DataFrame, delivery: Delivery) -> None:
-        Console().publish(messages.orderBy(*ARRIVAL_ORDER))
+        settings.console().publish(messages.orderBy(*ARRIVAL_ORDER))
 
-    runner = Runner(work_folder(spark, "consume"), settings.trigger_seconds)
-    topic = settings.topic(spark, settings.topic_out)
-    runner.for_each_delivery(topic.read_stream(), show).awaitTermination()
+    if group := settings.dashboard_group:
+        runner = Runner.for_job(spark, settings, "consume", settings.topic_out, group)
+    else:
+        runner = Runner(work_folder(spark, "consume"), settings.trigger_seconds)
+    runner.for_each_delivery(settings.metrics_topic(spark).read_stream(), show).awaitTermination()
 
 
 def _dashboard(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -137,18 +154,18 @@ def _dashboard(spark: SparkSession, settings: Settings, options: argparse.Namesp
     if options.history:
         history = serving.history_table(spark, options.history).read()
     else:
-        messages = settings.topic(spark, settings.topic_out).read()
+        messages = settings.metrics_topic(spark).read()
         history = dashboard.recent_history(messages, settings.dashboard_maxlen)
     view = replace(dashboard.View.from_link(options.link), hidden=options.hide)
     points = dashboard.refresh(history, view)
     if options.latest:
         points = points.where("is_latest")
-    _print(points.orderBy(*dashboard.dictionary_order(), "time_label"))
+    _print(points.orderBy(*dashboard.dictionary_order(), "time_label"), settings)
 
 
 def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Rebuild the metrics of all of TOPIC_IN, late events included, as a table by date."""
-    messages = settings.topic(spark, settings.topic_in).read()
+    messages = settings.event_topic(spark).read()
     types = snapshot_types(settings.dimension(spark))
     jobs.backfill(messages, types, options.output, settings.window_minutes, settings.label_zone)
 
@@ -156,7 +173,7 @@ def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespa
 def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Run all stages on a dataset: dimension, publishing, metrics and latest values."""
     latest = jobs.run_system(Dataset(spark, options.data), settings)
-    _print(latest.orderBy(*dashboard.dictionary_order()))
+    _print(latest.orderBy(*dashboard.dictionary_order()), settings)
 
 
 def _query(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -166,27 +183,29 @@ def _query(spark: SparkSession, settings: Settings, options: argparse.Namespace)
     if options.save:
         result.write.parquet(options.save)
     else:
-        _print(result)
+        _print(result, settings)
 
 
 def _argument(query: Callable, assignment: str) -> tuple[str, object]:
-    """Read ``name=value``: text or an ISO time where the query expects one, else JSON."""
+    """Read ``name=value``: text or an ISO date or time where the query expects one, else JSON."""
     name, _, text = assignment.partition("=")
     parameters = dict(list(inspect.signature(query).parameters.items())[2:])
     if name not in parameters:
         raise SystemExit(f"{query.__name__} takes: {', '.join(parameters) or 'no parameters'}")
     if parameters[name].annotation is str:
         return name, text
+    if parameters[name].annotation is date:
+        return name, date.fromisoformat(text)
     if parameters[name].annotation is datetime:
         instant = datetime.fromisoformat(text)
         return name, instant if instant.tzinfo else instant.replace(tzinfo=UTC)
     return name, json.loads(text)
 
 
-def _print(rows: DataFrame) -> None:
+def _print(rows: DataFrame, settings: Settings) -> None:
     """One JSON object per line."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    Console().publish(rows.select(as_json.alias("msg_value")))
+    settings.console().publish(rows.select(as_json.alias("msg_value")))
 
 
 def _session(settings: Settings) -> SparkSession:
@@ -205,18 +224,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("metrics", _metrics).add_argument(
-        "--wait-for-partitions",
-        action="store_true",
-        help="hold windows open for partitions that lag, unless they are idle",
-    )
+    command("metrics", _metrics)
 
     stream = command("stream", _stream)
-    stream.add_argument("job", choices=[*_WINDOW_JOBS, *_OTHER_JOBS])
+    stream.add_argument("job", choices=[*_WINDOW_JOBS, *_OTHER_JOBS, *_DASHBOARD_JOBS])
     stream.add_argument("output")
     stream.add_argument("--requests", help="a folder of typed requests to read instead of TOPIC_IN")
     stream.add_argument("--updates", help="the folder of dimension updates, for the renaming job")
 
+    maintain = command("maintain", _maintain)
+    maintain.add_argument("archive")
+    maintain.add_argument("cut_off", type=date.fromisoformat, help="the first date to keep")
+    maintain.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    command("redrive", _redrive).add_argument("archive")
+
     command("seed", _seed).add_argument("file")
     command("update", _update).add_argument("file")
 

@@ -5,7 +5,8 @@
 
 Nearly all messages have exactly this standard layout. Their fields are cut out by position, which
 costs a fraction of a JSON parse. Every other message goes through the strict parser and the lenient
-conversions below. Both routes give the same result for a standard message.
+conversions below. Both routes give the same result for a standard message. The last two keys are
+those of the metric pair.
 """
 
 from functools import cache
@@ -16,89 +17,81 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import strict_json
 from fleetgauge.functions.byte_slices import text_at, text_until
 from fleetgauge.functions.instants import iso_millis
-
-# The keys of an event in their standard order, with the JSON kind of each value.
-STANDARD_FIELDS = {
-    "type_id": "number",
-    "event_time": "string",
-    "latency_ms": "number",
-    "tool_calls_count": "number",
-}
-
-# The fixed text around the four values of a standard message.
-_BEFORE_TYPE = '{"type_id": '
-_BEFORE_TIME = ', "event_time": "'
-_BEFORE_LATENCY = '", "latency_ms": '
-_BEFORE_CALLS = ', "tool_calls_count": '
+from fleetgauge.schemas import LATENCY_AND_CALLS, MetricPair
 
 _TIME_LENGTH = len("2025-10-24T09:14:05.207Z")
 _STANDARD_INTEGER = r"-?(?:[1-9]\d{0,8}|0)"
 _STANDARD_TIME = r"[12]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d\d\dZ"
-_STANDARD_LAYOUT = (
-    rf"\A\{_BEFORE_TYPE}{_STANDARD_INTEGER}{_BEFORE_TIME}{_STANDARD_TIME}"
-    rf"{_BEFORE_LATENCY}{_STANDARD_INTEGER}{_BEFORE_CALLS}{_STANDARD_INTEGER}\}}\z"
-)
 
 _ANY_INTEGER = r"\A *[+-]?\d+ *\z"
 _ANY_TIME = r"\A(?!0000)\d{4}-\d\d?-\d\d?[Tt]\d\d?:\d\d?:\d\d?\.\d{1,6}[Zz]\z"
 
 
+def standard_fields(pair: MetricPair = LATENCY_AND_CALLS) -> dict[str, str]:
+    """The keys of an event in their standard order, with the JSON kind of each value."""
+    return {"type_id": "number", "event_time": "string"} | dict.fromkeys(pair, "number")
+
+
 @cache
-def encode_event() -> Column:
+def encode_event(pair: MetricPair) -> Column:
     """A request row as a standard message. Nothing is validated; a null becomes JSON null."""
     quote = F.lit('"')
-    values = {key: F.col(key).cast("string") for key in STANDARD_FIELDS}
+    values = {key: F.col(key).cast("string") for key in standard_fields(pair)}
     values["event_time"] = F.concat(quote, iso_millis("event_ts"), quote)
     return strict_json.write_object(values)
 
 
-def is_standard(text: Column) -> Column:
+def is_standard(text: Column, pair: MetricPair = LATENCY_AND_CALLS) -> Column:
     """Whether a message has the standard layout, with integers of at most nine digits."""
-    return text.rlike(_STANDARD_LAYOUT)
+    values = _STANDARD_INTEGER, _STANDARD_TIME, _STANDARD_INTEGER, _STANDARD_INTEGER
+    layout = "".join(before + value for before, value in zip(_fixed_texts(pair), values))
+    return text.rlike(rf"\A\{layout}\}}\z")
 
 
 @cache
-def cutting_steps() -> tuple[dict[str, Column], ...]:
+def cutting_steps(pair: MetricPair) -> tuple[dict[str, Column], ...]:
     """Projections that cut a standard ``msg_value`` into the struct ``cut``; null for others."""
     text = F.col("msg_value")
-    type_at = 1 + len(_BEFORE_TYPE)
-    time_at = F.octet_length("type_text") + (type_at + len(_BEFORE_TIME))
-    latency_at = time_at + (_TIME_LENGTH + len(_BEFORE_LATENCY))
-    calls_at = latency_at + F.octet_length("latency_text") + len(_BEFORE_CALLS)
+    before_type, before_time, before_averaged, before_median = map(len, _fixed_texts(pair))
+    type_at = 1 + before_type
+    time_at = F.octet_length("type_text") + (type_at + before_time)
+    averaged_at = time_at + (_TIME_LENGTH + before_averaged)
+    median_at = averaged_at + F.octet_length("averaged_text") + before_median
     event = _event(
+        pair,
         F.col("type_text").cast("int"),
         text_at(text, time_at, _TIME_LENGTH).try_cast("timestamp"),
-        F.col("latency_text").cast("int"),
-        text_until(text, calls_at, "}").cast("int"),
+        F.col("averaged_text").cast("int"),
+        text_until(text, median_at, "}").cast("int"),
     )
     return (
         {"type_text": text_until(text, type_at, ",")},
-        {"latency_text": text_until(text, latency_at, ",")},
-        {"cut": F.when(is_standard(text), event)},
+        {"averaged_text": text_until(text, averaged_at, ",")},
+        {"cut": F.when(is_standard(text, pair), event)},
     )
 
 
 @cache
-def parse(column: str) -> Column:
+def parse(column: str, pair: MetricPair) -> Column:
     """The fields of any message as a struct. A field that cannot be read is null."""
-    return strict_json.read_object(F.col(column), list(STANDARD_FIELDS), _lenient_event)
+
+    def lenient_event(type_id: Column, time: Column, *values: Column) -> Column:
+        numbers = map(_lenient_integer, values)
+        return _event(pair, _lenient_integer(type_id), _lenient_instant(time), *numbers)
+
+    return strict_json.read_object(F.col(column), list(standard_fields(pair)), lenient_event)
 
 
-def _event(type_id: Column, instant: Column, latency: Column, calls: Column) -> Column:
+def _fixed_texts(pair: MetricPair) -> tuple[str, ...]:
+    """What stands before each of the four values of a standard message."""
+    return '{"type_id": ', ', "event_time": "', f'", "{pair.averaged}": ', f', "{pair.median}": '
+
+
+def _event(pair: MetricPair, type_id: Column, instant: Column, *values: Column) -> Column:
     return F.struct(
         type_id.cast("bigint").alias("type_id"),
         instant.alias("event_ts"),
-        latency.alias("latency_ms"),
-        calls.alias("tool_calls_count"),
-    )
-
-
-def _lenient_event(type_id: Column, time: Column, latency: Column, calls: Column) -> Column:
-    return _event(
-        _lenient_integer(type_id),
-        _lenient_instant(time),
-        _lenient_integer(latency),
-        _lenient_integer(calls),
+        *(value.alias(name) for name, value in zip(pair, values)),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import strict_json
 from fleetgauge.functions.byte_slices import text_at, text_until
-from fleetgauge.schemas import METRIC_COLUMNS
+from fleetgauge.schemas import METRIC_COLUMNS, MetricPair
 
 _KEYS = ("time", "type_name", *METRIC_COLUMNS)
 
@@ -35,13 +35,13 @@ _STANDARD_LAYOUT = (
 
 
 @cache
-def encode_metric() -> Column:
+def encode_metric(pair: MetricPair) -> Column:
     """A row with ``time_label``, ``type_name`` and both metrics as a standard message."""
     return strict_json.write_object(
         {
             "time": strict_json.write_string("time_label"),
             "type_name": strict_json.write_string("type_name"),
-            **{metric: F.col(metric).cast("string") for metric in METRIC_COLUMNS},
+            **{metric: F.col(metric).cast("string") for metric in pair.metrics},
         }
     )
 

@@ -15,9 +15,11 @@ from fleetgauge.schemas import MESSAGE_KEY, METRIC_COLUMNS, WINDOW_KEY
 from fleetgauge.settings import Settings
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.dimension import Dimension
-from fleetgauge.sources.stored import Delivery, SnapshotTable
+from fleetgauge.sources.stored import SnapshotTable
+from fleetgauge.sources.topics import FolderTopic
 from fleetgauge.sources.workspace import checkpointed
 from fleetgauge.streaming.metrics_job import metrics_table, start_metrics_job
+from fleetgauge.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
 
@@ -70,24 +72,30 @@ def update_dimension(
     return rejected
 
 
+def publish_new_requests(data: Dataset, settings: Settings) -> None:
+    """Publish the dataset's request files that have not been published to the event topic yet."""
+    topic = settings.event_topic(data.spark)
+    setup = data.path("agent_requests"), settings.topic_in, *settings.pair
+    runner = Runner.for_job(data.spark, replace(settings, trigger_seconds=0), "publish", *setup)
+    own = [topic.table] if isinstance(topic, FolderTopic) else []
+    messages = request_messages(data.stream("agent_requests"), settings.pair)
+    runner.for_each_delivery(messages, topic.publish, *own).awaitTermination()
+
+
 def run_system(data: Dataset, settings: Settings) -> DataFrame:
     """Update the dimension, publish the requests, compute their metrics and give the latest values.
 
-    A folder topic takes a dataset's requests only once, so a second run changes nothing.
+    A later run takes in the request files that were added since, and otherwise changes nothing.
     """
     if not settings.metrics_table:
         raise ValueError("set METRICS_TABLE: the latest values are read from that table")
     spark = data.spark
     updates, types = data.read("agent_type_updates"), data.read("agent_types")
     update_dimension(settings.dimension(spark), updates, initial=types)
-
-    messages = request_messages(data.read("agent_requests"))
-    load = Delivery(data.path("agent_requests"), 0)
-    settings.topic(spark, settings.topic_in).publish(messages, load)
-
+    publish_new_requests(data, settings)
     start_metrics_job(spark, replace(settings, trigger_seconds=0)).awaitTermination()
 
-    stored = metrics_table(spark, settings.metrics_table).read()
+    stored = metrics_table(spark, settings.metrics_table, settings.pair).read()
     records = stored.withColumn("arrival", F.struct(*WINDOW_KEY))
     history = checkpointed(dashboard.newest(records, settings.dashboard_maxlen))
-    return dashboard.latest_values(dashboard.View().apply(history))
+    return dashboard.latest_values(dashboard.View().apply(history), settings.pair.metrics)

@@ -1,14 +1,17 @@
 """A stored table of window metrics that later events can correct exactly."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.instants import utc_date
-from fleetgauge.operators.metrics import add_cells, metrics_from_cells
+from fleetgauge.operators.metrics import add_cells, count_cells, metrics_from_cells, with_window
+from fleetgauge.operators.validation import with_type_name
 from fleetgauge.schemas import METRIC_COLUMNS, WINDOW_KEY
 from fleetgauge.sources.stored import Delivery, SnapshotTable
+from fleetgauge.sources.workspace import staging_area
 
 _SCHEMA = (
     "window_start timestamp, type_id bigint, type_name string, event_count bigint, "
@@ -17,6 +20,7 @@ _SCHEMA = (
     "first_load bigint, last_load bigint, event_date date"
 )
 _PUBLIC_COLUMNS = (*WINDOW_KEY, "type_name", "event_count", *METRIC_COLUMNS)
+_RECEIVED = "requests by receipt"
 
 
 class CorrectableMetrics:
@@ -40,11 +44,26 @@ class CorrectableMetrics:
     def read(self) -> DataFrame:
         return self.table.read().select(*_PUBLIC_COLUMNS)
 
-    def read_with_status(self, load: Delivery) -> DataFrame:
-        """The table, with what the newest load did to each window: kept, inserted or corrected."""
+    def add_received(self, requests: DataFrame, types: DataFrame) -> None:
+        """Add, as one load, the valid requests that were received after all that are stored.
+
+        A load's number is its last ``received_ts`` in microseconds. Requests with equal values
+        arrive together, so that number tells exactly which ones the table holds.
+        """
+        if (stored_until := self.table.last_delivery(_RECEIVED)) is not None:
+            requests = requests.where(F.col("received_ts") > F.timestamp_micros(F.lit(stored_until)))
+        last = F.max(F.unix_micros("received_ts")).alias("last")
+        with staging_area(requests.sparkSession) as stage:
+            cells = stage(count_cells(with_window(requests), WINDOW_KEY, extra=[last]))
+            if (until := cells.agg(F.max("last")).first()[0]) is not None:
+                self.add(with_type_name(cells.drop("last"), types), Delivery(_RECEIVED, until))
+
+    def read_with_status(self, new_from: datetime) -> DataFrame:
+        """The table, with what the loads received from ``new_from`` on did to each window."""
+        first_new_load = F.unix_micros(F.lit(new_from))
         status = (
-            F.when(F.col("last_load") < load.number, "kept")
-            .when(F.col("first_load") == load.number, "inserted")
+            F.when(F.col("last_load") < first_new_load, "kept")
+            .when(F.col("first_load") >= first_new_load, "inserted")
             .otherwise("corrected")
         )
         return self.table.read().select(*_PUBLIC_COLUMNS, status.alias("status"))

@@ -17,7 +17,7 @@ from fleetgauge.operators.decoding import metric_records
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.scans import with_sort_no
 from fleetgauge.schemas import HISTORY_SIZE, METRIC_COLUMNS, RECENT_LABELS
-from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.sources.workspace import checkpointed, staged
 
 POINT_KEY = ("type_name", "time_label")
 
@@ -41,12 +41,25 @@ class View:
         return cls(int(number.group()) if number else RECENT_LABELS, shown)
 
     def apply(self, records: DataFrame) -> DataFrame:
-        """The records shown. Names that are filtered out still decide which labels are last."""
-        records = keep_greatest(records, "time_label", self.last_n)
+        """The records shown. Names that are filtered out still decide which labels are last.
+
+        ``records`` are read twice, which suits a stored history.
+        """
+        return keep_greatest(records, "time_label", self.last_n).where(self._shows_name())
+
+    def apply_in_one_pass(self, records: DataFrame) -> DataFrame:
+        """The same for records that are dear to read. Of those not shown, only the label is stored."""
+        if self.last_n <= 0:
+            return self.apply(records)
+        shown = F.when(self._shows_name(), F.struct("*")).alias("shown")
+        stored = staged(records.select("time_label", shown))
+        recent = keep_greatest(stored, "time_label", self.last_n)
+        return recent.dropna(subset="shown").select("shown.*")
+
+    def _shows_name(self) -> Column:
         name = F.col("type_name")
-        if self.shown is not None:
-            records = records.where(name.isin(list(self.shown)))
-        return records.where(~name.isin([hidden for hidden in self.hidden if hidden is not None]))
+        is_visible = ~name.isin([hidden for hidden in self.hidden if hidden is not None])
+        return is_visible if self.shown is None else is_visible & name.isin(list(self.shown))
 
 
 def keep_greatest(rows: DataFrame, column: str, count: int) -> DataFrame:
@@ -74,13 +87,8 @@ def last_per(
 
 
 def newest(records: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
-    """The ``size`` records that arrived last.
-
-    Every task hands its own newest records to one final merge. Coalescing, which shuffles nothing,
-    keeps the number of these lists from growing with the input.
-    """
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return records.coalesce(tasks).orderBy(F.desc("arrival")).limit(size)
+    """The ``size`` records that arrived last. Every task hands its own newest to one merge."""
+    return records.orderBy(F.desc("arrival")).limit(size)
 
 
 def messages_per_minute(messages: DataFrame, count: int) -> DataFrame:
@@ -127,9 +135,9 @@ def time_axis(records: DataFrame) -> DataFrame:
     return labels.select("time_label", sort_no.alias("sort_no"), "record_count", "type_count")
 
 
-def latest_values(records: DataFrame) -> DataFrame:
+def latest_values(records: DataFrame, metrics: Sequence[str] = METRIC_COLUMNS) -> DataFrame:
     """Each name's last record to arrive, even if that replays an older window."""
-    return last_per(records, ["type_name"], ["time_label", *METRIC_COLUMNS])
+    return last_per(records, ["type_name"], ["time_label", *metrics])
 
 
 def dictionary_order() -> list[Column]:

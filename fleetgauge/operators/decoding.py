@@ -1,17 +1,25 @@
 """Turn the messages of the event topic and the metrics topic into typed rows."""
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import event_format, metric_format
-from fleetgauge.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, METRIC_COLUMNS
+from fleetgauge.schemas import (
+    ARRIVAL_ORDER,
+    EVENT_COLUMNS,
+    LATENCY_AND_CALLS,
+    METRIC_COLUMNS,
+    MetricPair,
+)
 
 
-def with_event_fields(messages: DataFrame) -> DataFrame:
+def with_event_fields(messages: DataFrame, pair: MetricPair = LATENCY_AND_CALLS) -> DataFrame:
     """Every message with the four event columns added; a field that cannot be read is null."""
-    return _decode(messages, event_format.cutting_steps(), event_format.parse)
+    parse = partial(event_format.parse, pair=pair)
+    return _decode(messages, event_format.cutting_steps(pair), parse)
 
 
 def well_formed_events(messages: DataFrame) -> DataFrame:

@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.event_format import encode_event
 from fleetgauge.functions.instants import MINUTE, add_seconds, time_label
 from fleetgauge.functions.metric_format import encode_metric
-from fleetgauge.schemas import DISORDER_SECONDS
+from fleetgauge.schemas import DISORDER_SECONDS, LATENCY_AND_CALLS, MetricPair
 
 
-def request_messages(requests: DataFrame) -> DataFrame:
+def request_messages(requests: DataFrame, pair: MetricPair = LATENCY_AND_CALLS) -> DataFrame:
     """One event message per collected request, keyed by its type id. Nothing is validated."""
     return requests.select(
         F.col("type_id").cast("string").alias("msg_key"),
-        encode_event().alias("msg_value"),
+        encode_event(pair).alias("msg_value"),
         F.col("received_ts").alias("broker_ts"),
     )
 
 
 def with_metric_message(
-    windows: DataFrame, zone: str = "UTC", seconds_to_close: int = MINUTE + DISORDER_SECONDS
+    windows: DataFrame,
+    zone: str = "UTC",
+    seconds_to_close: int = MINUTE + DISORDER_SECONDS,
+    pair: MetricPair = LATENCY_AND_CALLS,
 ) -> DataFrame:
     """Add ``time_label`` in ``zone`` and the unkeyed message of each named window.
 
@@ -29,7 +32,7 @@ def with_metric_message(
     return windows.withColumn("time_label", time_label("window_start", zone)).withColumns(
         {
             "msg_key": F.lit(None).cast("string"),
-            "msg_value": encode_metric(),
+            "msg_value": encode_metric(pair),
             "broker_ts": add_seconds("window_start", seconds_to_close),
         }
     )

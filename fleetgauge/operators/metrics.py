@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.instants import MINUTE, floor_time
 from fleetgauge.functions.numbers import round_tenths
 from fleetgauge.operators.quantiles import quantile, with_ranks
-from fleetgauge.operators.validation import LATENCY_AND_CALLS, MetricPair, with_type_name
-from fleetgauge.schemas import WINDOW_KEY
+from fleetgauge.operators.validation import with_type_name
+from fleetgauge.schemas import LATENCY_AND_CALLS, WINDOW_KEY, MetricPair
 
 
 def with_window(events: DataFrame, minutes: int = 1) -> DataFrame:
@@ -52,13 +52,14 @@ def metrics_from_cells(
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: ``event_count``, ``avg_<column>``, ``median_<column>`` and extra aggregates."""
+    average, median = pair.metrics
     return (
         with_ranks(cells, keys)
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("event_count"),
-            round_tenths(F.sum("total") / F.sum("n")).alias(f"avg_{pair.averaged}"),
-            quantile(0.5).alias(f"median_{pair.median}"),
+            round_tenths(F.sum("total") / F.sum("n")).alias(average),
+            quantile(0.5).alias(median),
             *extra,
         )
     )

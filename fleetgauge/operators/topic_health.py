@@ -60,12 +60,14 @@ def unknown_types(events: DataFrame, types: DataFrame) -> DataFrame:
 def resent_payloads(messages: DataFrame) -> DataFrame:
     """Each well-formed payload that arrived more than once, under its first copy's place.
 
-    Texts are compared whole. Their hash leads the key only because all payloads begin alike, which
-    would make the aggregation's sort slow. Just the repeated texts are decoded.
+    A count of the payloads' 64-bit hashes finds the few that recur. Only texts with such a hash are
+    compared, as a whole, and only the repeated ones are decoded.
     """
+    hashed = messages.dropna(subset="msg_value").withColumn("hash", F.xxhash64("msg_value"))
+    recurring = staged(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     repeated = (
-        messages.dropna(subset="msg_value")
-        .groupBy(F.xxhash64("msg_value").alias("hash"), "msg_value")
+        hashed.join(recurring, "hash", "left_semi")
+        .groupBy("hash", "msg_value")
         .agg(
             F.count("*").alias("copies"),
             F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),
@@ -163,7 +165,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     standard_fields = F.array(
         *(
             F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind"))
-            for name, kind in event_format.STANDARD_FIELDS.items()
+            for name, kind in event_format.standard_fields().items()
         )
     )
     standard = F.col("standard")

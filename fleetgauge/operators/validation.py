@@ -2,24 +2,16 @@
 
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.decoding import with_event_fields
 from fleetgauge.operators.joins import lookup
-from fleetgauge.schemas import EVENT_COLUMNS
+from fleetgauge.schemas import EVENT_COLUMNS, LATENCY_AND_CALLS, MetricPair
 
-
-class MetricPair(NamedTuple):
-    """The integer column to average, which must be positive, and the one to take the median of."""
-
-    averaged: str
-    median: str
-
-
-LATENCY_AND_CALLS = MetricPair("latency_ms", "tool_calls_count")
+# Why a message is rejected. The first that applies counts.
+REJECTION_REASONS = ("malformed", "invalid_type", "invalid_latency", "unknown_type")
 
 
 def valid(events: DataFrame, pair: MetricPair = LATENCY_AND_CALLS) -> DataFrame:
@@ -32,9 +24,9 @@ def valid(events: DataFrame, pair: MetricPair = LATENCY_AND_CALLS) -> DataFrame:
     )
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
+def valid_events(messages: DataFrame, pair: MetricPair = LATENCY_AND_CALLS) -> DataFrame:
     """The valid events among the messages of the event topic, registered or not."""
-    return valid(with_event_fields(messages))
+    return valid(with_event_fields(messages, pair), pair)
 
 
 def with_type_name(rows: DataFrame, types: DataFrame, how: str = "inner") -> DataFrame:
@@ -59,10 +51,6 @@ def is_malformed() -> Column:
 
 def screen_messages(messages: DataFrame, types: DataFrame) -> DataFrame:
     """Every message with its fields, its type name and the ``reason`` to reject it, if any."""
-    reason = (
-        F.when(is_malformed(), "malformed")
-        .when(F.col("type_id") <= 0, "invalid_type")
-        .when(F.col("latency_ms") <= 0, "invalid_latency")
-        .when(F.isnull("type_name"), "unknown_type")
-    )
+    faults = is_malformed(), F.col("type_id") <= 0, F.col("latency_ms") <= 0, F.isnull("type_name")
+    reason = F.coalesce(*map(F.when, faults, REJECTION_REASONS))
     return with_type_name(with_event_fields(messages), types, "left").withColumn("reason", reason)

@@ -50,7 +50,7 @@ def filter_metric_records(
     hidden: Collection[str] = ("Parcel tracer",),
 ) -> DataFrame:
     """The records of the whole topic that have one of the last labels and a chosen name."""
-    kept = View(last_n, shown, hidden).apply(Telemetry(spark, data_dir).records())
+    kept = View(last_n, shown, hidden).apply_in_one_pass(Telemetry(spark, data_dir).records())
     return kept.select(*MESSAGE_KEY, "time_label", "type_name", *METRIC_COLUMNS)
 
 

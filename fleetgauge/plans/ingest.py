@@ -1,17 +1,24 @@
 """Getting events into the topic and out of it, and auditing what happens on the way."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import jobs
+from fleetgauge.functions.instants import HOUR, period_no
 from fleetgauge.operators import topic_health
+from fleetgauge.operators.archive import TARGET_FILE_BYTES, EventArchive
 from fleetgauge.operators.decoding import well_formed_events
 from fleetgauge.operators.encoding import request_messages
 from fleetgauge.operators.validation import with_type_name
 from fleetgauge.plans.inputs import Telemetry
 from fleetgauge.schemas import EVENT_COLUMNS, IDLE_SECONDS, MESSAGE_KEY, TOPIC_PARTITIONS
+from fleetgauge.sources.dimension import FileDimension
 from fleetgauge.sources.topics import FolderTopic
-from fleetgauge.sources.workspace import work_folder
+from fleetgauge.sources.workspace import checkpointed, work_folder
+
+RETAINED_FROM = date(2025, 10, 24)
 
 
 def publish_requests(
@@ -37,6 +44,39 @@ def quarantine_events(spark: SparkSession, data_dir: str, output: str = "") -> D
     return jobs.quarantine(data.read("event_messages"), data.types(), output)
 
 
+def redrive_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic, apply the dimension's updates, and recover the dead letters that now pass."""
+    data, folder = Telemetry(spark, data_dir), work_folder(spark, "redrive")
+    archive = EventArchive(spark, f"{folder}/archive")
+    archive.add(data.read("event_messages"), data.types())
+    dimension = FileDimension(spark, f"{folder}/agent_types")
+    jobs.update_dimension(dimension, data.read("agent_type_updates"), initial=data.types())
+    archive.redrive(dimension.read())
+    return archive.once_rejected()
+
+
+def maintain_event_archive(
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: date = RETAINED_FROM,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Archive the topic in hourly files, then expire old dates and compact the others."""
+    data, archive = Telemetry(spark, data_dir), EventArchive(spark, work_folder(spark, "archive"))
+    archive.add(data.read("event_messages"), data.types(), lot=period_no("broker_ts", HOUR))
+    before = checkpointed(archive.inventory()).alias("before")
+    archive.maintain(cut_off, target_bytes)
+    return before.join(archive.inventory().alias("after"), "event_date", "left").select(
+        "event_date",
+        F.when(F.col("event_date") < F.lit(cut_off), "expired").otherwise("kept").alias("status"),
+        F.col("before.rows").alias("rows_before"),
+        F.zeroifnull("after.rows").alias("rows_after"),
+        F.zeroifnull("after.latency_sum_ms").alias("latency_sum_ms"),
+        F.col("before.files").alias("files_before"),
+        F.zeroifnull("after.files").alias("files_after"),
+    )
+
+
 def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests with their type's name, which is null for an unregistered type."""
     data = Telemetry(spark, data_dir)

@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 from fleetgauge import jobs
 from fleetgauge.operators.corrections import CorrectableMetrics
 from fleetgauge.operators.encoding import with_metric_message
-from fleetgauge.operators.metrics import (
-    count_cells,
-    metrics_at_resolutions,
-    name_windows,
-    window_metrics,
-    with_window,
-)
-from fleetgauge.operators.validation import MetricPair, valid, with_type_name
+from fleetgauge.operators.metrics import metrics_at_resolutions, name_windows, window_metrics
+from fleetgauge.operators.validation import valid
 from fleetgauge.plans.inputs import NEW_DATA_FROM, Telemetry
-from fleetgauge.schemas import METRIC_COLUMNS, WINDOW_KEY
-from fleetgauge.sources.stored import Delivery
+from fleetgauge.schemas import METRIC_COLUMNS, WINDOW_KEY, MetricPair
 from fleetgauge.sources.topics import FolderTopic
 from fleetgauge.sources.workspace import checkpointed, work_folder
 
@@ -65,12 +58,13 @@ def publish_local_time_metrics(
 def merge_late_corrections(
     spark: SparkSession, data_dir: str, output: str = "", new_from: datetime = NEW_DATA_FROM
 ) -> DataFrame:
-    """Store the metrics of earlier arrivals, then let the new load add and correct windows."""
+    """Store the metrics of earlier arrivals, then let the new load add and correct windows.
+
+    A later call with the same ``output`` loads only the requests that have been received since.
+    """
     data = Telemetry(spark, data_dir)
     metrics = CorrectableMetrics(spark, output or work_folder(spark, "corrected-metrics"))
-    requests, types = with_window(data.valid_requests()), data.types()
     is_new = F.col("received_ts") >= F.lit(new_from)
-    first_load, new_load = Delivery("request loads", 1), Delivery("request loads", 2)
-    for load, belongs in ((first_load, ~is_new), (new_load, is_new)):
-        metrics.add(with_type_name(count_cells(requests.where(belongs), WINDOW_KEY), types), load)
-    return metrics.read_with_status(new_load)
+    for load in (~is_new, is_new):
+        metrics.add_received(data.valid_requests().where(load), data.types())
+    return metrics.read_with_status(new_from)

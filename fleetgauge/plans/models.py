@@ -13,7 +13,7 @@ from fleetgauge.models.traffic_forecast import forecast_day
 from fleetgauge.models.type_suggestion import suggest_types
 from fleetgauge.models.workload_classes import cluster_hours
 from fleetgauge.operators.series import minute_means
-from fleetgauge.operators.validation import with_type_name
+from fleetgauge.operators.validation import registered, valid, with_type_name
 from fleetgauge.plans.inputs import NEW_DATA_FROM, Telemetry
 from fleetgauge.sources.workspace import work_folder
 
@@ -74,3 +74,12 @@ def detect_fleet_incidents(spark: SparkSession, data_dir: str, min_score: float
     """Periods of unusual traffic, latency or tool use, with the agent types involved."""
     data = Telemetry(spark, data_dir)
     return detect_incidents(data.requests(), data.types(), min_score)
+
+
+def detect_watched_incidents(
+    spark: SparkSession, data_dir: str, min_score: float = 3.5
+) -> DataFrame:
+    """The incidents in the separate recording of a period that was put under watch."""
+    data = Telemetry(spark, data_dir)
+    requests = registered(valid(data.read("watched_requests")), data.types())
+    return detect_incidents(requests, data.types(), min_score)

@@ -1,10 +1,4 @@
--- The result for a topic that is read as one delivery.
-WITH active AS (
-    SELECT max(event_ts) AS newest_event
-    FROM valid_events
-    GROUP BY partition_no
-    HAVING max(broker_ts) >= (SELECT max(broker_ts) FROM valid_events) - INTERVAL 5 SECOND
-)
+-- A minute closes after the disorder bound of 90 seconds and the lag allowance of 360.
 SELECT *
 FROM event_minutes
-WHERE window_start + INTERVAL 150 SECOND <= (SELECT min(newest_event) FROM active)
+WHERE window_start + INTERVAL 510 SECOND <= (SELECT max(event_ts) FROM valid_events)

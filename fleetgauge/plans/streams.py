@@ -5,6 +5,7 @@ and checkpoint lie together under ``output``, so a second call with that folder
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import jobs
+from fleetgauge.operators.archive import EventArchive
 from fleetgauge.operators.corrections import CorrectableMetrics
+from fleetgauge.operators.metrics import with_window
 from fleetgauge.operators.validation import valid, valid_events
 from fleetgauge.plans.inputs import Telemetry
 from fleetgauge.schemas import HISTORY_SIZE, MESSAGE_KEY, METRIC_COLUMNS, WINDOW_KEY
 from fleetgauge.settings import Settings
+from fleetgauge.sources.dataset import with_file_position
 from fleetgauge.sources.dimension import FileDimension
 from fleetgauge.sources.stored import AppendTable
 from fleetgauge.sources.workspace import work_folder
-from fleetgauge.streaming import correcting, routing, serving, windows
+from fleetgauge.streaming import correcting, progress, routing, serving, windows
 from fleetgauge.streaming.metrics_job import metrics_table, snapshot_types, start_metrics_job
-from fleetgauge.streaming.partition_watermarks import start_partition_aware_job
 from fleetgauge.streaming.runner import Runner
 
 RESTART_AT = datetime(2025, 10, 25, tzinfo=UTC)
+PARTITION_LAG_SECONDS = 360
 
 _RECORD_COLUMNS = (*WINDOW_KEY, "type_name", "time_label", *METRIC_COLUMNS)
 
 
 def stream_agent_metrics(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """The main job: average latency and median tool calls per agent type and closed minute."""
-    settings = _folder_settings(spark, data_dir, output)
-    return _run_metrics(start_metrics_job, spark, settings).select(*_RECORD_COLUMNS)
+    return _run_metrics(spark, _folder_settings(spark, data_dir, output)).select(*_RECORD_COLUMNS)
 
 
 def stream_configured_metrics(
@@ -53,13 +56,59 @@ def stream_configured_metrics(
         MAX_OUT_OF_ORDERNESS_SEC=str(bound_seconds),
         LABEL_ZONE=zone,
     )
-    return _run_metrics(start_metrics_job, spark, settings).select(*_RECORD_COLUMNS)
+    return _run_metrics(spark, settings).select(*_RECORD_COLUMNS)
 
 
-def stream_live_idle_partitions(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """The main job with a watermark that waits for lagging partitions but not for idle ones."""
-    settings = _folder_settings(spark, data_dir, output)
-    return _run_metrics(start_partition_aware_job, spark, settings).drop("delivery_no")
+def stream_metric_pair(
+    spark: SparkSession,
+    data_dir: str,
+    output: str = "",
+    averaged: str = "cost_milli",
+    median: str = "output_tokens",
+) -> DataFrame:
+    """The publisher and the main job on another pair: average cost and median output tokens."""
+    folder = output or work_folder(spark, "metric-pair")
+    pair = {"AVERAGED_FIELD": averaged, "MEDIAN_FIELD": median}
+    settings = _folder_settings(spark, data_dir, folder, TOPIC_IN=f"{folder}/event_topic", **pair)
+    jobs.publish_new_requests(Telemetry(spark, data_dir), settings)
+    return _run_metrics(spark, settings).select(*WINDOW_KEY, "type_name", *settings.pair.metrics)
+
+
+def stream_live_idle_partitions(
+    spark: SparkSession, data_dir: str, output: str = "", lag_seconds: int = PARTITION_LAG_SECONDS
+) -> DataFrame:
+    """The main job for a topic whose partitions lag or fall silent.
+
+    The watermark follows the fastest partition, so a silent one holds up nothing. It trails by
+    ``lag_seconds`` more than usual, so a partition that is up to so far behind loses nothing.
+    """
+    settings = _folder_settings(spark, data_dir, output, PARTITION_LAG_SEC=str(lag_seconds))
+    return _run_metrics(spark, settings).drop("delivery_no")
+
+
+def replay_recorded_deliveries(
+    spark: SparkSession, data_dir: str, lag_seconds: int = PARTITION_LAG_SECONDS
+) -> DataFrame:
+    """Try a lag allowance: the main job on a consumer's recorded deliveries, one at a time.
+
+    ``lost_events`` is how many of a closed window's events came too late for it.
+    """
+    folder, data = work_folder(spark, "replay"), Telemetry(spark, data_dir)
+    live = {"TOPIC_IN": f"{folder}/event_topic", "TRIGGER_SECONDS": "1", "ECHO_TO": ""}
+    settings = _folder_settings(spark, data_dir, folder, PARTITION_LAG_SEC=str(lag_seconds), **live)
+    topic, recorded = AppendTable(spark, settings.topic_in), data.read("event_deliveries")
+    topic.append(recorded.limit(0))
+    job = start_metrics_job(spark, settings)
+    try:
+        for (number,) in sorted(recorded.select("delivery_no").distinct().collect()):
+            topic.append(recorded.where(F.col("delivery_no") == number))
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    sent = with_window(valid_events(recorded)).groupBy(*WINDOW_KEY).count()
+    closed = _run_metrics(spark, replace(settings, trigger_seconds=0)).join(sent, list(WINDOW_KEY))
+    lost = (F.col("count") - F.col("event_count")).alias("lost_events")
+    return closed.select(*WINDOW_KEY, "type_name", "event_count", *METRIC_COLUMNS, lost)
 
 
 def stream_restart_metrics(
@@ -77,11 +126,11 @@ def stream_restart_metrics(
     before_restart = F.col("broker_ts") < F.lit(restart_at)
 
     topic.append(messages.where(before_restart))
-    first_run = _run_metrics(start_metrics_job, spark, settings)
+    first_run = _run_metrics(spark, settings)
     last_delivery = first_run.agg(F.max("delivery_no")).first()[0]
     topic.append(messages.where(~before_restart))
     start_metrics_job(spark, settings).awaitTermination()
-    all_runs = _run_metrics(start_metrics_job, spark, settings)
+    all_runs = _run_metrics(spark, settings)
 
     run_no = F.when(F.col("delivery_no") <= F.lit(last_delivery), 1).otherwise(2)
     return all_runs.select(
@@ -148,8 +197,13 @@ def stream_updating_metrics(spark: SparkSession, data_dir: str, output: str = ""
 def stream_changing_dimension(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Minute metrics while the dimension changes, under the name in force at each event time."""
     run = _Run(spark, data_dir, output)
-    updates = run.data.stream("agent_type_updates")
-    run.finish(correcting.start_renaming_metrics, run.requests(), updates, run.data.types())
+    run.finish(
+        correcting.start_renaming_metrics,
+        valid(with_file_position(run.data.stream("agent_requests"))),
+        lambda: valid(with_file_position(run.data.read("agent_requests"))),
+        run.data.stream("agent_type_updates"),
+        run.data.types(),
+    )
     return CorrectableMetrics(spark, run.table).read()
 
 
@@ -157,7 +211,7 @@ def stream_event_archive(spark: SparkSession, data_dir: str, output: str = "") -
     """Archive the event topic as a typed, named table, with rejected messages as dead letters."""
     run = _Run(spark, data_dir, output)
     run.finish(routing.start_event_archive, run.data.stream("event_messages"), run.types())
-    return routing.archive_table(spark, run.table).read()
+    return EventArchive(spark, run.table).events()
 
 
 def stream_late_event_output(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -167,6 +221,18 @@ def stream_late_event_output(spark: SparkSession, data_dir: str, output: str = "
     return routing.late_event_table(spark, run.table).read()
 
 
+def stream_consumer_progress(
+    spark: SparkSession, data_dir: str, output: str = "", group: str = "fleet-monitor"
+) -> DataFrame:
+    """A consumer group's position and lag in each topic partition, after every delivery."""
+    folder = output or work_folder(spark, "progress")
+    settings = _folder_settings(spark, data_dir, folder, CONSUMER_GROUP=group)
+    runner = Runner.for_job(spark, settings, "progress", settings.consumer_group)
+    messages = Telemetry(spark, data_dir).stream("event_deliveries")
+    progress.start_progress_log(messages, folder, runner, group).awaitTermination()
+    return progress.progress_log(spark, folder, group).read()
+
+
 def stream_recent_history(
     spark: SparkSession, data_dir: str, output: str = "", size: int = HISTORY_SIZE
 ) -> DataFrame:
@@ -199,7 +265,7 @@ class _Run:
     def types(self) -> DataFrame:
         return snapshot_types(FileDimension(self.data.spark, self.data.path("agent_types")))
 
-    def finish(self, start: Callable[..., StreamingQuery], *inputs: DataFrame, **options) -> None:
+    def finish(self, start: Callable[..., StreamingQuery], *inputs: object, **options) -> None:
         start(*inputs, self.table, self._runner, **options).awaitTermination()
 
     def read(self, schema: str) -> DataFrame:
@@ -221,10 +287,6 @@ def _folder_settings(spark: SparkSession, data_dir: str, output: str, **variable
     return Settings.from_env(environment | variables)
 
 
-def _run_metrics(
-    start: Callable[[SparkSession, Settings], StreamingQuery],
-    spark: SparkSession,
-    settings: Settings,
-) -> DataFrame:
-    start(spark, settings).awaitTermination()
-    return metrics_table(spark, settings.metrics_table).read()
+def _run_metrics(spark: SparkSession, settings: Settings) -> DataFrame:
+    start_metrics_job(spark, settings).awaitTermination()
+    return metrics_table(spark, settings.metrics_table, settings.pair).read()

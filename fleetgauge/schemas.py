@@ -1,8 +1,26 @@
 """Schemas of the inputs, and the defaults that all jobs share."""
 
+from typing import NamedTuple
+
+
+class MetricPair(NamedTuple):
+    """The integer field to average, which must be positive, and the one to take the median of."""
+
+    averaged: str
+    median: str
+
+    @property
+    def metrics(self) -> tuple[str, str]:
+        """The names of the two results."""
+        return f"avg_{self.averaged}", f"median_{self.median}"
+
+
+LATENCY_AND_CALLS = MetricPair("latency_ms", "tool_calls_count")
+
 MESSAGES = (
     "partition_no bigint, offset_no bigint, broker_ts timestamp, msg_key string, msg_value string"
 )
+DELIVERED_MESSAGES = f"{MESSAGES}, delivery_no bigint, delivered_ts timestamp"
 REQUESTS = (
     "type_id bigint, event_ts timestamp, latency_ms int, tool_calls_count int, "
     "output_tokens int, cost_milli int, received_ts timestamp"
@@ -16,14 +34,15 @@ MESSAGE_KEY = ("partition_no", "offset_no")
 ARRIVAL_ORDER = ("broker_ts", "partition_no", "offset_no")
 ARRIVAL = "arrival struct<broker_ts: timestamp, partition_no: bigint, offset_no: bigint>"
 
-EVENT_COLUMNS = ("type_id", "event_ts", "latency_ms", "tool_calls_count")
-METRIC_COLUMNS = ("avg_latency_ms", "median_tool_calls_count")
+EVENT_COLUMNS = ("type_id", "event_ts", *LATENCY_AND_CALLS)
+METRIC_COLUMNS = LATENCY_AND_CALLS.metrics
 WINDOW_KEY = ("window_start", "type_id")
 
 DISORDER_SECONDS = 90
 IDLE_SECONDS = 5
 TOPIC_PARTITIONS = 24
 HISTORY_SIZE = 5000
+CONSOLE_ROWS = 10_000
 RECENT_LABELS = 30
 MAX_NAME_LENGTH = 100
 SLOW_MS = 12_000

@@ -1,21 +1,31 @@
 """Settings of the jobs. Each is read from the environment variable of its name in capitals."""
 
+import json
 import os
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import SparkSession
 
-from fleetgauge.schemas import DISORDER_SECONDS, HISTORY_SIZE, IDLE_SECONDS, TOPIC_PARTITIONS
+from fleetgauge.schemas import (
+    CONSOLE_ROWS,
+    DISORDER_SECONDS,
+    HISTORY_SIZE,
+    LATENCY_AND_CALLS,
+    TOPIC_PARTITIONS,
+    MetricPair,
+)
 from fleetgauge.sources.dimension import DatabaseDimension, Dimension, FileDimension
-from fleetgauge.sources.topics import Console, Sink, Topic, open_topic
+from fleetgauge.sources.topics import Console, FolderTopic, KafkaTopic, Sink, Topic
 
 _MINIMUMS = {
     "topic_partitions": 1,
     "window_minutes": 1,
     "max_out_of_orderness_sec": 0,
-    "idle_seconds": 1,
+    "partition_lag_sec": 0,
+    "console_rows": 1,
     "dashboard_maxlen": 1,
     "trigger_seconds": 0,
     "parallelism": 0,
@@ -27,17 +37,26 @@ class Settings:
     """A topic setting is a folder if it has a slash, else the name of a topic on the broker."""
 
     kafka_broker: str = "localhost:9092"
+    # Further options of the Kafka clients, as a JSON object. They may hold a login.
+    kafka_options: str = field(default="{}", repr=False)
+    # The groups under which TOPIC_IN and TOPIC_OUT are read. Each group has its own progress.
+    consumer_group: str = ""
+    dashboard_group: str = ""
     topic_in: str = "agent_events"
     topic_out: str = "agent_metrics"
     topic_partitions: int = TOPIC_PARTITIONS
     # The second sink of the metrics job: "console", a topic, or empty for none.
     echo_to: str = "console"
+    console_rows: int = CONSOLE_ROWS
     # A folder that also gets the closed windows as typed rows; empty for none.
     metrics_table: str = ""
 
+    averaged_field: str = LATENCY_AND_CALLS.averaged
+    median_field: str = LATENCY_AND_CALLS.median
     window_minutes: int = 1
     max_out_of_orderness_sec: int = DISORDER_SECONDS
-    idle_seconds: int = IDLE_SECONDS
+    # How far a topic partition may trail the fastest one without losing events.
+    partition_lag_sec: int = 0
     label_zone: str = "UTC"
     dashboard_maxlen: int = HISTORY_SIZE
 
@@ -64,6 +83,19 @@ class Settings:
             ZoneInfo(self.label_zone)
         except ZoneInfoNotFoundError:
             raise ValueError(f"LABEL_ZONE {self.label_zone!r} is no time zone") from None
+        keys = {"type_id", "event_time", *self.pair}
+        if len(keys) < 4 or not all(re.fullmatch("[a-z][a-z0-9_]*", key) for key in keys):
+            raise ValueError("AVERAGED_FIELD and MEDIAN_FIELD must name two fields of their own")
+        self._client_options()
+
+    @property
+    def pair(self) -> MetricPair:
+        return MetricPair(self.averaged_field, self.median_field)
+
+    @property
+    def watermark_seconds(self) -> int:
+        """How far the watermark trails the newest event time."""
+        return self.max_out_of_orderness_sec + self.partition_lag_sec
 
     @classmethod
     def from_env(cls, environment: Mapping[str, str] = os.environ) -> "Settings":
@@ -77,14 +109,26 @@ class Settings:
                     raise ValueError(f"{variable} must be a whole number") from None
         return cls(**values)
 
-    def topic(self, spark: SparkSession, address: str) -> Topic:
-        return open_topic(spark, address, self.kafka_broker, self.topic_partitions)
+    def topic(self, spark: SparkSession, address: str, group: str = "") -> Topic:
+        """A folder if the address has a slash, which no topic name may have; else a broker's."""
+        if "/" in address:
+            return FolderTopic(spark, address, self.topic_partitions)
+        return KafkaTopic(spark, self.kafka_broker, address, group, self._client_options())
+
+    def event_topic(self, spark: SparkSession) -> Topic:
+        return self.topic(spark, self.topic_in, self.consumer_group)
+
+    def metrics_topic(self, spark: SparkSession) -> Topic:
+        return self.topic(spark, self.topic_out, self.dashboard_group)
+
+    def console(self) -> Console:
+        return Console(self.console_rows)
 
     def metric_sinks(self, spark: SparkSession) -> list[Sink]:
         """The metrics topic, then the echo."""
-        sinks: list[Sink] = [self.topic(spark, self.topic_out)]
+        sinks: list[Sink] = [self.metrics_topic(spark)]
         if self.echo_to == "console":
-            sinks.append(Console())
+            sinks.append(self.console())
         elif self.echo_to:
             sinks.append(self.topic(spark, self.echo_to))
         return sinks
@@ -98,3 +142,9 @@ class Settings:
             properties["driver"] = "org.postgresql.Driver"
         given = {key: value for key, value in properties.items() if value}
         return DatabaseDimension(spark, url, given)
+
+    def _client_options(self) -> dict[str, str]:
+        try:
+            return {key: str(value) for key, value in json.loads(self.kafka_options).items()}
+        except (ValueError, AttributeError):
+            raise ValueError("KAFKA_OPTIONS must be a JSON object") from None

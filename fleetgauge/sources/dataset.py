@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge import schemas
 from fleetgauge.sources.files import Files
@@ -10,7 +11,9 @@ from fleetgauge.sources.files import Files
 TABLES = {
     "event_messages": schemas.MESSAGES,
     "metric_messages": schemas.MESSAGES,
+    "event_deliveries": schemas.DELIVERED_MESSAGES,
     "agent_requests": schemas.REQUESTS,
+    "watched_requests": schemas.REQUESTS,
     "agent_types": schemas.AGENT_TYPES,
     "agent_type_updates": schemas.TYPE_UPDATES,
     "dashboard_views": schemas.DASHBOARD_VIEWS,
@@ -42,6 +45,12 @@ def read_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def with_file_position(rows: DataFrame) -> DataFrame:
+    """Add ``source`` and ``position``: each row's Parquet file and its place in it."""
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return rows.withColumns({"source": file, "position": place})
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a Parquet folder, or a single file. Whatever is there at start is one delivery."""
     if Files(spark, path).is_file(path):

@@ -6,7 +6,7 @@ new ids, overwrite the names of known ones and keep all other rows.
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
@@ -55,7 +55,7 @@ class DatabaseDimension:
 
     def exists(self) -> bool:
         with self._transaction() as connection:
-            return self._has_table(connection)
+            return _has_table(connection, self.table)
 
     def read(self) -> DataFrame:
         rows = self.spark.read.jdbc(self.url, self.table, properties=self.properties)
@@ -66,12 +66,21 @@ class DatabaseDimension:
 
     def upsert(self, names: DataFrame) -> None:
         """Spark fills a staging table, and one transaction in standard SQL applies it."""
-        table, staging = self.table, f"{self.table}_{uuid.uuid4().hex[:12]}"
+        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
         writer = names.write.option("createTableColumnTypes", _NAME_COLUMN)
-        writer.jdbc(self.url, staging, properties=self.properties)
+        try:
+            writer.jdbc(self.url, staging, properties=self.properties)
+            self._apply(staging)
+        finally:
+            with self._transaction() as connection:
+                if _has_table(connection, staging):
+                    connection.createStatement().execute(f"DROP TABLE {staging}")
+
+    def _apply(self, staging: str) -> None:
+        table = self.table
         with self._transaction() as connection:
             execute = connection.createStatement().execute
-            if not self._has_table(connection):
+            if not _has_table(connection, table):
                 execute(f"CREATE TABLE {table} (id BIGINT PRIMARY KEY, {_NAME_COLUMN} NOT NULL)")
             execute(
                 f"UPDATE {table} SET type_name = "
@@ -82,12 +91,6 @@ class DatabaseDimension:
                 f'INSERT INTO {table} (id, type_name) SELECT s."id", s."type_name" '
                 f'FROM {staging} s WHERE s."id" NOT IN (SELECT t.id FROM {table} t)'
             )
-            execute(f"DROP TABLE {staging}")
-
-    def _has_table(self, connection: JavaObject) -> bool:
-        catalog = connection.getMetaData()
-        name = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table.lower()
-        return catalog.getTables(None, connection.getSchema(), name, None).next()
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -112,3 +115,11 @@ class DatabaseDimension:
 
 
 Dimension = FileDimension | DatabaseDimension
+
+
+def _has_table(connection: JavaObject, table: str) -> bool:
+    catalog = connection.getMetaData()
+    name = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
+    tables = catalog.getTables(None, connection.getSchema(), name, None)
+    with closing(tables):
+        return tables.next()

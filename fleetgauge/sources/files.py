@@ -18,9 +18,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """Base names of the paths that match a glob."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def names(self, pattern: str, levels: int = 1) -> list[str]:
+        """The last ``levels`` parts of the paths that match a glob."""
+        paths = (status.getPath().toString() for status in self._matches(pattern))
+        return ["/".join(path.split("/")[-levels:]) for path in paths]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest base name that matches a glob, without fetching the others."""

@@ -9,8 +9,9 @@ A table has one writer at a time and, like a streaming checkpoint, needs an atom
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from fleetgauge.sources.files import Files
 from fleetgauge.sources.workspace import cached
 
 _RECORD = "_commit.json"
+_NO_COMMIT = {"number": 0, "writers": {}, "notes": {}, "folders": []}
 _READABLE_SNAPSHOTS = 20
 
 
@@ -38,13 +40,15 @@ class _Commits:
         spark: SparkSession,
         path: str,
         schema: str | None = None,
-        partition_by: str | None = None,
+        partition_by: str | Sequence[str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self._declared_schema = schema
         self._partition_by = partition_by
         self._files = Files(spark, path)
+        self._known: dict[str, Any] | None = None
+        self._own_commits: set[str] = set()
 
     def exists(self) -> bool:
         return self._last()["number"] > 0
@@ -56,9 +60,12 @@ class _Commits:
 
     def has(self, delivery: Delivery | None) -> bool:
         """Whether the delivery is in the table already."""
-        if delivery is None:
-            return False
-        return self._last()["writers"].get(delivery.writer, -1) >= delivery.number
+        last = delivery and self.last_delivery(delivery.writer)
+        return last is not None and last >= delivery.number
+
+    def last_delivery(self, writer: str) -> int | None:
+        """The number of the writer's last delivery, if it has made one."""
+        return self._last()["writers"].get(writer)
 
     def require_only(self, writer: str) -> None:
         """Refuse a table fed by another writer, such as this stream under a lost checkpoint."""
@@ -70,9 +77,15 @@ class _Commits:
         return self._last()["notes"]
 
     def _last(self) -> dict[str, Any]:
-        name = self._files.last_name(f"{self.path}/commit=*")
-        if name is None:
-            return {"number": 0, "writers": {}, "notes": {}, "folders": []}
+        """The last commit's record. Only the first call lists the folder; later ones look ahead."""
+        if self._known is None:
+            name = self._files.last_name(f"{self.path}/commit=*")
+            self._known = self._record(name) if name else _NO_COMMIT
+        while self._files.exists(f"{self.path}/{(name := _folder(self._known, ahead=1))}"):
+            self._known = self._record(name)
+        return self._known
+
+    def _record(self, name: str) -> dict[str, Any]:
         return json.loads(self._files.read_text(f"{self.path}/{name}/{_RECORD}"))
 
     def _load(self, record: dict[str, Any], folders: Iterable[str]) -> DataFrame:
@@ -91,7 +104,7 @@ class _Commits:
     @contextmanager
     def _draft(self, rows: DataFrame) -> Iterator[str]:
         """Write ``rows`` to a new hidden folder, which goes again unless the block commits it."""
-        if self.holds_plain_files():
+        if not self.exists() and self.holds_plain_files():
             raise ValueError(f"{self.path} holds plain files; write to a new folder instead")
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         try:
@@ -103,6 +116,8 @@ class _Commits:
     def _commit(self, draft: str, record: dict[str, Any]) -> None:
         self._files.write_text(f"{draft}/{_RECORD}", json.dumps(record))
         self._files.rename(draft, f"{self.path}/{_folder(record)}")
+        self._known = record
+        self._own_commits.add(_folder(record))
 
 
 class AppendTable(_Commits):
@@ -117,13 +132,50 @@ class AppendTable(_Commits):
         return self._load(record, [_folder(record)] if record["number"] else [])
 
     def append(
-        self, rows: DataFrame, delivery: Delivery | None = None, notes: dict | None = None
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        notes: Callable[[], dict] | None = None,
     ) -> None:
-        """Add rows, unless this delivery was added before."""
+        """Add rows, unless this delivery was added before. ``notes`` is asked after the write."""
         if not self.has(delivery):
-            record = _next_record(self._last(), rows, delivery, notes)
+            last = self._last()
             with self._draft(rows) as draft:
-                self._commit(draft, record)
+                self._commit(draft, _next_record(last, rows, delivery, notes and notes()))
+
+
+class RewritableTable(AppendTable):
+    """A growing, partitioned table in which a commit can also supersede whole partitions.
+
+    Its notes say from which commit on such a partition counts. Superseded folders are removed if
+    this instance wrote them. Any others stay, so read the table through this class.
+    """
+
+    def read(self) -> DataFrame:
+        if not self.notes():
+            return super().read()
+        record = self._last()
+        return self._load(record, [it for it in self._folders() if not _is_superseded(it, record)])
+
+    def rewrite(self, partitions: Iterable[str], rows: DataFrame) -> None:
+        """In one step, add ``rows`` and drop the earlier content of partitions such as ``a=1/b=2``."""
+        since = self.notes() | dict.fromkeys(partitions, _folder(self._last(), ahead=1))
+        self.append(rows, notes=lambda: since)
+        for folder in self._superseded_folders():
+            if folder.partition("/")[0] in self._own_commits:
+                self._files.remove(f"{self.path}/{folder}")
+
+    def superseded(self) -> list[str]:
+        """Paths of the folders that the table no longer uses, for a retention job to clear."""
+        return [f"{self.path}/{folder}" for folder in self._superseded_folders()]
+
+    def _superseded_folders(self) -> list[str]:
+        record = self._last()
+        return [folder for folder in self._folders() if _is_superseded(folder, record)]
+
+    def _folders(self) -> list[str]:
+        levels = ["commit", *self._partition_by]
+        return self._files.names("/".join([self.path, *(f"{it}=*" for it in levels)]), len(levels))
 
 
 class SnapshotTable(_Commits):
@@ -141,7 +193,6 @@ class SnapshotTable(_Commits):
         partition_by: str | None = None,
     ):
         super().__init__(spark, path, schema, partition_by)
-        self._own_commits: set[str] = set()
         self._recently_used: deque[set[str]] = deque(maxlen=_READABLE_SNAPSHOTS)
 
     def read(self) -> DataFrame:
@@ -197,7 +248,6 @@ class SnapshotTable(_Commits):
                     raise ValueError(f"the changes reach partitions that were not read: {unmerged}")
                 written = [f"{commit}/{name}" for name in names]
             self._commit(draft, {**record, "folders": kept + written})
-        self._own_commits.add(commit)
         self._remove_unused({commit, *(folder.partition("/")[0] for folder in kept)})
 
     def _remove_unused(self, in_use: set[str]) -> None:
@@ -207,8 +257,14 @@ class SnapshotTable(_Commits):
             self._own_commits.remove(unused)
 
 
-def _folder(record: dict[str, Any]) -> str:
-    return f"commit={record['number']:09d}"
+def _folder(record: dict[str, Any], ahead: int = 0) -> str:
+    return f"commit={record['number'] + ahead:09d}"
+
+
+def _is_superseded(folder: str, record: dict[str, Any]) -> bool:
+    commit, *levels = folder.split("/")
+    partitions = accumulate(levels, "{}/{}".format)
+    return any(commit < record["notes"].get(partition, "") for partition in partitions)
 
 
 def _next_record(

@@ -4,15 +4,20 @@ Both kinds are read as ``schemas.MESSAGES``, from the earliest message. Both are
 rows of ``msg_key``, ``msg_value`` and ``broker_ts``.
 """
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.schemas import MESSAGES, TOPIC_PARTITIONS
+from fleetgauge.schemas import CONSOLE_ROWS, MESSAGES, TOPIC_PARTITIONS
 from fleetgauge.sources.dataset import stream_parquet
 from fleetgauge.sources.stored import AppendTable, Delivery
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -22,27 +27,24 @@ class FolderTopic:
     path: str
     partitions: int = TOPIC_PARTITIONS
 
+    @cached_property
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, self.path, MESSAGES)
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGES).parquet(self.path).drop("commit")
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, schema: str = MESSAGES) -> DataFrame:
         # Declaring the commit column keeps the schema the same before and after the first commit.
-        return stream_parquet(self.spark, self.path, f"{MESSAGES}, commit int").drop("commit")
+        return stream_parquet(self.spark, self.path, f"{schema}, commit int").drop("commit")
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        """Append the messages exactly once per delivery.
+        """Append the messages exactly once per delivery, in one Spark job.
 
         The partition is a column rather than a file, so a hot key is written by all tasks and
         nothing is shuffled. Offsets grow from one publication to the next, with gaps.
         """
-        table = AppendTable(self.spark, self.path, MESSAGES)
-        if table.has(delivery):
-            return
-        first_offset = 0
-        if table.exists():
-            if messages.isEmpty():
-                return
-            first_offset = table.read_last_commit().agg(F.max("offset_no") + 1).first()[0] or 0
+        first_offset, written = self.table.notes().get("next_offset", 0), Observation()
         placed = messages.select(
             self._partition_no().alias("partition_no"),
             (F.monotonically_increasing_id() + first_offset).alias("offset_no"),
@@ -50,7 +52,8 @@ class FolderTopic:
             "msg_key",
             "msg_value",
         )
-        table.append(placed, delivery)
+        next_offset = F.coalesce(F.max("offset_no") + 1, F.lit(first_offset)).alias("next_offset")
+        self.table.append(placed.observe(written, next_offset), delivery, lambda: written.get)
 
     def _partition_no(self) -> Column:
         """Equal keys share a partition; messages without a key are spread by their payload."""
@@ -59,15 +62,21 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. The session needs the ``spark-sql-kafka-0-10`` package."""
+    """A topic on a broker. The session needs the ``spark-sql-kafka-0-10`` package.
+
+    ``client_options`` are Kafka's own, such as ``security.protocol``. Without a consumer ``group``,
+    Spark makes one up for each query.
+    """
 
     spark: SparkSession
     broker: str
     name: str
+    group: str = ""
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self) -> dict[str, str]:
         return {
-            "kafka.bootstrap.servers": self.broker,
+            **self._client({"group.id": self.group} if self.group else {}),
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # A hot key fills one topic partition; this spreads its backlog over many tasks.
@@ -75,7 +84,7 @@ class KafkaTopic:
         }
 
     def sink_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.broker, "topic": self.name, "kafka.acks": "all"}
+        return {**self._client({"acks": "all"}), "topic": self.name}
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").load(**self.source_options()))
@@ -87,27 +96,33 @@ class KafkaTopic:
         """Send the messages at least once: a delivery repeated after a crash is sent again."""
         to_kafka(messages).write.format("kafka").save(**self.sink_options())
 
+    def _client(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        options = {"bootstrap.servers": self.broker, **defaults, **self.client_options}
+        return {f"kafka.{key}": value for key, value in options.items()}
+
 
 @dataclass(frozen=True)
 class Console:
-    """Prints payloads, one per line, to watch a live job."""
+    """Prints payloads, one per line, to watch a job. It shows at most ``max_rows`` at a time."""
+
+    max_rows: int = CONSOLE_ROWS
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        for (payload,) in messages.select("msg_value").toLocalIterator():
+        shown = messages.select("msg_value").take(self.max_rows + 1)
+        for (payload,) in shown[: self.max_rows]:
             print(payload)
+        if len(shown) > self.max_rows:
+            log.warning("only the first %d rows are shown; CONSOLE_ROWS sets that", self.max_rows)
 
 
 Topic = FolderTopic | KafkaTopic
 Sink = Topic | Console
 
 
-def open_topic(
-    spark: SparkSession, address: str, broker: str, partitions: int = TOPIC_PARTITIONS
-) -> Topic:
-    """A folder if the address has a slash, which no topic name may have; else a broker's topic."""
-    if "/" in address:
-        return FolderTopic(spark, address, partitions)
-    return KafkaTopic(spark, broker, address)
+def with_topic_position(messages: DataFrame) -> DataFrame:
+    """Add ``source`` and ``position``: each message's partition and its offset."""
+    partition = F.col("partition_no").cast("string")
+    return messages.withColumns({"source": partition, "position": F.col("offset_no")})
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

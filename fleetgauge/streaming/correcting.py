@@ -1,23 +1,26 @@
 """Streams that show a minute's metrics at once and correct them as more becomes known."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.instants import HOUR, MINUTE, add_seconds, utc_date
+from fleetgauge.functions.instants import HOUR, MINUTE, add_seconds
 from fleetgauge.operators.corrections import CorrectableMetrics
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.metrics import count_cells, with_window
-from fleetgauge.operators.reports import with_date
 from fleetgauge.operators.type_changes import accepted_updates, name_periods, with_name_in_force
 from fleetgauge.operators.validation import with_type_name
 from fleetgauge.schemas import EVENT_COLUMNS, TYPE_UPDATES, WINDOW_KEY
-from fleetgauge.sources.stored import AppendTable, Delivery, SnapshotTable
-from fleetgauge.sources.workspace import cached, staging_area
+from fleetgauge.sources.stored import Delivery, SnapshotTable
+from fleetgauge.sources.workspace import staging_area
 from fleetgauge.streaming.runner import Runner
 
 NAMED_WINDOW_KEY = (*WINDOW_KEY, "type_name")
 
+_INTAKE = f"update struct<{TYPE_UPDATES}>, source string, position bigint"
+
 
 def start_updating_metrics(
     requests: DataFrame, types: DataFrame, output: str, runner: Runner, grace_seconds: int = HOUR
@@ -39,63 +42,77 @@ def start_updating_metrics(
 
 
 def start_renaming_metrics(
-    requests: DataFrame, updates: DataFrame, types: DataFrame, output: str, runner: Runner
+    requests: DataFrame,
+    reread: Callable[[], DataFrame],
+    updates: DataFrame,
+    types: DataFrame,
+    output: str,
+    runner: Runner,
 ) -> StreamingQuery:
     """Minute metrics under the name that was in force at each valid request's event time.
 
     ``updates`` is a stream too, and ``types`` holds the names before any of them. An update may
-    arrive after requests that it renames; these are then moved from the old name to the new one.
+    arrive after requests that it renames. These are then moved from the old name to the new one,
+    for which ``reread`` gives the same requests as a batch. Both forms have a ``source`` and a
+    rising ``position`` in it, and a source must keep its rows as long as updates may reach back.
     """
-    job = _RenamingMetrics(requests.sparkSession, types, output, runner.checkpoint)
-    both = requests.select(*EVENT_COLUMNS).unionByName(
-        accepted_updates(updates), allowMissingColumns=True
+    job = _RenamingMetrics(requests.sparkSession, reread, types, output, runner.checkpoint)
+    both = requests.select(*EVENT_COLUMNS, "source", "position").unionByName(
+        accepted_updates(updates).select(F.struct("*").alias("update")), allowMissingColumns=True
     )
-    return runner.for_each_delivery(both, job.take)
+    return runner.into_table(both, job.intake, job.take, job.metrics.table)
 
 
 class _RenamingMetrics:
-    """The metrics, and beside the checkpoint the requests and updates that they were built from."""
-
-    def __init__(self, spark: SparkSession, types: DataFrame, output: str, state: str):
-        self._metrics = CorrectableMetrics(spark, output, NAMED_WINDOW_KEY)
-        self._updates = AppendTable(spark, f"{state}/updates", TYPE_UPDATES)
-        self._requests = AppendTable(spark, f"{state}/requests", partition_by="event_date")
+    """The metrics and, beside the checkpoint, their intake: all updates, and each source's position."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        reread: Callable[[], DataFrame],
+        types: DataFrame,
+        output: str,
+        state: str,
+    ):
+        self.metrics = CorrectableMetrics(spark, output, NAMED_WINDOW_KEY)
+        self.intake = SnapshotTable(spark, f"{state}/intake", _INTAKE)
+        self._reread = reread
         initial_names = SnapshotTable(spark, f"{state}/initial_names")
         if not initial_names.exists():
             initial_names.replace(types)
         self._types = initial_names.read()
 
     def take(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Commit the metrics first: until then, the other tables must not hold this delivery."""
-        self._metrics.table.require_only(delivery.writer)
-        known_updates = self._updates.read()
-        is_update = F.col("update_id").isNotNull()
-        with cached(rows), staging_area(rows.sparkSession) as stage:
-            requests = rows.where(~is_update).select(*EVENT_COLUMNS)
-            updates = rows.where(is_update).select(*known_updates.columns)
-            earliest_change = updates.agg(F.unix_micros(F.min("applied_ts"))).first()[0]
-
-            periods = stage(name_periods(self._types, known_updates.union(updates)))
-            cells = _named_cells(requests, periods)
-            if earliest_change is not None and self._requests.exists():
-                earlier = self._requests_since(earliest_change, stage(updates.select("type_id")))
-                old_periods = stage(name_periods(self._types, known_updates))
+        """Commit the metrics first: until then, the intake must not hold this delivery."""
+        with staging_area(rows.sparkSession) as stage:
+            before, new = self.intake.read(), stage(_intake(rows))
+            periods = stage(name_periods(self._types, _updates(before.union(new))))
+            cells = _named_cells(rows, periods)
+            if self.intake.exists() and not _updates(new).isEmpty():
+                earlier = self._counted_before(before, stage(_updates(new)))
+                old_periods = stage(name_periods(self._types, _updates(before)))
                 taken_back = _named_cells(earlier, old_periods).withColumns(
                     {"n": -F.col("n"), "total": -F.col("total")}
                 )
                 cells = cells.union(taken_back).union(_named_cells(earlier, periods))
+            self.metrics.add(cells, delivery)
+            self.intake.replace(_intake(before.union(new)), delivery)
+
+    def _counted_before(self, intake: DataFrame, updates: DataFrame) -> DataFrame:
+        """The requests of earlier deliveries that the updates may rename."""
+        since = F.timestamp_micros(F.lit(updates.agg(F.unix_micros(F.min("applied_ts"))).first()[0]))
+        recent = self._reread().where(F.col("event_ts") >= since)
+        affected = lookup(recent, updates.select("type_id"), "type_id", "left_semi")
+        reached = intake.select("source", F.col("position").alias("reached"))
+        return lookup(affected, reached, "source").where("position <= reached")
+
+
+def _intake(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("update", "source").agg(F.max("position").alias("position"))
+
 
-            self._metrics.add(cells, delivery)
-            if earliest_change is not None:
-                self._updates.append(updates, delivery)
-            self._requests.append(with_date(requests), delivery)
-
-    def _requests_since(self, micros: int, type_ids: DataFrame) -> DataFrame:
-        since = F.timestamp_micros(F.lit(micros))
-        recent = self._requests.read().where(
-            (F.col("event_date") >= utc_date(since)) & (F.col("event_ts") >= since)
-        )
-        return lookup(recent, type_ids, "type_id", "left_semi")
+def _updates(intake: DataFrame) -> DataFrame:
+    return intake.dropna(subset="update").select("update.*")
 
 
 def _named_cells(requests: DataFrame, periods: DataFrame) -> DataFrame:

@@ -9,17 +9,18 @@ from fleetgauge.operators.encoding import with_metric_message
 from fleetgauge.operators.metrics import name_windows
 from fleetgauge.operators.type_changes import check_dimension
 from fleetgauge.operators.validation import valid_events
-from fleetgauge.schemas import METRIC_COLUMNS, WINDOW_KEY
+from fleetgauge.schemas import LATENCY_AND_CALLS, WINDOW_KEY, MetricPair
 from fleetgauge.settings import Settings
 from fleetgauge.sources.dimension import Dimension
 from fleetgauge.sources.stored import AppendTable, Delivery
+from fleetgauge.sources.topics import FolderTopic
 from fleetgauge.sources.workspace import cached, staged
 from fleetgauge.streaming.runner import Runner
 from fleetgauge.streaming.windows import closed_cells, finish_windows
 
 _TABLE_SCHEMA = (
     "window_start timestamp, type_id bigint, type_name string, time_label string, "
-    "event_count bigint, avg_latency_ms double, median_tool_calls_count double, delivery_no bigint"
+    "event_count bigint, {} double, {} double, delivery_no bigint"
 )
 
 
@@ -27,18 +28,15 @@ def start_metrics_job(spark: SparkSession, settings: Settings) -> StreamingQuery
     """Start the job, or resume it with its open windows and its watermark.
 
     Malformed, invalid and unregistered events are skipped. Folder outputs get each window exactly
-    once, a broker and the console at least once.
+    once, a broker and the console at least once. A folder that was filled under another checkpoint,
+    window size, metric pair or consumer group is refused.
     """
-    output = MetricsOutput(spark, settings)
-    events = valid_events(settings.topic(spark, settings.topic_in).read_stream())
-    cells = closed_cells(events, settings.window_minutes, settings.max_out_of_orderness_sec)
-    return metrics_runner(spark, settings, "metrics").for_each_delivery(cells, output.write)
-
-
-def metrics_runner(spark: SparkSession, settings: Settings, job: str) -> Runner:
-    """The runner of a job that leads from ``TOPIC_IN`` to ``TOPIC_OUT``."""
-    setup = (settings.topic_in, settings.topic_out, settings.window_minutes)
-    return Runner.for_job(spark, settings, job, *setup)
+    route, pair = (settings.topic_in, settings.consumer_group, settings.topic_out), settings.pair
+    runner = Runner.for_job(spark, settings, "metrics", *route, settings.window_minutes, *pair)
+    output = _MetricsOutput(spark, settings)
+    events = valid_events(settings.event_topic(spark).read_stream(), pair)
+    cells = closed_cells(events, settings.window_minutes, settings.watermark_seconds, pair)
+    return runner.for_each_delivery(cells, output.write, *output.tables())
 
 
 def snapshot_types(dimension: Dimension) -> DataFrame:
@@ -46,33 +44,41 @@ def snapshot_types(dimension: Dimension) -> DataFrame:
     return check_dimension(staged(dimension.read()))
 
 
-def metrics_table(spark: SparkSession, path: str) -> AppendTable:
+def metrics_table(
+    spark: SparkSession, path: str, pair: MetricPair = LATENCY_AND_CALLS
+) -> AppendTable:
     """The closed windows as typed rows. Unlike the records, they keep the date and the type id."""
-    return AppendTable(spark, path, _TABLE_SCHEMA)
+    return AppendTable(spark, path, _TABLE_SCHEMA.format(*pair.metrics))
 
 
-class MetricsOutput:
-    """Finishes closed windows once and hands them to every configured output."""
+class _MetricsOutput:
+    """Finishes closed windows once and hands them to every configured output, the echo last."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self._types = snapshot_types(settings.dimension(spark))
+        self._pair = settings.pair
         self._sinks = settings.metric_sinks(spark)
-        self._table = settings.metrics_table and metrics_table(spark, settings.metrics_table)
+        path = settings.metrics_table
+        self._table = metrics_table(spark, path, self._pair) if path else None
         self._zone = settings.label_zone
-        self._seconds_to_close = (
-            settings.window_minutes * MINUTE + settings.max_out_of_orderness_sec
-        )
+        self._seconds_to_close = settings.window_minutes * MINUTE + settings.watermark_seconds
+
+    def tables(self) -> list[AppendTable]:
+        """The outputs that are folders."""
+        topics = [sink.table for sink in self._sinks if isinstance(sink, FolderTopic)]
+        return [*topics, self._table] if self._table else topics
 
     def write(self, cells: DataFrame, delivery: Delivery) -> None:
         """Take the cells of the windows that a delivery closed."""
-        finish_windows(cells, lambda windows: self._send(windows, delivery))
+        finish_windows(cells, lambda windows: self._send(windows, delivery), self._pair)
 
     def _send(self, windows: DataFrame, delivery: Delivery) -> None:
         named = name_windows(windows, self._types)
-        with cached(with_metric_message(named, self._zone, self._seconds_to_close)) as records:
-            for sink in self._sinks:
-                sink.publish(records, delivery)
+        records = with_metric_message(named, self._zone, self._seconds_to_close, self._pair)
+        with cached(records):
             if self._table:
                 delivery_no = F.lit(delivery.number).cast("bigint").alias("delivery_no")
-                columns = (*WINDOW_KEY, "type_name", "time_label", "event_count", *METRIC_COLUMNS)
+                columns = *WINDOW_KEY, "type_name", "time_label", "event_count", *self._pair.metrics
                 self._table.append(records.select(*columns, delivery_no), delivery)
+            for sink in self._sinks:
+                sink.publish(records, delivery)

@@ -4,34 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.instants import utc_date
+from fleetgauge.operators.archive import EventArchive
 from fleetgauge.operators.lateness import late_in_order
-from fleetgauge.operators.validation import screen_messages, valid_events
-from fleetgauge.schemas import ARRIVAL_ORDER, DISORDER_SECONDS, EVENT_COLUMNS, MESSAGE_KEY, MESSAGES
+from fleetgauge.operators.validation import valid_events
+from fleetgauge.schemas import ARRIVAL_ORDER, DISORDER_SECONDS, EVENT_COLUMNS
 from fleetgauge.sources.stored import AppendTable, Delivery
-from fleetgauge.sources.workspace import cached, staging_area
+from fleetgauge.sources.workspace import staging_area
 from fleetgauge.streaming.runner import Runner
 
-_ARCHIVE = (
-    "partition_no bigint, offset_no bigint, event_date date, type_id bigint, type_name string, "
-    "event_ts timestamp, latency_ms int, tool_calls_count int"
-)
 _LATE_EVENTS = (
     "partition_no bigint, offset_no bigint, type_id bigint, event_ts timestamp, latency_ms int, "
     "tool_calls_count int, watermark_ts timestamp"
 )
 
 
-def archive_table(spark: SparkSession, output: str) -> AppendTable:
-    """The typed, named events that :func:`start_event_archive` keeps, by event date."""
-    return AppendTable(spark, f"{output}/events", _ARCHIVE, partition_by="event_date")
-
-
-def dead_letter_table(spark: SparkSession, output: str) -> AppendTable:
-    """The messages that :func:`start_event_archive` rejects, unchanged and with the reason."""
-    return AppendTable(spark, f"{output}/dead_letters", f"{MESSAGES}, reason string")
-
-
 def late_event_table(spark: SparkSession, output: str) -> AppendTable:
     """The side output of :func:`start_late_event_output`."""
     return AppendTable(spark, output, _LATE_EVENTS)
@@ -40,31 +26,13 @@ def late_event_table(spark: SparkSession, output: str) -> AppendTable:
 def start_event_archive(
     messages: DataFrame, types: DataFrame, output: str, runner: Runner
 ) -> StreamingQuery:
-    """Put every message, exactly once, into either the archive or the dead letters."""
-    archive = archive_table(messages.sparkSession, output)
-    dead_letters = dead_letter_table(messages.sparkSession, output)
-    is_rejected = F.col("reason").isNotNull()
+    """Put every message, exactly once, among either the archive's events or its dead letters."""
+    archive = EventArchive(messages.sparkSession, output)
 
-    def split(screened: DataFrame, delivery: Delivery) -> None:
-        with cached(screened):
-            rejected = screened.where(is_rejected).select(*messages.columns, "reason")
-            dead_letters.append(rejected, delivery)
-            events = screened.where(~is_rejected).select(
-                *MESSAGE_KEY,
-                utc_date("event_ts").alias("event_date"),
-                "type_id",
-                "type_name",
-                "event_ts",
-                "latency_ms",
-                "tool_calls_count",
-            )
-            archive.append(events, delivery)
+    def add(delivered: DataFrame, delivery: Delivery) -> None:
+        archive.add(delivered, types, delivery)
 
-    # Only dead letters need their text, so the cache between the two writes holds no other.
-    screened = screen_messages(messages, types).withColumns(
-        {column: F.when(is_rejected, F.col(column)) for column in ("msg_key", "msg_value")}
-    )
-    return runner.into_table(screened, archive, split)
+    return runner.into_table(messages, archive.table, add)
 
 
 def start_late_event_output(
@@ -78,12 +46,13 @@ def start_late_event_output(
     """
     table = late_event_table(messages.sparkSession, output)
 
-    def route(events: DataFrame, delivery: Delivery) -> None:
+    def route(delivered: DataFrame, delivery: Delivery) -> None:
         carried = F.timestamp_micros(F.lit(table.notes().get("newest_event")).cast("bigint"))
-        with cached(events), staging_area(events.sparkSession) as stage:
+        with staging_area(delivered.sparkSession) as stage:
+            events = stage(delivered)
             newest = events.agg(F.unix_micros(F.greatest(F.max("event_ts"), carried))).first()[0]
             late = late_in_order(events, ARRIVAL_ORDER, bound_seconds, carried, stage)
-            table.append(late.drop("broker_ts"), delivery, {"newest_event": newest})
+            table.append(late.drop("broker_ts"), delivery, lambda: {"newest_event": newest})
 
     events = valid_events(messages).select(*ARRIVAL_ORDER, *EVENT_COLUMNS)
     return runner.into_table(events, table, route)

@@ -1,8 +1,7 @@
 """How a stream is started: its checkpoint, its trigger and its sink."""
 
 import hashlib
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.settings import Settings
 from fleetgauge.sources.stored import AppendTable, Delivery, SnapshotTable
-from fleetgauge.sources.workspace import is_local, shared_root
+from fleetgauge.sources.workspace import is_local, session_defaults
 
 Handler = Callable[[DataFrame, Delivery], None]
+Table = AppendTable | SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,10 @@ class Runner:
         ``setup`` is what saved progress depends on, such as inputs, outputs and window size. A job
         that differs in these starts afresh instead of resuming from state that is not its own.
         """
-        root = settings.checkpoint_dir or f"{shared_root(spark)}/fleetgauge-streams"
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        root = settings.checkpoint_dir or (shared and f"{shared}/fleetgauge-streams")
+        if not root:
+            raise ValueError("set CHECKPOINT_DIR or spark.checkpoint.dir, or progress would be lost")
         digest = hashlib.sha256(repr(setup).encode()).hexdigest()[:12]
         return cls(f"{root}/{job}-{digest}", settings.trigger_seconds)
 
@@ -38,54 +41,50 @@ class Runner:
         writer = stream.writeStream.format("parquet").option("path", path)
         return self._start(stream.sparkSession, writer)
 
-    def for_each_delivery(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
-        """Call ``handle`` with every micro-batch; after a crash, with the last one again."""
+    def for_each_delivery(self, stream: DataFrame, handle: Handler, *own: Table) -> StreamingQuery:
+        """Call ``handle`` with every micro-batch; after a crash, with the last one again.
+
+        The stream fails before it writes anything if another checkpoint has fed one of its ``own``
+        tables, because it would start over and store everything twice.
+        """
 
         def deliver(rows: DataFrame, batch_id: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            for table in own:
+                table.require_only(query_id)
             handle(rows, Delivery(query_id, batch_id))
 
         return self._start(stream.sparkSession, stream.writeStream.foreachBatch(deliver))
 
     def into_table(
-        self, stream: DataFrame, table: AppendTable | SnapshotTable, handle: Handler
+        self, stream: DataFrame, table: Table, handle: Handler, *others: Table
     ) -> StreamingQuery:
         """Run a stateless stream whose handler keeps its state in ``table`` and commits there last.
 
-        Deliveries that the table has are skipped. A table that another checkpoint has fed is
-        refused, because this stream would start over and count everything twice.
+        Deliveries that the table has are skipped.
         """
 
         def handle_new(rows: DataFrame, delivery: Delivery) -> None:
-            table.require_only(delivery.writer)
             if not table.has(delivery):
                 handle(rows, delivery)
 
-        return self.for_each_delivery(stream, handle_new)
+        return self.for_each_delivery(stream, handle_new, table, *others)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger_seconds:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with _stream_defaults(spark):
+        with session_defaults(spark, _stream_defaults(spark)):
             return writer.start(checkpointLocation=self.checkpoint)
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream copies them when it starts."""
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for where the session leaves them open. A stream copies them when it starts."""
     # Sessions are shuffled by type alone. Merging them in each task first keeps a hot type's events
     # from meeting in one task.
     defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return defaults

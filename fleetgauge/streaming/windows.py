@@ -15,7 +15,7 @@ from fleetgauge.functions.instants import MINUTE, add_seconds
 from fleetgauge.functions.numbers import exact_mean, round_tenths
 from fleetgauge.operators.metrics import add_cells, count_cells, metrics_from_cells, name_windows
 from fleetgauge.operators.validation import registered, with_type_name
-from fleetgauge.schemas import DISORDER_SECONDS, SLOW_MS, WINDOW_KEY
+from fleetgauge.schemas import DISORDER_SECONDS, LATENCY_AND_CALLS, SLOW_MS, WINDOW_KEY, MetricPair
 from fleetgauge.sources.stored import AppendTable, Delivery
 from fleetgauge.sources.workspace import cached
 from fleetgauge.streaming import clock
@@ -45,15 +45,19 @@ SESSION_SCHEMA = (
 _CELLS_PER_TASK = 50_000
 
 
-def closed_cells(events: DataFrame, minutes: int, bound_seconds: int) -> DataFrame:
+def closed_cells(
+    events: DataFrame, minutes: int, bound_seconds: int, pair: MetricPair = LATENCY_AND_CALLS
+) -> DataFrame:
     """The cells of tumbling windows. All cells of a window come in the same delivery.
 
-    The state is two counters per window, type and tool-call count, whatever the traffic.
+    The state is two counters per window, type and value of the median's field, whatever the traffic.
     """
-    return _with_window_start(_clock_cells(events, minutes, bound_seconds))
+    return _with_window_start(_clock_cells(events, minutes, bound_seconds, pair))
 
 
-def finish_windows(cells: DataFrame, write: Callable[[DataFrame], None]) -> None:
+def finish_windows(
+    cells: DataFrame, write: Callable[[DataFrame], None], pair: MetricPair = LATENCY_AND_CALLS
+) -> None:
     """Turn a delivery's closed cells into metrics and ``write`` these, if there are any.
 
     Spark does not adapt the plans of stateful streams, so the number of tasks, and so of files,
@@ -63,7 +67,7 @@ def finish_windows(cells: DataFrame, write: Callable[[DataFrame], None]) -> None
     with cached(cells):
         # Unlike isEmpty, count runs every partition, which the state store needs to commit.
         if tasks := math.ceil(cells.count() / _CELLS_PER_TASK):
-            windows = metrics_from_cells(cells.repartition(tasks, *WINDOW_KEY))
+            windows = metrics_from_cells(cells.repartition(tasks, *WINDOW_KEY), pair=pair)
             write(windows.repartition(tasks, "type_id").sortWithinPartitions(*WINDOW_KEY))
 
 
@@ -86,7 +90,7 @@ def start_sliding_metrics(
     def append(closed: DataFrame, delivery: Delivery) -> None:
         finish_windows(closed, lambda windows: table.append(registered(windows, types), delivery))
 
-    return runner.for_each_delivery(_with_window_start(cells), append)
+    return runner.for_each_delivery(_with_window_start(cells), append, table)
 
 
 def start_approximate_metrics(
@@ -207,9 +211,11 @@ def start_activity_sessions(
     return runner.into_parquet(bursts, output)
 
 
-def _clock_cells(events: DataFrame, minutes: int, bound_seconds: int) -> DataFrame:
+def _clock_cells(
+    events: DataFrame, minutes: int, bound_seconds: int, pair: MetricPair = LATENCY_AND_CALLS
+) -> DataFrame:
     clocked = clock.with_clock(events, bound_seconds)
-    return count_cells(clocked, [clock.window("clock", minutes), "type_id"])
+    return count_cells(clocked, [clock.window("clock", minutes), "type_id"], pair)
 
 
 def _minute_totals(events: DataFrame, bound_seconds: int) -> DataFrame:

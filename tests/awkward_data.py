@@ -32,7 +32,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
-    return {
+    tables = {
         "agent_types": list(NAMES.items()),
         "agent_requests": _requests(draw),
         "event_messages": _event_messages(draw),
@@ -47,6 +47,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (6, 1, "\tTicket router", None),
         ],
     }
+    deliveries = _deliveries(draw, tables["event_messages"])
+    return tables | {"event_deliveries": deliveries, "watched_requests": tables["agent_requests"]}
 
 
 def _traffic(draw: random.Random):
@@ -126,6 +128,16 @@ def _as_topic(draw: random.Random, payloads: list[tuple]) -> list[tuple]:
     ]
 
 
+def _deliveries(draw: random.Random, messages: list[tuple]) -> list[tuple]:
+    """Deliveries 1, 3, 5 and 7. Partition 2 joins late, and partition 1 is silent in the third."""
+    numbered = [(*it, 1 + 2 * (4 * place // len(messages))) for place, it in enumerate(messages)]
+    return [
+        (*it, it[2] + timedelta(seconds=draw.choice([-0.25, 0.000001 * it[0], 7.5 * it[0]])))
+        for it in numbered
+        if (it[0], it[-1]) not in {(2, 1), (1, 5)}
+    ]
+
+
 def _updates(draw: random.Random) -> list[tuple]:
     names = ["Ticket router", "Renamed", "Renamed ", "", None, "\U0001f331" * 100, "x" * 101]
     updates = [

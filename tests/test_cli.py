@@ -1,10 +1,12 @@
 """The settings and the command line, with folders as topics."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from fleetgauge.cli import main
+from fleetgauge.operators.archive import EventArchive
 from fleetgauge.settings import Settings
 from fleetgauge.sources.stored import SnapshotTable
 from tests.support import at, request, rows, write_dataset
@@ -48,9 +50,29 @@ def test_the_password_reaches_the_database_but_no_log(spark):
     assert "made-up" not in repr(settings) + repr(dimension)
 
 
+def test_groups_and_client_options_reach_the_broker(spark):
+    # This login is made up for the test.
+    options = '{"security.protocol": "SASL_SSL", "sasl.jaas.config": "made-up", "retries": 3}'
+    groups = {"CONSUMER_GROUP": "metrics", "DASHBOARD_GROUP": "board"}
+    settings = Settings.from_env({"KAFKA_OPTIONS": options, **groups})
+    events, metrics = settings.event_topic(spark), settings.metrics_topic(spark)
+    assert [it.source_options()["kafka.group.id"] for it in (events, metrics)] == [*groups.values()]
+    assert events.source_options()["kafka.security.protocol"] == "SASL_SSL"
+    assert metrics.sink_options()["kafka.retries"] == "3"
+    assert "kafka.group.id" not in metrics.sink_options()
+    assert "made-up" not in repr(settings) + repr(events)
+
+
 @pytest.mark.parametrize(
     "variable, value",
-    [("WINDOW_MINUTES", "0"), ("MAX_OUT_OF_ORDERNESS_SEC", "soon"), ("LABEL_ZONE", "Nowhere")],
+    [
+        ("WINDOW_MINUTES", "0"),
+        ("MAX_OUT_OF_ORDERNESS_SEC", "soon"),
+        ("LABEL_ZONE", "Nowhere"),
+        ("KAFKA_OPTIONS", "[1]"),
+        ("MEDIAN_FIELD", "latency_ms"),
+        ("AVERAGED_FIELD", "a.b"),
+    ],
 )
 def test_a_bad_setting_is_named(variable, value):
     with pytest.raises(ValueError, match=variable):
@@ -94,8 +116,30 @@ def test_the_whole_system_twice(folder, command):
 def test_other_streams_read_the_event_topic(spark, folder, command, job, count):
     command("run", folder)
     command("stream", job, f"{folder}/out")
-    table = f"{folder}/out/events" if job == "archive" else f"{folder}/out"
-    assert spark.read.parquet(table).count() == count
+    assert spark.read.parquet(f"{folder}/out").count() == count
+
+
+def test_a_dashboard_group_resumes_and_the_console_is_bounded(folder, command, monkeypatch, caplog):
+    command("run", folder)
+    monkeypatch.setenv("DASHBOARD_GROUP", "first")
+    assert [len(command("consume")) for _ in range(2)] == [3, 0]
+    monkeypatch.setenv("DASHBOARD_GROUP", "second")
+    monkeypatch.setenv("CONSOLE_ROWS", "2")
+    assert len(command("consume")) == 2 and "only the first 2 rows" in caplog.text
+
+
+def test_an_archive_of_an_earlier_run_is_redriven_and_expired(spark, folder, command):
+    command("seed", f"{folder}/agent_types.parquet")
+    command("publish", f"{folder}/agent_requests.parquet")
+    command("stream", "archive", f"{folder}/out")
+    command("update", f"{folder}/agent_type_updates.parquet")
+    archive = EventArchive(spark, f"{folder}/out")
+    assert archive.events().count() == 3
+    command("redrive", f"{folder}/out")
+    assert archive.events().count() == 4 and archive.dead_letters().isEmpty()
+    unused = command("maintain", f"{folder}/out", "2025-10-25")
+    assert archive.events().isEmpty()
+    assert len(unused) == 3 and all(Path(it["unused"]).is_dir() for it in unused)
 
 
 def test_a_named_query_takes_parameters(folder, command):

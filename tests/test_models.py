@@ -282,6 +282,26 @@ def test_planted_incidents_are_found_and_nothing_else(spark):
     ]
 
 
+@pytest.mark.parametrize("hours, seconds_apart", [(0, 30), (1, 30), (4, 30), (6, 30), (12, 30), (1, 600)])
+def test_slowdowns_are_found_however_long_they_last_and_sparse_the_type(spark, hours, seconds_apart):
+    draw, slowdown = random.Random(hours), range(DAY, DAY + hours * HOUR)
+    requests = [
+        request(1, second, int(draw.lognormvariate(7, 0.3)) * (50 if second in slowdown else 1))
+        for second in range(0, 3 * DAY, seconds_apart)
+    ]
+    requests[10] = request(1, 10 * seconds_apart, latency=60_000)
+    found = detect_incidents(frame(spark, requests, REQUESTS), frame(spark, [(1, "A")], AGENT_TYPES))
+    planted = [(at(slowdown.start), at(slowdown.stop), "latency", [1])] if hours else []
+    assert rows(found, "incident_start", "incident_end", "signal", "type_ids") == planted
+
+
+def test_the_watched_week_has_long_incidents_and_few_blips(spark, recording):
+    incidents = table(models.detect_watched_incidents(spark, recording))
+    hours = (incidents.incident_end - incidents.incident_start).dt.total_seconds() / HOUR
+    assert {"latency", "tool_calls"} <= set(incidents.signal[hours > 5])
+    assert (hours > 0.2).mean() > 0.8
+
+
 def test_incidents_of_one_kind_never_overlap(spark, dataset):
     incidents = table(models.detect_fleet_incidents(spark, dataset, min_score=1.5))
     assert len(incidents) and (incidents.peak_score >= 1.5).all()

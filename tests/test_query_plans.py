@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.dashboard import newest
 from fleetgauge.operators.lateness import close_times
 from fleetgauge.operators.scans import with_place
 from fleetgauge.plans import dashboard, ingest, metrics, reports
@@ -14,6 +15,8 @@ from tests.support import plan_text, rows, session_settings
 
 # The JVM does not compile longer methods, which makes their stage several times slower.
 JIT_LIMIT_BYTES = 8000
+# A function that occurs once in the decoding of a topic.
+DECODING = "regexp_extract_all"
 
 
 def test_minute_metrics_prune_push_down_and_combine_before_shuffling(spark, recording):
@@ -41,15 +44,49 @@ def test_messages_are_decoded_once_in_compiled_code(spark, recording, query):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         result = query(spark, recording)
         plan, code = plan_text(result), plan_text(result, "codegen")
-    assert plan.count("from_json") == 1 and "Python" not in plan
+    assert plan.count(DECODING) == 1 and "Python" not in plan
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT_BYTES
 
 
+def test_top_rows_are_limited_before_the_shuffle(spark, recording):
+    plan = plan_text(reports.slowest_requests_per_day(spark, recording))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
 @pytest.mark.parametrize(
-    "query", [reports.slowest_requests_per_day, reports.sample_requests_per_type]
+    "query, column, filtered_by",
+    [
+        (reports.sample_requests_per_type, "latency_ms", "bucket"),
+        (ingest.resent_payload_audit, "msg_value", "hash"),
+    ],
 )
-def test_top_rows_are_limited_before_the_shuffle(spark, recording, query):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_text(query(spark, recording)))
+def test_whole_rows_are_filtered_before_the_shuffle(spark, recording, query, column, filtered_by):
+    plan = plan_text(query(spark, recording))
+    down_to_scan = plan.partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+    assert column in down_to_scan.splitlines()[0]
+    assert re.search(rf"Join .*{filtered_by}.*LeftSemi", down_to_scan)
+
+
+def test_the_filtered_topic_is_decoded_once(spark, recording, monkeypatch):
+    plans = []
+
+    def recorded(stored):
+        plans.append(plan_text(stored))
+        return staged(stored)
+
+    monkeypatch.setattr("fleetgauge.operators.dashboard.staged", recorded)
+    plans.append(plan_text(dashboard.filter_metric_records(spark, recording)))
+    assert [plan.count(DECODING) for plan in plans] == [1, 0]
+
+
+def test_the_history_is_decoded_by_as_many_tasks_as_the_topic_has(spark, recording):
+    plan = plan_text(newest(Telemetry(spark, recording).records()))
+    assert "TakeOrderedAndProject" in plan and "Coalesce" not in plan
+
+
+def test_correlations_stay_in_the_jvm(spark, recording):
+    plan = plan_text(reports.type_latency_correlation(spark, recording))
+    assert "partial_covar_pop" in plan and not re.search("Pandas|Arrow|Python", plan)
 
 
 def test_close_times_scan_the_requests_once(spark, recording):

@@ -8,10 +8,12 @@ import pytest
 from fleetgauge import jobs
 from fleetgauge.operators.encoding import request_messages
 from fleetgauge.schemas import AGENT_TYPES, MESSAGES, REQUESTS, TYPE_UPDATES
+from fleetgauge.settings import Settings
 from fleetgauge.sources import workspace
 from fleetgauge.sources.dimension import DatabaseDimension, FileDimension
+from fleetgauge.sources.files import Files
 from fleetgauge.sources.stored import AppendTable, Delivery, SnapshotTable
-from fleetgauge.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from fleetgauge.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tests.support import at, frame, request, rows
 
 
@@ -23,6 +25,16 @@ def test_an_append_table_takes_each_delivery_once(spark, tmp_path):
     assert rows(table.read()) == [(0,), (0,), (1,)]
 
 
+def test_a_table_lists_its_commits_once_and_still_sees_new_ones(spark, tmp_path, monkeypatch):
+    writer, reader = AppendTable(spark, str(tmp_path)), AppendTable(spark, str(tmp_path))
+    writer.append(spark.range(1))
+    assert rows(reader.read()) == [(0,)]
+    monkeypatch.delattr(Files, "last_name")
+    for number in (1, 2):
+        writer.append(spark.range(number, number + 1), Delivery("a", number))
+    assert reader.has(Delivery("a", 2)) and rows(reader.read_last_commit()) == [(2,)]
+
+
 def test_a_failed_write_leaves_no_trace_for_readers(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.append(spark.range(1))
@@ -79,7 +91,7 @@ def test_a_folder_topic_keeps_keys_together_and_offsets_rising(spark, tmp_path):
 
 
 def test_broker_topics_are_read_from_the_start_as_messages(spark):
-    topic = open_topic(spark, "agent_events", "broker:9092")
+    topic = Settings(kafka_broker="broker:9092").event_topic(spark)
     assert topic == KafkaTopic(spark, "broker:9092", "agent_events")
     assert topic.source_options()["startingOffsets"] == "earliest"
     assert topic.source_options()["subscribe"] == topic.sink_options()["topic"] == "agent_events"
@@ -120,6 +132,16 @@ def test_upserts_insert_rename_keep_and_reject(spark, dimension, caplog):
     assert "rejected 1 update(s) for name_too_long, first update 5" in caplog.text
 
 
+@pytest.mark.parametrize("dimension", ["database"], indirect=True)
+def test_a_failed_upsert_leaves_no_staging_table(spark, dimension):
+    dimension.upsert(frame(spark, [(1, "Kept")], AGENT_TYPES))
+    with pytest.raises(Exception, match="duplicate key"):
+        dimension.upsert(frame(spark, [(1, "Lost"), (2, "Twice"), (2, "Twice")], AGENT_TYPES))
+    tables = spark.read.jdbc(dimension.url, "sys.systables", properties=dimension.properties)
+    assert rows(tables.where("tabletype = 'T'"), "tablename") == [("AGENT_TYPES",)]
+    assert rows(dimension.read()) == [(1, "Kept")]
+
+
 @pytest.mark.parametrize(
     "types, rule",
     [

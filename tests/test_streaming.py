@@ -4,22 +4,26 @@ import json
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetgauge.operators.archive import EventArchive
 from fleetgauge.operators.corrections import CorrectableMetrics
 from fleetgauge.operators.encoding import request_messages
 from fleetgauge.plans import streams
+from fleetgauge.plans.metrics import merge_late_corrections
 from fleetgauge.schemas import AGENT_TYPES, REQUESTS
 from fleetgauge.settings import Settings
 from fleetgauge.sources.dimension import FileDimension
 from fleetgauge.sources.stored import AppendTable, SnapshotTable
-from fleetgauge.streaming import routing
+from fleetgauge.sources.topics import Console
+from fleetgauge.streaming import progress
 from fleetgauge.streaming.metrics_job import metrics_table, start_metrics_job
-from fleetgauge.streaming.partition_watermarks import start_partition_aware_job
 from fleetgauge.streaming.runner import Runner
 from fleetgauge.streaming.serving import start_current_values
+from fleetgauge.streaming.windows import start_sliding_metrics
 from tests.awkward_data import awkward_tables
 from tests.support import (
     GrowingDataset,
@@ -31,6 +35,7 @@ from tests.support import (
     metric_json,
     request,
     rows,
+    write_dataset,
 )
 
 
@@ -97,17 +102,16 @@ def test_windows_close_once_and_stay_closed_across_restarts(spark, data, setting
     assert payloads(spark, settings, settings.echo_to) == records
 
 
-@pytest.mark.parametrize("start", [start_metrics_job, start_partition_aware_job])
-@pytest.mark.parametrize("outputs_written", [1, 3])
+@pytest.mark.parametrize("outputs_written", [1, 2, 3])
 def test_a_crash_between_outputs_loses_and_doubles_nothing(
-    spark, data, settings, monkeypatch, start, outputs_written
+    spark, data, settings, monkeypatch, outputs_written
 ):
     data.add("event_messages", in_order([event_json(1, 0), event_json(1, 200)]))
     crash_after(monkeypatch, AppendTable, "append", outputs_written)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
-        start(spark, settings).awaitTermination()
+        start_metrics_job(spark, settings).awaitTermination()
     data.add("event_messages", in_order([event_json(1, 201), event_json(1, 400)], 2))
-    start(spark, settings).awaitTermination()
+    start_metrics_job(spark, settings).awaitTermination()
 
     assert emitted(spark, settings) == [(at(0), "A", 1), (at(180), "A", 2)]
     for address in (settings.topic_out, settings.echo_to):
@@ -139,28 +143,117 @@ def test_windows_of_any_length_are_aligned_to_the_epoch(spark, data, settings):
     assert emitted(spark, settings) == [(at(-(at(0).timestamp() % 660)), "A", 1)]
 
 
-def deliver_by_partition(spark, data, settings, *messages):
-    """Each message is a partition, an arrival and an event time."""
-    sent = [(part, now, at(now), None, event_json(1, time)) for part, now, time in messages]
-    data.add("event_messages", sent)
-    start_partition_aware_job(spark, settings).awaitTermination()
-    return emitted(spark, settings)
+def test_windows_close_while_a_partition_is_silent_and_wait_for_one_that_lags(spark, data, tmp_path):
+    def deliver(*messages):
+        """Each message is a partition and an event time."""
+        sent = [(part, time, at(time), None, event_json(1, time)) for part, time in messages]
+        data.add("event_messages", sent)
+        windows = streams.stream_live_idle_partitions(spark, data.folder, f"{tmp_path}/out")
+        return rows(windows, "window_start", "event_count")
+
+    assert deliver((0, 400), (1, 10)) == []
+    assert deliver((0, 509), (1, 20)) == []
+    assert deliver((0, 510), (1, 30)) == [(at(0), 3)]
+    assert deliver((0, 870)) == [(at(0), 3), (at(360), 1)]
+
+
+def test_a_replay_shows_what_a_lag_allowance_saves(spark, tmp_path):
+    sent = [(1, 0, 400), (1, 1, 10), (2, 1, 20), (2, 0, 410), (3, 1, 30), (3, 0, 510)]
+    deliveries = [
+        (part, time, at(time), None, event_json(1, time), number, at(400 + 60 * number))
+        for number, part, time in sent
+    ]
+    folder = write_dataset(tmp_path, agent_types=[(1, "A")], event_deliveries=deliveries)
+    for lag_seconds, counted in ((0, 1), (360, 3)):
+        windows = streams.replay_recorded_deliveries(spark, folder, lag_seconds)
+        first = rows(windows, "window_start", "event_count", "lost_events")[0]
+        assert first == (at(0), counted, 3 - counted)
+
+
+def test_progress_does_not_depend_on_stops_and_a_new_group_starts_over(
+    spark, awkward, tmp_path, monkeypatch
+):
+    data, messages = GrowingDataset(spark, tmp_path / "data"), awkward_tables()["event_deliveries"]
+    follow = partial(streams.stream_consumer_progress, spark, data.folder, f"{tmp_path}/out")
+    for numbers in ([1], [], [3, 5], [7]):
+        data.add("event_deliveries", [message for message in messages if message[5] in numbers])
+        if 3 in numbers:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                crash_after(patch, AppendTable, "append")
+                follow()
+        log = follow()
+    assert_equals_plain_sql(log, "stream_consumer_progress", awkward)
+    assert rows(follow(group="a/b")) == [("a/b", *row[1:]) for row in rows(log)]
+
+
+def test_a_live_topics_deliveries_are_its_micro_batches(spark, data, tmp_path):
+    for first_offset in (0, 5):
+        data.add("event_messages", in_order(["a", None], first_offset))
+        runner, messages = Runner(f"{tmp_path}/checkpoint"), data.stream("event_messages")
+        progress.start_progress_log(messages, f"{tmp_path}/out", runner, "g").awaitTermination()
+    log = progress.progress_log(spark, f"{tmp_path}/out", "g").read()
+    assert rows(log.drop("lag_seconds")) == [("g", 1, 0, 2, 2, 2), ("g", 2, 0, 2, 4, 7)]
+
+
+def test_another_pair_travels_from_the_publisher_to_the_records(spark, data, settings, tmp_path):
+    pairs = (-1, 1), (4, 2), (9, 0)
+    requests = [request(1, 0, None, None, tokens=tokens, cost=cost) for tokens, cost in pairs]
+    data.add("agent_requests", [*requests, request(1, 150)])
+    streams.stream_metric_pair(spark, data.folder, f"{tmp_path}/pair")
+    events = payloads(spark, settings, f"{tmp_path}/pair/event_topic")
+    assert {tuple(it) for it in events} == {("type_id", "event_time", "cost_milli", "output_tokens")}
+    assert payloads(spark, settings, f"{tmp_path}/pair/metrics_topic") == [
+        {"time": "09:00", "type_name": "A", "avg_cost_milli": 1.5, "median_output_tokens": 1.5}
+    ]
+
+
+def test_the_whole_system_takes_in_new_requests(spark, data, tmp_path):
+    def run(*requests):
+        if requests:
+            data.add("agent_requests", requests)
+        latest = streams.end_to_end_latest_values(spark, data.folder, f"{tmp_path}/out")
+        return rows(latest, "time_label", "avg_latency_ms")
+
+    data.add("agent_type_updates", [])
+    assert run(request(1, 0, 10), request(1, 180, 20)) == [("09:00", 10.0)]
+    assert run(request(1, 190, 40), request(1, 360, 50)) == run() == [("09:03", 30.0)]
+    assert spark.read.parquet(f"{tmp_path}/out/event_topic").count() == 4
+
+
+def test_corrections_take_in_each_new_load_once(spark, data, tmp_path):
+    def merge(new_from, *requests):
+        if requests:
+            data.add("agent_requests", requests)
+        table = merge_late_corrections(spark, data.folder, f"{tmp_path}/out", at(new_from))
+        return rows(table, "window_start", "event_count", "status")
+
+    assert merge(60, request(1, 0), request(1, 60)) == [(at(0), 1, "kept"), (at(60), 1, "inserted")]
+    corrected = [(at(0), 2, "corrected"), (at(60), 1, "kept"), (at(120), 1, "inserted")]
+    assert merge(100, request(1, 5, received=110), request(1, 120)) == corrected
+    assert merge(100) == corrected
+
+
+@pytest.mark.parametrize("change", ["checkpoint_dir", "window_minutes", "consumer_group"])
+def test_the_main_job_refuses_outputs_of_another_setup(spark, data, settings, tmp_path, change):
+    data.add("event_messages", in_order([event_json(1, 0), event_json(1, 400)]))
+    start_metrics_job(spark, settings).awaitTermination()
+    other = replace(settings, **{change: 2 if change == "window_minutes" else f"{tmp_path}/other"})
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start_metrics_job(spark, other).awaitTermination()
+    assert len(emitted(spark, settings)) == len(payloads(spark, settings, settings.topic_out)) == 1
 
 
-def test_a_lagging_producer_is_awaited_until_it_falls_idle(spark, data, settings):
-    deliver = partial(deliver_by_partition, spark, data, settings)
-    assert deliver((0, 300, 300), (1, 300, 10)) == []
-    assert deliver((0, 306, 306), (1, 301, 20)) == []
-    assert deliver((0, 307, 307)) == [(at(0), "A", 2)]
-    assert deliver((0, 308, 308), (1, 308, 30), (1, 309, 200)) == [(at(0), "A", 2)]
-    assert deliver((0, 400, 400)) == [(at(0), "A", 2), (at(180), "A", 1)]
+def test_a_job_needs_a_lasting_checkpoint_folder():
+    with pytest.raises(ValueError, match="CHECKPOINT_DIR"):
+        Runner.for_job(SimpleNamespace(conf={}), Settings(), "metrics")
 
 
-def test_a_partition_that_is_read_late_is_not_taken_for_idle(spark, data, settings):
-    deliver = partial(deliver_by_partition, spark, data, settings)
-    assert deliver((0, 100, 100), (1, 10, 10)) == []
-    assert deliver((0, 300, 300), (1, 20, 20)) == []
-    assert deliver((0, 320, 320), (1, 30, 30), (1, 160, 160)) == [(at(0), "A", 3)]
+def test_a_failing_console_holds_up_no_stored_output(spark, data, settings, monkeypatch):
+    data.add("event_messages", in_order([event_json(1, 0), event_json(1, 200)]))
+    crash_after(monkeypatch, Console, "publish")
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        start_metrics_job(spark, replace(settings, echo_to="console")).awaitTermination()
+    assert len(emitted(spark, settings)) == len(payloads(spark, settings, settings.topic_out)) == 1
 
 
 def test_an_alert_comes_when_its_third_minute_closes_and_only_once(spark, data, tmp_path):
@@ -237,7 +330,7 @@ def test_results_do_not_depend_on_cuts_or_crashes(
 
 def test_dead_letters_are_the_rejected_messages_unchanged(spark, awkward, tmp_path):
     streams.stream_event_archive(spark, awkward, str(tmp_path))
-    dead_letters = routing.dead_letter_table(spark, f"{tmp_path}/table").read()
+    dead_letters = EventArchive(spark, f"{tmp_path}/table").dead_letters()
     assert_equals_plain_sql(dead_letters.drop("broker_ts"), "quarantine_events", awkward)
 
 
@@ -248,12 +341,17 @@ def test_history_is_trimmed_after_each_delivery(spark, data, tmp_path):
     assert rows(history, "recency", "offset_no") == [(1, 6), (2, 4), (3, 2)]
 
 
-def test_a_table_refuses_a_stream_that_lost_its_checkpoint(data, tmp_path):
+@pytest.mark.parametrize("job", ["current values", "sliding"])
+def test_a_table_refuses_a_stream_that_lost_its_checkpoint(data, tmp_path, job):
     data.add("metric_messages", in_order([metric_json("09:00", "A")]))
+    data.add("agent_requests", [request(1, 0), request(1, 200)])
 
     def run(checkpoint):
-        messages, runner = data.stream("metric_messages"), Runner(f"{tmp_path}/{checkpoint}")
-        start_current_values(messages, f"{tmp_path}/out", runner).awaitTermination()
+        start = partial(start_current_values, data.stream("metric_messages"))
+        if job == "sliding":
+            requests, types = data.stream("agent_requests"), data.read("agent_types")
+            start = partial(start_sliding_metrics, requests, types)
+        start(f"{tmp_path}/out", Runner(f"{tmp_path}/{checkpoint}")).awaitTermination()
 
     run("first")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
