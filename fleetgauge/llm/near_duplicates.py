@@ -4,9 +4,11 @@
 2. The others fall into one bucket per band. Pairs are never listed. Instead, documents that share
    buckets are dealt into chunks of bounded size, and a task compares the full sets of one chunk.
    Each chunk also gets a member of its largest buckets, which ties a huge group's chunks together.
-3. Only buckets that still span several groups and chunks are compared across chunks.
+3. Only buckets that still span several groups and chunks are compared across chunks, and only where
+   the sizes allow a link. A crowd of lookalikes, such as pages of one template, is thinned out by
+   counting each member's shingles that no other has.
 
-So every pair that shares a bucket is either verified or already connected, and no bucket is capped.
+So every pair that shares a bucket is verified, ruled out or already connected. No bucket is capped.
 """
 
 import hashlib
@@ -28,6 +30,8 @@ from fleetgauge.sources.workspace import checkpointed, staged
 CHUNK_SHINGLES = 1 << 18
 # What a document weighs in a chunk besides its shingles.
 _DOCUMENT_WEIGHT = 64
+# From so many chunks in a bucket on, counting shingles costs less than pairing the chunks up.
+_CROWD_CHUNKS = 16
 
 
 def near_duplicate_groups(
@@ -66,8 +70,11 @@ def near_duplicate_groups(
     placed = homes.join(roots.toDF("id", "root"), "id", "left")
     placed = placed.withColumn("component", F.coalesce("root", "id"))
     unsettled = checkpointed(_unsettled(members.select("bucket", "id").join(placed, "id")))
-    if not unsettled.isEmpty():
-        links = staged(_verify(_seats_across_chunks(unsettled, chunk_shingles), sets, percent))
+    if heaviest := unsettled.agg(F.max("bucket_weight")).first()[0]:
+        if heaviest > _CROWD_CHUNKS * chunk_shingles:
+            unsettled = checkpointed(_with_private_shingles(unsettled, sets))
+        seats = _seats_across_chunks(unsettled, chunk_shingles, percent)
+        links = staged(_verify(seats, sets, percent))
         if not links.isEmpty():
             roots = smallest_connected(roots.union(links))
 
@@ -154,13 +161,28 @@ def _seats_within_chunks(homes: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that may hold a pair which is neither compared nor connected."""
     spans_chunks, spans_components = (F.min(name) != F.max(name) for name in ("chunk", "component"))
-    is_open = (spans_chunks & spans_components).alias("is_open")
-    rows = with_group_values(members, "bucket", is_open, spread_by="id", having=F.col("is_open"))
-    return rows.select("bucket", "id", "family", "component", "weight")
+    facts = (spans_chunks & spans_components).alias("is_open"), F.sum("weight").alias("bucket_weight")
+    rows = with_group_values(members, "bucket", *facts, spread_by="id", having=F.col("is_open"))
+    private = F.lit(0).alias("private")
+    return rows.select("bucket", "bucket_weight", "id", "family", "component", "weight", private)
+
+
+def _with_private_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Count as ``private`` the shingles of each member that no other member has."""
+    holders = sets.join(members.select("id").distinct(), "id").withColumn("set", F.xxhash64("shingles"))
+    sole_holders = (
+        holders.select("set", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("set").alias("set"), F.count("*").alias("holders"))
+        .where("holders = 1")
+    )
+    counted = holders.select("id", "set").join(sole_holders.groupBy("set").count(), "set", "left")
+    private = counted.groupBy("id").agg(F.min(F.zeroifnull("count")).alias("private"))
+    return members.drop("private").join(private, "id")
 
 
-def _seats_across_chunks(members: DataFrame, limit: int) -> DataFrame:
-    """Seat each document with every chunk in which it has a bucket mate from another component.
+def _seats_across_chunks(members: DataFrame, limit: int, percent: int) -> DataFrame:
+    """Seat each document with every chunk in which a bucket mate from another component may fit it.
 
     Large components get chunks of their own here, so that their members never meet again.
     """
@@ -169,14 +191,21 @@ def _seats_across_chunks(members: DataFrame, limit: int) -> DataFrame:
     docs = with_group_values(docs, "component", is_large, spread_by="id")
     together = F.xxhash64("family", F.when(F.col("is_large"), F.col("component")))
     chunked = members.join(_in_chunks(docs, together, limit).select("id", "chunk"), "id")
-    chunked = checkpointed(chunked)
+    # A link needs (100 + percent) * common >= percent * (size + other size). No private one is common.
+    size = F.col("weight") - _DOCUMENT_WEIGHT
+    room = (100 + percent) * (size - F.col("private")) - percent * size
+    chunked = checkpointed(chunked.withColumns({"need": percent * size, "room": room}))
     others = chunked.groupBy("bucket", F.col("chunk").alias("other")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.min("need").alias("least_need"),
+        F.max("room").alias("most_room"),
     )
     tile = F.xxhash64(F.least("chunk", "other"), F.greatest("chunk", "other"))
     return (
         chunked.join(others, "bucket")
         .where("component != low OR component != high")
+        .where("need <= most_room AND least_need <= room")
         .select(tile.alias("tile"), "id", "component")
         .distinct()
     )

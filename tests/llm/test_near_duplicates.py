@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetgauge.llm import arrays, queries, superminhash
+from fleetgauge.llm import arrays, near_duplicates, queries, superminhash
 from fleetgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fleetgauge.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, read_rows, words_of
@@ -51,6 +51,19 @@ def test_no_link_is_lost_when_groups_outgrow_their_chunks(spark, chunk_shingles)
     assert sorted(found.collect()) == by_all_pairs(dict(zip(ids, texts)), 2)
 
 
+def test_pages_of_one_template_are_not_all_paired_up(spark, monkeypatch):
+    def counting(seats, *others):
+        seated.append(seats.count())
+        return verify(seats, *others)
+
+    seated, verify = [], near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    pages = [f"{prose(1, 100)} {edited('x ' * 20, seed, 20)}" for seed in range(400)]
+    found = near_duplicate_groups(documents(spark, pages), chunk_shingles=1000)
+    assert found.where("kept").count() == len(pages)
+    assert len(seated) == 2 and sum(seated) <= 2 * len(pages)
+
+
 def test_odd_short_and_long_texts_and_the_threshold_itself(spark):
     long = prose(5, 120_000)
     at_threshold = ["a b c d e f g h i", "a b c d e f g h"]
