@@ -18,8 +18,8 @@ UNKNOWN_LICENSE = "UNKNOWN"
 
 # The identifiers of sentences that are not known: with legal wording, and without.
 _LEGAL, _OTHER = "Unknown", "Other"
-# A single line break ends no sentence, because notices are wrapped. An empty comment line does.
-_SENTENCE_END = r"""[.!?]["')]?\s|\n[ \t\r#*/]*+\n"""
+# Neither "v." nor a single line break ends a sentence, as notices are wrapped. An empty comment line does.
+_SENTENCE_END = r"""[.!?](?<!\b(?i:v|ver)\.)["')]?\s|\n[ \t\r#*/]*+\n"""
 
 
 def scan_licenses(
