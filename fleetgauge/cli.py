@@ -18,7 +18,7 @@ from fleetgauge.operators.archive import TARGET_FILE_BYTES, EventArchive
 from fleetgauge.operators.encoding import request_messages
 from fleetgauge.operators.validation import valid, valid_events
 from fleetgauge.plans.catalog import named_queries
-from fleetgauge.schemas import AGENT_TYPES, ARRIVAL_ORDER, REQUESTS, TYPE_UPDATES
+from fleetgauge.schemas import AGENT_TYPES, ARRIVAL_ORDER, LATENCY_AND_CALLS, REQUESTS, TYPE_UPDATES
 from fleetgauge.settings import Settings
 from fleetgauge.sources.dataset import Dataset, read_file, stream_parquet, with_file_position
 from fleetgauge.sources.stored import Delivery
@@ -37,6 +37,7 @@ _WINDOW_JOBS = {
 }
 _OTHER_JOBS = ("updating", "renaming", "archive", "late-events", "progress")
 _DASHBOARD_JOBS = ("history", "current-values")
+_FIXED_PAIR_COMMANDS = ("stream", "redrive", "dashboard")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -51,6 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = Settings.from_env()
     except ValueError as error:
         parser.error(str(error))
+    if options.command in _FIXED_PAIR_COMMANDS and settings.pair != LATENCY_AND_CALLS:
+        parser.error(f"{options.command} works only with the default AVERAGED_FIELD and MEDIAN_FIELD")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = _session(settings)
     options.run(spark, settings, options)
@@ -167,7 +170,9 @@ def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespa
     """Rebuild the metrics of all of TOPIC_IN, late events included, as a table by date."""
     messages = settings.event_topic(spark).read()
     types = snapshot_types(settings.dimension(spark))
-    jobs.backfill(messages, types, options.output, settings.window_minutes, settings.label_zone)
+    jobs.backfill(
+        messages, types, options.output, settings.window_minutes, settings.label_zone, settings.pair
+    )
 
 
 def _run(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:

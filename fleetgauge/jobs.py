@@ -11,7 +11,7 @@ from fleetgauge.operators import dashboard, type_changes
 from fleetgauge.operators.encoding import request_messages
 from fleetgauge.operators.metrics import name_windows, window_metrics
 from fleetgauge.operators.validation import screen_messages, valid_events
-from fleetgauge.schemas import MESSAGE_KEY, METRIC_COLUMNS, WINDOW_KEY
+from fleetgauge.schemas import LATENCY_AND_CALLS, MESSAGE_KEY, WINDOW_KEY, MetricPair
 from fleetgauge.settings import Settings
 from fleetgauge.sources.dataset import Dataset
 from fleetgauge.sources.dimension import Dimension
@@ -25,16 +25,21 @@ log = logging.getLogger(__name__)
 
 
 def backfill(
-    messages: DataFrame, types: DataFrame, output: str, minutes: int = 1, zone: str = "UTC"
+    messages: DataFrame,
+    types: DataFrame,
+    output: str,
+    minutes: int = 1,
+    zone: str = "UTC",
+    pair: MetricPair = LATENCY_AND_CALLS,
 ) -> DataFrame:
     """Replace the table at ``output`` with the metrics of all messages, partitioned by date."""
-    windows = name_windows(window_metrics(valid_events(messages), minutes), types).select(
+    windows = name_windows(window_metrics(valid_events(messages, pair), minutes, pair), types).select(
         *WINDOW_KEY,
         "type_name",
         utc_date("window_start").alias("event_date"),
         time_label("window_start", zone).alias("time_label"),
         "event_count",
-        *METRIC_COLUMNS,
+        *pair.metrics,
     )
     table = SnapshotTable(messages.sparkSession, output, partition_by="event_date")
     table.replace(windows)
