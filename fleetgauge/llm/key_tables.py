@@ -23,7 +23,8 @@ from fleetgauge.sources.workspace import shuffle_partitions
 
 BLOCK_BYTES = 16 << 20
 _ROW_BYTES = 64
-_COUNTED_KEYS = 1 << 21
+# A task sends its counts when it has so many keys, and merges them whenever so many have come in.
+_COUNTED_KEYS, _MERGED_KEYS = 1 << 20, 1 << 19
 
 # Gives the 64-bit keys in some texts, and the offsets of the documents among them.
 KeyFinder = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
@@ -63,18 +64,19 @@ def count_keys(
     """Every ``key`` of the corpus, with its ``count`` in the documents where ``counted`` holds."""
 
     def count_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        tally = _Tally()
         for run, texts in runs(batches):
             keys, offsets = find_keys(texts)
-            parts.append(_totals(keys, np.repeat(run["weight"].to_numpy(), np.diff(offsets))))
-            if sum(len(keys) for keys, _ in parts) > _COUNTED_KEYS:
-                yield packed(parts)
-                parts = []
-        if parts:
-            yield packed(parts)
-
-    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, counts = _totals(*map(np.concatenate, zip(*parts)))
+            is_counted = np.repeat(run["counted"].to_numpy(zero_copy_only=False), np.diff(offsets))
+            tally.add(*_distinct(keys[is_counted]))
+            others, counts = _distinct(keys[~is_counted])
+            tally.add(others, np.zeros_like(counts))
+            if tally.distinct_keys > _COUNTED_KEYS:
+                yield packed(*tally.totals())
+                tally = _Tally()
+        yield packed(*tally.totals())
+
+    def packed(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         order, shards, offsets = _by_shard(keys, layout.shards)
         lists = (arrays.to_lists(values[order], offsets) for values in (keys, counts))
         return pa.record_batch([shards, *lists], ["shard", "keys", "counts"])
@@ -84,7 +86,7 @@ def count_keys(
         return pa.table(list(totals), ["key", "count"])
 
     return (
-        docs.select(F.when(counted, 1.0).otherwise(0.0).alias("weight"), utf8(text))
+        docs.select(F.coalesce(counted, F.lit(False)).alias("counted"), utf8(text))
         .mapInArrow(count_in_task, "shard bigint, keys array<bigint>, counts array<bigint>")
         .groupBy("shard")
         .applyInArrow(count_in_shard, "key bigint, count bigint")
@@ -107,7 +109,7 @@ def sum_by_document(
     def ask(texts: pa.Table) -> pa.Table:
         requests = []
         for table_no, (find_keys, _) in enumerate(readers):
-            keys, _ = _block_keys([keys for keys, _, _ in _coded_runs(texts, find_keys)])
+            keys = _block_keys(texts, find_keys)
             order, shards, offsets = _by_shard(keys, layout.shards)
             tags = (np.full(len(shards), tag) for tag in (texts["block"][0].as_py(), table_no))
             columns = [*tags, shards, arrays.to_lists(keys[order], offsets)]
@@ -137,16 +139,68 @@ def sum_by_document(
     return sums.select("kept.*", *names)
 
 
+class _Tally:
+    """Counts by key. They come in sorted parts, which are merged before they take much room."""
+
+    def __init__(self):
+        self._parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+
+    @property
+    def distinct_keys(self) -> int:
+        return len(self._parts[0][0])
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self._parts.append((keys, counts))
+        if sum(len(keys) for keys, _ in self._parts[1:]) > _MERGED_KEYS:
+            self._parts = [self.totals()]
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        return _totals(*map(np.concatenate, zip(*self._parts)))
+
+
+class _KeyIndex:
+    """A hash table of distinct keys. It lists them slot by slot, at the places that ``order`` gives."""
+
+    def __init__(self, keys: np.ndarray):
+        self._bits = len(keys).bit_length() + 1
+        slots = self._slots(keys)
+        self.order = np.argsort(slots)
+        self._keys = keys[self.order]
+        self._firsts = np.zeros(1 << self._bits, np.int32)
+        firsts = np.flatnonzero(arrays.run_starts(slots[self.order]))
+        self._firsts[slots[self.order[firsts]]] = firsts
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is listed. All of them must be in the table."""
+        places = self._firsts.take(self._slots(keys)).astype(np.intp)
+        missed = np.flatnonzero(self._keys.take(places) != keys)
+        while len(missed):
+            places[missed] += 1
+            missed = missed[self._keys.take(places[missed]) != keys[missed]]
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * arrays.GOLDEN >> (64 - self._bits)).view(np.int64)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and their counts."""
+    keys = np.sort(keys)
+    firsts = np.flatnonzero(arrays.run_starts(keys))
+    return keys[firsts], np.diff(firsts, append=len(keys))
+
+
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = arrays.factorize(keys)
-    return distinct, np.bincount(places, counts, len(distinct)).astype(np.int64)
+    # The stable sort merges stretches that are sorted already.
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(arrays.run_starts(keys[order]))
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts keys by shard and key, the shards in use and their offsets."""
+    """The stable order that sorts keys by shard, the shards in use and their offsets."""
     owners = (arrays.scramble(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-    by_key = np.argsort(keys)
-    order = by_key[np.argsort(owners[by_key], kind="stable")]
+    order = np.argsort(owners, kind="stable")
     firsts = np.flatnonzero(arrays.run_starts(owners[order]))
     return order, owners[order[firsts]].astype(np.int64), np.append(firsts, len(keys))
 
@@ -172,32 +226,31 @@ def _answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
     return requests.drop_columns("keys").append_column("values", answers)
 
 
-def _coded_runs(texts: pa.Table, find_keys: KeyFinder) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per run of a block: its distinct keys, each occurrence's place among them, and offsets."""
+def _block_keys(texts: pa.Table, find_keys: KeyFinder) -> np.ndarray:
+    """A block's distinct keys. They are sorted, so any order of its rows gives the same request."""
+    parts = [np.zeros(0, np.int64)]
     for _, run in runs(texts.to_batches()):
-        keys, offsets = find_keys(run)
-        yield *arrays.factorize(keys), offsets
+        parts.append(find_keys(run)[0])
+        if sum(map(len, parts[1:])) > max(2 * len(parts[0]), _MERGED_KEYS):
+            parts = [_union(parts)]
+    return _union(parts)
 
 
-def _block_keys(run_keys: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A block's distinct keys, and the places of each run's keys among them."""
-    keys, places = arrays.factorize(np.concatenate(run_keys))
-    return keys, np.split(places, np.cumsum([len(part) for part in run_keys[:-1]], dtype=int))
+def _union(parts: list[np.ndarray]) -> np.ndarray:
+    keys = np.concatenate(parts)
+    keys.sort()
+    return keys[arrays.run_starts(keys)]
 
 
 def _block_sums(
     texts: pa.Table, find_keys: KeyFinder, terms: list[Callable], answers: np.ndarray, shards: int
 ) -> Iterator[np.ndarray]:
     """Each term's sums by document. ``answers`` are in the order in which the block asked."""
-    coded = list(_coded_runs(texts, find_keys))
-    keys, run_places = _block_keys([keys for keys, _, _ in coded])
-    values = np.empty(len(keys))
-    values[_by_shard(keys, shards)[0]] = answers
-    for term in terms:
-        by_key = term(values)
-        yield np.concatenate(
-            [
-                arrays.row_sums(by_key.take(places).take(codes), offsets)
-                for places, (_, codes, offsets) in zip(run_places, coded)
-            ]
-        )
+    asked = _block_keys(texts, find_keys)
+    index = _KeyIndex(asked[_by_shard(asked, shards)[0]])
+    values, sums = [term(answers[index.order]) for term in terms], []
+    for _, run in runs(texts.to_batches()):
+        keys, offsets = find_keys(run)
+        places = index.places(keys)
+        sums.append([arrays.row_sums(by_place.take(places), offsets) for by_place in values])
+    return map(np.concatenate, zip(*sums))

@@ -52,7 +52,7 @@ def score_documents(
         "n_known": np.sign,
         "base_score": lambda counts: np.log10((counts + 0.5) / mass),
     }
-    lengths = code_lengths(grams, depth, layout.shards)
+    lengths = staged(code_lengths(grams, depth, layout.shards))
     lookups = [
         Lookup(_tokens, words.toDF("key", "value"), word_terms),
         Lookup(find_grams, lengths.toDF("key", "value"), {"bits": np.asarray}),
