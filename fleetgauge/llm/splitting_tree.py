@@ -16,7 +16,8 @@ from fleetgauge.llm import arrays
 # NumPy draws from urns of under a billion items.
 MAX_BLOCKS = 10**9 - 1
 
-_FEISTEL_ROUNDS = 4
+# The usual four rounds leave the permutations of a few blocks far from uniform.
+_FEISTEL_ROUNDS = 8
 
 
 def deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:

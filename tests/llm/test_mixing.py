@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetgauge.llm import queries
+from fleetgauge.llm import arrays, queries
 from fleetgauge.llm.mixing import mix_sources, source_targets
 from fleetgauge.llm.splitting_tree import deal_blocks, permuted, shard_share
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, read_rows, words_of
@@ -42,7 +42,7 @@ def test_the_corpus_is_mixed_to_its_targets(spark, recording):
 
 def test_odd_texts_a_hot_source_and_capped_ones(spark):
     texts = [*ODD_TEXTS, prose(0, 100_000), *(prose(seed, 20) for seed in range(60))]
-    sources = ["empty"] * 3 + [None, "Z", "é", "😀", "￿"] + ["hot"] * 62
+    sources = ["empty"] * 3 + [None, "Z", "é", "😀", "￿"] + ["hot"] * 61
     mix = mix_sources(documents(spark, texts, source=sources), queries.rotating_weights, cut_last=True)
     assert_meets_targets(sorted(mix.usage().collect()), texts)
 
@@ -104,3 +104,9 @@ def test_permutations_reach_every_number_once(limit):
     shuffled = permuted(numbers, np.full(limit, limit), np.full(limit, 5, np.uint64))
     assert sorted(shuffled) == numbers.tolist()
     assert limit < 16 or np.mean(shuffled == numbers) < 0.3
+
+
+def test_every_order_of_a_few_blocks_is_about_as_likely():
+    keys = np.repeat(arrays.scramble(np.arange(60_000, dtype=np.uint64)), 5)
+    orders = permuted(np.tile(np.arange(5), 60_000), np.full(len(keys), 5), keys).reshape(-1, 5)
+    assert list(Counter(map(bytes, orders)).values()) == pytest.approx([500] * 120, abs=100)
