@@ -57,7 +57,8 @@ def shard_share(
 def permuted(numbers: np.ndarray, limits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Each number under the keyed permutation of the numbers below its limit, without storing it.
 
-    This is a Feistel network on the next even number of bits, repeated until the result fits.
+    This is a Feistel network on the next even number of bits, repeated until the result fits. Its
+    rounds add, because exclusive or would give only the even permutations.
     """
     values, limits = numbers.astype(np.uint64), limits.astype(np.uint64)
     half_bits = ((np.frexp(limits)[1] + 1) // 2).astype(np.uint64)
@@ -68,7 +69,7 @@ def permuted(numbers: np.ndarray, limits: np.ndarray, keys: np.ndarray) -> np.nd
         left, right = values[todo] >> bits, values[todo] & mask
         for round_no in range(_FEISTEL_ROUNDS):
             noise = arrays.scramble(keys[todo] + (right * _FEISTEL_ROUNDS + round_no) * arrays.GOLDEN)
-            left, right = right, left ^ (noise & mask)
+            left, right = right, (left + noise) & mask
         values[todo] = left << bits | right
         todo = todo[values[todo] >= limits[todo]]
     return values.view(np.int64)
