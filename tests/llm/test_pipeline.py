@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from fleetgauge.llm.queries import read_table
 from fleetgauge.sources.workspace import staged
@@ -66,6 +68,23 @@ def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, tmp_path):
     assert len(encoded) == len(mixed) > 0
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [3, 3, None]),
+        ("quality", [1, 2, 3, 3, None]),
+        ("near_dedup", [1, 2, 3]),
+        ("source_mix", [3]),
+        ("bpe", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_copes_with_rows_that_the_ones_before_would_drop(spark, tmp_path, name, kept):
+    texts, ids = [None, "", "twice", "twice", "no id"], [1, 2, 3, 3, None]
+    docs = documents(spark, texts, ids, lang=[None, None, "aa", "aa", None], source=[None] * 5)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_dataset(spark, tmp_path, docs, []))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     folder = write_dataset(spark, tmp_path, documents(spark, [], lang=[], source=[]), [])
     assert corpus_pipeline.run(spark, folder).collect() == []
