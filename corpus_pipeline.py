@@ -1,9 +1,8 @@
 """From raw documents to a clean, deduplicated, mixed and tokenised training corpus.
 
 Each stage takes a session, the documents that the stage before it kept and the dataset's folder.
-All but the last return the columns that they were given, extra ones included. Null and empty texts
-go in the first stage; rows without an id and repeats of an id go in the third. An empty table passes
-through all of them.
+All but the last return the columns that they were given, extra ones of any name included. Every
+stage reads whole texts of any length, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,36 +20,48 @@ LANGUAGE_THRESHOLD = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter, or no language that is more likely than not.
+    """Drop texts that are null or have no letter, and those whose likeliest language is under 50%.
 
     The languages are learned from the rows that have a ``lang``. Without any, nothing is kept.
+    Repeated rows stay or go together, and nulls in other columns do not matter.
     """
     scored = train_language_identifier(docs).predict(docs, keep=[F.struct("*").alias("row")])
     return scored.where(F.col("score") >= LANGUAGE_THRESHOLD).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on ``labels``, takes for junk. Without labels all is kept."""
+    """Drop what a classifier, trained on ``labels``, takes for junk. Without labels all is kept.
+
+    A null text is judged as an empty one, and a score right at the threshold stays. Repeated rows
+    stay or go together, and nulls in other columns do not matter.
+    """
     model = train_quality_classifier(docs, queries.read_table(spark, sf_dir, "labels"))
     scored = model.score(docs, keep=[F.struct("*").alias("row")])
     return scored.where(F.col("score") >= queries.QUALITY_THRESHOLD).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by sharing 80% of their five-word shingles, keep the least id."""
+    """Of documents connected by sharing 80% of their five-word shingles, keep the least id.
+
+    Null and empty texts are like no other and stay. Rows without an id go, and so do repeats of an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw whole documents, up to three times each, so that the sources weigh 5, 2, 1 in turn.
 
-    A null source is one more source, the last. Copies keep their ``doc_id``.
+    A null source is one more source, the last. Copies keep their ``doc_id``. Texts without words and
+    rows without an id are never drawn, and repeats of an id count once.
     """
     return mix_sources(docs, queries.rotating_weights).rows()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, with their count and the hashes of the ids and the decoded text."""
+    """The token ids of every row, with their count and the hashes of the ids and the decoded text.
+
+    A null text is encoded as an empty one. Repeated rows, and those without an id, each get a result.
+    """
     return queries.with_token_digests(BpeCodec().round_trip(docs))
 
 
