@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.settings import Settings
+from fleetgauge.sources.files import Files
 from fleetgauge.sources.stored import AppendTable, Delivery, SnapshotTable
 from fleetgauge.sources.workspace import is_local, session_defaults
 
@@ -37,9 +38,15 @@ class Runner:
         return cls(f"{root}/{job}-{digest}", settings.trigger_seconds)
 
     def into_parquet(self, stream: DataFrame, path: str) -> StreamingQuery:
-        """Append the stream's rows to a folder, exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", path)
-        return self._start(stream.sparkSession, writer)
+        """Append the stream's rows to a folder, exactly once.
+
+        A new checkpoint may not take over a folder: Spark would skip as many deliveries as it has.
+        """
+        spark = stream.sparkSession
+        is_new = not Files(spark, self.checkpoint).exists(f"{self.checkpoint}/metadata")
+        if is_new and Files(spark, path).last_name(f"{path}/_spark_metadata/[0-9]*"):
+            raise RuntimeError(f"{path} belongs to a stream with another checkpoint")
+        return self._start(spark, stream.writeStream.format("parquet").option("path", path))
 
     def for_each_delivery(self, stream: DataFrame, handle: Handler, *own: Table) -> StreamingQuery:
         """Call ``handle`` with every micro-batch; after a crash, with the last one again.

@@ -356,3 +356,13 @@ def test_a_table_refuses_a_stream_that_lost_its_checkpoint(data, tmp_path, job):
     run("first")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         run("second")
+
+
+def test_a_plain_folder_refuses_a_stream_that_lost_its_checkpoint(data, tmp_path):
+    def run(checkpoint):
+        runner = Runner(f"{tmp_path}/{checkpoint}")
+        runner.into_parquet(data.stream("agent_types"), f"{tmp_path}/out").awaitTermination()
+
+    run("first")
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        run("second")
