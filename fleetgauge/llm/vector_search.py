@@ -156,7 +156,8 @@ def nearest_vectors(
 
 
 def _at_root(vectors: DataFrame) -> DataFrame:
-    root = F.lit(0).cast("bigint").alias("part")
+    # Part 0, but not as a literal, which Spark would fold until joins on it have no key left.
+    root = (F.col("id") % 1).alias("part")
     return vectors.select("id", "value", root, F.lit(1.0).alias("chance"))
 
 

@@ -12,6 +12,13 @@ from fleetgauge.llm.hamming_search import nearest_codes, sign_code
 from fleetgauge.llm.vector_search import PartitionIndex, nearest_vectors, usable_vectors
 from fleetgauge.sources.workspace import staged
 from tests.llm.corpus import clashing_columns, read_rows
+from tests.support import session_settings
+
+
+@pytest.fixture(autouse=True)
+def no_cross_joins(spark):
+    with session_settings(spark, {"spark.sql.crossJoin.enabled": "false"}):
+        yield
 
 
 def table(spark, rows, column, kind):
