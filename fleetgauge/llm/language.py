@@ -202,7 +202,8 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> tuple[Spa
 
     rates = [limit / len(sizes) / size for size in sizes.values()]
     rate = F.map_from_arrays(F.lit(list(sizes)), F.lit(rates))[F.col("label")]
-    drawn = labelled.where(F.col("draw") < rate)
+    # Stretching the draws to one range mixes the languages evenly along the order of training.
+    drawn = labelled.withColumn("draw", F.col("draw") / F.least(rate, F.lit(1.0))).where("draw < 1")
     schema = "features array<int>, counts array<float>"
     counted = map_texts(drawn, ["draw", "label"], "text", features, schema)
     sample = learning.collect_sample(counted, limit)
