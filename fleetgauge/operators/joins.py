@@ -23,6 +23,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match ``keys`` if these can be broadcast, and otherwise all rows.
+
+    This spares a later shuffle the rows that it would discard anyway. Doing so with a shuffled join
+    would spare nothing, and would send a hot key to one task.
+    """
+    if _size_in_bytes(keys) > BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def with_group_values(
     rows: DataFrame, key: str, *aggregates: Column, spread_by: str, having: Column | None = None
 ) -> DataFrame:

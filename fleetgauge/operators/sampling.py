@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.joins import narrowed
 from fleetgauge.sources.workspace import staged
 
 _BUCKETS = 2048
@@ -28,7 +29,7 @@ def stratified_sample(
     in_bucket = Window.partitionBy(*bucket_key).orderBy("hash", *rows.columns)
     values = [column for column in rows.columns if column not in strata]
     return (
-        hashed.join(steps, bucket_key, "left_semi")
+        narrowed(hashed, steps.select(*bucket_key))
         .groupBy(*hashed.columns)
         .count()
         .withColumn("end", F.sum("count").over(in_bucket))

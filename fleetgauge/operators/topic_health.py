@@ -14,7 +14,7 @@ from fleetgauge.functions.instants import (
     utc_date,
 )
 from fleetgauge.operators.decoding import well_formed_events, with_event_fields
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import lookup, narrowed
 from fleetgauge.operators.metrics import with_window
 from fleetgauge.operators.scans import Fold, running
 from fleetgauge.operators.validation import is_malformed, screen_messages, unregistered
@@ -66,7 +66,7 @@ def resent_payloads(messages: DataFrame) -> DataFrame:
     hashed = messages.dropna(subset="msg_value").withColumn("hash", F.xxhash64("msg_value"))
     recurring = staged(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     repeated = (
-        hashed.join(recurring, "hash", "left_semi")
+        narrowed(hashed, recurring)
         .groupBy("hash", "msg_value")
         .agg(
             F.count("*").alias("copies"),

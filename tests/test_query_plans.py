@@ -67,6 +67,13 @@ def test_whole_rows_are_filtered_before_the_shuffle(spark, recording, query, col
     assert re.search(rf"Join .*{filtered_by}.*LeftSemi", down_to_scan)
 
 
+@pytest.mark.parametrize("query", [reports.sample_requests_per_type, ingest.resent_payload_audit])
+def test_a_filter_too_large_to_broadcast_changes_no_result(spark, awkward, monkeypatch, query):
+    filtered = rows(query(spark, awkward))
+    monkeypatch.setattr("fleetgauge.operators.joins.BROADCAST_BYTES", 0)
+    assert rows(query(spark, awkward)) == filtered != []
+
+
 def test_the_filtered_topic_is_decoded_once(spark, recording, monkeypatch):
     plans = []
 
