@@ -18,7 +18,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
         joined = rows.join(F.broadcast(table), key, how)
     else:
         salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
-        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        copies = table.withColumn("salt", F.explode(_all_salts()))
         joined = salted.join(copies, [key, "salt"], how).drop("salt")
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
@@ -47,13 +47,14 @@ def with_group_values(
     groups = salted.groupBy(key).agg(*aggregates, salts)
     if having is not None:
         groups = groups.where(having)
-    copies = (
-        groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.getbit("salts", "salt") == 1)
-        .drop("salts")
-    )
+    used = F.filter(_all_salts(), lambda salt: F.getbit("salts", salt) == 1)
+    copies = groups.withColumn("salt", F.explode(used)).drop("salts")
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
+def _all_salts() -> Column:
+    return F.sequence(F.lit(0), F.lit(_SALTS - 1))
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
