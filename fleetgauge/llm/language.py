@@ -7,7 +7,7 @@ with a temperature on a fifth of that sample which the fit has not seen.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -93,15 +93,11 @@ class LanguageIdentifier:
         """
         return map_texts(docs, keep, text, self._classify, "lang_pred string, score double")
 
-    def _logits(self, rows: SparseRows) -> np.ndarray:
-        products = (weights.take(rows.features) * rows.values for weights in self.weights)
-        return np.column_stack([arrays.row_sums(product, rows.offsets) for product in products])
-
     def _classify(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         strings = texts.as_strings()
         if not self.languages:
             return pa.array([UNDETERMINED] * len(strings)), np.zeros(len(strings))
-        logits = self._logits(_tf_idf(gram_counts(strings), self.idf))
+        logits = _logits(_tf_idf(gram_counts(strings), self.idf), self.weights)
         chances = learning.softmax(logits / self.temperature)
         has_letter = np.array([any(map(str.isalpha, string)) for string in strings])
         best = np.where(has_letter, chances.argmax(axis=1), len(self.languages))
@@ -109,6 +105,9 @@ class LanguageIdentifier:
         return names.take(best), chances.max(axis=1) * has_letter
 
 
+_UNTRAINED = LanguageIdentifier((), np.zeros(0), np.zeros((0, 0)))
+
+
 def train_language_identifier(
     docs: DataFrame,
     text: str = "text",
@@ -132,18 +131,21 @@ def train_language_identifier(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
     if not sizes:
-        return LanguageIdentifier((), np.zeros(0), np.zeros((0, 0)))
+        return _UNTRAINED
 
     languages = tuple(sorted(sizes))
     rarity = (1 + sum(sizes.values())) / (1 + _document_frequencies(labelled))
     idf = (1 + np.log(rarity)).astype(np.float32)
-    counts, names = _sample(labelled, sizes, max_examples)
-    rows, labels = _tf_idf(counts, idf), np.array([languages.index(name) for name in names], int)
-    unseen = learning.calibration_rows(labels)
-    weights = optimiser.fit(rows, labels, np.flatnonzero(~unseen), len(languages))
-    model = LanguageIdentifier(languages, idf, weights)
-    temperature = learning.fit_temperature(model._logits(rows)[unseen], labels[unseen])
-    return replace(model, temperature=temperature)
+
+    def fit(sample: pa.Table) -> tuple[np.ndarray, float]:
+        rows = SparseRows(arrays.from_lists(sample["features"])[0], *arrays.from_lists(sample["values"]))
+        labels = np.array([languages.index(name) for name in sample["label"].to_pylist()])
+        unseen = learning.calibration_rows(labels)
+        weights = optimiser.fit(rows, labels, np.flatnonzero(~unseen), len(languages))
+        return weights, learning.fit_temperature(_logits(rows, weights)[unseen], labels[unseen])
+
+    fitted = learning.fit_on_sample(_examples(labelled, sizes, max_examples, idf), max_examples, fit)
+    return LanguageIdentifier(languages, idf, *fitted) if fitted else _UNTRAINED
 
 
 def gram_counts(strings: Sequence[str]) -> SparseRows:
@@ -178,6 +180,11 @@ def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts._replace(values=values / np.repeat(lengths, np.diff(counts.offsets)))
 
 
+def _logits(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
+    products = (of_class.take(rows.features) * rows.values for of_class in weights)
+    return np.column_stack([arrays.row_sums(product, rows.offsets) for product in products])
+
+
 def _document_frequencies(docs: DataFrame) -> np.ndarray:
     """The number of documents with each feature. Every task sends a feature once."""
 
@@ -193,20 +200,15 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
     return np.bincount(totals["feature"].to_numpy(), totals["docs"].to_numpy(), _FEATURES)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> tuple[SparseRows, list[str]]:
-    """N-gram counts and labels of a stratified sample. The texts stay on the executors."""
+def _examples(labelled: DataFrame, sizes: dict[str, int], count: int, idf: np.ndarray) -> DataFrame:
+    """The features and labels of about ``count`` documents, in equal shares per language."""
 
     def features(texts: Texts) -> list[pa.Array]:
-        *columns, offsets = gram_counts(texts.as_strings())
+        *columns, offsets = _tf_idf(gram_counts(texts.as_strings()), idf)
         return [arrays.to_lists(column, offsets) for column in columns]
 
-    rates = [limit / len(sizes) / size for size in sizes.values()]
+    rates = [count / len(sizes) / size for size in sizes.values()]
     rate = F.map_from_arrays(F.lit(list(sizes)), F.lit(rates))[F.col("label")]
     # Stretching the draws to one range mixes the languages evenly along the order of training.
     drawn = labelled.withColumn("draw", F.col("draw") / F.least(rate, F.lit(1.0))).where("draw < 1")
-    schema = "features array<int>, counts array<float>"
-    counted = map_texts(drawn, ["draw", "label"], "text", features, schema)
-    sample = learning.collect_sample(counted, limit)
-    counts, offsets = arrays.from_lists(sample["counts"])
-    rows = SparseRows(arrays.from_lists(sample["features"])[0], counts, offsets)
-    return rows, sample["label"].to_pylist()
+    return map_texts(drawn, ["draw", "label"], "text", features, "features array<int>, values array<float>")

@@ -1,5 +1,7 @@
 """What the classifiers share: bounded samples, a two-layer network and temperature scaling."""
 
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +18,18 @@ def uniform(*columns: Column | str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
-def collect_sample(rows: DataFrame, limit: int) -> pa.Table:
-    """The ``limit`` rows with the smallest ``draw``, in that order.
+def fit_on_sample(rows: DataFrame, limit: int, fit: Callable[[pa.Table], tuple]) -> tuple | None:
+    """Run ``fit`` in a task, on the ``limit`` rows with the least ``draw``; None if there are none.
 
-    Callers first keep only draws under their sampling rate, so tasks send few rows.
+    Only what it returns, plain numbers and arrays, leaves the executors. Callers first keep only the
+    draws under their sampling rate, so that tasks send few rows.
     """
-    return rows.orderBy("draw").limit(limit).toArrow()
+
+    def run(sample: pa.Table) -> pa.Table:
+        return pa.table({"fitted": [pickle.dumps(fit(sample.sort_by("draw")))]})
+
+    results = rows.orderBy("draw").limit(limit).groupBy().applyInArrow(run, "fitted binary").collect()
+    return pickle.loads(results[0].fitted) if results else None
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

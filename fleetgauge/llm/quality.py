@@ -10,7 +10,7 @@ keep their case, and runs of punctuation are words of their own: both tell prose
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -102,7 +102,8 @@ def learn_word_vectors(docs: DataFrame, text: str = "text", seed: int = 0) -> Wo
 
     schema = ", ".join(f"{name} bigint" for name in ("slot", *names))
     partial = docs.select(utf8(text)).mapInArrow(add_contexts, schema)
-    totals = partial.groupBy("slot").agg(F.array(*map(F.sum, names)).alias("context")).toArrow()
+    context = F.array(*map(F.sum, names)).cast("array<float>").alias("context")
+    totals = partial.groupBy("slot").agg(context).toArrow()
     contexts, indices = np.zeros((2, _SLOTS, _DIMENSIONS), np.float32)
     sums, _ = arrays.from_lists(totals["context"])
     contexts[totals["slot"].to_numpy()] = sums.reshape(-1, _DIMENSIONS)
@@ -132,18 +133,19 @@ def train_quality_classifier(
     def pool(texts: Texts) -> list[pa.Array]:
         return [arrays.matrix_to_lists(vectors.pool(texts))]
 
+    def fit(sample: pa.Table) -> tuple[tuple, float]:
+        inputs, classes = arrays.lists_to_matrix(sample["pooled"]), sample["label"].to_numpy()
+        unseen = learning.calibration_rows(classes)
+        network = learning.Network.fit(
+            inputs[~unseen], np.eye(2)[classes[~unseen]], hidden=64, steps=1000, decay=1e-3, seed=seed
+        )
+        return astuple(network), learning.fit_temperature(network.logits(inputs[unseen]), classes[unseen])
+
     pooled = map_texts(examples, ["draw", "label"], "text", pool, "pooled array<float>")
-    sample = learning.collect_sample(pooled, max_examples)
-    if not len(sample):
+    if not (fitted := learning.fit_on_sample(pooled, max_examples, fit)):
         return QualityClassifier(vectors)
-
-    inputs, classes = arrays.lists_to_matrix(sample["pooled"]), sample["label"].to_numpy()
-    unseen = learning.calibration_rows(classes)
-    network = learning.Network.fit(
-        inputs[~unseen], np.eye(2)[classes[~unseen]], hidden=64, steps=1000, decay=1e-3, seed=seed
-    )
-    temperature = learning.fit_temperature(network.logits(inputs[unseen]), classes[unseen])
-    return QualityClassifier(vectors, network, temperature)
+    weights, temperature = fitted
+    return QualityClassifier(vectors, learning.Network(*weights), temperature)
 
 
 def _draw_labels(rows: DataFrame, marks: DataFrame, limit: int, seed: int) -> DataFrame:
