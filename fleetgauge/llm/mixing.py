@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +51,8 @@ class Mix:
     def rows(self) -> DataFrame:
         """The whole input row of every copy. A shard lies in one partition, in its shuffled order."""
         copies = self.rows_by_id.join(self.placements, "id")
-        return copies.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+        dealt = copies.repartitionById(shuffle_partitions(copies.sparkSession), F.expr("int(shard)"))
+        return dealt.sortWithinPartitions("shard", "position").select("row.*")
 
 
 def mix_sources(
