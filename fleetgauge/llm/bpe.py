@@ -5,6 +5,7 @@ in different tasks and joined by tree concatenation, so one huge document holds
 """
 
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, filterfalse
 from pathlib import Path
@@ -12,18 +13,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetgauge.llm import arrays
 from fleetgauge.llm.texts import Texts, map_texts, runs, utf8
 from fleetgauge.llm.tree_concatenation import Piece, concatenate, halves
+from fleetgauge.sources.workspace import shuffle_partitions
 
 LEAF_SIZE = 1 << 15
 
 _TOKENS_AT_ONCE = 1 << 18
-# How much a task remembers of the words that it has encoded, and an entry's overhead.
+# How much a worker remembers of the words that it has encoded, and an entry's overhead.
 _MEMO_BYTES, _ENTRY_BYTES = 96 << 20, 128
 
 
@@ -39,76 +41,74 @@ class BpeCodec:
 
     def __init__(self, tokenizer_file: str | None = None, leaf_size: int = LEAF_SIZE):
         path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        self._vocabulary = _Vocabulary(Path(path).read_text(encoding="utf-8"))
+        self._definition = Path(path).read_text(encoding="utf-8")
         self._leaf_size = leaf_size
 
     def encode(
         self, docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",), text: str = "text"
     ) -> DataFrame:
         """The ``keep`` columns and ``token_ids``."""
-        return self._encode(docs, keep, text, lambda ids: [ids], {"token_ids": "array<int>"})
+        return self._encode(docs, keep, text, and_decode=False)
 
     def round_trip(
         self, docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",), text: str = "text"
     ) -> DataFrame:
         """The ``keep`` columns, ``token_ids`` and what they are ``decoded`` to, in one pass."""
-        decode, columns = self._vocabulary.decode, {"token_ids": "array<int>", "decoded": "string"}
-        return self._encode(docs, keep, text, lambda ids: [ids, decode(ids)], columns)
+        return self._encode(docs, keep, text, and_decode=True)
 
     def decode(
         self, encoded: DataFrame, keep: Sequence[Column | str] = ("doc_id",), ids: str = "token_ids"
     ) -> DataFrame:
         """The ``keep`` columns and the ``decoded`` text, special tokens included."""
-        vocabulary = self._vocabulary
+        vocabulary = self._per_worker(encoded.sparkSession)
         rows = encoded.select(F.struct(*keep).alias("kept"), F.array_compact(ids).alias("ids"))
 
         def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 lengths = batch["ids"].value_lengths().fill_null(0).to_numpy()
                 for part in arrays.slices_within(lengths, _TOKENS_AT_ONCE):
-                    decoded = vocabulary.decode(batch["ids"][part])
+                    decoded = vocabulary().decode(batch["ids"][part])
                     yield pa.record_batch({"kept": batch["kept"][part], "decoded": decoded})
 
         decoded = rows.mapInArrow(decode, f"{rows.schema[:1].toDDL()}, decoded string")
         return decoded.select("kept.*", "decoded")
 
     def _encode(
-        self,
-        docs: DataFrame,
-        keep: Sequence[Column | str],
-        text: str,
-        finish: Callable[[pa.ListArray], list[pa.Array]],
-        columns: dict[str, str],
+        self, docs: DataFrame, keep: Sequence[Column | str], text: str, and_decode: bool
     ) -> DataFrame:
-        vocabulary = self._vocabulary
+        vocabulary = self._per_worker(docs.sparkSession)
+        columns = {"token_ids": "array<int>"} | ({"decoded": "string"} if and_decode else {})
         schema = ", ".join(map(" ".join, columns.items()))
         rows = docs.select(F.struct(*keep).alias("kept"), utf8(text))
         is_long = F.length("utf8") > self._leaf_size
 
+        def finish(ids: pa.ListArray) -> list[pa.Array]:
+            return [ids, vocabulary().decode(ids)] if and_decode else [ids]
+
         def join_leaves(leaves: pa.Table) -> pa.Table:
             leaves = leaves.sort_by("leaf_no")
             ids, offsets = arrays.from_lists(leaves["ids"])
             pieces = list(map(Piece, leaves["leaf"].to_pylist(), np.split(ids, offsets[1:-1])))
-            whole = concatenate(pieces, vocabulary.encode_one).ids
+            whole = concatenate(pieces, vocabulary().encode_one).ids
             results = finish(arrays.matrix_to_lists(whole[None]))
             first = leaves.select(["kept", "copies"])[:1]
             return pa.table([*first.columns, *results], ["kept", "copies", *columns])
 
         def encode_short(texts: Texts) -> list[pa.Array]:
-            return finish(vocabulary.encode(texts))
+            return finish(vocabulary().encode(texts))
 
         short = map_texts(rows.where(~is_long), ["kept"], "utf8", encode_short, schema)
         long = (
-            self._encoded_leaves(rows.where(is_long))
+            self._encoded_leaves(rows.where(is_long), vocabulary)
             .groupBy("kept", "digest")
             .applyInArrow(join_leaves, f"{rows.schema[:1].toDDL()}, copies bigint, {schema}")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         )
         return short.union(long.select(short.columns)).select("kept.*", *columns)
 
-    def _encoded_leaves(self, rows: DataFrame) -> DataFrame:
+    def _encoded_leaves(self, rows: DataFrame, vocabulary: Callable[[], "_Vocabulary"]) -> DataFrame:
         """The leaves of each distinct row, spread over the cluster and encoded on their own."""
-        vocabulary, leaf_size = self._vocabulary, self._leaf_size
+        leaf_size = self._leaf_size
 
         def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run, texts in runs(batches):
@@ -120,68 +120,73 @@ class BpeCodec:
         leaves = (
             distinct.mapInArrow(cut, f"{distinct.schema[:3].toDDL()}, leaves array<string>")
             .select("kept", "copies", "digest", F.posexplode("leaves").alias("leaf_no", "leaf"))
-            .repartition("kept", "digest", "leaf_no")
+            .repartition(shuffle_partitions(rows.sparkSession), "kept", "digest", "leaf_no")
         )
         return map_texts(
-            leaves, leaves.columns, "leaf", lambda it: [vocabulary.encode(it)], "ids array<int>"
+            leaves, leaves.columns, "leaf", lambda it: [vocabulary().encode(it)], "ids array<int>"
         )
 
+    def _per_worker(self, spark: SparkSession) -> Callable[[], "_Vocabulary"]:
+        """A function that gives a task its worker's vocabulary.
+
+        A worker keeps its copy of a broadcast from task to task, so it loads the tokenizer once.
+        Loading one per task would also leak: the library never frees a tokenizer's word cache.
+        """
+        shared = spark.sparkContext.broadcast({"definition": self._definition})
+
+        def vocabulary() -> _Vocabulary:
+            if "loaded" not in shared.value:
+                shared.value["loaded"] = _Vocabulary(shared.value["definition"])
+            return shared.value["loaded"]
+
+        return vocabulary
+
 
 class _Vocabulary:
-    """The tokenizer inside one task, loaded on first use.
+    """The tokenizer inside one worker.
 
     If it drops white space and marks the ends of words, a text's tokens are those of its words in a
     row. Each distinct word is then encoded only once, which saves most of the work.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._loaded: Tokenizer | None = None
-        self._tokens: pa.Array | None = None
+        # A task has one core; the library would otherwise start a thread on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._word_by_word = bool(marks_ends) and not len(self.encode_one(" \t\n\v\f\r"))
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
     def encode_one(self, text: str) -> np.ndarray:
-        return self._encode_all([text])[0]
+        return np.frombuffer(self._encode_all([text])[0], np.int32)
 
     def encode(self, texts: Texts) -> pa.ListArray:
-        if self._encodes_word_by_word():
+        if self._word_by_word:
             packed = self._encode_by_word([text.split() for text in texts.as_bytes()])
         else:
-            packed = [ids.tobytes() for ids in self._encode_all(texts.as_strings())]
+            packed = self._encode_all(texts.as_strings())
         offsets = arrays.offsets_of([len(ids) // 4 for ids in packed])
         return arrays.to_lists(np.frombuffer(b"".join(packed), np.int32), offsets)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        tokenizer = self._tokenizer()
-        if self._tokens is None:
-            self._tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
         ids, offsets = arrays.from_lists(lists)
         known = (ids >= 0) & (ids < len(self._tokens))
         if not known.all():
             ids, offsets = ids[known], arrays.offsets_of(known)[offsets]
-        if tokenizer.decoder is None:
+        if self._tokenizer.decoder is None:
             # Without a decoder the library joins tokens with spaces, which Arrow does faster.
             return pc.binary_join(arrays.to_lists(self._tokens.take(ids), offsets), " ")
         rows = arrays.to_lists(ids, offsets).to_pylist()
-        return pa.array(tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string())
-
-    def _tokenizer(self) -> Tokenizer:
-        if self._loaded is None:
-            # A task has one core; the library would otherwise start a thread on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._loaded = Tokenizer.from_str(self._definition)
-            self._loaded.no_truncation()
-            self._loaded.no_padding()
-        return self._loaded
-
-    def _encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer().encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, np.int32) for encoding in encodings]
+        return pa.array(self._tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string())
 
-    def _encodes_word_by_word(self) -> bool:
-        marks_ends = getattr(self._tokenizer().model, "end_of_word_suffix", None)
-        return bool(marks_ends) and not len(self.encode_one(" \t\n\v\f\r"))
+    def _encode_all(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids, packed as 32-bit integers."""
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
     def _encode_by_word(self, texts: list[list[bytes]]) -> list[bytes]:
         memo = self._memo
@@ -189,8 +194,7 @@ class _Vocabulary:
             memo.clear()
             self._memo_bytes = 0
         new = list(set(filterfalse(memo.__contains__, chain.from_iterable(texts))))
-        encoded = self._encode_all([word.decode(errors="replace") for word in new])
-        packed = [ids.tobytes() for ids in encoded]
+        packed = self._encode_all([word.decode(errors="replace") for word in new])
         memo.update(zip(new, packed))
         self._memo_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new + packed))
         return [b"".join(map(memo.__getitem__, words)) for words in texts]
