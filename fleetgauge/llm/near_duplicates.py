@@ -186,7 +186,7 @@ def _seats_across_chunks(members: DataFrame, limit: int, percent: int) -> DataFr
 
     Large components get chunks of their own here, so that their members never meet again.
     """
-    docs = members.drop("bucket").distinct()
+    docs = members.select("id", "family", "component", "weight").distinct()
     is_large = (F.sum("weight") > limit // 8).alias("is_large")
     docs = with_group_values(docs, "component", is_large, spread_by="id")
     together = F.xxhash64("family", F.when(F.col("is_large"), F.col("component")))

@@ -51,13 +51,28 @@ def test_no_link_is_lost_when_groups_outgrow_their_chunks(spark, chunk_shingles)
     assert sorted(found.collect()) == by_all_pairs(dict(zip(ids, texts)), 2)
 
 
-def test_pages_of_one_template_are_not_all_paired_up(spark, monkeypatch):
+@pytest.fixture
+def seated(monkeypatch) -> list[int]:
+    """How many sets each step of the verification is sent."""
+
     def counting(seats, *others):
-        seated.append(seats.count())
+        counts.append(seats.count())
         return verify(seats, *others)
 
-    seated, verify = [], near_duplicates._verify
+    counts, verify = [], near_duplicates._verify
     monkeypatch.setattr(near_duplicates, "_verify", counting)
+    return counts
+
+
+def test_two_groups_in_the_same_buckets_meet_in_few_chunks(spark, seated):
+    bases = prose(1, 200), edited(prose(1, 200), 0, 6)
+    texts = [f"{bases[number % 2]} end{number}" for number in range(200)]
+    found = near_duplicate_groups(documents(spark, texts), chunk_shingles=20_000)
+    assert found.where("kept").count() == 2
+    assert 0 < seated[1] <= 2 * len(texts)
+
+
+def test_pages_of_one_template_are_not_all_paired_up(spark, seated):
     pages = [f"{prose(1, 100)} {edited('x ' * 20, seed, 20)}" for seed in range(400)]
     found = near_duplicate_groups(documents(spark, pages), chunk_shingles=1000)
     assert found.where("kept").count() == len(pages)
