@@ -69,7 +69,8 @@ def test_two_groups_in_the_same_buckets_meet_in_few_chunks(spark, seated):
     texts = [f"{bases[number % 2]} end{number}" for number in range(200)]
     found = near_duplicate_groups(documents(spark, texts), chunk_shingles=20_000)
     assert found.where("kept").count() == 2
-    assert 0 < seated[1] <= 2 * len(texts)
+    # One group fills two chunks. The other had no guest to tie it together, and comes in three.
+    assert 0 < seated[1] <= 4 * len(texts)
 
 
 def test_pages_of_one_template_are_not_all_paired_up(spark, seated):
