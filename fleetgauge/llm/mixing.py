@@ -95,7 +95,8 @@ def mix_sources(
         "id", "repeat_no", "words", "shard", F.row_number().over(in_shard).alias("position")
     )
     columns = "id", "source", "size", "source_size", "target"
-    return Mix(one_row_per_key(docs, key, text), documents.select(*columns), placements)
+    rows_by_id = one_row_per_key(docs, key, text, F.col(source).cast("string"))
+    return Mix(rows_by_id, documents.select(*columns), placements)
 
 
 def source_targets(

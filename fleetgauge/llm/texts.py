@@ -99,10 +99,15 @@ def map_texts(
     return plain.mapInArrow(extend, result).toDF(*rows.columns[:-1], *added.names)
 
 
-def one_row_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Each key as ``id``, with its whole ``row``. Of several rows, the least text hash decides."""
+def one_row_per_key(docs: DataFrame, key: str, text: str, *then_by: Column) -> DataFrame:
+    """Each key as ``id``, with its whole ``row``.
+
+    Of several rows, the least text hash decides, then the least of ``then_by``. A hash of the whole
+    row settles the remaining ties, so that a rerun or a repeated task keeps the same one.
+    """
+    choice = F.struct(F.xxhash64(text), *then_by, F.xxhash64(F.struct("*").cast("string")))
     rows = docs.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("id"), F.xxhash64(text).alias("choice"), F.struct("*").alias("row")
+        F.col(key).alias("id"), choice.alias("choice"), F.struct("*").alias("row")
     )
     place = F.row_number().over(Window.partitionBy("id").orderBy("choice"))
     return rows.withColumn("place", place).where("place = 1").select("id", "row")

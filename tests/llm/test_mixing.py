@@ -110,3 +110,14 @@ def test_every_order_of_a_few_blocks_is_about_as_likely():
     keys = np.repeat(arrays.scramble(np.arange(60_000, dtype=np.uint64)), 5)
     orders = permuted(np.tile(np.arange(5), 60_000), np.full(len(keys), 5), keys).reshape(-1, 5)
     assert list(Counter(map(bytes, orders)).values()) == pytest.approx([500] * 120, abs=100)
+
+
+def test_of_rows_with_one_id_and_text_the_planned_one_is_drawn_in_any_order(spark):
+    def drawn(step: int) -> list:
+        columns = {"source": ["b", "a", "a"][::step], "note": ["x", "y", "z"][::step]}
+        docs = documents(spark, ["same text"] * 3, [1] * 3, **columns)
+        return mix_sources(docs.selectExpr("*", "map(1, 2) AS tags"), {"a": 1}).rows().collect()
+
+    forward = drawn(1)
+    assert [row.source for row in forward] == ["a"]
+    assert drawn(-1) == forward
