@@ -18,14 +18,15 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# Every known sentence has one of these words, so a text without any need not be split.
+# Every known sentence has "©" or a word that starts with one of these, so other texts need not be split.
 KEYWORDS = (
-    "licen copyright © rights permission redistribution warrant domain apache mit gpl bsd mpl isc "
-    "commons cc endorse advertising provided"
+    "licen unlicen copyright rights permission redistribution domain apache mit gpl agpl lgpl bsd mpl "
+    "isc commons cc endorse advertising provided"
 ).split()
 
-# Words that make an unknown sentence worth a look by a person.
+# Words that make an unknown sentence worth a look by a person, and how they start in any spelling.
 LEGAL_WORDS = r"\b(?:license[ds]?|licensing|copyright|redistribut[a-z]+|warrant(?:y|ies))\b"
+LEGAL_KEYWORDS = "licen copyright redistribut warrant".split()
 
 # Spellings, and the form that the patterns use for them.
 SPELLINGS = (

@@ -11,7 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.license_rules import KEYWORDS, LEGAL_WORDS, RULES, SENTENCES, SPELLINGS, Rule
+from fleetgauge.llm.license_rules import (
+    KEYWORDS,
+    LEGAL_KEYWORDS,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    SPELLINGS,
+    Rule,
+)
 
 NO_LICENSE = "NONE"
 UNKNOWN_LICENSE = "UNKNOWN"
@@ -28,7 +36,7 @@ def scan_licenses(
     text: str = "text",
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    keywords: Sequence[str] = KEYWORDS,
+    keywords: Sequence[str] | None = None,
 ) -> DataFrame:
     """The ``keep`` columns and what the whole text says about its licence.
 
@@ -37,9 +45,12 @@ def scan_licenses(
     wording that fits no rule gives ``UNKNOWN``; a text without any, null or empty, gives ``NONE``.
     Every row gets a result, repeated ones too, and other columns are ignored.
 
-    Each of the ``sentences`` must have a word that starts with one of the ``keywords``.
+    ``keywords`` only save work: if there are any, each of the ``sentences`` must have a word that
+    starts with one of them. By default the built-in sentences use theirs, and other sentences none.
     """
-    hint = rf"(?i)(?<![a-z])(?:{'|'.join(keywords)})"
+    if keywords is None:
+        keywords = KEYWORDS if sentences == SENTENCES else ()
+    hint = _hint(keywords)
     identifiers = F.flatten(
         F.transform(
             F.split("text", _SENTENCE_END), lambda part: _identifiers(part, hint, sentences)
@@ -82,9 +93,16 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _hint(keywords: Sequence[str]) -> str:
+    """A pattern for raw text that may hold a known sentence or legal wording; without keywords, for any."""
+    starts = "|".join(dict.fromkeys([*keywords, *LEGAL_KEYWORDS]))
+    return rf"(?i)(?<![a-z])(?:{starts})|©" if keywords else "^"
+
+
 def _identifiers(sentence: Column, hint: str, sentences: Mapping[str, str]) -> Column:
     """The identifiers in one sentence: several if it runs on, none if it is only a list number."""
     any_known = rf"\b(?:{'|'.join(sentences.values())})(?= |$)"
+    other = F.when(sentence.rlike(r"\p{L}\p{L}"), F.array(F.lit(_OTHER))).otherwise(F.array())
 
     def identifier(wording: Column) -> Column:
         tests = (F.when(wording.rlike(f"^(?:{it})$"), name) for name, it in sentences.items())
@@ -92,15 +110,11 @@ def _identifiers(sentence: Column, hint: str, sentences: Mapping[str, str]) -> C
 
     def recognise(words: Column) -> Column:
         known = F.transform(F.regexp_extract_all(words, F.lit(any_known), 0), identifier)
-        unknown = F.when(words.rlike(LEGAL_WORDS), _LEGAL).otherwise(_OTHER)
-        return F.when(words.rlike(any_known), known).otherwise(F.array(unknown))
+        unknown = F.when(words.rlike(LEGAL_WORDS), F.array(F.lit(_LEGAL))).otherwise(other)
+        return F.when(words.rlike(any_known), known).otherwise(unknown)
 
     recognised = F.flatten(F.transform(F.array(normalised(sentence)), recognise))
-    return (
-        F.when(sentence.rlike(hint), recognised)
-        .when(sentence.rlike(r"\p{L}\p{L}"), F.array(F.lit(_OTHER)))
-        .otherwise(F.array())
-    )
+    return F.when(sentence.rlike(hint), recognised).otherwise(other)
 
 
 def _matching_rules(sequence: Column, rules: Sequence[Rule]) -> Column:

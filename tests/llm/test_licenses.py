@@ -3,7 +3,7 @@ import re
 import pytest
 
 from fleetgauge.llm import queries
-from fleetgauge.llm.license_rules import Rule
+from fleetgauge.llm.license_rules import RULES, SENTENCES, Rule
 from fleetgauge.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, read_rows
 
@@ -48,6 +48,14 @@ CASES = {
     "This is not licensed under the MIT License.": [],
     "Licensed under the Mitten Agreement.": [],
 }
+GRANTS = [
+    *(f"{verb} under the" for verb in "Licensed Released Distributed Published Available Provided".split()),
+    "You can modify it under the terms of the",
+    "Subject to the",
+    "Governed by the",
+    "SPDX-License-Identifier:",
+    "License:",
+]
 
 
 def test_notices_are_recognised_by_their_sentences_in_order(spark):
@@ -58,6 +66,43 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert found[0].category == "permissive"
 
 
+def test_notices_that_name_a_licence_only_by_its_short_name(spark):
+    notices = {
+        "Released under the AGPLv3.": "AGPL-3.0",
+        "Distributed under the GNU LGPL v2.1.": "LGPL-2.1",
+        "This library is distributed under the terms of the GNU LGPL, version 3.": "LGPL-3.0",
+        "Released under the Unlicense.": "Unlicense",
+    }
+    found = scan_licenses(documents(spark, list(notices)), keep=["text"])
+    assert {row.text: row.license for row in found.collect()} == notices
+
+
+def test_keywords_change_no_result(spark):
+    names = [rule.license for rule in RULES if rule.sentences == f"Under{rule.license}"]
+    grants = {f"{grant} {name}.": name for grant in GRANTS for name in names}
+    # Made up for the test: legal wording without a licence, and the known sentences that CASES lacks.
+    expected = grants | {
+        "You may not redistribute this.": "UNKNOWN",
+        "Example Org© 2020": "UNKNOWN",
+        "Permission to use, copy, modify and distribute this software for any purpose is granted. "
+        "The software is provided as is.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Placed in the public domain.": "Public-Domain",
+    }
+    docs = documents(spark, [*expected, *CASES, *ODD_TEXTS])
+    found = by_id(scan_licenses(docs))
+    assert {text: found[number].license for number, text in enumerate(expected)} == expected
+    assert {name for row in found.values() for name in row.sentence_ids} >= SENTENCES.keys()
+    assert found == by_id(scan_licenses(docs, keywords=()))
+
+
+def test_own_sentences_need_no_keywords_and_own_keywords_hide_no_legal_wording(spark):
+    docs = documents(spark, ["Staff only.", "No warranty."])
+    own = {"sentences": {"Staff": "staff only"}, "rules": [Rule("In-House", "restricted", "Staff")]}
+    for found in (scan_licenses(docs, **own), scan_licenses(docs, **own, keywords=["staff"])):
+        assert [row.license for row in found.collect()] == ["In-House", "UNKNOWN"]
+
+
 def test_every_licence_line_of_the_corpus_is_found_in_the_jvm(spark, recording):
     lines = {
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
