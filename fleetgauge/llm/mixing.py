@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import arrays
@@ -36,11 +36,13 @@ class Mix:
 
     ``documents`` has ``id``, ``source``, ``size``, ``source_size`` and ``target`` for every document.
     ``placements`` has ``id``, ``repeat_no``, ``words``, ``shard`` and ``position`` for every copy.
+    ``cut_column`` names the text column if a copy may have fewer ``words`` than its document.
     """
 
     rows_by_id: DataFrame
     documents: DataFrame
     placements: DataFrame
+    cut_column: str | None = None
 
     def usage(self) -> DataFrame:
         """The ``documents`` with ``taken``, the words that the mix takes, and their ``copies``."""
@@ -49,8 +51,14 @@ class Mix:
         return self.documents.join(used, "id", "left").fillna(0, ["taken", "copies"])
 
     def rows(self) -> DataFrame:
-        """The whole input row of every copy. A shard lies in one partition, in its shuffled order."""
+        """The input row of every copy, with as many words of its text as the mix takes.
+
+        A shard lies in one partition, in its shuffled order.
+        """
         copies = self.rows_by_id.join(self.placements, "id")
+        if self.cut_column:
+            text = _first_words(F.col(f"row.{self.cut_column}"), F.col("words"))
+            copies = copies.withColumn("row", F.col("row").withField(self.cut_column, text))
         dealt = copies.repartitionById(shuffle_partitions(copies.sparkSession), F.expr("int(shard)"))
         return dealt.sortWithinPartitions("shard", "position").select("row.*")
 
@@ -71,7 +79,7 @@ def mix_sources(
     """Plan a mix of ``share`` times the corpus's words, with no document above ``max_repeats`` copies.
 
     A source stops at the document boundary nearest to its target. With ``cut_last`` it meets the
-    target to the word instead: ``words`` then tells how much of its last copy counts. The result
+    target to the word instead: the text of its last copy then ends after ``words`` words. The result
     depends on the rows and the seed alone, not on their order or partitioning.
 
     Null is a source like any other, and one without a weight gives nothing. A null or empty text has
@@ -96,7 +104,7 @@ def mix_sources(
     )
     columns = "id", "source", "size", "source_size", "target"
     rows_by_id = one_row_per_key(docs, key, text, F.col(source).cast("string"))
-    return Mix(rows_by_id, documents.select(*columns), placements)
+    return Mix(rows_by_id, documents.select(*columns), placements, text if cut_last else None)
 
 
 def source_targets(
@@ -122,6 +130,14 @@ def _sizes(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
     return rows.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.source", "row.size")
 
 
+def _first_words(text: Column, words: Column) -> Column:
+    """The text up to the end of so many words. One that has no more than these stays as it is."""
+    # Possessive repeats need no backtracking, which would overflow the stack on a long text.
+    prefix = F.concat(F.lit(rf"^(?:\s*+{WORD_PATTERN}){{"), words.cast("string"), F.lit("}+"))
+    is_longer = F.regexp_count(text, F.lit(WORD_PATTERN)) > words
+    return F.when(is_longer, F.regexp_substr(text, prefix)).otherwise(text)
+
+
 def _plan_sources(sized: DataFrame, weights: Weights, share: float, max_repeats: int) -> pa.Table:
     """One row per source: its target, and the slices in which its stream is summed in parallel."""
     totals = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()

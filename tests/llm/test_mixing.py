@@ -47,6 +47,27 @@ def test_odd_texts_a_hot_source_and_capped_ones(spark):
     assert_meets_targets(sorted(mix.usage().collect()), texts)
 
 
+@pytest.mark.parametrize("cut_last", [True, False])
+def test_the_rows_hold_the_words_that_count_as_taken(spark, cut_last):
+    texts = [*ODD_TEXTS, prose(0, 100_000), *(prose(seed, 20) for seed in range(60))]
+    docs = documents(spark, texts, source=[None] * 8 + ["long"] + ["short"] * 60)
+    mix = mix_sources(docs, {None: 1, "long": 5000, "short": 77}, share=0.7, cut_last=cut_last)
+    emitted = Counter()
+    for row in mix.rows().collect():
+        assert texts[row.doc_id].startswith(row.text)
+        emitted[row.doc_id] += len(words_of(row.text))
+    assert emitted == Counter({row.id: row.taken for row in mix.usage().collect()})
+
+
+def test_only_the_last_copy_is_cut_and_only_in_its_text(spark):
+    text = " Ünï\t漢字\u00a0😀 \r\nthree four\n"
+    docs = documents(spark, [text], source=["s"], words=["extra"]).withColumnRenamed("text", "body")
+    rows = mix_sources(docs, {"s": 1}, text="body", share=2.5, cut_last=True).rows()
+    assert rows.dtypes == docs.dtypes
+    assert sorted(row.body for row in rows.collect()) == [" Ünï\t漢字\u00a0😀", text, text]
+    assert rows.drop("body").collect() == docs.drop("body").collect() * 3
+
+
 def test_whole_documents_fill_mixed_shards_however_the_input_lies(spark):
     texts = [prose(seed, 5 + seed % 11) for seed in range(900)]
     docs = documents(spark, texts, source=["a", "b", "unweighted"] * 300)
