peak_concurrency: shuffle a request as one narrow row

Symptom: peak_concurrency wrote and read 169 MB of shuffle for 0.03 GB of input.
Evidence: Every request became a start and an end before the first shuffle, so 3.83 million rows moved twice (52 MB, then 98 MB with derived columns), and their spans took another 18 MB.
Fix: Derive starts, periods and peaks after the shuffles where possible. Ties are still summed first, and the sorts keep the session's partition count so that narrower rows do not make fuller tasks.
Effect: at 1 GB of input CPU 402 -> 308 s, shuffle 1.64 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 1372 -> 1025 s, shuffle 9.61 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 340 -> 325 s, shuffle 1.64 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -10,57 +10,90 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.instants import HOUR, floor_time
+from fleetgauge.sources.workspace import shuffle_partitions
 
-_SPAN_SECONDS = (10, HOUR)
+_SPAN_SECONDS = 10
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def hourly_peaks(requests: DataFrame) -> DataFrame:
     """Per type and hour with starts: the most requests in flight at a start, and when first."""
-    spans = _instants(requests)
-    for seconds in _SPAN_SECONDS:
-        spans = _merge_spans(spans, seconds)
-    return spans.select(
-        F.col("begins").alias("hour_start"),
+    rise = F.when(F.col("change") > 0, F.col("change"))
+    spans = _merge_spans(_instants(requests), started=F.zeroifnull(rise), peak=rise)
+    hours = _merge_spans(_by_period(spans, HOUR), started=F.col("started"), peak=F.col("peak"))
+    peaks = hours.withColumn("peak_in_flight", _level_before("type_id") + F.col("peak"))
+    return peaks.select(
+        F.col("period").alias("hour_start"),
         "type_id",
         F.col("started").alias("started_count"),
-        (_level_before("type_id") + F.col("peak")).alias("peak_in_flight"),
-        "peak_ts",
+        "peak_in_flight",
+        F.col("instant").alias("peak_ts"),
     ).where(F.col("started_count") > 0)
 
 
 def _instants(requests: DataFrame) -> DataFrame:
-    """A span per type and instant. A request is no longer in flight at the instant it ends."""
-    start = F.timestamp_micros(F.unix_micros("event_ts") - F.col("latency_ms").cast("long") * 1000)
-    edges = F.array(
-        F.struct(start.alias("begins"), F.lit(1).alias("change")),
-        F.struct(F.col("event_ts").alias("begins"), F.lit(-1).alias("change")),
-    )
-    change = F.col("change")
-    return (
-        requests.select("type_id", F.inline(edges))
-        .groupBy("type_id", "begins")
-        .agg(F.count_if(change > 0).alias("started"), F.sum(change).alias("change"))
-        .withColumns({"peak": F.when(F.col("started") > 0, change), "peak_ts": F.col("begins")})
+    """Every start and end as a ``change`` at an ``instant``, partitioned by type and ``period``.
+
+    A request stays one row, its end with its ``latency_ms``, through as many shuffles as it can.
+    """
+    ends = requests.select("type_id", F.col("event_ts").alias("instant"), "latency_ms")
+    unsplit = F.col("latency_ms") > 0
+
+    # Ties are summed first, or one task would sort a whole burst. On a clock of whole milliseconds
+    # different requests tie too, not only copies, so these are summed by start and by end.
+    rarely_ties = unsplit & (F.unix_micros("instant") % 1000 != 0)
+    summed = (
+        _split(ends.withColumn("change", F.lit(-1)), where=~rarely_ties.eqNullSafe(True))
+        .groupBy("type_id", "instant", "latency_ms")
+        .agg(F.sum("change").alias("change"))
     )
+    in_two_periods = floor_time(_start(), _SPAN_SECONDS) != floor_time("instant", _SPAN_SECONDS)
+    periods = _by_period(_split(summed, where=unsplit & in_two_periods), _SPAN_SECONDS)
+    return _split(periods, where=unsplit)
+
+
+def _start() -> Column:
+    return F.timestamp_micros(F.unix_micros("instant") - F.col("latency_ms").cast("long") * 1000)
+
+
+def _split(rows: DataFrame, where: Column) -> DataFrame:
+    """Turn the chosen requests into a start, with a ``latency_ms`` of 0, and an end, with none."""
+    fields = ("instant", "change", "latency_ms")
+    count = -F.col("change")
+    start = F.struct(_start().alias("instant"), count.alias("change"), F.lit(0).alias("latency_ms"))
+    end = F.struct("instant", "change", F.lit(None).alias("latency_ms"))
+    parts = F.when(where, F.array(start, end)).otherwise(F.array(F.struct(*fields)))
+    return rows.select(*rows.drop(*fields).columns, F.inline(parts))
+
+
+def _by_period(spans: DataFrame, seconds: int) -> DataFrame:
+    """Partition by type and ``period``. The column is added last, which keeps it out of the shuffle.
+
+    All of the session's partitions are kept. Spark would coalesce them by their size in the shuffle,
+    which understates the memory that it takes to sort them.
+    """
+    spark, period = spans.sparkSession, floor_time("instant", seconds)
+    tasks = int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark))
+    return spans.repartition(tasks, "type_id", period).withColumn("period", period)
 
 
-def _merge_spans(spans: DataFrame, seconds: int) -> DataFrame:
-    peak = F.col("peak")
-    highest_then_earliest = F.when(peak.isNotNull(), F.struct(-peak, "peak_ts"))
+def _merge_spans(spans: DataFrame, started: Column, peak: Column) -> DataFrame:
+    """A span per type and period. Its ``instant`` is its first peak or, without starts, its beginning."""
+    level = F.col("level")
+    highest_then_earliest = F.when(level.isNotNull(), F.struct(-level, "instant"))
     return (
-        spans.withColumn("period", floor_time("begins", seconds))
-        .withColumn("peak", _level_before("type_id", "period") + peak)
+        spans.withColumn("level", _level_before("type_id", "period") + peak)
         .groupBy("type_id", "period")
         .agg(
-            F.sum("started").alias("started"),
+            F.coalesce(F.min_by("instant", highest_then_earliest), "period").alias("instant"),
+            F.sum(started).alias("started"),
             F.sum("change").alias("change"),
-            F.max(peak).alias("peak"),
-            F.min_by("peak_ts", highest_then_earliest).alias("peak_ts"),
+            F.max(level).alias("peak"),
         )
-        .withColumnRenamed("period", "begins")
     )
 
 
 def _level_before(*keys: str) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy("begins").rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum("change").over(earlier))
+    """Ends sort before starts, since a request is no longer in flight at the instant it ends."""
+    in_order = Window.partitionBy(*keys).orderBy("instant", "change")
+    return F.zeroifnull(F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.concurrency import hourly_peaks
 from fleetgauge.operators.dashboard import newest
 from fleetgauge.operators.lateness import close_times
 from fleetgauge.operators.scans import with_place
@@ -19,6 +20,26 @@ JIT_LIMIT_BYTES = 8000
 DECODING = "regexp_extract_all"
 
 
+def shuffles(spark, result):
+    """The rows and columns that each shuffle of a plan without joins writes, the first one first."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    node, written = result._jdf.queryExecution().executedPlan(), []
+    while node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            written.append((node.longMetric("shuffleRecordsWritten").value(), node.output().size()))
+        node = node.children().head()
+    return written[::-1]
+
+
+def short_requests(spark, count, apart_ms):
+    return spark.range(count, numPartitions=4).select(
+        (F.col("id") % 2).alias("type_id"),
+        F.timestamp_micros(F.col("id") * apart_ms * 1000 + 50_123).alias("event_ts"),
+        F.lit(20).alias("latency_ms"),
+    )
+
+
 def test_minute_metrics_prune_push_down_and_combine_before_shuffling(spark, recording):
     plan = plan_text(metrics.minute_metrics(spark, recording), "formatted")
     assert "struct<type_id:bigint,event_ts:timestamp,latency_ms:int,tool_calls_count:int>" in plan
@@ -109,3 +130,32 @@ def test_a_heap_of_copies_is_sorted_by_several_tasks(spark):
         placed = with_place(copies, ["instant"], staged)
     sizes = [size for (size,) in rows(placed.groupBy("slice_no").count(), "count")]
     assert sum(sizes) == 60_000 and max(sizes) <= 15_000
+
+
+def test_peaks_shuffle_one_narrow_row_for_a_short_request(spark):
+    result = hourly_peaks(short_requests(spark, 1000, apart_ms=100))
+    assert shuffles(spark, result) == [(1000, 4), (1000, 4), (20, 5), (2, 6)]
+
+
+def test_peaks_count_a_heap_of_copies_before_any_shuffle(spark):
+    result = hourly_peaks(short_requests(spark, 60_000, apart_ms=0))
+    assert max(count for count, _ in shuffles(spark, result)) <= 8
+    assert rows(result, "started_count", "peak_in_flight") == [(30_000, 30_000)] * 2
+
+
+def test_peaks_sum_a_burst_on_a_millisecond_clock_by_instant(spark):
+    burst = spark.range(10_000, numPartitions=4).select(
+        F.lit(1).alias("type_id"),
+        F.timestamp_millis(F.col("id") % 100 + 1000).alias("event_ts"),
+        (F.col("id") / 100 + 1).cast("int").alias("latency_ms"),
+    )
+    sorted_rows, _ = shuffles(spark, hourly_peaks(burst))[1]
+    assert sorted_rows < 300
+
+
+@pytest.mark.parametrize("setting", ["shuffle.partitions", "adaptive.coalescePartitions.initialPartitionNum"])
+def test_peaks_are_sorted_by_as_many_tasks_as_the_session_allows(spark, setting):
+    session = spark.newSession()
+    session.conf.set(f"spark.sql.{setting}", "13")
+    result = hourly_peaks(short_requests(session, 1000, apart_ms=100))
+    assert plan_text(result).count(", 13), REPARTITION_BY_NUM") == 2

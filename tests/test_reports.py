@@ -73,6 +73,43 @@ def test_requests_stay_in_flight_across_hours_but_not_at_their_end(spark):
     ]
 
 
+def test_peaks_equal_a_count_at_every_start_despite_ties_and_copies(spark):
+    draw = random.Random(3)
+    # Every other end lies between two milliseconds.
+    parts = itertools.product(range(0, 10_800, 3600), range(-15, 15), (0, 1 / 64))
+    ends = list(map(sum, parts))
+    drawn = [
+        (draw.choice([1, 2]), draw.choice(ends), draw.choice([1, 2, 5, 10, 11, 3600, 9000]))
+        for _ in range(600)
+    ]
+    drawn += draw.choices(drawn, k=200)
+    by_hour = {}
+    for type_id, end, seconds in drawn:
+        start = end - seconds
+        level = sum(other == type_id and stop - length <= start < stop for other, stop, length in drawn)
+        by_hour.setdefault((at(start // 3600 * 3600), type_id), []).append((-level, at(start)))
+    expected = [(*key, len(starts), -min(starts)[0], min(starts)[1]) for key, starts in by_hour.items()]
+    requests = [request(type_id, end, latency=1000 * seconds) for type_id, end, seconds in drawn]
+    assert rows(hourly_peaks(frame(spark, requests, REQUESTS))) == sorted(expected)
+
+
+@pytest.mark.parametrize("end", [5, 5.000123])
+def test_peaks_of_requests_that_were_not_validated(spark, end):
+    def peaks(*requests):
+        table = frame(spark, requests, "type_id bigint, event_ts timestamp, latency_ms int")
+        return rows(hourly_peaks(table))
+
+    assert peaks() == []
+    assert peaks((None, at(end), 1000), (None, at(end), 1000)) == [(at(0), None, 2, 2, at(end - 1))]
+    assert peaks((1, None, 1000), (1, None, None)) == [(None, 1, 2, 0, None)]
+    assert peaks((1, at(end), None), (1, at(end), 1000)) == [
+        (None, 1, 1, 1, None),
+        (at(0), 1, 1, 2, at(end - 1)),
+    ]
+    assert peaks((1, at(end), 0)) == [(at(0), 1, 1, 0, at(end))]
+    assert peaks((1, at(end), -1000), (1, at(end), -20_000)) == [(at(0), 1, 2, 0, at(end + 20))]
+
+
 @pytest.mark.parametrize("alpha", [0.2, 0.9])
 def test_smoothing_equals_the_recurrence_over_many_blocks(spark, alpha):
     draw = random.Random(6)
